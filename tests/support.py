@@ -7,10 +7,13 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -18,6 +21,7 @@ from tillbook import schemas
 from tillbook.catalog import Job, plain_sql
 from tillbook.schemas import Table
 from tillbook.session import BROADCAST_BYTES, LEG_ROWS, SLICE_ROWS
+from tillbook.sources.outputs import OutputFolder, OutputTable
 
 TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 
@@ -56,7 +60,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def as_if_huge(spark: SparkSession, slice_rows: int = 8):
+def as_if_huge(spark: SparkSession, slice_rows: int = 8, keep_partitions: bool = False):
     """Make small data take the paths of large data: no broadcasts, and tiny slices and legs."""
     return settings(
         spark,
@@ -65,6 +69,8 @@ def as_if_huge(spark: SparkSession, slice_rows: int = 8):
             SLICE_ROWS.key: slice_rows,
             LEG_ROWS.key: 4 * slice_rows,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": not keep_partitions,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
         },
     )
 
@@ -115,6 +121,43 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as it was finally run."""
+    """The physical plan as it was finally run, subqueries included."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    kept, skipped_depth = [], math.inf
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth <= skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else math.inf
+            kept.append(line)
+    return "\n".join(kept)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_write(table_name: str, tag: str | None = None) -> Iterator[None]:
+    """Expect the job in the block to die just as it is about to write the named output table."""
+    write = OutputTable._write
+
+    def interrupted(table: OutputTable, rows: DataFrame, kind: str, write_tag: str) -> DataFrame:
+        if table.path.endswith(f"/{table_name}") and tag in (None, write_tag):
+            raise Stopped("killed for the test")
+        return write(table, rows, kind, write_tag)
+
+    with patch.object(OutputTable, "_write", interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match="killed for the test"):
+            yield
+
+
+def written(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    return OutputFolder(spark, output_dir).table(name).read()
+
+
+def csv_files(spark: SparkSession, output_dir: str, name: str) -> list[list[str]]:
+    """The lines of each file of a CSV output."""
+    (folder,) = OutputFolder(spark, output_dir).csv(name).folders()
+    return [path.read_bytes().decode().split("\n")[:-1] for path in Path(folder).glob("*.csv")]

@@ -20,6 +20,7 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.operators.skew import SLICE, HotGroups, find_hot_groups
@@ -29,6 +30,11 @@ from tillbook.sources.scratch import materialize
 ACCOUNT = "customer_id"
 BLOCK_ROWS = 1024
 
+_REPLAYED_BLOCK = pa.schema(
+    {ACCOUNT: pa.string()}
+    | dict.fromkeys(["leg", SLICE, "block", "before", "after", "refusals"], pa.int64())
+)
+
 
 def guarded_balances(rows: DataFrame, accounts: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `refused` and the `balance` after each row. Rows without an account are left out.
@@ -83,26 +89,20 @@ def _replay_blocks(runs: DataFrame) -> DataFrame:
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         balance = 0
         for batch in batches:
-            outcomes = []
-            settings = batch.select(["_first", "opening", "floor"]).to_pydict().values()
-            for first, opening, floor, changes in zip(*settings, batch["changes"]):
-                if first:
-                    balance = opening
-                before, refusals = balance, 0
+            blocks = batch.drop_columns("changes").to_pylist()
+            for block, changes in zip(blocks, batch["changes"]):
+                if block["_first"]:
+                    balance = block["opening"]
+                before, floor, refusals = balance, block["floor"], 0
                 for change in changes.values.to_numpy().tolist():
                     if balance + change >= floor:
                         balance += change
                     else:
                         refusals += 1
-                outcomes.append({"before": before, "after": balance, "refusals": refusals})
-            keys = batch.select([ACCOUNT, "leg", SLICE, "block"])
-            yield keys.append_column("outcome", pa.array(outcomes))
+                block.update(before=before, after=balance, refusals=refusals)
+            yield pa.RecordBatch.from_pylist(blocks, _REPLAYED_BLOCK)
 
-    schema = (
-        f"{ACCOUNT} string, leg long, {SLICE} int, block long,"
-        " outcome struct<before: long, after: long, refusals: long>"
-    )
-    return runs.mapInArrow(replay, schema)
+    return runs.mapInArrow(replay, from_arrow_schema(_REPLAYED_BLOCK))
 
 
 @dataclass
@@ -168,11 +168,7 @@ def _replay_legs(blocks: DataFrame, legs: list[_Leg]) -> None:
     slices = (
         _replay_blocks(_in_runs(started, "leg", [SLICE, "block"]))
         .groupBy(ACCOUNT, "leg", SLICE)
-        .agg(
-            F.min_by("outcome.before", "block"),
-            F.max_by("outcome.after", "block"),
-            F.sum("outcome.refusals"),
-        )
+        .agg(F.min_by("before", "block"), F.max_by("after", "block"), F.sum("refusals"))
     )
     by_key = {(leg.account, leg.number): leg for leg in legs}
     for leg in legs:

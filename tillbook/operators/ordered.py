@@ -56,7 +56,7 @@ def running_totals(
         return F.coalesce(own + carry, own, carry).cast(local.schema[name].dataType)
 
     joined = join_on_equal(local, F.broadcast(carried), [*keys, SLICE], "left")
-    return joined.withColumns({name: combined(name) for name in terms}).drop("_carried")
+    return joined.withColumns({name: combined(name) for name in terms}).drop("_carried", SLICE)
 
 
 def nearest_value(
@@ -91,4 +91,4 @@ def nearest_value(
         .select(*keys, SLICE, nearest(F.col("_edge"), keys, [SLICE]).alias("_carried"))
     )
     joined = join_on_equal(local, F.broadcast(carried), [*keys, SLICE], "left")
-    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
+    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried", SLICE)

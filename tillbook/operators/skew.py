@@ -75,7 +75,7 @@ class HotGroups:
         binary_search = F.aggregate(F.lit(strides), F.lit(0), advance, number)
         return (
             rows.withColumn("_position", _position(self.keys, self.order))
-            .withColumn(SLICE, F.when(self.contain_row(), binary_search).otherwise(0))
+            .withColumn(SLICE, F.zeroifnull(F.when(self.contain_row(), binary_search)))
             .drop("_position")
         )
 

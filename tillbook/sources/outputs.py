@@ -174,8 +174,8 @@ class MonthlyTable(OutputTable):
     def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
         if not folders:
             return super()._load(folders, schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*folders).drop("write")
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=self.path)
+        return rows.select(*schema.names) if schema else rows.drop("write")
 
 
 class CsvTable(OutputTable):
