@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tillbook import schemas
 from tillbook.catalog import Job, plain_sql
+from tillbook.functions.text import WHITE_SPACE
 from tillbook.schemas import Table
 from tillbook.session import BROADCAST_BYTES, LEG_ROWS, SLICE_ROWS
 from tillbook.sources.outputs import OutputFolder, OutputTable
@@ -121,13 +123,15 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as it was finally run, subqueries included."""
-    result.collect()
+    """The physical plan as it was finally run, subqueries included, without the initial plans."""
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        fresh = result.select("*")
+        fresh.collect()
+        with redirect_stdout(io.StringIO()) as plan:
+            fresh.explain()
     kept, skipped_depth = [], math.inf
-    for line in plan.splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
+    for line in plan.getvalue().replace(WHITE_SPACE, " ").splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
         if depth <= skipped_depth:
             skipped_depth = depth if "== Initial Plan ==" in line else math.inf
             kept.append(line)

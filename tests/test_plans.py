@@ -184,6 +184,9 @@ def test_cleaning_by_hand(spark, tmp_path, out):
         city="Port Ilvane",
         payment_mode="Unknown",
         status="Unknown",
+        copies=2,
+        median_source="category",
+        balance_fixed=True,
     )
     assert_same_rows(written(spark, out, "undated_rows").select("transaction_id"), [("R4",)])
     assert_same_rows(written(spark, out, "cleaning_counts"), [(6, 1, 1, 1, 1)])

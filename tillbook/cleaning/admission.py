@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.rules import has_readable_date
-from tillbook.functions.text import names_that_apply, trimmed
+from tillbook.functions.text import is_blank, names_that_apply, trimmed
 from tillbook.operators.joins import with_membership
 from tillbook.schemas import TRANSACTIONS
 
@@ -17,9 +17,9 @@ def check_raw_rows(raw: DataFrame, customers: DataFrame) -> DataFrame:
     keyed = raw.withColumn("_customer", trimmed("customer_id"))
     reasons = names_that_apply(
         {
-            "missing_id": trimmed("transaction_id").isNull(),
-            "missing_name": trimmed("customer_name").isNull(),
-            "missing_account_type": trimmed("account_type").isNull(),
+            "missing_id": is_blank("transaction_id"),
+            "missing_name": is_blank("customer_name"),
+            "missing_account_type": is_blank("account_type"),
             "bad_date": ~has_readable_date(),
             "unknown_customer": ~F.col("_known"),
         }

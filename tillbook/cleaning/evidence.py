@@ -7,15 +7,16 @@ from tillbook.cleaning.rules import (
     clean,
     cleaning_counts,
     impute_amounts,
+    read_spellings,
     staging_medians,
     standardise,
 )
 from tillbook.functions.dates import date_form, parse_date
 from tillbook.functions.money import parse_money
-from tillbook.functions.text import trimmed
+from tillbook.functions.text import is_blank, strip, trimmed
 from tillbook.operators.dedup import count_copies
 from tillbook.operators.quantiles import LOWER_MEDIAN, UPPER_MEDIAN, amounts_at
-from tillbook.schemas import SPELLING_RULES, STAGING
+from tillbook.schemas import STAGING
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, read_table
 
@@ -26,15 +27,15 @@ def cleaning_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     The last three are counted over the distinct raw rows, whatever their dates or ids.
     """
     staging = read_table(spark, data_dir, STAGING)
-    rules = read_table(spark, data_dir, SPELLING_RULES)
-    medians = materialize(staging_medians(staging, rules))
-    return cleaning_counts(clean(count_copies(staging), rules, medians))
+    spellings = read_spellings(spark, data_dir)
+    medians = materialize(staging_medians(staging, spellings))
+    return cleaning_counts(clean(count_copies(staging), spellings, medians))
 
 
 def category_medians(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each cleaned category's exact lower and upper median amount in the raw export."""
-    rules = read_table(spark, data_dir, SPELLING_RULES)
-    amounts = standardise(read_table(spark, data_dir, STAGING), rules, ["category", "amount"])
+    spellings = read_spellings(spark, data_dir)
+    amounts = standardise(read_table(spark, data_dir, STAGING), spellings, ["category", "amount"])
     return amounts_at(
         amounts, ["category"], {"lower_median": LOWER_MEDIAN, "upper_median": UPPER_MEDIAN}
     )
@@ -43,14 +44,14 @@ def category_medians(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def imputed_amount_log(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each distinct raw row without a readable amount, with the median that it gets."""
     staging = read_table(spark, data_dir, STAGING)
-    rules = read_table(spark, data_dir, SPELLING_RULES)
+    spellings = read_spellings(spark, data_dir)
     unreadable = count_copies(staging.where(parse_money("amount").isNull()))
     gaps = standardise(
         unreadable.withColumn("raw_amount", trimmed("amount")),
-        rules,
+        spellings,
         ["transaction_id", "category", "amount"],
     )
-    return impute_amounts(gaps, materialize(staging_medians(staging, rules))).selectExpr(
+    return impute_amounts(gaps, materialize(staging_medians(staging, spellings))).selectExpr(
         "transaction_id", "category", "raw_amount", "amount AS imputed_amount", "median_source"
     )
 
@@ -77,8 +78,8 @@ def dedup_by_transaction_id(spark: SparkSession, data_dir: DataDir) -> DataFrame
     staging = read_table(spark, data_dir, STAGING)
     others = [f"least.{name}" for name in STAGING.columns if name != "transaction_id"]
     return (
-        count_copies(staging.where(trimmed("transaction_id").isNotNull()))
-        .groupBy(trimmed("transaction_id").alias("id"))
+        count_copies(staging.where(~is_blank("transaction_id")))
+        .groupBy(strip("transaction_id").alias("id"))
         .agg(
             F.min(F.struct(*STAGING.columns)).alias("least"),
             F.sum("copies").alias("row_count"),

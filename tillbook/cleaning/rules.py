@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.banking import UNCATEGORIZED, UNKNOWN, is_unrealistic
+from tillbook.functions.banking import TRANSACTION_TYPES, UNCATEGORIZED, UNKNOWN, is_unrealistic
 from tillbook.functions.dates import parse_date
 from tillbook.functions.money import parse_money
-from tillbook.functions.text import WHITE_SPACE, title_case, trimmed
+from tillbook.functions.text import listed_form, strip, tidy_name, title_case, trimmed
 from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import UPPER_MEDIAN, amounts_at
-from tillbook.schemas import STAGING
+from tillbook.schemas import SPELLING_RULES, STAGING
+from tillbook.sources.tables import DataDir, read_table
 
 # The columns that have spelling rules, and what stands in for a missing value of each.
 SPELLED_FIELDS = {
@@ -24,40 +25,65 @@ SPELLED_FIELDS = {
     "status": UNKNOWN,
 }
 
+# Up to this many spelling rules become constants in the plan, which saves a join per field.
+INLINE_RULES = 500
 
-def _tidy_name(name: str) -> Column:
-    return title_case(F.regexp_replace(name, f"[{WHITE_SPACE}]+", " "))
 
+class Spellings:
+    """The table of spelling rules, ready to be applied to raw rows."""
 
+    def __init__(self, rules: DataFrame):
+        self._table = rules
+        self._first_rules = rules.take(INLINE_RULES + 1)
+
+    def with_canonical(self, raw: DataFrame, field: str) -> DataFrame:
+        """Add `canonical`: the listed form of the field's value, or null if it isn't listed."""
+        if len(self._first_rules) <= INLINE_RULES:
+            own = (rule for rule in self._first_rules if rule.field_name == field)
+            forms = {rule.spelling: rule.canonical for rule in own}
+            return raw.withColumn("canonical", listed_form(field, forms))
+        listed = self._table.where(F.col("field_name") == field).drop("field_name")
+        keyed = raw.withColumn("spelling", F.lower(strip(field)))
+        return lookup(keyed, listed, ["spelling"]).drop("spelling")
+
+
+def read_spellings(spark: SparkSession, data_dir: DataDir) -> Spellings:
+    return Spellings(read_table(spark, data_dir, SPELLING_RULES))
+
+
+def _read_date(name: str) -> Column:
+    return parse_date(name, padded=True)
+
+
+def _read_type(name: str) -> Column:
+    usual = listed_form(name, {kind.lower(): kind for kind in TRANSACTION_TYPES})
+    return F.coalesce(usual, title_case(trimmed(name)))
+
+
+# How each column without spelling rules is read.
 _READERS: dict[str, Callable[[str], Column]] = {
-    "customer_name": _tidy_name,
-    "transaction_date": parse_date,
-    "transaction_type": title_case,
+    "transaction_id": trimmed,
+    "customer_id": trimmed,
+    "customer_name": tidy_name,
+    "transaction_date": _read_date,
+    "transaction_time": trimmed,
+    "transaction_type": _read_type,
     "amount": parse_money,
     "balance_after_transaction": parse_money,
 }
 
 
-def with_canonical(rows: DataFrame, rules: DataFrame, field: Column, value: Column) -> DataFrame:
-    """Add `canonical`: the listed form of a field's trimmed value, or null if it isn't listed."""
-    keyed = rows.withColumn("_rule", F.concat(field, F.lit(":"), F.lower(value)))
-    listed = rules.selectExpr("concat(field_name, ':', spelling) AS _rule", "canonical")
-    return lookup(keyed, listed, ["_rule"]).drop("_rule")
-
-
 def standardise(
-    raw: DataFrame, rules: DataFrame, columns: Sequence[str] = STAGING.columns
+    raw: DataFrame, spellings: Spellings, columns: Sequence[str] = tuple(STAGING.columns)
 ) -> DataFrame:
     """Replace the named raw columns by their trimmed, respelled and typed values."""
-    rows = raw.withColumns({name: trimmed(name) for name in columns})
+    rows = raw.withColumns({name: read(name) for name, read in _READERS.items() if name in columns})
     for name, default in SPELLED_FIELDS.items():
         if name in columns:
-            rows = (
-                with_canonical(rows, rules, F.lit(name), F.col(name))
-                .withColumn(name, F.coalesce("canonical", title_case(name), F.lit(default)))
-                .drop("canonical")
-            )
-    return rows.withColumns({name: read(name) for name, read in _READERS.items() if name in columns})
+            respelled = F.coalesce("canonical", title_case(trimmed(name)), F.lit(default))
+            rows = spellings.with_canonical(rows, name).withColumn(name, respelled)
+            rows = rows.drop("canonical")
+    return rows
 
 
 def imputation_medians(rows: DataFrame) -> DataFrame:
@@ -65,14 +91,18 @@ def imputation_medians(rows: DataFrame) -> DataFrame:
 
     The upper middle value is used so that an imputed amount is one that really occurred.
     """
-    groups = F.expr("explode(if(category IS NULL, array(category), array(category, NULL)))")
-    amounts = rows.select(groups.alias("category"), "amount")
+    # Every amount counts twice: for its category, if it has one, and for the whole table.
+    amounts = (
+        rows.selectExpr("category", "amount", "explode(array(false, true)) AS pooled")
+        .where("pooled OR category IS NOT NULL")
+        .selectExpr("if(pooled, NULL, category) AS category", "amount")
+    )
     return amounts_at(amounts, ["category"], {"median": UPPER_MEDIAN}).select("category", "median")
 
 
-def staging_medians(staging: DataFrame, rules: DataFrame) -> DataFrame:
+def staging_medians(staging: DataFrame, spellings: Spellings) -> DataFrame:
     """The imputation medians of a raw export, over all of its rows, copies included."""
-    return imputation_medians(standardise(staging, rules, ["category", "amount"]))
+    return imputation_medians(standardise(staging, spellings, ["category", "amount"]))
 
 
 def impute_amounts(rows: DataFrame, medians: DataFrame) -> DataFrame:
@@ -90,14 +120,14 @@ def impute_amounts(rows: DataFrame, medians: DataFrame) -> DataFrame:
 
 def has_wrong_sign(account_type: Column, balance: Column) -> Column:
     """A credit card's balance is never negative; a minus there is a typing error."""
-    return (account_type == "Credit Card") & (balance < 0)
+    return ((account_type == "Credit Card") & (balance < 0)).eqNullSafe(True)
 
 
-def clean(raw: DataFrame, rules: DataFrame, medians: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, spellings: Spellings, medians: DataFrame) -> DataFrame:
     """Raw rows as the fact table's 14 columns, plus `median_source` and `balance_fixed`."""
     balance = F.col("balance_after_transaction")
     return (
-        impute_amounts(standardise(raw, rules), medians)
+        impute_amounts(standardise(raw, spellings), medians)
         .withColumn("balance_fixed", has_wrong_sign(F.col("account_type"), balance))
         .withColumn(
             "balance_after_transaction", F.when(F.col("balance_fixed"), -balance).otherwise(balance)
@@ -107,7 +137,7 @@ def clean(raw: DataFrame, rules: DataFrame, medians: DataFrame) -> DataFrame:
 
 def has_readable_date() -> Column:
     """Whether a raw row's date can be read. Without one it has no place in the fact table."""
-    return parse_date(trimmed("transaction_date")).isNotNull()
+    return _read_date("transaction_date").isNotNull()
 
 
 def cleaning_counts(cleaned: DataFrame) -> DataFrame:

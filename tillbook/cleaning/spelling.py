@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.rules import SPELLED_FIELDS, with_canonical
+from tillbook.cleaning.rules import SPELLED_FIELDS
 from tillbook.functions.text import empty_to_null, title_case, trimmed
 from tillbook.schemas import SPELLING_RULES, STAGING
 from tillbook.sources.tables import DataDir, read_table
 
 
 def _raw_spellings(staging: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each field's distinct raw values with their counts, trimmed `value` and `canonical`."""
-    spellings = (
+    """Each field's distinct raw values with their counts, `value`, `spelling` and `canonical`."""
+    return (
         staging.unpivot([], list(SPELLED_FIELDS), "field_name", "raw_value")
         .groupBy("field_name", empty_to_null("raw_value").alias("raw_value"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("value", trimmed("raw_value"))
+        .withColumn("spelling", F.lower("value"))
+        .join(rules, ["field_name", "spelling"], "left")
     )
-    return with_canonical(spellings, rules, F.col("field_name"), F.col("value"))
 
 
 def spelling_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what every raw spelling becomes, and whether by rule, by title case or by default."""
     rules = read_table(spark, data_dir, SPELLING_RULES)
-    default = F.coalesce(
-        *(F.when(F.col("field_name") == name, text) for name, text in SPELLED_FIELDS.items() if text)
-    )
+    field = F.col("field_name")
+    default = F.coalesce(*(F.when(field == name, text) for name, text in SPELLED_FIELDS.items()))
     return _raw_spellings(read_table(spark, data_dir, STAGING), rules).select(
         "field_name",
         "raw_value",
@@ -50,7 +50,7 @@ def suggest_spelling_rules(
     unlisted = (
         _raw_spellings(read_table(spark, data_dir, STAGING), rules)
         .where("value IS NOT NULL AND canonical IS NULL")
-        .groupBy("field_name", F.lower("value").alias("spelling"))
+        .groupBy("field_name", "spelling")
         .agg(F.sum("row_count").alias("row_count"))
         .withColumn("size", F.length("spelling"))
     )

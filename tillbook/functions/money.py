@@ -10,15 +10,17 @@ CURRENCY_SIGN = "₹"
 PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Column | str) -> Column:
     """A plain decimal rounded half up to cents; null for exponents, junk and oversized values."""
+    text = F.col(text) if isinstance(text, str) else text
     return F.when(matches(text, PLAIN_DECIMAL), text.try_cast(MONEY))
 
 
 def parse_money(text: Column | str) -> Column:
     """Money as people type it, such as " ₹1,23,456.5"; null if it can't be read."""
     bare = F.replace(F.replace(text, F.lit(CURRENCY_SIGN)), F.lit(","))
-    return parse_decimal(strip(bare))
+    # Most amounts are plain already, and trying that first spares them the rewriting.
+    return F.coalesce(parse_decimal(text), parse_decimal(strip(bare)))
 
 
 def is_formatted(text: Column | str) -> Column:

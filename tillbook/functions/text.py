@@ -1,12 +1,17 @@
-"""Trimming and casing of free text."""
+"""Trimming, casing and respelling of free text."""
+
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property. Spark's own trim removes only U+0020.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
+WHITE_SPACE = " \t\n\v\f\r" + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
+# Any number of those characters, as a regular expression.
+PADDING = r"\p{IsWhite_Space}*+"
 
 
 def strip(text: Column | str) -> Column:
@@ -29,15 +34,37 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether the text is null, empty or only white space."""
+    return F.isnull(text) | matches(text, PADDING)
+
+
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters, so that "d'SOUZA-rao" becomes "D'Souza-Rao".
 
-    `initcap` starts a word only after a space, so each run borrows a space and gives it back.
+    `initcap` alone starts a word only after a space.
+    """
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    return F.array_join(F.transform(runs, F.initcap), "")
+
+
+def tidy_name(text: Column | str) -> Column:
+    """A name in title case with single spaces between its words; null if it is blank."""
+    spaced = F.regexp_replace(trimmed(text), r"\p{IsWhite_Space}+", " ")
+    only_needs_casing = matches(text, r"\p{L}++(?: \p{L}++)*+")
+    return F.when(only_needs_casing, F.initcap(text)).otherwise(title_case(spaced))
+
+
+def listed_form(text: Column | str, forms: Mapping[str, str]) -> Column:
+    """What a short list gives for the stripped, lower-cased text; null if it isn't listed.
+
+    Stripping costs more than the rest together, so a plain trim is tried first.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    listed = F.from_json(F.lit(json.dumps(forms)), "map<string, string>")
+    attempts = (F.try_element_at(listed, F.lower(bare(text))) for bare in (F.trim, strip))
+    return F.coalesce(*attempts)
 
 
-def names_that_apply(conditions: dict[str, Column]) -> Column:
+def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, joined by commas; empty text if there are none."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import has_status
-from tillbook.models.segments import with_segments
+from tillbook.operators.clustering import with_clusters
 from tillbook.schemas import CUSTOMERS
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
@@ -56,7 +56,7 @@ def recommend_product_offers(
         .agg(F.array(*counts).alias("counts"), F.count("*").alias("all_purchases"))
         .withColumn("profile", F.expr("transform(counts, count -> sqrt(count / all_purchases))"))
     )
-    members = with_segments(histories, PEER_GROUPS)
+    members, _ = with_clusters(histories, "profile", PEER_GROUPS, "segment")
 
     sums = ", ".join(f"sum(counts[{index}])" for index in range(len(OFFERS)))
     peer_counts = dict(members.groupBy("segment").agg(F.expr(f"array({sums})")).collect())

@@ -2,44 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import is_debit
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup
+from tillbook.operators.clustering import points_literal, squared_distance, with_clusters
 from tillbook.schemas import CATEGORY_RULES
-from tillbook.session import run_together
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, read_spend, read_table
 
-# k-means can settle on a poor grouping, so it is started this many times and the tightest is kept.
-STARTS = 3
-MAX_ITERATIONS = 300
-
 
-def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
-    """Add a k-means `segment` to stored rows that have a `profile` array of numbers."""
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    learners = (
-        KMeans(
-            predictionCol="segment",
-            k=segments,
-            maxIter=MAX_ITERATIONS,
-            tol=4e-4,
-            seed=seed,
+def _spending_profiles(spend: DataFrame, categories: list[str]) -> DataFrame:
+    """Each customer's `total_spend` in the categories, and a `profile` of each one's share."""
+    amount = F.col("amount").cast("double")
+    shares = (
+        F.sum(F.when(F.col("category") == name, amount).otherwise(0.0)) / F.sum(amount)
+        for name in categories
+    )
+    return (
+        spend.where((F.col("amount") > 0) & F.col("category").isin(categories))
+        .groupBy("customer_id")
+        .agg(
+            total("amount").alias("total_spend"),
+            F.array(*shares).cast("array<double>").alias("profile"),
         )
-        for seed in range(STARTS)
     )
-    models = run_together(profiles.sparkSession, *(partial(each.fit, profiles) for each in learners))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
 
 def customer_segments(
@@ -52,35 +41,15 @@ def customer_segments(
     """
     rules = read_table(spark, data_dir, CATEGORY_RULES).where(is_debit())
     categories = sorted(row.category for row in rules.select("category").collect())
-    amount = F.col("amount").cast("double")
-    shares = (
-        F.sum(F.when(F.col("category") == name, amount).otherwise(0.0)) / F.sum(amount)
-        for name in categories
-    )
-    profiles = materialize(
-        read_spend(spark, data_dir)
-        .where((F.col("amount") > 0) & F.col("category").isin(categories))
-        .groupBy("customer_id")
-        .agg(
-            total("amount").alias("total_spend"),
-            F.array(*shares).cast("array<double>").alias("profile"),
-        )
-    )
-    members = with_segments(profiles, segments)
-
-    means = ", ".join(f"avg(profile[{index}])" for index in range(len(categories)))
-    mean_profile = F.map_from_arrays(F.lit(categories), F.expr(f"array({means})"))
-    outputs = OutputFolder(spark, output_dir, "customer_segments")
-    summary = outputs.table("segments").replace(
-        members.groupBy("segment").agg(
-            F.count("*").alias("customer_count"),
-            mean_profile.cast("map<string, double>").alias("mean_profile"),
-        )
-    )
-    gaps = "zip_with(profile, map_values(mean_profile), (own, mean) -> pow(own - mean, 2))"
-    return lookup(members, summary, ["segment"]).selectExpr(
-        "customer_id",
-        "total_spend",
-        "segment",
-        f"sqrt(aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap)) AS distance",
+    profiles = materialize(_spending_profiles(read_spend(spark, data_dir), categories))
+    members, means = with_clusters(profiles, "profile", segments, "segment")
+    mean = F.get(points_literal(means), "segment")
+
+    by_category = F.map_from_arrays(F.lit(categories).cast("array<string>"), mean)
+    OutputFolder(spark, output_dir, "customer_segments").table("segments").replace(
+        members.groupBy("segment")
+        .agg(F.count("*").alias("customer_count"))
+        .withColumn("mean_profile", by_category)
     )
+    distance = F.sqrt(squared_distance(F.col("profile"), mean))
+    return members.select("customer_id", "total_spend", "segment", distance.alias("distance"))

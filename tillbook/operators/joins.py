@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.skew import HotGroups, find_hot_groups, group_hash
 from tillbook.sources.scratch import is_small
 
+# Salts fall on tasks by hash, so it takes several small ones per task to even out.
+SALTS_PER_SLICE = 8
+
 
 def join_on_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -37,9 +40,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) -> DataFrame:
-    """Spread each hot key over as many salts as it has slices, and copy its match to each."""
-    groups, cuts = zip(*hot.cuts_per_group.items())
-    spreads = rows.sparkSession.createDataFrame(pa.table({"_group": groups, "_last_salt": cuts}))
+    """Spread each hot key over salts in proportion to its size, and copy its match to each."""
+    last_salts = [SALTS_PER_SLICE * cuts for cuts in hot.cuts_per_group.values()]
+    spreads = rows.sparkSession.createDataFrame(
+        pa.table({"_group": list(hot.cuts_per_group), "_last_salt": last_salts})
+    )
 
     def with_last_salt(side: DataFrame) -> DataFrame:
         matched = side.join(F.broadcast(spreads), group_hash(hot.keys) == F.col("_group"), "left")

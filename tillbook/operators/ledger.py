@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillbook.operators.skew import SLICE, HotGroups, find_hot_groups
+from tillbook.operators.skew import SLICE, HotGroups, find_hot_groups, group_hash
 from tillbook.session import LEG_ROWS
 from tillbook.sources.scratch import materialize
 
@@ -57,9 +57,13 @@ def guarded_balances(rows: DataFrame, accounts: DataFrame, order: Sequence[str])
 
 def _in_runs(rows: DataFrame, part: str, order: Sequence[str]) -> DataFrame:
     """Lay each part of an account out in order within a task, marking its first row."""
-    run = Window.partitionBy(ACCOUNT, part).orderBy(*order)
-    marked = rows.withColumn("_first", F.row_number().over(run) == 1)
-    return marked.sortWithinPartitions(ACCOUNT, part, *order)
+    run = ["_run", ACCOUNT, part]
+    return (
+        rows.withColumn("_run", group_hash([ACCOUNT, part]))
+        .withColumn("_first", F.row_number().over(Window.partitionBy(*run).orderBy(*order)) == 1)
+        .sortWithinPartitions(*run, *order)
+        .drop("_run")
+    )
 
 
 def _replay_rows(runs: DataFrame) -> DataFrame:

@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_on_equal
-from tillbook.operators.skew import SLICE, find_hot_groups, is_on_cut
+from tillbook.operators.skew import SLICE, find_hot_groups, group_hash, is_on_cut
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
+def _per_group(*keys: str) -> WindowSpec:
+    return Window.partitionBy(group_hash(keys), *keys)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
@@ -27,14 +31,15 @@ def running_totals(
     """
     hot = find_hot_groups(rows, keys, order)
     if hot is None:
-        group = Window.partitionBy(*keys).orderBy(*order)
+        group = _per_group(*keys).orderBy(*order)
         return rows.withColumns({name: F.sum(term).over(group) for name, term in terms.items()})
 
     # The rows on a cut all tie, and they may be any number. They take their whole total from the
     # slice table, which leaves them free to be scattered.
     scatter = F.when(is_on_cut(), F.xxhash64(*rows.columns))
-    in_slice = Window.partitionBy(*keys, SLICE, scatter).orderBy(*order)
-    local = hot.with_slices(rows).withColumns(
+    in_slice = _per_group(*keys, SLICE, "_scatter").orderBy(*order)
+    sliced = hot.with_slices(rows).withColumn("_scatter", scatter)
+    local = sliced.withColumns(
         {name: F.sum(F.when(~is_on_cut(), term)).over(in_slice) for name, term in terms.items()}
     )
 
@@ -56,7 +61,7 @@ def running_totals(
         return F.coalesce(own + carry, own, carry).cast(local.schema[name].dataType)
 
     joined = join_on_equal(local, F.broadcast(carried), [*keys, SLICE], "left")
-    return joined.withColumns({name: combined(name) for name in terms}).drop("_carried", SLICE)
+    return joined.select(*rows.columns, *(combined(name).alias(name) for name in terms))
 
 
 def nearest_value(
@@ -76,7 +81,7 @@ def nearest_value(
     direction, outermost = (F.desc, F.min_by) if following else (F.asc, F.max_by)
 
     def nearest(candidate: Column, group: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*group).orderBy(*map(direction, by))
+        window = _per_group(*group).orderBy(*map(direction, by))
         return F.last(candidate, ignorenulls=True).over(window.rowsBetween(*_EARLIER_ROWS))
 
     hot = find_hot_groups(rows, keys, order)

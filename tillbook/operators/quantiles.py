@@ -15,8 +15,9 @@ UPPER_MEDIAN = "n div 2 + 1"
 LOWER_QUARTILE = "(n + 3) div 4"
 UPPER_QUARTILE = "(3 * n + 3) div 4"
 
-# Splits the range of decimal(12,2) into two million bands of a million values each.
-BAND_WIDTH = 10_000
+# Bands of neighbouring amounts, narrow where amounts are small and therefore dense. Over the range
+# of decimal(12,2) there are two million of them, and none is more than two million cents wide.
+_BAND = "floor(signum(amount) * sqrt(abs(amount)) * 10)"
 
 
 def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
@@ -29,7 +30,7 @@ def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str
     histogram = (
         rows.groupBy(*keys, "amount")
         .agg(F.count("*").alias("repeats"))
-        .withColumn("band", F.expr(f"amount div {BAND_WIDTH}"))
+        .withColumn("band", F.expr(_BAND))
     )
 
     group = Window.partitionBy(*keys)

@@ -30,7 +30,11 @@ def _hash_sql(keys: Sequence[str]) -> str:
 
 
 def group_hash(keys: Sequence[str]) -> Column:
-    """A number that stands for a row's group. Groups that share it are merely cut alike."""
+    """A number that stands for a row's group. Groups that share it are merely cut alike.
+
+    It also speeds up a sort by group when it comes before the keys. Spark orders rows by the first
+    eight bytes of the first key as far as it can, and ids such as CUST10000123 all share those.
+    """
     return F.expr(_hash_sql(keys))
 
 
@@ -73,9 +77,10 @@ class HotGroups:
             return 2 * passed + 1 + F.get(self.cuts, passed).eqNullSafe(position).cast("int")
 
         binary_search = F.aggregate(F.lit(strides), F.lit(0), advance, number)
+        hot_position = F.when(self.contain_row(), _position(self.keys, self.order))
         return (
-            rows.withColumn("_position", _position(self.keys, self.order))
-            .withColumn(SLICE, F.zeroifnull(F.when(self.contain_row(), binary_search)))
+            rows.withColumn("_position", hot_position)
+            .withColumn(SLICE, F.when(position.isNull(), 0).otherwise(binary_search))
             .drop("_position")
         )
 

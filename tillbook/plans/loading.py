@@ -11,15 +11,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.dedup import first_per_key
 from tillbook.operators.joins import lookup, with_membership
+from tillbook.operators.keys import with_key_clashes
 from tillbook.operators.summaries import row_counts
 from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, STAR_TABLES, Table
 from tillbook.session import run_together
 from tillbook.sources import files
 from tillbook.sources.csv_files import REJECTED_LINE, read_lines, typed_records
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.scratch import materialize, measured
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, data_folders, read_table, working_copy
 
 ORPHAN = "unknown_parent"
@@ -159,17 +159,16 @@ def _load_delivery(lines: DataFrame, outputs: OutputFolder, tag: str) -> DataFra
 
 
 def _load_kind(records: DataFrame, kind: str, outputs: OutputFolder, tag: str) -> DataFrame:
-    """Write a kind's rejects, then its rows. Returns a `counts_as` row per line and written row."""
+    """Write a kind's rows and rejects. Returns a `counts_as` row per line and per written row."""
     table = FILE_KINDS[kind]
-    rejects = records.where("reason IS NOT NULL").select(*REJECTED_LINE)
-    valid = records.where("reason IS NULL").drop("reason")
-    if table.key:
-        faults = measured(_key_faults(valid, table, outputs))
-        rejects = rejects.union(lookup(valid, faults, LINE_KEY, "inner").select(*REJECTED_LINE))
-    rejected = outputs.table(f"rejected_{kind}_lines").append(rejects, tag)
-    accepted = valid.join(rejected, LINE_KEY, "left_anti") if table.key else valid
-    loaded = outputs.table(table.name).append(accepted.select(*table.columns), tag)
-
+    judged = _with_key_faults(records, table, outputs, tag)
+    good = judged.where("reason IS NULL").select(*table.columns)
+    bad = judged.where("reason IS NOT NULL").select(*REJECTED_LINE)
+    loaded, rejected = run_together(
+        outputs.spark,
+        partial(outputs.table(table.name).append, good, tag),
+        partial(outputs.table(f"rejected_{kind}_lines").append, bad, tag),
+    )
     fault = F.expr(
         f"CASE reason WHEN '{ORPHAN}' THEN 'rows_orphan'"
         f" WHEN '{DUPLICATE}' THEN 'rows_duplicate' ELSE 'rows_invalid' END"
@@ -182,20 +181,19 @@ def _load_kind(records: DataFrame, kind: str, outputs: OutputFolder, tag: str) -
     )
 
 
-def _key_faults(valid: DataFrame, table: Table, outputs: OutputFolder) -> DataFrame:
-    """The lines that break a foreign or the primary key. Only key columns are shuffled."""
+def _with_key_faults(records: DataFrame, table: Table, outputs: OutputFolder, tag: str) -> DataFrame:
+    """Give a `reason` to the valid records that break the foreign key or else the primary key."""
 
-    def stored_keys(of: Table) -> DataFrame:
-        return outputs.table(of.name, of.schema).read().select(of.key)
+    def rejecting(rows: DataFrame, condition: str, reason: str) -> DataFrame:
+        return rows.withColumn("reason", F.coalesce("reason", F.when(F.expr(condition), reason)))
 
-    keys = valid.select(*LINE_KEY, table.key, F.lit(False).alias("orphan"))
     if table.parent:
         link = table.parent.key
-        linked = valid.select(*LINE_KEY, table.key, link)
-        keys = with_membership(linked, link, stored_keys(table.parent), "known").selectExpr(
-            *LINE_KEY, table.key, f"{link} IS NOT NULL AND NOT known AS orphan"
-        )
-    firsts = first_per_key(keys.where("NOT orphan").drop("orphan"), table.key, LINE_KEY)
-    new = firsts.join(stored_keys(table), table.key, "left_anti").select(*LINE_KEY)
-    reason = F.when(F.col("orphan"), ORPHAN).otherwise(DUPLICATE)
-    return keys.join(new, LINE_KEY, "left_anti").select(*LINE_KEY, reason.alias("reason"))
+        parents = outputs.table(table.parent.name, table.parent.schema).read().select(link)
+        linked = with_membership(records, link, parents, "known")
+        records = rejecting(linked, f"{link} IS NOT NULL AND NOT known", ORPHAN)
+    if table.key:
+        stored = outputs.table(table.name, table.schema).read(without=tag)
+        keyed = with_key_clashes(records, stored, table.key, LINE_KEY, among="reason IS NULL")
+        records = rejecting(keyed, "is_stored OR is_repeat", DUPLICATE)
+    return records

@@ -17,6 +17,7 @@ from tillbook.functions.dates import month_label, month_start
 from tillbook.operators.dedup import first_per_key, last_per_key
 from tillbook.operators.incremental import SPEND_PARTS, updated_spend
 from tillbook.operators.joins import join_on_equal
+from tillbook.operators.keys import with_is_stored, without_stored_keys
 from tillbook.operators.summaries import row_counts
 from tillbook.reports.views import SUMMARY_KEY, with_region
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
@@ -43,7 +44,7 @@ def _checked_arrivals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def first_unposted(checked: DataFrame, facts: DataFrame) -> DataFrame:
     """The earliest good arrival of each id that the fact table doesn't hold."""
     firsts = first_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
-    return firsts.join(facts.select("transaction_id"), "transaction_id", "left_anti")
+    return without_stored_keys(firsts, facts, "transaction_id")
 
 
 def insert_ignore_transactions(
@@ -77,20 +78,18 @@ def upsert_transactions(
     """Merge each id's latest arrival into the fact table, and return the whole table.
 
     `row_source` tells whether a row was kept, replaced or added. The merge becomes the current
-    table only when it is completely written; until then readers see the old one.
+    table only when it is completely written; until then readers see the old one. Beside a small
+    log, the kept rows pass through without a shuffle.
     """
     checked = _checked_arrivals(spark, data_dir)
     outputs = OutputFolder(spark, output_dir, "upsert_transactions")
-    details = F.struct(*(name for name in TRANSACTIONS.columns if name != "transaction_id"))
     posted = read_table(spark, [outputs.path, *data_folders(data_dir)], TRANSACTIONS)
     latest = last_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
-    source = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'added' ELSE 'replaced' END"
-    merged = (
-        posted.select("transaction_id", details.alias("old"))
-        .join(latest.select("transaction_id", details.alias("new")), "transaction_id", "full")
-        .selectExpr("transaction_id", "coalesce(new, old) AS row", f"{source} AS row_source")
-        .select("transaction_id", "row.*", "row_source")
+    kept = without_stored_keys(posted, latest, "transaction_id")
+    arrived = with_is_stored(latest, posted, "transaction_id").selectExpr(
+        *TRANSACTIONS.columns, "if(is_stored, 'replaced', 'added') AS row_source"
     )
+    merged = arrived.unionByName(kept.withColumn("row_source", F.lit("kept")))
     written, _ = run_together(
         spark,
         partial(outputs.table(TRANSACTIONS.name).replace, merged),

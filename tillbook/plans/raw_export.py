@@ -8,13 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cleaning.admission import admitted, check_raw_rows, rejected
-from tillbook.cleaning.rules import clean, cleaning_counts, has_readable_date, staging_medians
+from tillbook.cleaning.rules import (
+    clean,
+    cleaning_counts,
+    has_readable_date,
+    read_spellings,
+    staging_medians,
+)
 from tillbook.functions.text import strip
 from tillbook.operators.dedup import count_copies, empties_as_nulls, first_per_key
+from tillbook.operators.keys import without_stored_keys
 from tillbook.operators.summaries import row_counts
 from tillbook.quality.profiles import defect_rates
 from tillbook.reports.views import monthly_view
-from tillbook.schemas import CUSTOMERS, SPELLING_RULES, STAGING, TRANSACTIONS
+from tillbook.schemas import CUSTOMERS, STAGING, TRANSACTIONS
 from tillbook.session import run_together
 from tillbook.sources.csv_files import with_csv_headers
 from tillbook.sources.outputs import OutputFolder
@@ -29,27 +36,30 @@ def clean_transactions(
 
     Text is standardised, dates and money are parsed, missing amounts get their category's median,
     card balances lose a wrong sign and outliers are flagged. Writes `cleaned_transactions` as
-    Parquet and CSV, `undated_rows` for those without a readable date, and `cleaning_counts`.
+    Parquet and CSV, `undated_rows` for those without a readable date, and `cleaning_counts`. The
+    Parquet table also tells each row's `copies`, `median_source` and `balance_fixed`.
     """
     staging = read_table(spark, data_dir, STAGING)
-    rules = read_table(spark, data_dir, SPELLING_RULES)
+    spellings = read_spellings(spark, data_dir)
     outputs = OutputFolder(spark, output_dir, "clean_transactions")
 
-    undated = count_copies(staging.where(~has_readable_date()))
-    medians, _ = run_together(
+    is_dated = has_readable_date()
+    medians, undated = run_together(
         spark,
-        partial(materialize, staging_medians(staging, rules)),
-        partial(outputs.table("undated_rows").replace, undated),
+        partial(materialize, staging_medians(staging, spellings)),
+        partial(outputs.table("undated_rows").replace, count_copies(staging.where(~is_dated))),
     )
-    cleaned = materialize(clean(count_copies(staging), rules, medians))
-    dated = cleaned.dropna(subset="transaction_date").select(*TRANSACTIONS.columns)
-    written, *_ = run_together(
+    cleaned = outputs.table("cleaned_transactions").replace(
+        clean(count_copies(staging.where(is_dated)), spellings, medians)
+    )
+    transactions = cleaned.select(*TRANSACTIONS.columns)
+    counts = cleaning_counts(cleaned.unionByName(clean(undated, spellings, medians)))
+    run_together(
         spark,
-        partial(outputs.table("cleaned_transactions").replace, dated),
-        partial(outputs.csv("cleaned_transactions").replace, with_csv_headers(dated)),
-        partial(outputs.table("cleaning_counts").replace, cleaning_counts(cleaned)),
+        partial(outputs.csv("cleaned_transactions").replace, with_csv_headers(transactions)),
+        partial(outputs.table("cleaning_counts").replace, counts),
     )
-    return written
+    return transactions
 
 
 def quarantine_staging_rows(
@@ -61,18 +71,17 @@ def quarantine_staging_rows(
     """
     customers = read_table(spark, data_dir, CUSTOMERS)
     checked = check_raw_rows(read_table(spark, data_dir, STAGING), customers)
-    distinct_rows = materialize(_distinct_checked(checked))
     outputs = OutputFolder(spark, output_dir, "quarantine_staging_rows")
     quarantined, _ = run_together(
         spark,
-        partial(outputs.table("quarantined_rows").replace, rejected(distinct_rows)),
-        partial(outputs.table("accepted_rows").replace, admitted(distinct_rows)),
+        partial(outputs.table("quarantined_rows").replace, _distinct_rejects(checked)),
+        partial(outputs.table("accepted_rows").replace, count_copies(admitted(checked))),
     )
     return quarantined
 
 
-def _distinct_checked(checked: DataFrame) -> DataFrame:
-    return count_copies(checked).fillna({"reasons": ""}).select(*STAGING.columns, "copies", "reasons")
+def _distinct_rejects(checked: DataFrame) -> DataFrame:
+    return count_copies(rejected(checked)).select(*STAGING.columns, "copies", "reasons")
 
 
 def _least_row_per_id(checked: DataFrame) -> DataFrame:
@@ -90,19 +99,19 @@ def clean_and_insert_transactions(
     constraint go to `quarantined_rows`, and `insert_counts` has the table's size afterwards.
     """
     staging = read_table(spark, data_dir, STAGING)
-    rules = read_table(spark, data_dir, SPELLING_RULES)
+    spellings = read_spellings(spark, data_dir)
     checked = check_raw_rows(staging, read_table(spark, data_dir, CUSTOMERS))
     outputs = OutputFolder(spark, output_dir, "clean_and_insert_transactions")
 
     facts, medians, quarantined = run_together(
         spark,
         partial(working_copy, outputs, data_dir, TRANSACTIONS),
-        partial(materialize, staging_medians(staging, rules)),
-        partial(outputs.table("quarantined_rows").replace, _distinct_checked(rejected(checked))),
+        partial(materialize, staging_medians(staging, spellings)),
+        partial(outputs.table("quarantined_rows").replace, _distinct_rejects(checked)),
     )
     posted = facts.read().selectExpr("transaction_id AS id")
-    new_rows = _least_row_per_id(checked).join(posted, "id", "left_anti")
-    added = facts.append(clean(new_rows, rules, medians).select(*TRANSACTIONS.columns))
+    new_rows = without_stored_keys(_least_row_per_id(checked), posted, "id")
+    added = facts.append(clean(new_rows, spellings, medians).select(*TRANSACTIONS.columns))
     outputs.table("insert_counts").replace(
         row_counts(rows_added=added, rows_quarantined=quarantined, rows_total=facts.read())
     )
@@ -120,7 +129,7 @@ def raw_to_monthly_summary(
     The summary is spend by month, branch region and category.
     """
     staging = read_table(spark, data_dir, STAGING)
-    rules = read_table(spark, data_dir, SPELLING_RULES)
+    spellings = read_spellings(spark, data_dir)
     distinct_rows = count_copies(staging)
     checked = check_raw_rows(staging, read_table(spark, data_dir, CUSTOMERS))
     outputs = OutputFolder(spark, output_dir, "raw_to_monthly_summary")
@@ -130,15 +139,15 @@ def raw_to_monthly_summary(
 
     medians, *_ = run_together(
         spark,
-        stage("imputation_medians", lambda: staging_medians(staging, rules)),
-        stage("quality_report", lambda: defect_rates(distinct_rows, rules)),
-        stage("quarantined_rows", lambda: _distinct_checked(rejected(checked))),
+        stage("imputation_medians", lambda: staging_medians(staging, spellings)),
+        stage("quality_report", lambda: defect_rates(distinct_rows, spellings)),
+        stage("quarantined_rows", lambda: _distinct_rejects(checked)),
     )
-    facts = clean(_least_row_per_id(checked), rules, medians).select(*TRANSACTIONS.columns)
+    facts = clean(_least_row_per_id(checked), spellings, medians).select(*TRANSACTIONS.columns)
     run_together(
         spark,
         stage(TRANSACTIONS.name, lambda: facts),
-        stage("cleaning_counts", lambda: cleaning_counts(clean(distinct_rows, rules, medians))),
+        stage("cleaning_counts", lambda: cleaning_counts(clean(distinct_rows, spellings, medians))),
     )
     new_books = [outputs.path, *data_folders(data_dir)]
     return outputs.once("monthly_summary", lambda: monthly_view(spark, new_books))

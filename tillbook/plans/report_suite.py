@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tillbook.session import run_together
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import DataDir, check_schema
 
-STANDING_REPORTS = {
+_FROM_FACTS = {
     "monthly_spend_by_category": spend.monthly_spend_by_category,
     "top_customers_by_net_change": customers.top_customers_by_net_change,
     "branch_volume": customers.branch_volume,
@@ -25,35 +25,50 @@ STANDING_REPORTS = {
     "top_customers_by_spend": customers.top_customers_by_spend,
     "busiest_customers": customers.busiest_customers,
     "monthly_region_summary": views.monthly_view,
-    "top_region_categories": views.top_region_categories,
     "customer_spend_summary": views.customer_view,
 }
+_FROM_MONTHLY_VIEW = {"top_region_categories": views.largest_totals}
+STANDING_REPORTS = (*_FROM_FACTS, *_FROM_MONTHLY_VIEW)
 
-_VIEWS = {"monthly_region_summary": views.MONTHLY_VIEW, "customer_spend_summary": views.CUSTOMER_VIEW}
+_VIEWS = {
+    "monthly_region_summary": views.MONTHLY_VIEW,
+    "customer_spend_summary": views.CUSTOMER_VIEW,
+}
 
 
 def run_report_suite(
     spark: SparkSession,
     data_dir: DataDir,
     output_dir: str | None = None,
-    reports: Sequence[str] = tuple(STANDING_REPORTS),
+    reports: Sequence[str] = STANDING_REPORTS,
 ) -> DataFrame:
     """Write all standing reports, or the named ones, and return each one's row count as stored.
 
     The input schemas are checked first, and a restart skips the reports that are finished. Both
     reporting views are published, over the written reports if those were asked for.
     """
-    if not reports or not STANDING_REPORTS.keys() >= set(reports):
-        raise ValueError(f"choose one or more of {', '.join(STANDING_REPORTS)}; got {list(reports)}")
-    run_together(spark, *(partial(check_schema, spark, data_dir, t) for t in STAR_TABLES.values()))
+    if not reports or not set(reports) <= set(STANDING_REPORTS):
+        raise ValueError(f"choose from {', '.join(STANDING_REPORTS)}; got {list(reports)}")
+    checks = (partial(check_schema, spark, data_dir, table) for table in STAR_TABLES.values())
+    run_together(spark, *checks)
 
     outputs = OutputFolder(spark, output_dir, "run_report_suite")
-    builders = {name: partial(report, spark, data_dir) for name, report in STANDING_REPORTS.items()}
-    chosen = [name for name in STANDING_REPORTS if name in reports]
-    steps = (partial(outputs.once, name, builders[name]) for name in chosen)
-    written = dict(zip(chosen, run_together(spark, *steps)))
+    written: dict[str, DataFrame] = {}
+
+    def rows_of(name: str) -> DataFrame:
+        if name in written:
+            return written[name]
+        if name in _FROM_MONTHLY_VIEW:
+            return _FROM_MONTHLY_VIEW[name](spark.table(views.MONTHLY_VIEW))
+        return _FROM_FACTS[name](spark, data_dir)
+
+    def write(available: Iterable[str]) -> None:
+        chosen = [name for name in available if name in reports]
+        steps = (partial(outputs.once, name, partial(rows_of, name)) for name in chosen)
+        written.update(zip(chosen, run_together(spark, *steps)))
 
+    write(_FROM_FACTS)
     for name, view in _VIEWS.items():
-        rows = written[name] if name in written else builders[name]()
-        rows.createOrReplaceTempView(view)
+        rows_of(name).createOrReplaceTempView(view)
+    write(_FROM_MONTHLY_VIEW)
     return row_counts(**written).unpivot([], None, "report", "row_count")

@@ -13,6 +13,7 @@ from tillbook.quality.audits import (
     master_data_drift,
     staging_fact_reconciliation,
     star_schema_audit,
+    unfit_value_audit,
 )
 from tillbook.quality.profiles import (
     date_format_profile,
@@ -42,4 +43,5 @@ __all__ = [
     "text_formatted_amounts",
     "top_duplicate_groups",
     "trimmed_category_means",
+    "unfit_value_audit",
 ]

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.rules import SPELLED_FIELDS
+from tillbook.cleaning.rules import SPELLED_FIELDS, read_spellings, standardise
 from tillbook.functions.banking import TRANSACTION_TYPES, UNKNOWN
+from tillbook.functions.dates import has_valid_time
 from tillbook.functions.money import parse_money
-from tillbook.functions.text import strip
+from tillbook.functions.text import names_that_apply, strip
 from tillbook.operators.joins import lookup, with_membership
+from tillbook.operators.keys import with_key_clashes
 from tillbook.operators.summaries import listing
 from tillbook.schemas import (
     ARRIVAL_ORDER,
@@ -21,11 +24,11 @@ from tillbook.schemas import (
     SPELLING_RULES,
     STAGING,
     STAR_TABLES,
+    TEXT_WIDTHS,
     TRANSACTIONS,
     Table,
 )
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.scratch import measured
 from tillbook.sources.tables import DataDir, read_table
 
 # The customer's attributes that are copied into each transaction when it is posted.
@@ -45,31 +48,21 @@ def constraint_audit(
     all but the earliest count as repeats.
     """
     arrivals = read_table(spark, data_dir, ARRIVALS)
-    posted = read_table(spark, data_dir, TRANSACTIONS).selectExpr("transaction_id", "true AS posted")
+    posted = read_table(spark, data_dir, TRANSACTIONS)
     customer_ids = read_table(spark, data_dir, CUSTOMERS).select("customer_id")
-
-    turn = F.struct(*ARRIVAL_ORDER)
-    clashing_ids = (
-        arrivals.where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
-        .agg(F.min(turn).alias("first_turn"), F.count("*").alias("versions"))
-        .join(posted, "transaction_id", "left")
-        .where("versions > 1 OR posted")
-    )
-    checks = {
+    key_checks = {"repeated_key": F.col("is_repeat"), "key_already_posted": F.col("is_stored")}
+    row_checks = {
         **_null_checks(TRANSACTIONS),
-        "repeated_key": turn > F.col("first_turn"),
-        "key_already_posted": F.col("posted"),
         "unknown_customer": F.expr("customer_id IS NOT NULL AND NOT known"),
     }
 
-    def offenders(rows: DataFrame, names: list[str]) -> DataFrame:
-        failed = F.explode(F.array(*(F.when(checks[name], name) for name in names)))
-        return rows.select(*ARRIVALS.columns, failed.alias("check_name")).dropna(subset="check_name")
+    def offenders(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
+        failed = F.explode(F.split(names_that_apply(checks), ","))
+        return rows.where(reduce(or_, checks.values())).select(
+            *ARRIVALS.columns, failed.alias("check_name")
+        )
 
-    key_checks = ["repeated_key", "key_already_posted"]
-    row_checks = [name for name in checks if name not in key_checks]
-    by_key = lookup(arrivals, measured(clashing_ids), ["transaction_id"], "inner")
+    by_key = with_key_clashes(arrivals, posted, "transaction_id", ARRIVAL_ORDER)
     by_row = with_membership(arrivals, "customer_id", customer_ids, "known")
     outputs = OutputFolder(spark, output_dir, "constraint_audit")
     offending = outputs.table("offending_rows").replace(
@@ -78,7 +71,7 @@ def constraint_audit(
 
     counts = offending.groupBy("check_name").agg(F.count("*").alias("bad_rows"))
     return (
-        listing(spark, "check_name", checks)
+        listing(spark, "check_name", [*row_checks, *key_checks])
         .join(counts, "check_name", "left")
         .fillna(0)
         .withColumn("passed", F.col("bad_rows") == 0)
@@ -128,6 +121,30 @@ def allowed_value_violations(spark: SparkSession, data_dir: DataDir) -> DataFram
     )
 
 
+def unfit_value_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the raw values that, even when cleaned, don't fit their column in the fact table.
+
+    Cleaning keeps pasted notes and junk times, and Parquet stores them. A database that imports
+    the table would cut them off or refuse the row.
+    """
+    too_long = {name: F.length(name) > width for name, width in TEXT_WIDTHS.items()}
+    faults = {name: F.when(unfit, "too_long") for name, unfit in too_long.items()}
+    faults["transaction_time"] = F.when(~has_valid_time(), "not_a_time")
+
+    def finding(name: str) -> Column:
+        field, value = F.lit(name).alias("field_name"), F.col(name).alias("cleaned_value")
+        return F.struct(field, value, faults[name].alias("fault"))
+
+    findings = F.filter(F.array(*map(finding, faults)), lambda found: found.fault.isNotNull())
+    return (
+        standardise(read_table(spark, data_dir, STAGING), read_spellings(spark, data_dir))
+        .select("transaction_id", F.inline_outer(findings))
+        .where("fault IS NOT NULL")
+        .groupBy("transaction_id", "field_name", "cleaned_value", "fault")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def category_rule_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the posted transactions whose type or payment mode doesn't suit their category.
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.rules import has_wrong_sign, with_canonical
+from tillbook.cleaning.rules import Spellings, has_wrong_sign, read_spellings
 from tillbook.functions.banking import is_unrealistic
 from tillbook.functions.dates import DATE_SHAPES, ISO_DATE
 from tillbook.functions.money import is_formatted, parse_money, percentage
-from tillbook.functions.text import matches, strip, trimmed
+from tillbook.functions.text import PADDING, is_blank, matches, strip
 from tillbook.operators.dedup import count_copies
 from tillbook.operators.summaries import listing
-from tillbook.schemas import SPELLING_RULES, STAGING
+from tillbook.schemas import STAGING
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import DataDir, read_table
 
@@ -85,18 +85,17 @@ def staging_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
-def defect_rates(distinct_rows: DataFrame, rules: DataFrame) -> DataFrame:
+def defect_rates(distinct_rows: DataFrame, spellings: Spellings) -> DataFrame:
     """The count and percentage of raw rows with each defect, from distinct rows with `copies`."""
-    account_type = trimmed("account_type")
-    is_iso = matches(strip("transaction_date"), DATE_SHAPES[ISO_DATE])
+    is_iso = matches("transaction_date", PADDING + DATE_SHAPES[ISO_DATE] + PADDING)
     conditions = {
-        "missing_category": trimmed("category").isNull(),
-        "missing_payment_mode": trimmed("payment_mode").isNull(),
-        "missing_amount": trimmed("amount").isNull(),
+        "missing_category": is_blank("category"),
+        "missing_payment_mode": is_blank("payment_mode"),
+        "missing_amount": is_blank("amount"),
         "non_iso_date": F.isnull("transaction_date") | ~is_iso,
         "text_amount": is_formatted("amount"),
         "outlier_amount": is_unrealistic(parse_money("amount")),
-        "account_variant": F.col("canonical") != account_type,
+        "account_variant": F.col("canonical") != strip("account_type"),
         "negative_card_balance": has_wrong_sign(
             F.col("canonical"), parse_money("balance_after_transaction")
         ),
@@ -106,7 +105,7 @@ def defect_rates(distinct_rows: DataFrame, rules: DataFrame) -> DataFrame:
     affected = {"duplicate_row": copies - 1, **affected}
     share = percentage(F.col("row_count"), F.col("all_rows")).cast("decimal(5,2)")
     return (
-        with_canonical(distinct_rows, rules, F.lit("account_type"), account_type)
+        spellings.with_canonical(distinct_rows, "account_type")
         .agg(
             F.sum(copies).alias("all_rows"),
             *(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in affected.items()),
@@ -121,7 +120,7 @@ def staging_defect_rates(
 ) -> DataFrame:
     """Write the quality report: how much of the raw export has each known defect."""
     distinct_rows = count_copies(read_table(spark, data_dir, STAGING))
-    report = defect_rates(distinct_rows, read_table(spark, data_dir, SPELLING_RULES))
+    report = defect_rates(distinct_rows, read_spellings(spark, data_dir))
     outputs = OutputFolder(spark, output_dir, "staging_defect_rates")
     return outputs.table("quality_report").replace(report)
 

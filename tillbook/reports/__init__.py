@@ -33,6 +33,7 @@ from tillbook.reports.payments import (
 )
 from tillbook.reports.spend import (
     calendar_month_growth,
+    category_affinity,
     monthly_spend_by_category,
     monthly_spend_growth,
     outlier_impact,
@@ -60,6 +61,7 @@ __all__ = [
     "busiest_customers",
     "calendar_daily_spend",
     "calendar_month_growth",
+    "category_affinity",
     "category_status_crosstab",
     "conditional_totals",
     "customer_spend_ranking",

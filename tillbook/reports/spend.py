@@ -8,9 +8,10 @@ totals, so the calendar bounds them.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.banking import has_amount, is_debit, is_unflagged
+from tillbook.functions.banking import UNCATEGORIZED, has_amount, is_debit, is_unflagged
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero, percentage, ratio, total
+from tillbook.operators.cooccurrence import cooccurrences
 from tillbook.operators.summaries import numbered_top, with_total_row
 from tillbook.sources.tables import DataDir, read_spend, read_transactions
 
@@ -100,6 +101,22 @@ def spend_seasonality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def category_affinity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Find which categories the same customers use in the same month, to guide product offers.
+
+    A basket is one customer's known categories in one month. `confidence` is the share of baskets
+    with the first category that also hold the second; a `lift` above 1 is more than chance.
+    """
+    known = read_spend(spark, data_dir).where(F.col("category") != UNCATEGORIZED)
+    return cooccurrences(known, ["customer_id", "month"], "category").selectExpr(
+        "first AS category_a",
+        "second AS category_b",
+        "with_both AS basket_count",
+        "with_both / with_first AS confidence",
+        "(with_both / with_first) / (with_second / all_baskets) AS lift",
+    )
+
+
 def outlier_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how far flagged outliers distort total and mean debits, per category and overall."""
     ordinary = F.when(is_unflagged(), F.col("amount"))

@@ -17,6 +17,7 @@ MONTHLY_VIEW = "v_monthly_summary"
 CUSTOMER_VIEW = "v_customer_spend"
 
 SUMMARY_KEY = ["month", "region", "category"]
+REPORT_MONTH = "2024-12"
 
 
 def with_region(rows: DataFrame, data_dir: DataDir) -> DataFrame:
@@ -71,36 +72,43 @@ def monthly_region_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return spark.table(MONTHLY_VIEW)
 
 
+def largest_totals(summary: DataFrame, month: str = REPORT_MONTH, top: int = 5) -> DataFrame:
+    """One month's largest totals among the rows of `v_monthly_summary`."""
+    in_month = summary.where(F.col("month") == month)
+    return in_month.orderBy(F.desc("total_spend"), "region", "category").limit(top)
+
+
 def top_region_categories(
-    spark: SparkSession, data_dir: DataDir, month: str = "2024-12", top: int = 5
+    spark: SparkSession, data_dir: DataDir, month: str = REPORT_MONTH, top: int = 5
 ) -> DataFrame:
     """Query `v_monthly_summary` for one month's largest region and category totals.
 
     The month filter passes through the view to the scan. If the fact table is stored by month,
     only that month's folder is read.
     """
-    return (
-        monthly_region_summary(spark, data_dir)
-        .where(F.col("month") == month)
-        .orderBy(F.desc("total_spend"), "region", "category")
-        .limit(top)
-    )
+    return largest_totals(monthly_region_summary(spark, data_dir), month, top)
+
+
+def _highest_in_view(spark: SparkSession, top: int) -> DataFrame:
+    return spark.table(CUSTOMER_VIEW).orderBy(*biggest_spender_first()).limit(top)
 
 
 def highest_spenders(spark: SparkSession, data_dir: DataDir, top: int = 10) -> DataFrame:
     """Publish `v_customer_spend` and query it for the highest totals."""
     customer_view(spark, data_dir).createOrReplaceTempView(CUSTOMER_VIEW)
-    return spark.table(CUSTOMER_VIEW).orderBy(*biggest_spender_first()).limit(top)
+    return _highest_in_view(spark, top)
 
 
 def customer_spend_summary(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, top: int = 10
 ) -> DataFrame:
     """Publish `v_customer_spend`: every customer's total, average and count of spend transactions.
 
-    Customers without spend stay, with a count of 0. The view's ten highest spenders are written
-    to the table `highest_spenders`.
+    Customers without spend stay, with a count of 0. The view reads the table `customer_spend`, so
+    a query on it doesn't scan the facts again. Its `top` rows go to the table `highest_spenders`.
     """
     outputs = OutputFolder(spark, output_dir, "customer_spend_summary")
-    outputs.table("highest_spenders").replace(highest_spenders(spark, data_dir))
-    return spark.table(CUSTOMER_VIEW)
+    stored = outputs.table("customer_spend").replace(customer_view(spark, data_dir))
+    stored.createOrReplaceTempView(CUSTOMER_VIEW)
+    outputs.table("highest_spenders").replace(_highest_in_view(spark, top))
+    return stored

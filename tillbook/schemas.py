@@ -105,6 +105,17 @@ TRANSACTIONS = Table(
     defaults={"is_outlier": 0},
 )
 
+# The most characters that the fact table's descriptive columns are meant to hold.
+TEXT_WIDTHS = {
+    "customer_name": 80,
+    "account_type": 20,
+    "transaction_type": 20,
+    "category": 30,
+    "city": 40,
+    "payment_mode": 20,
+    "status": 20,
+}
+
 # The raw export: the fact table's columns as text, before the outlier flag is derived.
 STAGING = Table(
     "raw_transactions_staging",

@@ -1,7 +1,5 @@
 """The few folder operations that the jobs need, through Hadoop's file system interface."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -38,16 +36,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A newly made folder with a random name, removed at the latest when the application ends.
-
-    These are the only folders that the library ever removes.
-    """
+class OwnFolder:
+    """A folder that this run makes. These are the only folders that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
+
+    def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:

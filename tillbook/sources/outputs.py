@@ -8,8 +8,8 @@ and counts only once Spark has left `_SUCCESS` there:
     bank_transactions/write=00000002-append-batch_0/
 
 A table is its last full write plus whatever came after it. A stopped job leaves the table as it
-was, a write whose tag is already there is skipped, and nothing is ever deleted. A table has one
-writer at a time.
+was, a write whose tag is already there is skipped, and no run deletes what another one wrote. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from tillbook.sources.scratch import unused_path
 _WRITE_NAME = re.compile(r"write=(\d+)-([a-z]+)-?(.*)")
 _STAGE = "stage"
 
+# How many versions of a table a running stream keeps, for readers that began before its last batch.
+KEPT_VERSIONS = 10
+
 # RFC 4180 with a header, and text written exactly as it is.
 CSV_OPTIONS = {
     "header": True,
@@ -63,6 +66,7 @@ class OutputTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_writes: list[files.OwnFolder] = []
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         return self._write(rows, "full", tag)
@@ -70,6 +74,12 @@ class OutputTable:
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         return self._write(rows, "append", tag)
 
+    def advance(self, rows: DataFrame, tag: str) -> None:
+        """Replace a table that a stream rewrites in every batch, and remove its stale versions."""
+        self.replace(rows, tag)
+        while len(self._own_writes) > KEPT_VERSIONS:
+            self._own_writes.pop(0).remove()
+
     def replace_with(self, save: Callable[[str], None]) -> None:
         """Replace the content by whatever `save` puts in a new folder, such as a fitted model."""
         folder = self._next_folder("full")
@@ -130,11 +140,13 @@ class OutputTable:
         folder = self._tagged(tag) if tag else None
         if folder is None:
             folder = self._next_folder(kind, tag)
+            own = files.OwnFolder(self.spark, folder)
             self._writer(rows).save(folder)
+            self._own_writes.append(own)
         return self._load([folder], rows.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("parquet")
+        writer = rows.write.format("parquet").mode("append")
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
@@ -156,7 +168,7 @@ class MonthlyTable(OutputTable):
         folder = self._next_folder("months")
         for month in months:
             files.make_folder(self.spark, f"{folder}/month={month}")
-        self._writer(rows.where(F.col("month").isin(months))).mode("append").save(folder)
+        self._writer(rows.where(F.col("month").isin(months))).save(folder)
 
     def folders(self, without: str | None = None) -> list[str]:
         folders, rewritten = [], set()
@@ -175,7 +187,9 @@ class MonthlyTable(OutputTable):
         if not folders:
             return super()._load(folders, schema)
         rows = self.spark.read.load(folders, "parquet", schema, basePath=self.path)
-        return rows.select(*schema.names) if schema else rows.drop("write")
+        if schema and "month" in schema.names:
+            return rows.select(*schema.names)
+        return rows.drop("write")
 
 
 class CsvTable(OutputTable):

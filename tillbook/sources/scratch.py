@@ -27,10 +27,12 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def _park(rows: DataFrame) -> tuple[DataFrame, files.TemporaryFolder]:
+def _park(rows: DataFrame) -> tuple[DataFrame, files.OwnFolder]:
     spark = rows.sparkSession
-    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/tillbook")
-    rows.write.mode("append").parquet(folder.path)
+    folder = files.OwnFolder(spark, unused_path(spark, "scratch"))
+    folder.remove_at_exit()
+    # Dictionaries make short-lived files smaller, but take almost half of the time to write them.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 

@@ -1,7 +1,7 @@
 """Books that stay right while transactions are repeated, settled and corrected, in any order.
 
-Each job appends the few columns it needs to a history table. A batch looks up only its own ids
-there, so the work done on the books follows the size of the batch.
+Each job appends the few columns it needs to a history table. A batch scans that table for its own
+ids, as a merge would, and only their versions are worked on.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def stream_monthly_spend(
     def update(arrivals: DataFrame, tag: str) -> None:
         changes = version_changes(*_record_versions(outputs, "spend_versions", arrivals, tag))
         spend = changes.where("is_spend").withColumn("month", month_label("transaction_date"))
-        totals.replace(updated_spend(totals.read(), spend, ["month", "category"]), tag)
+        totals.advance(updated_spend(totals.read(), spend, ["month", "category"]), tag)
 
     stream = (
         read_stream(spark, data_dir, ARRIVALS, files_per_batch)
@@ -108,8 +108,9 @@ def stream_customer_balances(
     customers = read_table(spark, data_dir, CUSTOMERS)
     posted = _effects(read_table(spark, data_dir, TRANSACTIONS))
     balances = outputs.table("customer_balances", _BALANCES)
-    openings = customers.selectExpr("customer_id", "opening_balance AS balance")
-    balances.replace(_balances_after(openings, posted), "posted")
+    if not balances.exists():
+        openings = customers.selectExpr("customer_id", "opening_balance AS balance")
+        balances.replace(_balances_after(openings, posted))
 
     def update(arrivals: DataFrame, tag: str) -> None:
         versions = _effects(admitted_arrivals(check_arrivals(arrivals, customers)), *ARRIVAL_ORDER)
@@ -117,7 +118,7 @@ def stream_customer_balances(
         changes = version_changes(earlier.unionByName(posted, allowMissingColumns=True), fresh)
         signed = (f"sign * {name} AS {name}" for name in balances.schema.names[1:])
         effects = changes.selectExpr("customer_id", *signed)
-        balances.replace(_balances_after(balances.read(), effects), tag)
+        balances.advance(_balances_after(balances.read(), effects), tag)
 
     unused = ["transaction_time", "category", "balance_after_transaction", "city", "payment_mode"]
     stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch).drop(*unused)
@@ -166,7 +167,7 @@ def stream_pending_settlement(
         touched = history.append(arrivals, tag).select("transaction_id").distinct()
         followed = _settlements(lookup(history.read(), touched, ["transaction_id"], "inner"))
         others = payments.read().join(touched, "transaction_id", "left_anti")
-        payments.replace(others.unionByName(followed), tag)
+        payments.advance(others.unionByName(followed), tag)
 
     stream = (
         read_stream(spark, data_dir, ARRIVALS, files_per_batch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.cleaning.admission import check_arrivals, rejected
-from tillbook.cleaning.rules import clean, has_readable_date, imputation_medians
+from tillbook.cleaning.rules import clean, has_readable_date, imputation_medians, read_spellings
 from tillbook.operators.dedup import empties_as_nulls
 from tillbook.plans.posting import first_unposted
 from tillbook.schemas import (
@@ -18,7 +18,6 @@ from tillbook.schemas import (
     CUSTOMERS,
     FILE_KINDS,
     LINE_KEY,
-    SPELLING_RULES,
     STAGING,
     TRANSACTIONS,
 )
@@ -93,13 +92,13 @@ def stream_clean_staging(
     """
     outputs = OutputFolder(spark, output_dir, "stream_clean_staging")
     cleaned = outputs.table("cleaned_transactions", TRANSACTIONS.schema)
-    rules = read_table(spark, data_dir, SPELLING_RULES)
+    spellings = read_spellings(spark, data_dir)
     history = read_table(spark, data_dir, TRANSACTIONS)
     medians = outputs.once("history_medians", partial(imputation_medians, history))
 
     def append(raw: DataFrame, tag: str) -> None:
         dated = has_readable_date()
-        rows = clean(raw.where(dated), rules, medians).select(*TRANSACTIONS.columns)
+        rows = clean(raw.where(dated), spellings, medians).select(*TRANSACTIONS.columns)
         run_together(
             spark,
             partial(cleaned.append, rows, tag),

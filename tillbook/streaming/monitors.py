@@ -61,7 +61,7 @@ def stream_quality_monitor(
         )
         days = daily.read().union(by_customer.select(*daily.schema.names)).groupBy("received_day")
         sums = (F.sum(name).alias(name) for name in counters)
-        daily.replace(days.agg(*sums, F.max("max_days_late").alias("max_days_late")), tag)
+        daily.advance(days.agg(*sums, F.max("max_days_late").alias("max_days_late")), tag)
 
     stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch).selectExpr(
         "date(received_at) AS received_day",
@@ -104,7 +104,7 @@ def stream_hourly_failure_rate(
             .agg(*(F.sum(name).alias(name) for name in parts.columns[2:]))
             .withColumn("failed_rate", F.expr("failed_count / event_count"))
         )
-        hourly.replace(rates, tag)
+        hourly.advance(rates, tag)
 
     timed = (
         read_stream(spark, data_dir, ARRIVALS, files_per_batch)

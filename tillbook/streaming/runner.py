@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schemas import Table
+from tillbook.session import defaults
 from tillbook.sources import files
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialized
 from tillbook.sources.tables import DataDir, data_folders
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Spark's default state store would keep every key on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Flow(NamedTuple):
@@ -92,12 +99,6 @@ def _start(flow: Flow, outputs: OutputFolder, interval: str | None) -> Streaming
         .option("checkpointLocation", f"{outputs.path}/_progress/{flow.name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    settings = outputs.spark.conf
-    if not flow.stateful or settings.get(_STATE_STORE, None):
+    # A query copies the session's settings when it starts.
+    with defaults(outputs.spark, _STATE_ON_DISK):
         return writer.start()
-    # The default store keeps all keys on the heap. A query copies its settings when it starts.
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
