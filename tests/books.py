@@ -48,24 +48,39 @@ _DAYS = [
     date(2024, 12, 1),
 ]
 _TIMES = [None, "00:00:00", "00:00:29", "00:01:00", "00:01:01", "01:00:00", "01:00:01", "23:59:30"]
+_TYPES = ["Debit"] * 7 + ["Credit", "Deposit", "Transfer", "Withdrawal", "debit", None]
+_CATEGORIES = ["Groceries", "Groceries", "GROCERIES", "Rent", "Salary", "Uncategorized", "", None]
 _AMOUNTS = [None, "0", "-0.01", "0.01", "100", "100", "100", "250.55", "1000000", "1000000.01"]
 _RAW_MONEY = [
     *["100", "250.555", "-0.004", "-0.005", "+7.", ".5", "1000000.004", "1000000.005", "-12.30"],
     *["₹1,23,456.70", " ₹ 5,000\t", f"{EM_SPACE}42{NO_BREAK_SPACE}", "9999999999.994", "-₹3"],
     *["9999999999.995", "1e3", "NaN", "4 750", "₹", ",", ".", "12.4.0", "१२", "", "  ", "\t", None],
 ]
+_REAL_DAYS = [
+    *["2024-02-29", "03/05/2024", "03-05-2024", "05-jAn-2024"],
+    *[" 2024-12-01\r", "04/04/2024"],
+]
 _RAW_VALUES = {
     "customer_id": ["C1", "C1", "C1", "C2", " C3\t", "C4", "C5", "c1", "c4", "C404", "", None],
-    "customer_name": ["asha  RAO", f"d'élu-van{NO_BREAK_SPACE}\tkor", "r2d2 jr.", "Ö", "Asha", " ", None],
-    "account_type": ["Savings", "SAV ", "cc", "CREDIT CARD", "Credit Card", "fixed  deposit", "\t", None],
+    "customer_name": [
+        *["asha  RAO", f"d'élu-van{NO_BREAK_SPACE}\tkor", "r2d2 jr.", "Ö", "Asha"],
+        *[" ", None],
+    ],
+    "account_type": [
+        *["Savings", "SAV ", "cc", "CREDIT CARD", "Credit Card", "fixed  deposit"],
+        *["\t", None],
+    ],
     "transaction_date": [
-        *["2024-02-29", "03/05/2024", "03-05-2024", "05-jAn-2024", " 2024-12-01\r", "04/04/2024"] * 3,
+        *_REAL_DAYS * 3,
         *["13/05/2024", "2023-02-29", "31-Apr-2024", "5/1/2024", "0000-01-01", "2024-01-01x"],
         *["2024-01-01\n", "01-Sept-2024", "14-25-2023", "2024/01/01", "", None],
     ],
     "transaction_time": ["10:00:00", " 25:61:00 ", "", None],
     "transaction_type": ["Debit", " dEBIT ", "debit", "credit", "charge-back", "", None],
-    "category": ["grocery", " GROCERIES", "rent", "FUEL", "grocerie", "rnet", "café", "x" * 3000, "", None],
+    "category": [
+        *["grocery", " GROCERIES", "rent", "FUEL"],
+        *["grocerie", "rnet", "café", "x" * 3000, "", None],
+    ],
     "amount": _RAW_MONEY,
     "balance_after_transaction": _RAW_MONEY,
     "city": ["SÉROVANE", "serovane", "pt ilvane", "stow-on-the  wold", 'a, "note"', "\r", None],
@@ -117,7 +132,8 @@ def arrival(arrival_id: int, transaction_id: str | None, amount=100, **changes)
 
 def raw_row(transaction_id: str | None, **changes) -> dict:
     typed = transaction(transaction_id)
-    return {name: None if typed[name] is None else str(typed[name]) for name in STAGING.columns} | changes
+    texts = {name: None if typed[name] is None else str(typed[name]) for name in STAGING.columns}
+    return texts | changes
 
 
 def _odd_transaction(draw: random.Random, transaction_id: str | None) -> dict:
@@ -130,8 +146,8 @@ def _odd_transaction(draw: random.Random, transaction_id: str | None) -> dict:
         account_type=pick(["Savings"] * 5 + ["Current"]),
         transaction_date=pick(_DAYS),
         transaction_time=pick(_TIMES),
-        transaction_type=pick(["Debit"] * 7 + ["Credit", "Deposit", "Transfer", "Withdrawal", "debit", None]),
-        category=pick(["Groceries", "Groceries", "GROCERIES", "Rent", "Salary", "Uncategorized", "", None]),
+        transaction_type=pick(_TYPES),
+        category=pick(_CATEGORIES),
         balance_after_transaction=money(pick([None, 0, 100, 200])),
         city=pick(["Sérovane", "Port Ilvane", "all", 'a "b", c', None]),
         payment_mode=pick(["UPI", "UPI", "Card", "Unknown", " Card", None]),
@@ -141,7 +157,8 @@ def _odd_transaction(draw: random.Random, transaction_id: str | None) -> dict:
 
 
 def _odd_arrival(draw: random.Random, arrival_id: int) -> dict:
-    row = _odd_transaction(draw, draw.choice(["N0", f"N{draw.randrange(70)}", f"T{draw.randrange(40)}"]))
+    ids = ["N0", f"N{draw.randrange(70)}", f"T{draw.randrange(40)}"]
+    row = _odd_transaction(draw, draw.choice(ids))
     row["status"] = draw.choice(["Pending", "Pending", "Success", "Success", "Failed", None])
     row["customer_id"] = draw.choice([row["customer_id"]] * 9 + ["C404"])
     happened = datetime.combine(
@@ -175,25 +192,26 @@ def _odd_lines(draw: random.Random, kind: str, file_name: str) -> list[dict]:
                 opening_balance=pick(["", "5", "0.005", "-.5", "7.", "1,000", "1e3"]),
             )
         if kind == "transactions":
-            return _odd_transaction(draw, pick(["T1", "L1", "L2", f"L{draw.randrange(99)}", ""])) | {
+            ids = ["T1", "L1", "L2", f"L{draw.randrange(99)}", ""]
+            days = ["2024-02-29"] * 8 + ["2023-02-29", "2024-2-9", "29/02/2024"]
+            return _odd_transaction(draw, pick(ids)) | {
                 "customer_id": pick(["C1", "C1", "D1", "D2", "D3", "C404"]),
-                "transaction_date": pick(["2024-02-29"] * 8 + ["2023-02-29", "2024-2-9", "29/02/2024"]),
+                "transaction_date": pick(days),
                 "amount": pick(["12.345"] * 4 + ["", "₹5", " 5"]),
                 "is_outlier": pick(["0", "0", "1", "", "", "yes"]),
             }
         return _odd_raw_row(draw)
 
     def line() -> str:
-        values = record()
-        cells = ["" if values[name] is None else str(values[name]) for name in FILE_KINDS[kind].columns]
-        cells = [cell.replace("\n", "") for cell in cells]
+        values = map(record().get, FILE_KINDS[kind].columns)
+        cells = ["" if value is None else str(value).replace("\n", "") for value in values]
         quote_all = draw.random() < 0.3
         text = ",".join(
             '"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set('",\r') else cell
             for cell in cells
         )
-        damaged = [text + ",", text.rpartition(",")[0], f'"{text}', f'x"y{text}', f'"a"b{text}', " ", ""]
-        return pick([text] * 25 + damaged) + pick(["", "\r"])
+        damaged = [text + ",", text.rpartition(",")[0], f'"{text}', f'x"y{text}', f'"a"b{text}']
+        return pick([text] * 25 + damaged + [" ", ""]) + pick(["", "\r"])
 
     texts = ["\N{ZERO WIDTH NO-BREAK SPACE}any,header", *(line() for _ in range(60))]
     return [
@@ -218,7 +236,9 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         customer("C9"),
     ]
     transactions = [_odd_transaction(draw, f"T{number}") for number in range(700)] + [
-        transaction("U1", None, customer_id="C7", category="Travel", transaction_date=date(2024, 4, 2)),
+        transaction(
+            "U1", None, customer_id="C7", category="Travel", transaction_date=date(2024, 4, 2)
+        ),
         transaction("U2", 5, customer_id="C8", category=None, transaction_date=date(2024, 6, 2)),
         transaction("U3", 5, customer_id="C9", transaction_date=date(2023, 1, 7)),
         transaction("U4", 0, customer_id="C9", transaction_date=date(2024, 7, 2)),
@@ -227,7 +247,10 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     staging += [raw_row("R900", category="locker fee", amount="")] * 150
     staging += [{name: value or None for name, value in row.items()} for row in staging[:40]]
     lines = [
-        line for kind in FILE_KINDS for part in "ab" for line in _odd_lines(draw, kind, f"{kind}_{part}")
+        line
+        for kind in FILE_KINDS
+        for part in "ab"
+        for line in _odd_lines(draw, kind, f"{kind}_{part}")
     ]
     lines.append({"file_name": "bare", "line_no": 1, "file_kind": "staging", "line_text": "\r"})
     return {

@@ -24,6 +24,7 @@ from tillbook.functions.text import WHITE_SPACE
 from tillbook.schemas import Table
 from tillbook.session import BROADCAST_BYTES, LEG_ROWS, SLICE_ROWS
 from tillbook.sources.outputs import OutputFolder, OutputTable
+from tillbook.sources.scratch import materialize
 
 TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 
@@ -47,6 +48,11 @@ def write_books(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def stored(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """The rows as a stored table. It has one file, so that samples of it are always the same."""
+    return materialize(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

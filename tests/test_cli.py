@@ -1,5 +1,7 @@
 """The command line, from CSV files to a report. The files' content is made up for the test."""
 
+import gzip
+
 import pytest
 
 from tests.books import money
@@ -9,8 +11,12 @@ from tillbook.cli import build_parser, main
 
 FILES = {
     "branches.csv": ["code,name,city,region", "B1,Gate,Sérovane,North"],
-    "customers.csv": ["id,name,age,gender,city,branch,type,opening", "C1,Rao,34,F,Sérovane,B1,Savings,"],
-    "raw.csv": [
+    "customers.csv": [
+        "id,name,age,gender,city,branch,type,opening",
+        "C1,Rao,34,F,Sérovane,B1,Savings,",
+    ],
+    "cleaned_transactions.csv": [""],
+    "raw_transactions.csv": [
         "id,customer,name,account,date,time,type,category,amount,balance,city,mode,status",
         'T1,C1,rao,SAV,15/01/2024,10:00:00,debit,grocery,"₹1,000.50",5,Sérovane,upi,success',
         "T2,C1,rao,SAV,16-Jan-2024,10:00:00,debit,GROCERIES,,5,Sérovane,,failed",
@@ -19,26 +25,53 @@ FILES = {
 }
 
 
-def test_from_csv_files_to_a_report(spark, odd_books, tmp_path, out, capsys):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for name, lines in FILES.items():
-        (landing / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+def content(name):
+    return "".join(f"{line}\r\n" for line in FILES[name]).encode()
+
+
+@pytest.fixture
+def landing(tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    return folder
+
+
+def test_from_csv_files_to_a_report(spark, landing, out, capsys):
+    for name in FILES:
+        (landing / name).write_bytes(content(name))
+    in_place = ["--data", out, "--output", out]
 
-    main(["stage_csv_files", "--data", str(landing), "--output", out, "--staging", "raw*.csv"])
-    main(["load_star_schema", "--data", out, "--output", out])
-    main(["clean_and_insert_transactions", "--data", out, odd_books, "--output", out])
-    main(["top_region_categories", "--data", out, "--output", out, "--month", "2024-01", "--top", "1"])
+    main(["load_star_schema", "--data", str(landing), "--output", out])
+    main(["clean_and_insert_transactions", *in_place])
+    main(["top_region_categories", *in_place, "--month", "2024-01", "--top", "1"])
 
     report = written(spark, out, "top_region_categories")
     assert_same_rows(report, [("2024-01", "North", "Groceries", 2, money(2001))])
     assert "2001.00" in capsys.readouterr().out
 
+    statement = """SELECT status, num_transactions FROM transactions
+                   JOIN v_customer_spend USING (customer_id) WHERE payment_mode = 'Unknown'"""
+    main(["run_sql", *in_place, "--statement", statement])
+    assert_same_rows(written(spark, out, "run_sql"), [("Failed", 2)])
+
+
+def test_files_with_other_names_are_staged_first(spark, landing, out):
+    (landing / "monday.txt.gz").write_bytes(gzip.compress(content("raw_transactions.csv")))
+    with pytest.raises(FileNotFoundError, match="raw"):
+        main(["load_staging_csv", "--data", str(landing), "--output", out])
+
+    main(["stage_csv_files", "--data", str(landing), "--output", out, "--staging", "*day.txt.gz"])
+    main(["load_staging_csv", "--data", out, "--output", out])
+    loaded = written(spark, out, "raw_transactions_staging").select("line_no", "amount")
+    assert_same_rows(loaded, [(2, "₹1,000.50"), (3, None)])
+
 
 def test_options_take_the_types_of_the_parameters():
-    parse = build_parser().parse_args
-    assert parse(["stream_csv_ingest", "--data", "d", "--files-per-batch", "2"]).files_per_batch == 2
-    assert parse(["run_report_suite", "--data", "d", "--reports", "a", "b"]).reports == ["a", "b"]
+    def parse(line):
+        return build_parser().parse_args(line.split())
+
+    assert parse("stream_csv_ingest --data d --files-per-batch 2").files_per_batch == 2
+    assert parse("run_report_suite --data d --reports a b").reports == ["a", "b"]
 
 
 def test_every_job_has_help(capsys):

@@ -19,7 +19,7 @@ from tests.books import EM_SPACE, NO_BREAK_SPACE, money
 from tillbook.functions.csv import format_record, record_fault, record_fields, without_final_return
 from tillbook.functions.dates import parse_date
 from tillbook.functions.money import parse_money, percentage, rounded_ratio
-from tillbook.functions.text import title_case, trimmed
+from tillbook.functions.text import WHITE_SPACE, is_blank, tidy_name, title_case, trimmed
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -42,6 +42,13 @@ def test_trimmed_removes_all_white_space_at_the_ends_only(spark):
     assert evaluate(spark, trimmed, cases) == cases
 
 
+def test_blank_means_the_same_as_nothing_left_after_trimming(spark):
+    characters = [chr(code) for code in range(0x3100)] + ["\N{ZERO WIDTH NO-BREAK SPACE}"]
+    expected = {text: text in WHITE_SPACE for text in characters} | {"": True, None: True}
+    assert evaluate(spark, is_blank, expected) == expected
+    assert evaluate(spark, lambda text: trimmed(text).isNull(), expected) == expected
+
+
 def test_title_case_capitalises_each_run_of_letters(spark):
     cases = {
         "d'SOUZA-rao": "D'Souza-Rao",
@@ -58,6 +65,8 @@ def test_title_case_capitalises_each_run_of_letters(spark):
 @given(st.lists(st.text("abZéÜñ '-.1\t"), min_size=40, max_size=40))
 def test_title_case_agrees_with_python(spark, texts):
     assert evaluate(spark, title_case, texts) == {text: text.title() for text in texts}
+    names = {text: " ".join(text.title().split()) or None for text in texts}
+    assert evaluate(spark, tidy_name, texts) == names
 
 
 def test_parse_money(spark):
@@ -72,7 +81,8 @@ def test_parse_money(spark):
         "0" * 50 + "1": "1",
         "9999999999.994": "9999999999.99",
     }
-    unreadable = ["9999999999.995", "1e3", "NaN", "4 750", "(3)", "₹", ".", "-", "1.2.3", "१२", "", None]
+    unreadable = ["9999999999.995", "1e3", "NaN", "4 750", "(3)", "1.2.3", "१२"]
+    unreadable += ["₹", ".", "-", "", None]
     expected = {text: money(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert evaluate(spark, parse_money, expected) == expected
 
@@ -86,7 +96,8 @@ def test_parse_date(spark):
     }
     unreadable = [
         *["2023-02-29", "31/04/2024", "13-01-2024", "5/1/2024", "2024-1-5", "0000-01-01"],
-        *["2024-01-01 00:00:00", "2024-01-01\n", "01-Foo-2024", "01-anF-2024", "01/01/24", "", None],
+        *["2024-01-01 00:00:00", "2024-01-01\n", "01-Foo-2024", "01-anF-2024", "01/01/24"],
+        *["", None],
     ]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, parse_date, expected) == expected
@@ -111,7 +122,9 @@ def test_ratios_are_rounded_exactly_once(spark):
     rows = spark.createDataFrame(
         [tuple(map(Decimal, pair)) for pair in pairs], "part decimal(22,2), whole decimal(22,2)"
     )
-    results = rows.select("*", rounded_ratio(rows.part, rows.whole), percentage(rows.part, rows.whole))
+    results = rows.select(
+        "*", rounded_ratio(rows.part, rows.whole), percentage(rows.part, rows.whole)
+    )
     for part, whole, plain, percent in results.collect():
         if whole:
             assert plain == half_away_from_zero(Fraction(part) / Fraction(whole))

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -15,7 +16,7 @@ from tests.support import assert_same_rows, query, sample_dir, tuples, write_boo
 from tillbook import models
 from tillbook.models.offers import OFFERS
 from tillbook.models.store import load_model
-from tillbook.schemas import TRANSACTIONS
+from tillbook.schemas import MONEY, TRANSACTIONS
 from tillbook.sources.tables import read_table
 
 LATER = "transaction_date >= DATE '2024-07-01'"
@@ -28,7 +29,8 @@ def books():
 
 def altered(spark, books, folder, change):
     """The books with a changed fact table on top."""
-    change(read_table(spark, books, TRANSACTIONS)).write.parquet(f"{folder}/bank_transactions.parquet")
+    changed = change(read_table(spark, books, TRANSACTIONS))
+    changed.write.parquet(f"{folder}/bank_transactions.parquet")
     return [str(folder), books]
 
 
@@ -58,8 +60,8 @@ def test_failure_scores_rank_later_failures_high(spark, books, tmp_path, out):
     by_id = {row.transaction_id: row.failure_probability for row in scores}
     unlabelled = read_table(spark, books, TRANSACTIONS).drop("status", "balance_after_transaction")
     rescored = load_model(spark, out, "failure_model").transform(unlabelled.where(LATER)).collect()
-    again = {row.transaction_id: row.probability[1] for row in rescored if row.transaction_id in by_id}
-    assert again == pytest.approx(by_id)
+    again = {row.transaction_id: row.probability[1] for row in rescored}
+    assert {key: again[key] for key in by_id} == pytest.approx(by_id)
 
     swap = f"""CASE WHEN NOT {LATER} THEN status WHEN status = 'Failed' THEN 'Success'
                     WHEN status = 'Success' THEN 'Failed' END"""
@@ -76,7 +78,8 @@ def test_category_predictions_beat_the_commonest_category(spark, books, tmp_path
                    OR {LATER} AND category IN (SELECT category FROM category_rules)"""
     assert_same_rows(result.drop("predicted_category"), tuples(query(books, roles)))
 
-    guessing = f"""WITH labelled AS (FROM bank_transactions SEMI JOIN category_rules USING (category))
+    guessing = f"""WITH labelled AS (
+                       FROM bank_transactions SEMI JOIN category_rules USING (category))
                    SELECT avg((category IS NOT DISTINCT FROM guess)::INT) FROM labelled
                    LEFT JOIN (SELECT transaction_type, mode(category) AS guess FROM labelled
                               WHERE NOT {LATER} GROUP BY ALL) USING (transaction_type)
@@ -101,14 +104,17 @@ def test_category_predictions_beat_the_commonest_category(spark, books, tmp_path
 def test_rows_are_kept_when_there_is_nothing_to_learn_from(spark, tmp_path):
     rows = [transaction("T1", transaction_date=date(2024, 9, 1))]
     books = write_books(tmp_path, bank_transactions=rows, category_rules=CATEGORY_ROWS)
-    assert_same_rows(models.predict_missing_category(spark, books), [("T1", "test", "Groceries", None)])
+    categories = models.predict_missing_category(spark, books)
+    assert_same_rows(categories, [("T1", "test", "Groceries", None)])
     assert_same_rows(models.predict_payment_failure(spark, books), [("T1", 0, 0.5)])
 
 
 def test_segments_are_converged_and_tight(spark, books, out):
     statement = """SELECT customer_id, category, sum(amount)::DOUBLE
-                   FROM bank_transactions SEMI JOIN category_rules USING (category, transaction_type)
-                   WHERE transaction_type = 'Debit' AND is_outlier = 0 AND amount > 0 GROUP BY ALL"""
+                   FROM bank_transactions
+                   SEMI JOIN category_rules USING (category, transaction_type)
+                   WHERE transaction_type = 'Debit' AND is_outlier = 0 AND amount > 0
+                   GROUP BY ALL"""
     spend = defaultdict(Counter)
     for name, category, amount in tuples(query(books, statement)):
         spend[name][category] = amount
@@ -140,12 +146,15 @@ def test_five_distinct_profiles_fill_five_segments_however_close_they_lie(spark,
         for category, amount in zip(["Groceries", "Rent"], mix)
     ]
     books = write_books(tmp_path, bank_transactions=rows, category_rules=CATEGORY_ROWS)
-    assert {row.segment for row in models.customer_segments(spark, books).collect()} == set(range(5))
+    members = models.customer_segments(spark, books).collect()
+    assert {row.segment for row in members} == set(range(5))
 
 
 def test_the_forecast_continues_season_and_growth(spark, tmp_path):
     rows = [
-        transaction(f"T{year}{month}", month * 2 ** (year - 2020), transaction_date=date(year, month, 3))
+        transaction(
+            f"T{year}{month}", month * 2 ** (year - 2020), transaction_date=date(year, month, 3)
+        )
         for year in (2023, 2024)
         for month in range(1, 13)
     ]
@@ -160,17 +169,18 @@ def test_the_forecast_continues_season_and_growth(spark, tmp_path):
     assert [row.forecast_spend for row in result] == pytest.approx([160, 176, 192, 32, 64, 96])
 
 
-def test_the_backtest_beats_the_last_known_month_without_seeing_its_months(spark, books, tmp_path, out):
+def test_the_backtest_beats_the_last_known_month_without_peeking(spark, books, tmp_path, out):
     def backtest(data_dir, output_dir=None):
         forecasts = models.forecast_monthly_spend(spark, data_dir, output_dir)
         return forecasts.where("phase = 'backtest'")
 
     rows = backtest(books, out)
-    error, naive = written(spark, out, "backtest_error").groupBy().sum("absolute_error", "naive_error").first()
+    errors = written(spark, out, "backtest_error")
+    error, naive = errors.groupBy().sum("absolute_error", "naive_error").first()
     assert error == pytest.approx(sum(abs(row[4] - float(row[3])) for row in rows.collect()))
     assert error <= 0.75 * naive
 
-    halved = F.expr("if(transaction_date >= DATE '2024-10-01', amount / 2, amount)").cast("decimal(12,2)")
+    halved = F.expr("if(transaction_date >= DATE '2024-10-01', amount / 2, amount)").cast(MONEY)
     changed = altered(spark, books, tmp_path, lambda rows: rows.withColumn("amount", halved))
     assert_same_rows(backtest(changed).drop("actual_spend"), rows.drop("actual_spend"))
 
@@ -179,11 +189,12 @@ def test_offers_match_later_purchases_better_than_the_most_popular_ones(spark, b
     earlier = altered(spark, books, tmp_path, lambda rows: rows.where(f"NOT {LATER}"))
     offers = models.recommend_product_offers(spark, earlier).collect()
     customers = query(books, "SELECT customer_id FROM bank_customers")[0].to_pylist()
-    assert sorted(row[:2] for row in offers) == [(c, rank) for c in sorted(customers) for rank in (1, 2, 3)]
+    assert sorted(row[:2] for row in offers) == sorted(product(customers, (1, 2, 3)))
 
     offer_for = {category: offer for offer, needs in OFFERS.items() for category in needs}
     statement = f"SELECT customer_id, category FROM bank_transactions WHERE {LATER}"
-    purchases = [(name, offer_for[c]) for name, c in tuples(query(books, statement)) if c in offer_for]
+    later = tuples(query(books, statement))
+    purchases = [(name, offer_for[category]) for name, category in later if category in offer_for]
     recommended = {(row.customer_id, row.offer) for row in offers}
     assert len(recommended) == len(offers)
     hits = sum(purchase in recommended for purchase in purchases)

@@ -5,27 +5,24 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from itertools import permutations
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import as_if_huge, assert_same_rows, plan_of
-from tillbook.operators import ledger, quantiles, skew
+from tests.support import as_if_huge, assert_same_rows, plan_of, stored
+from tillbook.operators import clustering, cooccurrence, ledger, quantiles, skew
 from tillbook.operators.clipping import clipped_statistics
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import nearest_value, running_totals
 from tillbook.operators.sampling import stratified_sample
-from tillbook.sources.scratch import is_small, materialize, measured
+from tillbook.sources.scratch import is_small, measured
 
 KEYS = ["hot"] * 12 + [None] * 4 + ["a", "b", "c", "d"]
 
 
-def stored(spark, rows):
-    return materialize(spark.createDataFrame(pa.Table.from_pylist(rows)))
-
-
 def cents(value):
     return Decimal(value).scaleb(-2)
 
@@ -95,7 +92,8 @@ def test_nearest_value_equals_a_scan(events, huge, following):
 
 @pytest.fixture(scope="module")
 def names(spark):
-    return stored(spark, [{"key": key, "name": str(key).upper()} for key in ("hot", None, "a", "z")])
+    keys = ["hot", None, "a", "z"]
+    return stored(spark, [{"key": key, "name": str(key).upper()} for key in keys])
 
 
 def test_a_small_table_is_broadcast(events, names):
@@ -106,7 +104,9 @@ def test_a_small_table_is_broadcast(events, names):
 def test_a_large_table_is_joined_with_hot_keys_spread(events, names, huge, how):
     by_key = dict(names.collect())
     expected = [
-        (*row, by_key.get(row.key)) for row in events.collect() if how == "left" or row.key in by_key
+        (*row, by_key.get(row.key))
+        for row in events.collect()
+        if how == "left" or row.key in by_key
     ]
     result = lookup(events, names, ["key"], how)
     assert_same_rows(result, expected)
@@ -135,7 +135,8 @@ def test_amounts_at_positions_equal_a_sorted_list(spark):
         known = sorted(amount for amount in amounts if amount is not None)
         n = len(known)
         places = [math.ceil(n / 4), (n + 1) // 2, n // 2 + 1, math.ceil(3 * n / 4)]
-        expected.append((key, n, len(amounts) - n, *(known[at - 1] if n else None for at in places)))
+        found = [known[at - 1] if n else None for at in places]
+        expected.append((key, n, len(amounts) - n, *found))
 
     positions = {
         "first": quantiles.LOWER_QUARTILE,
@@ -220,3 +221,49 @@ def test_a_sample_holds_the_lowest_tickets_of_each_stratum(events, one_in):
         expected += [(*row, len(members) / draws) for row in members[:draws]]
     shuffled = events.repartition(3, "at")
     assert_same_rows(stratified_sample(shuffled, ["key"], "id", one_in, seed=5), expected)
+
+
+def test_cooccurrences_equal_counted_pairs(spark, monkeypatch):
+    draw = random.Random(13)
+    rows = [
+        {"basket": draw.choice([0, None, draw.randrange(99)]), "item": draw.choice(["", *"aabcdé"])}
+        for _ in range(900)
+    ]
+    rows.append({"basket": 100, "item": "always alone"})
+    baskets = defaultdict(set)
+    for row in rows:
+        baskets[row["basket"]].add(row["item"])
+    singles = Counter(item for items in baskets.values() for item in items)
+    pairs = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
+    expected = [(a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in pairs.items()]
+
+    monkeypatch.setattr(cooccurrence, "BLOCK_BASKETS", 7)
+    assert_same_rows(cooccurrence.cooccurrences(stored(spark, rows), ["basket"], "item"), expected)
+
+
+def clustered(spark, points, k):
+    rows = stored(spark, [{"point": list(point)} for point in points])
+    members, means = clustering.with_clusters(rows, "point", k, "cluster")
+    found, numbers = map(np.array, zip(*members.collect()))
+    for number, mean in enumerate(means):
+        assert found[numbers == number].mean(axis=0) == pytest.approx(mean)
+    return found, numbers, means
+
+
+def test_clusters_come_to_rest_on_all_rows_and_not_just_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SEEDING_ROWS", 30)
+    draw = np.random.default_rng(1)
+    blobs = draw.choice([[0, 0], [0, 1], [1, 0]], 900) + draw.normal(0, 0.25, (900, 2))
+    points, numbers, means = clustered(spark, blobs, 3)
+    distances = np.linalg.norm(points[:, None] - means, axis=2)
+    own = distances[np.arange(900), numbers]
+    assert (own <= distances.min(axis=1) + 2 * clustering.TOLERANCE).all()
+    assert sorted(means.round().tolist()) == [[0, 0], [0, 1], [1, 0]]
+
+
+@pytest.mark.parametrize("k", [3, 6])
+def test_points_that_the_sample_misses_still_fill_the_clusters(spark, monkeypatch, k):
+    monkeypatch.setattr(clustering, "SEEDING_ROWS", 30)
+    points = [(0.1, 0.7)] * 3000 + [(0.1, 0.7 + 1e-12), (0.5, 0.5), (0.9, 0.0)]
+    _, numbers, _ = clustered(spark, points, k)
+    assert set(numbers) == set(range(min(k, 4)))

@@ -71,12 +71,14 @@ def test_a_stopped_load_is_finished_without_loading_a_file_twice(spark, odd_book
 
 
 def test_a_later_delivery_adds_only_its_own_files(spark, tmp_path, out):
-    first = lines_of("b1", "branches", "B1,Gate,Sérovane,North") + lines_of("s1", "staging", "," * 12)
+    first = lines_of("b1", "branches", "B1,Gate,Sérovane,North")
+    first += lines_of("s1", "staging", "," * 12)
     second = lines_of("b2", "branches", "B1,Other,Sérovane,East") + lines_of(
         "c1", "customers", "C1,Orphan,,,Sérovane,B9,Savings,", "C1,Rao,,,Sérovane,B1,Savings,"
     )
     plans.load_star_schema(spark, write_books(tmp_path / "monday", csv_lines=first), out)
-    result = plans.load_star_schema(spark, write_books(tmp_path / "friday", csv_lines=first + second), out)
+    friday = write_books(tmp_path / "friday", csv_lines=first + second)
+    result = plans.load_star_schema(spark, friday, out)
     assert_same_rows(
         result,
         [
@@ -104,8 +106,8 @@ def test_the_export_files_hold_the_returned_records(spark, odd_books, empty_book
 
 
 def test_an_export_comes_back_equal(spark, odd_books):
-    sizes = {kind: read_table(spark, odd_books, table).count() for kind, table in STAR_TABLES.items()}
-    expected = [(kind, size, size, 0, 0) for kind, size in sizes.items()]
+    sizes = [read_table(spark, odd_books, table).count() for table in STAR_TABLES.values()]
+    expected = [(kind, size, size, 0, 0) for kind, size in zip(STAR_TABLES, sizes)]
     assert_same_rows(plans.verify_csv_export(spark, odd_books), expected)
 
 
@@ -117,20 +119,24 @@ def test_a_row_that_does_not_come_back_is_counted(spark, tmp_path):
     )
 
 
+def partition_filters(plan):
+    return plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+
+
 def test_the_monthly_layout_keeps_every_row_and_prunes_reads(spark, odd_books, out):
     plans.store_transactions_by_month(spark, odd_books, out)
-    assert_same_rows(read_table(spark, out, TRANSACTIONS), read_table(spark, odd_books, TRANSACTIONS))
+    assert_same_rows(*(read_table(spark, folder, TRANSACTIONS) for folder in (out, odd_books)))
 
     wanted = {"month": "2024-02", "customer_id": "C1", "category": "Rent"}
     found = plans.find_transactions(spark, out, **wanted)
     assert_same_rows(found, plans.find_transactions(spark, odd_books, **wanted))
     plan = plan_of(found)
-    assert "2024-02-01" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert "2024-02-01" in partition_filters(plan)
     assert "EqualTo(customer_id,C1)" in plan and "EqualTo(category,Rent)" in plan
 
     through_view = reports.top_region_categories(spark, [out, odd_books])
     assert_matches_sql(through_view, reports.top_region_categories, odd_books)
-    assert "2024-12" in plan_of(through_view).split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert "2024-12" in partition_filters(plan_of(through_view))
 
 
 def test_rewriting_one_month_leaves_the_others(spark, tmp_path, out):
@@ -205,7 +211,8 @@ def test_cleaned_rows_are_inserted_once(spark, odd_books, out):
     assert plans.clean_and_insert_transactions(spark, odd_books, out).count() == 0
     facts = written(spark, out, TRANSACTIONS.name)
     assert posted.exceptAll(facts).isEmpty()
-    assert facts.count() == posted.count() + added == written(spark, out, "insert_counts").first().rows_total
+    reported = written(spark, out, "insert_counts").first().rows_total
+    assert facts.count() == posted.count() + added == reported
 
 
 def test_the_whole_flow_resumes_after_its_finished_stages(spark, odd_books, out):
@@ -250,7 +257,7 @@ def test_arrivals_are_added_skipped_or_rejected(spark, tmp_path, out):
     assert_same_rows(plans.insert_ignore_transactions(spark, books, out), expected)
 
 
-def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(spark, odd_books, out):
+def test_a_merge_that_is_stopped_or_repeated_changes_nothing(spark, odd_books, out):
     def current():
         return read_table(spark, [out, odd_books], TRANSACTIONS).collect()
 
@@ -272,7 +279,7 @@ def test_a_refresh_rewrites_only_the_affected_months(spark, tmp_path, out):
         tmp_path,
         bank_branches=BRANCH_ROWS,
         bank_customers=[customer()],
-        bank_transactions=[transaction(f"T{number}", number, **month(number)) for number in (1, 2, 3)],
+        bank_transactions=[transaction(f"T{n}", n, **month(n)) for n in (1, 2, 3)],
         incoming_transactions=[
             arrival(1, "T1", 1, **month(1)),
             arrival(2, "T2", 20, **month(4)),

@@ -74,7 +74,8 @@ def test_slicers_restrict_every_panel(spark, odd_books, tmp_path, feed):
 
 
 def test_each_panel_is_written(spark, odd_books, out):
-    sheet = Counter(row.panel for row in reports.spreadsheet_dashboard_feeds(spark, odd_books, out).collect())
+    feed = reports.spreadsheet_dashboard_feeds(spark, odd_books, out)
+    sheet = Counter(row.panel for row in feed.collect())
     for panel, size in sheet.items():
         files = csv_files(spark, out, panel)
         assert {lines[0] for lines in files} == {"label,transaction_count,total_amount,failed_rate"}
@@ -95,7 +96,8 @@ def test_views_replace_earlier_ones(spark, odd_books, empty_books, out):
 
 def test_the_calendar_is_written_without_gaps(spark, odd_books, out):
     reports.calendar_daily_spend(spark, odd_books, out)
-    assert written(spark, out, "calendar").count() == (date(2024, 12, 1) - date(2023, 1, 7)).days + 1
+    span = date(2024, 12, 1) - date(2023, 1, 7)
+    assert written(spark, out, "calendar").count() == span.days + 1
 
 
 def test_the_audit_writes_a_row_per_failed_check(spark, odd_books, out):
@@ -109,7 +111,8 @@ def test_quantile_estimates_are_near_their_true_positions(spark, books):
                    WHERE amount IS NOT NULL GROUP BY ALL"""
     amounts = dict(tuples(query(books, statement)))
     rows = reports.approx_amount_quantiles(spark, books).collect()
-    assert {row.category: row.amount_count for row in rows} == {c: len(a) for c, a in amounts.items()}
+    sizes = {category: len(values) for category, values in amounts.items()}
+    assert {row.category: row.amount_count for row in rows} == sizes
     for category, n, *estimates in rows:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -122,7 +125,8 @@ def test_quantile_estimates_are_near_their_true_positions(spark, books):
 def test_distinct_customer_estimates_are_within_five_percent(spark, books):
     statement = """SELECT grouping(month) = 1, grouping(city) = 1, month, city,
                           count(*), count(DISTINCT customer_id)
-                   FROM (SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM bank_transactions)
+                   FROM (SELECT *, strftime(transaction_date, '%Y-%m') AS month
+                         FROM bank_transactions)
                    GROUP BY CUBE (month, city) HAVING count(*) > 0"""
     exact = {row[:5]: row[5] for row in tuples(query(books, statement))}
     estimated = {row[:5]: row[5] for row in reports.approx_active_customers(spark, books).collect()}
@@ -130,10 +134,11 @@ def test_distinct_customer_estimates_are_within_five_percent(spark, books):
 
 
 def check_heavy_customers(spark, books):
-    counts = Counter(dict(tuples(query(books, "SELECT customer_id, count(*) FROM bank_transactions GROUP BY 1"))))
+    counts = Counter(query(books, "SELECT customer_id FROM bank_transactions")[0].to_pylist())
     rows = reports.approx_heavy_customers(spark, books).collect()
     margin = 0.001 * counts.total()
-    assert {row.customer_id for row in rows} >= {name for name, n in counts.items() if n > 2 * margin}
+    heavy = {name for name, n in counts.items() if n > 2 * margin}
+    assert {row.customer_id for row in rows} >= heavy
     for name, estimate, all_rows in rows:
         assert counts[name] >= margin and abs(estimate - counts[name]) <= margin
         assert all_rows == counts.total()
@@ -150,7 +155,8 @@ def test_heavy_customers_among_more_than_the_sketch_can_track(spark, tmp_path):
 
 
 def test_the_sample_covers_every_stratum_and_is_representative(spark, books, out):
-    statement = "SELECT strftime(transaction_date, '%Y-%m'), category, payment_mode FROM bank_transactions"
+    statement = """SELECT strftime(transaction_date, '%Y-%m'), category, payment_mode
+                   FROM bank_transactions"""
     population = tuples(query(books, statement))
     sample = reports.sample_for_spreadsheet(spark, books, out).collect()
     assert len({row.transaction_id for row in sample}) == len(sample)
@@ -174,7 +180,8 @@ def test_no_kept_amount_lies_beyond_four_deviations(spark, books):
     rows = quality.trimmed_category_means(spark, books).collect()
     sizes = {row.category: row.kept_count + row.removed_count for row in rows}
     assert sizes == dict(tuples(query(books, statement)))
-    assert all(float(row.max_kept) <= row.mean_amount + 4 * row.stddev_amount + 1e-6 for row in rows)
+    for row in rows:
+        assert float(row.max_kept) <= row.mean_amount + 4 * row.stddev_amount + 1e-6
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_books):

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.books import customer, transaction
 from tests.support import assert_same_rows, settings, write_books
 from tillbook.schemas import CUSTOMERS, TRANSACTIONS
+from tillbook.session import run_together
+from tillbook.sources import outputs
 from tillbook.sources.csv_files import read_lines
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.scratch import materialized, shared_folder
+from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.tables import SchemaMismatch, check_schema, read_table
 
 
@@ -60,6 +62,28 @@ def test_replacing_deletes_nothing(spark, out):
     assert first.count() == 2 and stranger.exists()
 
 
+def test_a_stream_removes_only_stale_writes_of_its_own_run(spark, out, monkeypatch):
+    monkeypatch.setattr(outputs, "KEPT_WRITES", 1)
+    OutputFolder(spark, out).table("numbers").advance(spark.range(1), "earlier")
+    table = OutputFolder(spark, out).table("numbers")
+    for batch in range(4):
+        table.advance(spark.range(batch), str(batch))
+    left = sorted(folder.name.rpartition("-")[2] for folder in Path(table.path).iterdir())
+    assert left == ["2", "3", "earlier"] and ids(table) == [0, 1, 2]
+
+
+def test_merging_the_writes_of_a_history_loses_and_repeats_nothing(spark, out, monkeypatch):
+    monkeypatch.setattr(outputs, "KEPT_WRITES", 0)
+    monkeypatch.setattr(outputs, "MERGE_AFTER", 3)
+    table = OutputFolder(spark, out).table("numbers", "id long")
+    for batch in range(7):
+        for _ in range(2):
+            table.accumulate(spark.range(batch, batch + 1), str(batch))
+            assert ids(table, without=str(batch)) == list(range(batch))
+        assert len(list(Path(table.path).iterdir())) <= 3
+    assert ids(table) == list(range(7))
+
+
 def test_reading_an_unwritten_table_without_a_schema_fails(spark, out):
     with pytest.raises(FileNotFoundError):
         OutputFolder(spark, out).table("numbers").read()
@@ -77,9 +101,8 @@ def test_months_are_rewritten_or_emptied_one_by_one(spark, out):
 
 
 def test_the_first_data_folder_with_a_table_supplies_it(spark, tmp_path, out):
-    books = write_books(
-        tmp_path, bank_customers=[customer()], bank_transactions=[transaction("T1"), transaction("T2")]
-    )
+    rows = [transaction("T1"), transaction("T2")]
+    books = write_books(tmp_path, bank_customers=[customer()], bank_transactions=rows)
     posted = read_table(spark, books, TRANSACTIONS)
     OutputFolder(spark, out).table(TRANSACTIONS.name).replace(posted.limit(1))
     assert read_table(spark, [out, books], TRANSACTIONS).count() == 1
@@ -106,7 +129,8 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
-    with materialized(spark.range(3)) as rows:
+    with scratch_scope():
+        (rows,) = run_together(spark, lambda: materialize(spark.range(3)))
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
         assert folder.is_relative_to(urlparse(shared_folder(spark)).path) and rows.count() == 3
     assert not folder.exists()

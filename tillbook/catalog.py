@@ -22,7 +22,7 @@ _SHARED_PART = re.compile(r"\{\{ *(\w+)\.(\w+) *\}\}")
 
 
 def plain_sql(job: Job) -> str | None:
-    """The job's result as one DuckDB statement over the input tables; None for estimates and models.
+    """The job's result as one DuckDB statement over the input tables, if SQL can state it.
 
     The statements lie in the `sql` folder of the job's package. They make no attempt to scale: they
     are the short second opinion that the tests hold each job to. `{{ package.name }}` in one stands

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.rules import has_readable_date
 from tillbook.functions.text import is_blank, names_that_apply, trimmed
-from tillbook.operators.joins import with_membership
+from tillbook.operators.keys import with_membership
 from tillbook.schemas import TRANSACTIONS
 
 

@@ -11,7 +11,8 @@ WITH standard AS (
                 WHEN regexp_full_match(transaction_date, '\d{4}-\d\d-\d\d') THEN 'yyyy-MM-dd'
                 WHEN regexp_full_match(transaction_date, '\d\d/\d\d/\d{4}') THEN 'dd/MM/yyyy'
                 WHEN regexp_full_match(transaction_date, '\d\d-\d\d-\d{4}') THEN 'MM-dd-yyyy'
-                WHEN regexp_full_match(transaction_date, '\d\d-[A-Za-z]{3}-\d{4}') THEN 'dd-MMM-yyyy' END AS date_shape
+                WHEN regexp_full_match(transaction_date, '\d\d-[A-Za-z]{3}-\d{4}') THEN 'dd-MMM-yyyy'
+           END AS date_shape
     FROM (SELECT *, '^[\s\v\x{85}\p{Z}]*([+-]?(\d+\.?\d*|\.\d+))[\s\v\x{85}\p{Z}]*$' AS plain_decimal
           FROM {{ cleaning.trimmed_rows }})
 )

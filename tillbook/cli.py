@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 
@@ -40,7 +41,7 @@ def _add_job(commands, name: str, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Run one of the bank's data jobs.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run one of the data jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         _add_job(commands, name, job)
@@ -51,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. One that writes no tables of its own has its result written under its name."""
     options = vars(build_parser().parse_args(argv))
     name, data, output, show = (options.pop(key) for key in ("job", "data", "output", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     job, spark = JOBS[name], build_session()
 
     if "output_dir" in inspect.signature(job).parameters:

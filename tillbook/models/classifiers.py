@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.banking import UNCATEGORIZED, has_status
 from tillbook.models.store import save_model
-from tillbook.operators.joins import with_membership
+from tillbook.operators.keys import with_membership
 from tillbook.schemas import CATEGORY_RULES, TRANSACTIONS
-from tillbook.session import run_together
+from tillbook.session import constant_rows, run_together
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, read_table
@@ -73,8 +73,9 @@ def _is_before(cut_off: str) -> Column:
 def _fit_failure_model(training: DataFrame) -> PipelineModel:
     features = _Features(FAILURE_FEATURES)
     # One featureless row per outcome keeps the fit defined when an outcome was never seen.
-    prior = training.sparkSession.range(2, numPartitions=1).selectExpr("id AS failed", "1 AS weight")
-    weighted = features.combinations(training, "failed").unionByName(prior, allowMissingColumns=True)
+    prior = constant_rows(training.sparkSession, [(0, 1), (1, 1)], "failed int, weight long")
+    seen = features.combinations(training, "failed")
+    weighted = seen.unionByName(prior.coalesce(1), allowMissingColumns=True)
     # This penalty is a unit normal prior on each coefficient, which fades as the data grows.
     penalty = 1 / weighted.agg(F.sum("weight")).first()[0]
     learner = LogisticRegression(
@@ -153,7 +154,8 @@ def predict_missing_category(
     'test'. Writes `category_predictions`, `category_model_quality` and the model `category_model`.
     """
     listed = read_table(spark, data_dir, CATEGORY_RULES).select("category")
-    rows = with_membership(read_table(spark, data_dir, TRANSACTIONS), "category", listed, "labelled")
+    transactions = read_table(spark, data_dir, TRANSACTIONS)
+    rows = with_membership(transactions, "category", listed, "labelled")
     uncategorised = F.isnull("category") | (F.col("category") == UNCATEGORIZED)
     labelled = F.col("labelled") & ~uncategorised
     role = F.when(uncategorised, "fill").when(labelled & ~_is_before(cut_off), "test")

@@ -52,7 +52,7 @@ def forecast_monthly_spend(
     """
     spend = read_spend(spark, data_dir).select("customer_id", "month", "amount")
     history = materialize(
-        with_region(spend, data_dir)
+        with_region(spend, data_dir, "amount")
         .groupBy("region", "month")
         .agg(total("amount").alias("spend"))
         .withColumn("number", F.expr(f"year(month) * {YEAR} + month(month) - 1"))
@@ -81,8 +81,9 @@ def forecast_monthly_spend(
         for ahead in range(1, HORIZON + 1)
     )
     regions = history.groupBy("region").agg(F.array(*months).alias("months"))
+    per_month = regions.select("region", F.inline("months"))
     outputs = OutputFolder(spark, output_dir, "forecast_monthly_spend")
-    forecasts = outputs.table("spend_forecast").replace(regions.select("region", F.inline("months")))
+    forecasts = outputs.table("spend_forecast").replace(per_month)
     outputs.table("backtest_error").replace(
         forecasts.where("phase = 'backtest'")
         .groupBy("region")

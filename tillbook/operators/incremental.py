@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from tillbook.functions.money import total
 from tillbook.schemas import ARRIVAL_ORDER
 
 # `amount_count` lets a total go back to null when its last amount is taken back.
-SPEND_PARTS = "transaction_count long, total_spend decimal(22,2), amount_count long"
+SPEND_PARTS = ["transaction_count", "total_spend", "amount_count"]
+SPEND_PARTS_SCHEMA = "transaction_count long, total_spend decimal(22,2), amount_count long"
 
 
 def version_changes(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -35,16 +34,21 @@ def version_changes(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def updated_spend(summary: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A summary with `SPEND_PARTS` after the signed rows are applied. Emptied groups vanish."""
-    parts = changes.selectExpr(
+def spend_parts(changes: DataFrame, *keys: str) -> DataFrame:
+    """What each transaction with a `sign` adds to, or takes from, its group's `SPEND_PARTS`."""
+    return changes.selectExpr(
         *keys,
         "sign AS transaction_count",
         "if(sign > 0, amount, -amount) AS total_spend",
         "if(amount IS NULL, 0, sign) AS amount_count",
     )
+
+
+def updated_spend(summary: DataFrame, parts: DataFrame) -> DataFrame:
+    """The summary after the parts are added to its groups. Emptied groups vanish."""
+    keys = [name for name in summary.columns if name not in SPEND_PARTS]
     return (
-        summary.unionByName(parts)
+        summary.union(parts.select(*summary.columns))
         .groupBy(*keys)
         .agg(
             F.sum("transaction_count").alias("transaction_count"),

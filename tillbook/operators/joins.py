@@ -1,15 +1,18 @@
-"""Many-to-one joins that neither broadcast a large table nor pile a hot key onto one task."""
+"""Many-to-one joins that neither broadcast a large table nor pile a hot key onto one task.
+
+Throughout, `table` has one row per key, and `rows` may have any number.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import HotGroups, find_hot_groups, group_hash
-from tillbook.sources.scratch import is_small
+from tillbook.session import constant_rows
+from tillbook.sources.scratch import is_small, materialize
 
 # Salts fall on tasks by hash, so it takes several small ones per task to even out.
 SALTS_PER_SLICE = 8
@@ -25,26 +28,51 @@ def join_on_equal(
     return joined.drop(*renamed.values())
 
 
+def broadcast_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """As much of the table as the rows need, marked for broadcast; None if both sides are large.
+
+    A small batch is matched against a large table where that lies, without shuffling it. No more
+    rows come back than the batch has.
+    """
+    if not is_small(table) and is_small(rows):
+        wanted = F.broadcast(rows.select(*keys))
+        table = materialize(join_on_equal(table, wanted, keys, "left_semi"))
+    return F.broadcast(table) if is_small(table) else None
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Give each row the columns of its match in `table`, which has one row per key.
+    """Give each row the columns of its match in the table. `how` is "left" or "inner".
 
-    A table that is known to be small is broadcast. Any other is joined through a shuffle in which
-    the hot keys of `rows`, null among them, are salted. `how` is "left" or "inner".
+    If neither side is known to be small, they are joined through a shuffle in which the hot keys
+    of `rows`, null among them, are salted.
     """
-    if is_small(table):
-        return join_on_equal(rows, F.broadcast(table), keys, how)
+    matches = broadcast_matches(rows, table, keys)
+    if matches is not None:
+        return join_on_equal(rows, matches, keys, how)
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return join_on_equal(rows, table, keys, how)
     return _salted_join(rows, table, hot, how)
 
 
+def lookup_for_sums(
+    rows: DataFrame, table: DataFrame, key: str, measures: Sequence[str]
+) -> DataFrame:
+    """An inner `lookup` for rows whose measures will only be summed afterwards.
+
+    Before a shuffle, rows that differ in nothing else are added up, which leaves no key hot. No
+    job runs until the result is used, so a filter on it still reaches the scan.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key)
+    groups = rows.groupBy(*(name for name in rows.columns if name not in measures))
+    return groups.agg(*(F.sum(name).alias(name) for name in measures)).join(table, key)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) -> DataFrame:
     """Spread each hot key over salts in proportion to its size, and copy its match to each."""
-    last_salts = [SALTS_PER_SLICE * cuts for cuts in hot.cuts_per_group.values()]
-    spreads = rows.sparkSession.createDataFrame(
-        pa.table({"_group": list(hot.cuts_per_group), "_last_salt": last_salts})
-    )
+    last_salts = ((group, SALTS_PER_SLICE * cuts) for group, cuts in hot.cuts_per_group.items())
+    spreads = constant_rows(rows.sparkSession, last_salts, "_group long, _last_salt long")
 
     def with_last_salt(side: DataFrame) -> DataFrame:
         matched = side.join(F.broadcast(spreads), group_hash(hot.keys) == F.col("_group"), "left")
@@ -55,9 +83,3 @@ def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) ->
     salted = with_last_salt(rows).withColumn("_salt", F.pmod(scatter, F.col("_last_salt") + 1))
     copied = with_last_salt(table).withColumn("_salt", F.expr("explode(sequence(0L, _last_salt))"))
     return join_on_equal(salted, copied, [*hot.keys, "_salt"], how).drop("_salt", "_last_salt")
-
-
-def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: whether `column` holds one of the unique values of the one-column `table`."""
-    members = table.toDF(column).withColumn(flag, F.lit(True))
-    return lookup(rows, members, [column]).fillna({flag: False})

@@ -1,4 +1,4 @@
-"""Enforcing a primary key, which Parquet doesn't do, when rows are added to a stored table."""
+"""Enforcing primary and foreign keys, which Parquet doesn't do, as rows are added to a table."""
 
 from __future__ import annotations
 
@@ -7,32 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import is_small, measured
+from tillbook.operators.joins import broadcast_matches, join_on_equal, lookup
+from tillbook.sources.scratch import measured
 
 
-def _keys_to_match(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The table's keys, prepared so that nothing is shuffled unless both sides are large.
+def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: whether `column` holds one of the unique values of the one-column `table`.
 
-    A small batch is first matched against the table where that lies. No more keys come back than
-    the batch has, so they can be broadcast too.
+    Between two large tables, only the distinct values are joined. Those without a match are
+    usually few enough to be broadcast, and then the rows themselves are never shuffled.
     """
-    keys = table.select(key)
-    if is_small(table):
-        return F.broadcast(keys)
-    if is_small(rows):
-        return F.broadcast(keys.join(F.broadcast(rows.select(key)), key, "left_semi"))
-    return keys.hint("merge")
+    members = table.toDF(column)
+    matches = broadcast_matches(rows, members, [column])
+    if matches is not None:
+        marked = matches.withColumn(flag, F.lit(True))
+        return join_on_equal(rows, marked, [column], "left").fillna({flag: False})
+    strangers = measured(rows.select(column).distinct().join(members, column, "left_anti"))
+    return lookup(rows, strangers.withColumn(flag, F.lit(False)), [column]).fillna({flag: True})
+
+
+def _stored_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    # Spark would underestimate the one column of a large table and broadcast it.
+    matches = broadcast_matches(rows, table.select(key), [key])
+    return table.select(key).hint("merge") if matches is None else matches
 
 
 def without_stored_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Those of the rows, one per key, whose key the table doesn't hold."""
-    return rows.join(_keys_to_match(rows, table, key), key, "left_anti")
+    return rows.join(_stored_keys(rows, table, key), key, "left_anti")
 
 
 def with_is_stored(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add `is_stored` to the rows, one per key: whether the table holds that key."""
-    stored = _keys_to_match(rows, table, key).withColumn("is_stored", F.lit(True))
+    stored = _stored_keys(rows, table, key).withColumn("is_stored", F.lit(True))
     return rows.join(stored, key, "left").fillna({"is_stored": False})
 
 

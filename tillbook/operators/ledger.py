@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.operators.skew import SLICE, HotGroups, find_hot_groups, group_hash
-from tillbook.session import LEG_ROWS
+from tillbook.session import LEG_ROWS, constant_rows
 from tillbook.sources.scratch import materialize
 
 ACCOUNT = "customer_id"
@@ -135,8 +135,13 @@ class _Leg:
 def _slice_openings(rows: DataFrame, accounts: DataFrame, hot: HotGroups) -> DataFrame:
     """The exact balance at the start of each hot slice. `skew.MAX_SLICES` bounds every collect."""
     blocks = materialize(_packed_changes(rows, hot))
-    found = blocks.select(ACCOUNT, "leg").distinct().join(accounts.where(hot.contain_row()), ACCOUNT)
-    legs = [_Leg(*leg) for leg in sorted(found.select(ACCOUNT, "leg", "floor", "opening").collect())]
+    found = (
+        blocks.select(ACCOUNT, "leg")
+        .distinct()
+        .join(accounts.where(hot.contain_row()), ACCOUNT)
+        .select(ACCOUNT, "leg", "floor", "opening")
+    )
+    legs = [_Leg(*leg) for leg in sorted(found.collect())]
 
     while stale := [leg for leg in legs if leg.replayed_from != leg.opening]:
         _replay_legs(blocks, stale)
@@ -185,6 +190,5 @@ def _replay_legs(blocks: DataFrame, legs: list[_Leg]) -> None:
 
 
 def _starts_table(like: DataFrame, part: str, starts: list[tuple]) -> DataFrame:
-    types = {ACCOUNT: pa.string(), part: pa.int32(), "opening": pa.int64(), "floor": pa.int64()}
-    table = pa.Table.from_pylist([dict(zip(types, start)) for start in starts], pa.schema(types))
-    return like.sparkSession.createDataFrame(table)
+    schema = f"{ACCOUNT} string, {part} int, opening long, floor long"
+    return constant_rows(like.sparkSession, starts, schema)

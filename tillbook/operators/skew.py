@@ -7,6 +7,7 @@ built on this give the same result wherever the cuts fall.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql.types import ArrayType
 
 from tillbook.session import SLICE_ROWS
 
+log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # Slices grow with the input so that there are never more than about this many. That bounds the
@@ -70,8 +73,8 @@ class HotGroups:
         strides = [1 << bit for bit in reversed(range(self.cuts_per_group.total().bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(self.cuts, further) < position, further).otherwise(passed)
+            is_passed = F.try_element_at(self.cuts, passed + stride) < position
+            return F.when(is_passed, passed + stride).otherwise(passed)
 
         def number(passed: Column) -> Column:
             return 2 * passed + 1 + F.get(self.cuts, passed).eqNullSafe(position).cast("int")
@@ -116,5 +119,6 @@ def find_hot_groups(
     cuts_per_group = Counter(cut["_group"] for cut in json.loads(cuts))
     if not cuts_per_group:
         return None
+    log.info("Splitting %d hot groups by %s", len(cuts_per_group), list(keys))
     constant = F.from_json(F.lit(cuts), ArrayType(sample.schema["at"].dataType))
     return HotGroups(keys, order, constant, cuts_per_group, slice_rows)

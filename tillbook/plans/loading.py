@@ -1,5 +1,6 @@
 """Loading delivered CSV files. Fields are taken by position, whatever a header says.
 
+The jobs read the CSV files in the data folder, or the table `csv_lines` if the files were staged.
 No line is lost: each one is either loaded or kept in `rejected_<kind>_lines` with its file, line
 number and reason.
 """
@@ -11,16 +12,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup, with_membership
-from tillbook.operators.keys import with_key_clashes
+from tillbook.operators.joins import lookup
+from tillbook.operators.keys import with_key_clashes, with_membership
 from tillbook.operators.summaries import row_counts
 from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, STAR_TABLES, Table
 from tillbook.session import run_together
-from tillbook.sources import files
-from tillbook.sources.csv_files import REJECTED_LINE, read_lines, typed_records
+from tillbook.sources.csv_files import (
+    FILE_PATTERNS,
+    REJECTED_LINE,
+    read_deliveries,
+    read_files,
+    typed_records,
+)
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DataDir, data_folders, read_table, working_copy
+from tillbook.sources.tables import DataDir, working_copy
 
 ORPHAN = "unknown_parent"
 DUPLICATE = "duplicate_key"
@@ -33,33 +39,25 @@ def stage_csv_files(
     spark: SparkSession,
     data_dir: DataDir,
     output_dir: str | None = None,
-    branches: str = "branches*",
-    customers: str = "customers*",
-    transactions: str = "transactions*",
-    staging: str = "staging*",
+    branches: str = FILE_PATTERNS["branches"],
+    customers: str = FILE_PATTERNS["customers"],
+    transactions: str = FILE_PATTERNS["transactions"],
+    staging: str = FILE_PATTERNS["staging"],
 ) -> DataFrame:
-    """Turn a folder of CSV files into the table `csv_lines`, which the load jobs read.
+    """Turn CSV files with names of your own into the table `csv_lines`, for the load jobs.
 
     Each kind of file is found by a glob pattern. Returns the number of lines per file.
     """
     patterns = dict(zip(FILE_KINDS, (branches, customers, transactions, staging)))
     outputs = OutputFolder(spark, output_dir, "stage_csv_files")
-    found = [
-        read_lines(spark, f"{folder}/{pattern}", kind)
-        for folder in data_folders(data_dir)
-        for kind, pattern in patterns.items()
-        if files.any_match(spark, f"{folder}/{pattern}")
-    ]
-    if not found:
-        raise FileNotFoundError(f"no file in {data_dir} matches {', '.join(patterns.values())}")
-    lines = outputs.table(CSV_LINES.name).replace(reduce(DataFrame.union, found))
+    lines = outputs.table(CSV_LINES.name).replace(read_files(spark, data_dir, patterns))
     return lines.groupBy("file_name", "file_kind").agg(F.count("*").alias("line_count"))
 
 
-def _read_kind(spark: SparkSession, data_dir: DataDir, outputs: OutputFolder, kind: str) -> DataFrame:
+def _read_kind(data_dir: DataDir, outputs: OutputFolder, kind: str) -> DataFrame:
     """Write one kind's well-formed rows, its rejected lines and the number of each."""
-    table = FILE_KINDS[kind]
-    records = typed_records(read_table(spark, data_dir, CSV_LINES), kind)
+    spark, table = outputs.spark, FILE_KINDS[kind]
+    records = typed_records(read_deliveries(spark, data_dir, kind), kind)
     good = records.where("reason IS NULL").select(*LINE_KEY, *table.columns)
     bad = records.where("reason IS NOT NULL").select(*REJECTED_LINE)
     loaded, rejected = run_together(
@@ -67,7 +65,8 @@ def _read_kind(spark: SparkSession, data_dir: DataDir, outputs: OutputFolder, ki
         partial(outputs.table(table.name).replace, good),
         partial(outputs.table(f"rejected_{kind}_lines").replace, bad),
     )
-    outputs.table(f"{kind}_counts").replace(row_counts(rows_loaded=loaded, lines_rejected=rejected))
+    counts = row_counts(rows_loaded=loaded, lines_rejected=rejected)
+    outputs.table(f"{kind}_counts").replace(counts)
     return loaded
 
 
@@ -79,7 +78,7 @@ def read_customers_csv(
     A missing opening balance becomes 0.00. Keys are not checked; `load_star_schema` does that.
     """
     outputs = OutputFolder(spark, output_dir, "read_customers_csv")
-    return _read_kind(spark, data_dir, outputs, "customers")
+    return _read_kind(data_dir, outputs, "customers")
 
 
 def read_transactions_csv(
@@ -90,7 +89,7 @@ def read_transactions_csv(
     A missing outlier flag becomes 0. Keys are not checked; `load_star_schema` does that.
     """
     outputs = OutputFolder(spark, output_dir, "read_transactions_csv")
-    return _read_kind(spark, data_dir, outputs, "transactions")
+    return _read_kind(data_dir, outputs, "transactions")
 
 
 def load_staging_csv(
@@ -98,7 +97,7 @@ def load_staging_csv(
 ) -> DataFrame:
     """Load raw transaction files into the all-text staging table without altering any value."""
     outputs = OutputFolder(spark, output_dir, "load_staging_csv")
-    return _read_kind(spark, data_dir, outputs, "staging")
+    return _read_kind(data_dir, outputs, "staging")
 
 
 def load_star_schema(
@@ -113,10 +112,11 @@ def load_star_schema(
     outputs = OutputFolder(spark, output_dir, "load_star_schema")
     deliveries = outputs.table("deliveries", "file_name string")
     counts = outputs.table("load_counts", _LOAD_COUNTS)
-    lines = read_table(spark, data_dir, CSV_LINES)
+    lines = read_deliveries(spark, data_dir, *FILE_KINDS)
 
     def record_new_files() -> None:
-        names = lines.select("file_name").distinct().join(deliveries.read(), "file_name", "left_anti")
+        delivered = lines.select("file_name").distinct()
+        names = delivered.join(deliveries.read(), "file_name", "left_anti")
         if not names.isEmpty():
             deliveries.append(names, f"delivery_{len(deliveries.tags()) + 1}")
 
@@ -181,7 +181,9 @@ def _load_kind(records: DataFrame, kind: str, outputs: OutputFolder, tag: str) -
     )
 
 
-def _with_key_faults(records: DataFrame, table: Table, outputs: OutputFolder, tag: str) -> DataFrame:
+def _with_key_faults(
+    records: DataFrame, table: Table, outputs: OutputFolder, tag: str
+) -> DataFrame:
     """Give a `reason` to the valid records that break the foreign key or else the primary key."""
 
     def rejecting(rows: DataFrame, condition: str, reason: str) -> DataFrame:

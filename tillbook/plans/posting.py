@@ -15,14 +15,19 @@ from tillbook.cleaning.admission import admitted_arrivals, check_arrivals, rejec
 from tillbook.functions.banking import is_spend
 from tillbook.functions.dates import month_label, month_start
 from tillbook.operators.dedup import first_per_key, last_per_key
-from tillbook.operators.incremental import SPEND_PARTS, updated_spend
+from tillbook.operators.incremental import (
+    SPEND_PARTS,
+    SPEND_PARTS_SCHEMA,
+    spend_parts,
+    updated_spend,
+)
 from tillbook.operators.joins import join_on_equal
 from tillbook.operators.keys import with_is_stored, without_stored_keys
 from tillbook.operators.summaries import row_counts
 from tillbook.reports.views import SUMMARY_KEY, with_region
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
 from tillbook.session import run_together
-from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.outputs import MonthlyTable, OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import (
     DataDir,
@@ -32,7 +37,7 @@ from tillbook.sources.tables import (
     working_copy,
 )
 
-_SUMMARY = f"month date, region string, category string, {SPEND_PARTS}"
+_SUMMARY = f"month date, region string, category string, {SPEND_PARTS_SCHEMA}"
 _POSTED = "posted"
 
 
@@ -63,9 +68,8 @@ def insert_ignore_transactions(
         partial(outputs.table("quarantined_arrivals").replace, rejected(checked)),
     )
     added = facts.append(first_unposted(checked, facts.read()).select(*TRANSACTIONS.columns))
-    counts = row_counts(
-        rows_arrived=read_table(spark, data_dir, ARRIVALS), rows_added=added, rows_rejected=quarantined
-    )
+    arrived = read_table(spark, data_dir, ARRIVALS)
+    counts = row_counts(rows_arrived=arrived, rows_added=added, rows_rejected=quarantined)
     outputs.table("insert_counts").replace(
         counts.withColumn("rows_skipped", F.expr("rows_arrived - rows_added - rows_rejected"))
     )
@@ -109,31 +113,12 @@ def refresh_monthly_summary(
     """
     outputs = OutputFolder(spark, output_dir, "refresh_monthly_summary")
     stored = outputs.monthly("monthly_summary", _SUMMARY)
-    needed = ["transaction_id", "customer_id", "month", "category", "amount"]
-    posted = read_spend(spark, data_dir).select(*needed)
-
-    def applied(summary: DataFrame, changes: DataFrame) -> DataFrame:
-        changes = with_region(changes.drop("transaction_id"), data_dir)
-        return updated_spend(summary, changes, SUMMARY_KEY)
-
-    def store_posted_summary() -> DataFrame:
-        if not stored.has(_POSTED):
-            summary = applied(stored.read(), posted.withColumn("sign", F.lit(1)))
-            stored.replace(summary.repartition("month"), _POSTED)
-        return stored.read_tag(_POSTED)
-
-    def find_changes() -> DataFrame:
-        versions = admitted_arrivals(_checked_arrivals(spark, data_dir)).withColumns(
-            {"month": month_start(), "is_spend": is_spend()}
-        )
-        narrow = versions.select(*ARRIVAL_ORDER, *needed, "is_spend")
-        latest = materialize(last_per_key(narrow, "transaction_id", ARRIVAL_ORDER))
-        added = latest.where("is_spend").select(*needed, F.lit(1).alias("sign"))
-        superseded = posted.join(latest, "transaction_id", "left_semi").select(*needed, F.lit(-1))
-        return materialize(added.union(superseded))
-
-    old, changes = run_together(spark, store_posted_summary, find_changes)
-    new = materialize(applied(old, changes))
+    old, changes = run_together(
+        spark,
+        partial(_posted_summary, stored, data_dir),
+        lambda: materialize(_spend_changes(spark, data_dir)),
+    )
+    new = updated_spend(old, changes)
     unmatched = new.unionByName(stored.read()).groupBy(*new.columns).count().where("count = 1")
     months = [row.month for row in unmatched.select("month").distinct().collect()]
     if months:
@@ -142,10 +127,43 @@ def refresh_monthly_summary(
     state = F.struct("transaction_count", "total_spend")
     before = old.select(*SUMMARY_KEY, state.alias("before"))
     change_kind = (
-        F.when(F.isnull("before"), "new").when(F.col("before") == state, "same").otherwise("changed")
+        F.when(F.isnull("before"), "new")
+        .when(F.col("before") == state, "same")
+        .otherwise("changed")
     )
     return (
         join_on_equal(stored.read(), before, SUMMARY_KEY, "left")
         .select(*SUMMARY_KEY, "transaction_count", "total_spend", change_kind.alias("change_kind"))
         .withColumn("month", month_label())
     )
+
+
+def _regional_parts(signed_spend: DataFrame, data_dir: DataDir) -> DataFrame:
+    parts = spend_parts(signed_spend, "customer_id", "month", "category")
+    return with_region(parts, data_dir, *SPEND_PARTS)
+
+
+def _posted_summary(stored: MonthlyTable, data_dir: DataDir) -> DataFrame:
+    """The summary of the posted table, which the first run computes and stores."""
+    if not stored.has(_POSTED):
+        spend = read_spend(stored.spark, data_dir).withColumn("sign", F.lit(1))
+        summary = updated_spend(stored.read(), _regional_parts(spend, data_dir))
+        stored.replace(summary.repartition("month"), _POSTED)
+    return stored.read_tag(_POSTED)
+
+
+def _spend_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Per group, what the latest arrivals add, less what the posted rows they replace had added."""
+    needed = ["transaction_id", "customer_id", "month", "category", "amount"]
+    versions = admitted_arrivals(_checked_arrivals(spark, data_dir)).withColumns(
+        {"month": month_start(), "is_spend": is_spend()}
+    )
+    narrow = versions.select(*ARRIVAL_ORDER, *needed, "is_spend")
+    added = last_per_key(narrow, "transaction_id", ARRIVAL_ORDER).where("is_spend")
+    arrived_ids = versions.select("transaction_id").distinct()
+    posted = with_is_stored(read_spend(spark, data_dir), arrived_ids, "transaction_id")
+    signed = added.selectExpr(*needed, "1 AS sign").union(
+        posted.where("is_stored").selectExpr(*needed, "-1 AS sign")
+    )
+    sums = (F.sum(name).alias(name) for name in SPEND_PARTS)
+    return _regional_parts(signed, data_dir).groupBy(*SUMMARY_KEY).agg(*sums)

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.csv import format_record
 from tillbook.functions.dates import first_day, month_label
 from tillbook.functions.money import total
-from tillbook.functions.text import empty_to_null
 from tillbook.operators.joins import lookup
 from tillbook.operators.summaries import row_counts
 from tillbook.reports.dashboards import apply_slicers
-from tillbook.schemas import BRANCHES, CUSTOMERS, STAR_TABLES, TEXT, TRANSACTIONS, Table
+from tillbook.schemas import BRANCHES, CUSTOMERS, STAR_TABLES, TRANSACTIONS, Table
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_lines, typed_records, with_csv_headers
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import DataDir, read_table, read_transactions
 
-BI_COLUMNS = [
+# What the flat BI table takes from the transaction and from the customer master.
+BI_FACT_COLUMNS = [
     "transaction_id",
     "transaction_date",
     "month",
@@ -33,6 +33,15 @@ BI_COLUMNS = [
     "transaction_city",
     "customer_id",
 ]
+BI_CUSTOMER_COLUMNS = [
+    "customer_id",
+    "customer_name",
+    "age",
+    "gender",
+    "account_type",
+    "customer_city",
+    "branch_code",
+]
 
 
 class RepeatedKey(ValueError):
@@ -75,21 +84,20 @@ def verify_csv_export(
     """Export the star tables, load the files back and count the rows that don't come back equal.
 
     This proves a hand-over before it is made. It catches values that the line-based load can't
-    take, such as text with a line feed in it. Empty text is expected back as null.
+    take, such as text with a line feed in it. Rows are compared by a 64-bit checksum, so only
+    those are shuffled; empty text equals null.
     """
     outputs = OutputFolder(spark, output_dir, "verify_csv_export")
     exported = _export(outputs, data_dir)
 
     def compare(kind: str) -> DataFrame:
-        table = STAR_TABLES[kind]
-        texts = [column.name for column in table.schema if column.dataType == TEXT]
-        sent = exported[kind].withColumns({name: empty_to_null(name) for name in texts})
+        checksum = F.xxhash64(format_record(STAR_TABLES[kind].columns)).alias("checksum")
         lines = read_lines(spark, outputs.csv(kind).folders(), kind)
-        back = typed_records(lines, kind).where("reason IS NULL")
+        sent, back = exported[kind], typed_records(lines, kind).where("reason IS NULL")
         return (
-            sent.select(*table.columns, F.lit(1).alias("sent"), F.lit(0).alias("back"))
-            .union(back.select(*table.columns, F.lit(0), F.lit(1)))
-            .groupBy(*table.columns)
+            sent.select(checksum, F.lit(1).alias("sent"), F.lit(0).alias("back"))
+            .union(back.select(checksum, F.lit(0), F.lit(1)))
+            .groupBy("checksum")
             .agg(F.sum("sent").alias("sent"), F.sum("back").alias("back"))
             .selectExpr(
                 f"'{kind}' AS file_kind",
@@ -159,22 +167,28 @@ def _read_dimension(spark: SparkSession, data_dir: DataDir, table: Table) -> Dat
     return rows
 
 
-def bi_star_model(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+def bi_star_model(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Write `bi_transactions`: every transaction with its customer's and branch's attributes.
 
     Both relationships are first checked to be one to many, so no transaction is repeated.
     """
-    dimensions = (partial(_read_dimension, spark, data_dir, table) for table in (CUSTOMERS, BRANCHES))
-    customers, branches = run_together(spark, *dimensions)
-    customers = customers.withColumnRenamed("city", "customer_city").select(
-        "customer_id", "customer_name", "age", "gender", "account_type", "customer_city", "branch_code"
+    customers, branches = run_together(
+        spark,
+        partial(_read_dimension, spark, data_dir, CUSTOMERS),
+        partial(_read_dimension, spark, data_dir, BRANCHES),
+    )
+    accounts = lookup(
+        customers.withColumnRenamed("city", "customer_city").select(*BI_CUSTOMER_COLUMNS),
+        branches.withColumnRenamed("city", "branch_city"),
+        ["branch_code"],
     )
-    accounts = lookup(customers, branches.withColumnRenamed("city", "branch_city"), ["branch_code"])
     facts = (
         read_transactions(spark, data_dir)
         .withColumn("month", month_label())
         .withColumnRenamed("city", "transaction_city")
-        .select(*BI_COLUMNS)
+        .select(*BI_FACT_COLUMNS)
     )
     outputs = OutputFolder(spark, output_dir, "bi_star_model")
     return outputs.table("bi_transactions").replace(lookup(facts, accounts, ["customer_id"]))

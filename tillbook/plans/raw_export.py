@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cleaning.admission import admitted, check_raw_rows, rejected
 from tillbook.cleaning.rules import (
+    Spellings,
     clean,
     cleaning_counts,
     has_readable_date,
@@ -90,6 +91,10 @@ def _least_row_per_id(checked: DataFrame) -> DataFrame:
     return first_per_key(rows, "id", STAGING.columns)
 
 
+def _facts(raw: DataFrame, spellings: Spellings, medians: DataFrame) -> DataFrame:
+    return clean(raw, spellings, medians).select(*TRANSACTIONS.columns)
+
+
 def clean_and_insert_transactions(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,7 +116,7 @@ def clean_and_insert_transactions(
     )
     posted = facts.read().selectExpr("transaction_id AS id")
     new_rows = without_stored_keys(_least_row_per_id(checked), posted, "id")
-    added = facts.append(clean(new_rows, spellings, medians).select(*TRANSACTIONS.columns))
+    added = facts.append(_facts(new_rows, spellings, medians))
     outputs.table("insert_counts").replace(
         row_counts(rows_added=added, rows_quarantined=quarantined, rows_total=facts.read())
     )
@@ -130,24 +135,34 @@ def raw_to_monthly_summary(
     """
     staging = read_table(spark, data_dir, STAGING)
     spellings = read_spellings(spark, data_dir)
-    distinct_rows = count_copies(staging)
     checked = check_raw_rows(staging, read_table(spark, data_dir, CUSTOMERS))
     outputs = OutputFolder(spark, output_dir, "raw_to_monthly_summary")
 
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         return partial(outputs.once, name, build)
 
-    medians, *_ = run_together(
+    medians, _ = run_together(
         spark,
         stage("imputation_medians", lambda: staging_medians(staging, spellings)),
-        stage("quality_report", lambda: defect_rates(distinct_rows, spellings)),
         stage("quarantined_rows", lambda: _distinct_rejects(checked)),
     )
-    facts = clean(_least_row_per_id(checked), spellings, medians).select(*TRANSACTIONS.columns)
-    run_together(
+    tallies, _ = run_together(
         spark,
-        stage(TRANSACTIONS.name, lambda: facts),
-        stage("cleaning_counts", lambda: cleaning_counts(clean(distinct_rows, spellings, medians))),
+        stage("raw_tallies", lambda: _tallies(staging, spellings, medians)),
+        stage(TRANSACTIONS.name, lambda: _facts(_least_row_per_id(checked), spellings, medians)),
     )
     new_books = [outputs.path, *data_folders(data_dir)]
-    return outputs.once("monthly_summary", lambda: monthly_view(spark, new_books))
+    summary, *_ = run_together(
+        spark,
+        stage("monthly_summary", lambda: monthly_view(spark, new_books)),
+        stage("quality_report", lambda: tallies.drop("repairs")),
+        stage("cleaning_counts", lambda: tallies.select("repairs.*").distinct()),
+    )
+    return summary
+
+
+def _tallies(staging: DataFrame, spellings: Spellings, medians: DataFrame) -> DataFrame:
+    """The defect rates beside the cleaning counts. As one query, they share their shuffle."""
+    distinct_rows = count_copies(staging)
+    repairs = cleaning_counts(clean(distinct_rows, spellings, medians)).selectExpr("struct(*)")
+    return defect_rates(distinct_rows, spellings).withColumn("repairs", repairs.scalar())

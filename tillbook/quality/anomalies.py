@@ -37,7 +37,9 @@ def category_amount_outliers(spark: SparkSession, data_dir: DataDir, spreads: in
     return lookup(debits, measured(fences), ["category"], "inner").where("amount > upper_fence")
 
 
-def trimmed_category_means(spark: SparkSession, data_dir: DataDir, deviations: int = 4) -> DataFrame:
+def trimmed_category_means(
+    spark: SparkSession, data_dir: DataDir, deviations: int = 4
+) -> DataFrame:
     """Find each category's typical debit without trusting the outlier flag.
 
     Amounts more than `deviations` standard deviations from the mean are removed again and again,

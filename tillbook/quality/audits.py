@@ -12,9 +12,9 @@ from tillbook.cleaning.rules import SPELLED_FIELDS, read_spellings, standardise
 from tillbook.functions.banking import TRANSACTION_TYPES, UNKNOWN
 from tillbook.functions.dates import has_valid_time
 from tillbook.functions.money import parse_money
-from tillbook.functions.text import names_that_apply, strip
-from tillbook.operators.joins import lookup, with_membership
-from tillbook.operators.keys import with_key_clashes
+from tillbook.functions.text import is_blank, names_that_apply, strip
+from tillbook.operators.joins import lookup
+from tillbook.operators.keys import with_key_clashes, with_membership
 from tillbook.operators.summaries import listing
 from tillbook.schemas import (
     ARRIVAL_ORDER,
@@ -209,13 +209,13 @@ def staging_fact_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataF
     """
     return (
         read_table(spark, data_dir, STAGING)
-        .select(strip("transaction_id").alias("transaction_id"), parse_money("amount").alias("read"))
-        .where("transaction_id <> ''")
+        .where(~is_blank("transaction_id"))
+        .withColumns({"transaction_id": strip("transaction_id"), "amount": parse_money("amount")})
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("staging_rows"),
-            F.min("read").alias("least_amount"),
-            F.max("read").alias("greatest_amount"),
+            F.min("amount").alias("least_amount"),
+            F.max("amount").alias("greatest_amount"),
         )
         .join(posted, "transaction_id", "left")
         .withColumn("outcome", F.expr(outcome))

@@ -49,6 +49,7 @@ from tillbook.reports.views import (
     customer_spend_summary,
     highest_spenders,
     monthly_region_summary,
+    run_sql,
     top_region_categories,
 )
 
@@ -78,6 +79,7 @@ __all__ = [
     "monthly_statements",
     "outlier_impact",
     "overdraft_ledger",
+    "run_sql",
     "running_balance",
     "sample_for_spreadsheet",
     "slicer_kpi_cube",

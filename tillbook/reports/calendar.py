@@ -14,9 +14,10 @@ from tillbook.sources.tables import DataDir, read_spend, read_transactions
 def calendar_of(transactions: DataFrame) -> DataFrame:
     """A date dimension with every day from the first to the last transaction."""
     day = "calendar_date"
+    days = F.sequence(F.min("transaction_date"), F.max("transaction_date"))
     return (
-        transactions.agg(F.sequence(F.min("transaction_date"), F.max("transaction_date")).alias(day))
-        .select(F.explode(day).alias(day))
+        transactions.agg(days.alias("days"))
+        .select(F.explode("days").alias(day))
         .select(
             day,
             month_label(day).alias("month"),

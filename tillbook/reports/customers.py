@@ -107,7 +107,12 @@ def customers_without_transactions(spark: SparkSession, data_dir: DataDir) -> Da
         read_customers_with_region(spark, data_dir)
         .join(active, "customer_id", "left_anti")
         .select(
-            "customer_id", "customer_name", "account_type", "opening_balance", "branch_code", "region"
+            "customer_id",
+            "customer_name",
+            "account_type",
+            "opening_balance",
+            "branch_code",
+            "region",
         )
     )
 
@@ -121,7 +126,9 @@ def branch_volume(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .agg(F.count("*").alias("transactions"), total("amount").alias("amount"))
         .join(read_table(spark, data_dir, CUSTOMERS), "customer_id")
         .groupBy("branch_code")
-        .agg(F.sum("transactions").alias("transaction_count"), total("amount").alias("total_amount"))
+        .agg(
+            F.sum("transactions").alias("transaction_count"), total("amount").alias("total_amount")
+        )
         .join(read_table(spark, data_dir, BRANCHES), "branch_code")
         .select("branch_code", "city", "region", "transaction_count", "total_amount")
     )

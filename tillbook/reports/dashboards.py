@@ -66,7 +66,7 @@ def _measures() -> list[Column]:
 
 
 def _panels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The parts per `panel` and `label` from one scan. The cards get their row even without data."""
+    """The parts per `panel` and `label` from one scan. The cards get a row even without data."""
     cells = ", ".join([f"'{name}', {name}" for name in dimensions] + [f"'{CARDS}', 'all'"])
     empty_cards = listing(rows.sparkSession, "panel", [CARDS]).withColumn("label", F.lit("all"))
     return (

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one scan, and a shuffle that holds sketches instead of rows."""
+"""Estimates from mergeable sketches: one scan, and a shuffle of sketches instead of rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

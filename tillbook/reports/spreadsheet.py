@@ -54,7 +54,8 @@ def lookup_and_label_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         trimmed("customer_id").alias("customer_id"),
         parse_money("amount").alias("amount"),
     )
-    return lookup(rows.withColumn("folded_id", F.lower("customer_id")), names, ["folded_id"]).select(
+    keyed = rows.withColumn("folded_id", F.lower("customer_id"))
+    return lookup(keyed, names, ["folded_id"]).select(
         "transaction_id",
         "customer_id",
         F.coalesce("master_name", F.lit("Not found")).alias("looked_up_name"),

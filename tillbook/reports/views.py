@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import rounded_ratio, total
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup_for_sums
 from tillbook.reports.customers import biggest_spender_first, read_customers_with_region
-from tillbook.schemas import CUSTOMERS, MONEY
+from tillbook.schemas import CUSTOMERS, MONEY, STAGING, STAR_TABLES
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, read_spend, read_table
+from tillbook.sources.tables import DataDir, find_table, read_spend, read_table
 
 MONTHLY_VIEW = "v_monthly_summary"
 CUSTOMER_VIEW = "v_customer_spend"
@@ -20,19 +20,25 @@ SUMMARY_KEY = ["month", "region", "category"]
 REPORT_MONTH = "2024-12"
 
 
-def with_region(rows: DataFrame, data_dir: DataDir) -> DataFrame:
-    """Add the `region` of each row's customer. Customers without a branch are left out."""
-    customers = read_customers_with_region(rows.sparkSession, data_dir)
-    return lookup(rows, customers.select("customer_id", "region").dropna(), ["customer_id"], "inner")
+def with_region(parts: DataFrame, data_dir: DataDir, *measures: str) -> DataFrame:
+    """Add the customer's `region` to rows whose measures are about to be summed.
+
+    Customers without a branch are left out.
+    """
+    customers = read_customers_with_region(parts.sparkSession, data_dir)
+    regions = customers.select("customer_id", "region").dropna()
+    return lookup_for_sums(parts, regions, "customer_id", measures)
 
 
 def monthly_view(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows of `v_monthly_summary`."""
-    spend = read_spend(spark, data_dir).select("customer_id", "month", "category", "amount")
+    spend = read_spend(spark, data_dir).selectExpr(
+        "customer_id", "month", "category", "1 AS transactions", "amount"
+    )
     return (
-        with_region(spend, data_dir)
+        with_region(spend, data_dir, "transactions", "amount")
         .groupBy(*SUMMARY_KEY)
-        .agg(F.count("*").alias("transaction_count"), total("amount").alias("total_spend"))
+        .agg(F.sum("transactions").alias("transaction_count"), total("amount").alias("total_spend"))
         .withColumn("month", month_label())
     )
 
@@ -112,3 +118,23 @@ def customer_spend_summary(
     stored.createOrReplaceTempView(CUSTOMER_VIEW)
     outputs.table("highest_spenders").replace(_highest_in_view(spark, top))
     return stored
+
+
+def register_views(spark: SparkSession, data_dir: DataDir) -> None:
+    """Make the books available to `spark.sql`.
+
+    The views are `branches`, `customers`, `transactions`, both reporting views and, if the books
+    have one, `raw_transactions_staging`.
+    """
+    for name, table in STAR_TABLES.items():
+        read_table(spark, data_dir, table).createOrReplaceTempView(name)
+    monthly_view(spark, data_dir).createOrReplaceTempView(MONTHLY_VIEW)
+    customer_view(spark, data_dir).createOrReplaceTempView(CUSTOMER_VIEW)
+    if (staging := find_table(spark, data_dir, STAGING)) is not None:
+        staging.createOrReplaceTempView(STAGING.name)
+
+
+def run_sql(spark: SparkSession, data_dir: DataDir, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Answer a Spark SQL statement of your own over the star schema and the reporting views."""
+    register_views(spark, data_dir)
+    return spark.sql(statement)

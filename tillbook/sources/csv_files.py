@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv import record_fault, record_fields, typed_value, without_final_return
 from tillbook.operators.joins import lookup
 from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, TEXT
+from tillbook.sources import files
 from tillbook.sources.scratch import materialize, measured
+from tillbook.sources.tables import DataDir, data_folders, find_table
 
 REJECTED_LINE = [*LINE_KEY, "file_kind", "line_text", "reason"]
 
+# The names by which each kind of delivered file is known. Spark unpacks compressed ones.
+FILE_PATTERNS = {
+    "branches": "branches*.csv*",
+    "customers": "customers*.csv*",
+    "transactions": "{transactions,cleaned}*.csv*",
+    "staging": "{staging,raw}*.csv*",
+}
+
 
 def read_lines(spark: SparkSession, paths: str | list[str], file_kind: str) -> DataFrame:
     """Read files as rows of `csv_lines`, so that every later fault can name its file and line.
@@ -40,6 +53,29 @@ def read_lines(spark: SparkSession, paths: str | list[str], file_kind: str) -> D
     )
 
 
+def read_files(
+    spark: SparkSession, data_dir: DataDir, patterns: Mapping[str, str] = FILE_PATTERNS
+) -> DataFrame:
+    """The lines of all files in the data folders that match the glob pattern of a kind."""
+    found = [
+        read_lines(spark, f"{folder}/{pattern}", kind)
+        for folder in data_folders(data_dir)
+        for kind, pattern in patterns.items()
+        if files.any_match(spark, f"{folder}/{pattern}")
+    ]
+    if not found:
+        raise FileNotFoundError(f"no file in {data_dir} matches {' or '.join(patterns.values())}")
+    return reduce(DataFrame.union, found)
+
+
+def read_deliveries(spark: SparkSession, data_dir: DataDir, *kinds: str) -> DataFrame:
+    """The delivered lines: the table `csv_lines` if there is one, else the files of these kinds."""
+    staged = find_table(spark, data_dir, CSV_LINES)
+    if staged is not None:
+        return staged
+    return read_files(spark, data_dir, {kind: FILE_PATTERNS[kind] for kind in kinds})
+
+
 def is_record() -> Column:
     """Whether a row of `csv_lines` is neither a header nor empty."""
     return (F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r")

@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,7 +27,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # As one text, thousands of entries come over from the JVM in a single call.
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -51,4 +59,3 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)

@@ -14,6 +14,7 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
@@ -23,14 +24,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import constant_rows
 from tillbook.sources import files
 from tillbook.sources.scratch import unused_path
 
+log = logging.getLogger(__name__)
+
 _WRITE_NAME = re.compile(r"write=(\d+)-([a-z]+)-?(.*)")
 _STAGE = "stage"
 
-# How many versions of a table a running stream keeps, for readers that began before its last batch.
-KEPT_VERSIONS = 10
+# How many superseded writes a running stream keeps, for readers that began before its last batch.
+KEPT_WRITES = 10
+# How many writes a table that is read in every batch may consist of before they are merged.
+MERGE_AFTER = 100
 
 # RFC 4180 with a header, and text written exactly as it is.
 CSV_OPTIONS = {
@@ -50,11 +56,6 @@ class _Write(NamedTuple):
     tag: str
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).selectExpr(*columns).limit(0)
-
-
 class OutputTable:
     """A Parquet table that is replaced or appended to in all-or-nothing steps.
 
@@ -74,12 +75,18 @@ class OutputTable:
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         return self._write(rows, "append", tag)
 
-    def advance(self, rows: DataFrame, tag: str) -> None:
-        """Replace a table that a stream rewrites in every batch, and remove its stale versions."""
+    def advance(self, rows: DataFrame, tag: str = "") -> None:
+        """Like `replace`, for a stream: the stale writes that this run made are removed."""
         self.replace(rows, tag)
-        while len(self._own_writes) > KEPT_VERSIONS:
+        while len(self._own_writes) > KEPT_WRITES + 1:
             self._own_writes.pop(0).remove()
 
+    def accumulate(self, rows: DataFrame, tag: str) -> DataFrame:
+        """Like `append`, for a stream that reads the table back: its writes are kept few."""
+        if len(self.tags()) >= MERGE_AFTER and not self.has(tag):
+            self.advance(self.read())
+        return self.append(rows, tag)
+
     def replace_with(self, save: Callable[[str], None]) -> None:
         """Replace the content by whatever `save` puts in a new folder, such as a fitted model."""
         folder = self._next_folder("full")
@@ -143,6 +150,9 @@ class OutputTable:
             own = files.OwnFolder(self.spark, folder)
             self._writer(rows).save(folder)
             self._own_writes.append(own)
+            log.info("Wrote %s", folder)
+        else:
+            log.info("Kept %s from an earlier attempt", folder)
         return self._load([folder], rows.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -155,7 +165,7 @@ class OutputTable:
                 raise FileNotFoundError(f"{self.path} has no finished write")
             return self.spark.read.parquet(*folders)
         if not folders:
-            return no_rows(self.spark, schema)
+            return constant_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
 

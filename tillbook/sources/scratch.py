@@ -1,15 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import BROADCAST_BYTES
 from tillbook.sources import files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -27,31 +32,28 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def _park(rows: DataFrame) -> tuple[DataFrame, files.OwnFolder]:
-    spark = rows.sparkSession
-    folder = files.OwnFolder(spark, unused_path(spark, "scratch"))
-    folder.remove_at_exit()
-    # Dictionaries make short-lived files smaller, but take almost half of the time to write them.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a `with` block, whatever was materialized inside it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet, with their true size known.
 
-    The files last until the application ends.
+    The files last until the end of the enclosing `scratch_scope`, or else of the application.
     """
-    return _park(rows)[0]
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are needed only inside a `with` block."""
-    stored, folder = _park(rows)
-    try:
-        yield stored
-    finally:
-        folder.remove()
+    spark = rows.sparkSession
+    folder = files.OwnFolder(spark, unused_path(spark, "scratch"))
+    if (cleanup := _cleanup.get()) is None:
+        folder.remove_at_exit()
+    else:
+        cleanup.callback(folder.remove)
+    # Dictionaries would make the short-lived files smaller, but much slower to write.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def is_small(rows: DataFrame) -> bool:

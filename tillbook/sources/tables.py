@@ -7,6 +7,7 @@ output of one job lie on top of the books it started from.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,13 @@ from pyspark.sql.types import StructType
 from tillbook.functions.banking import is_spend
 from tillbook.functions.dates import month_start
 from tillbook.schemas import TRANSACTIONS, Table
+from tillbook.session import constant_rows
 from tillbook.sources import files
+from tillbook.sources.default_rules import DEFAULT_ROWS
 from tillbook.sources.outputs import OutputFolder, OutputTable
 
+log = logging.getLogger(__name__)
+
 DataDir = str | Sequence[str]
 
 
@@ -29,7 +34,9 @@ def data_folders(data_dir: DataDir) -> list[str]:
     return [data_dir] if isinstance(data_dir, str) else list(data_dir)
 
 
-def _open(spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None) -> DataFrame:
+def _find(
+    spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None
+) -> DataFrame | None:
     for folder in data_folders(data_dir):
         if files.exists(spark, f"{folder}/{name}.parquet"):
             return spark.read.load(f"{folder}/{name}.parquet", "parquet", schema)
@@ -37,17 +44,34 @@ def _open(spark: SparkSession, data_dir: DataDir, name: str, schema: StructType
         for written in (outputs.table(name, schema), outputs.monthly(name, schema)):
             if written.exists():
                 return written.read()
-    raise FileNotFoundError(f"no table {name} in {data_dir}")
+    return None
+
+
+def _required(rows: DataFrame | None, data_dir: DataDir, table: Table) -> DataFrame:
+    if rows is None:
+        raise FileNotFoundError(f"no table {table.name} in {data_dir}")
+    return rows
+
+
+def find_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame | None:
+    """The table with its declared columns, if it exists. Nothing is inferred, so no job runs."""
+    rows = _find(spark, data_dir, table.name, table.schema)
+    return None if rows is None else rows.drop("month")
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
-    """The table with its declared columns. Nothing is inferred, so no Spark job runs."""
-    return _open(spark, data_dir, table.name, table.schema).drop("month")
+    """Like `find_table`, but a missing table is an error unless it has default rows."""
+    rows = find_table(spark, data_dir, table)
+    if rows is None and table.name in DEFAULT_ROWS:
+        log.warning("No table %s in %s; using the default rules", table.name, data_dir)
+        return constant_rows(spark, DEFAULT_ROWS[table.name], table.schema)
+    return _required(rows, data_dir, table)
 
 
 def read_transactions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fact table with a `month` column, which prunes folders if it is stored by month."""
-    rows = _open(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema)
+    found = _find(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema)
+    rows = _required(found, data_dir, TRANSACTIONS)
     return rows if "month" in rows.columns else rows.withColumn("month", month_start())
 
 
@@ -64,17 +88,14 @@ def working_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> Outp
     """
     target = outputs.table(table.name, table.schema)
     if not target.exists():
-        try:
-            rows = read_table(outputs.spark, data_dir, table)
-        except FileNotFoundError:
-            rows = target.read()
-        target.replace(rows)
+        rows = find_table(outputs.spark, data_dir, table)
+        target.replace(target.read() if rows is None else rows)
     return target
 
 
 def check_schema(spark: SparkSession, data_dir: DataDir, table: Table) -> None:
     """Fail early on a changed table. Reading it would turn a missing column into nulls."""
-    stored = dict(_open(spark, data_dir, table.name, None).dtypes)
+    stored = dict(_required(_find(spark, data_dir, table.name, None), data_dir, table).dtypes)
     faults = [
         f"{column.name} should be {declared} but is {stored.get(column.name, 'missing')}"
         for column in table.schema

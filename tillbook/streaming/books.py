@@ -10,31 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.admission import admitted_arrivals, check_arrivals
-from tillbook.functions.banking import has_status, is_spend, is_unflagged, moved_money, signed_amount
+from tillbook.functions.banking import (
+    has_status,
+    is_spend,
+    is_unflagged,
+    moved_money,
+    signed_amount,
+)
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero
 from tillbook.operators.dedup import first_per_key, last_per_key
-from tillbook.operators.incremental import SPEND_PARTS, updated_spend, version_changes
+from tillbook.operators.incremental import (
+    SPEND_PARTS_SCHEMA,
+    spend_parts,
+    updated_spend,
+    version_changes,
+)
 from tillbook.operators.joins import lookup
+from tillbook.operators.keys import without_stored_keys
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
 from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.scratch import measured
 from tillbook.sources.tables import DataDir, read_table
 from tillbook.streaming.runner import Flow, read_stream, run_flows
 
-_BALANCES = "customer_id string, balance decimal(22,2), pending_count long, pending_amount decimal(22,2)"
-_PENDING_PAYMENTS = (
-    "transaction_id string, payment_mode string, pending_at timestamp_ntz, outcome string,"
-    " settled_at timestamp_ntz, wait_seconds long"
-)
-
+_VERSION_KEY = ["transaction_id", *ARRIVAL_ORDER]
 
-def _record_versions(
-    outputs: OutputFolder, name: str, batch: DataFrame, tag: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add each id's latest version in the batch to a history; return the history before, and them."""
-    history = outputs.table(name, batch.schema)
-    fresh = history.append(last_per_key(batch, "transaction_id", ARRIVAL_ORDER), tag)
-    return history.read(without=tag), fresh
+_BALANCE_PARTS = ["balance", "pending_count", "pending_amount"]
+_BALANCES = """
+    customer_id string, balance decimal(22,2), pending_count long, pending_amount decimal(22,2)
+"""
+_BALANCE_VERSIONS = """
+    transaction_id string, received_at timestamp_ntz, arrival_id long, customer_id string,
+    balance decimal(12,2), pending_count int, pending_amount decimal(12,2)
+"""
+_PENDING_PAYMENTS = """
+    transaction_id string, payment_mode string, pending_at timestamp_ntz, outcome string,
+    settled_at timestamp_ntz, wait_seconds long
+"""
 
 
 def stream_monthly_spend(
@@ -48,21 +61,23 @@ def stream_monthly_spend(
 
     A correction takes back what the earlier version added, even in another month or category.
     """
-    outputs = OutputFolder(spark, output_dir, "stream_monthly_spend")
-    totals = outputs.table("monthly_spend", f"month string, category string, {SPEND_PARTS}")
-
-    def update(arrivals: DataFrame, tag: str) -> None:
-        changes = version_changes(*_record_versions(outputs, "spend_versions", arrivals, tag))
-        spend = changes.where("is_spend").withColumn("month", month_label("transaction_date"))
-        totals.advance(updated_spend(totals.read(), spend, ["month", "category"]), tag)
-
     stream = (
         read_stream(spark, data_dir, ARRIVALS, files_per_batch)
         .where("transaction_id IS NOT NULL AND transaction_date IS NOT NULL")
         .fillna(dict(TRANSACTIONS.defaults))
         .withColumn("is_spend", is_spend())
-        .select("transaction_id", *ARRIVAL_ORDER, "transaction_date", "category", "amount", "is_spend")
+        .select(*_VERSION_KEY, "transaction_date", "category", "amount", "is_spend")
     )
+    outputs = OutputFolder(spark, output_dir, "stream_monthly_spend")
+    history = outputs.table("spend_versions", stream.schema)
+    totals = outputs.table("monthly_spend", f"month string, category string, {SPEND_PARTS_SCHEMA}")
+
+    def update(arrivals: DataFrame, tag: str) -> None:
+        fresh = history.accumulate(last_per_key(arrivals, "transaction_id", ARRIVAL_ORDER), tag)
+        changes = version_changes(history.read(without=tag), fresh)
+        spend = changes.where("is_spend").withColumn("month", month_label("transaction_date"))
+        totals.advance(updated_spend(totals.read(), spend_parts(spend, "month", "category")), tag)
+
     run_flows(outputs, interval, Flow("spend", stream, update))
     return totals.read().drop("amount_count")
 
@@ -71,7 +86,6 @@ def _effects(versions: DataFrame, *kept: str) -> DataFrame:
     """What each version of a transaction does to its customer's balances."""
     pending = has_status("Pending") & is_unflagged()
     return versions.select(
-        "transaction_id",
         *kept,
         "customer_id",
         F.when(moved_money(), signed_amount()).alias("balance"),
@@ -101,23 +115,26 @@ def stream_customer_balances(
 ) -> DataFrame:
     """Keep `customer_balances` current, with each customer's pending count and amount.
 
-    The balances start from the opening balances and the posted transactions. Each good arrival
-    then replaces the posted or earlier version of its transaction.
+    The balances start from the opening balances and the posted transactions, and the output folder
+    then belongs to those two tables as they were. Each good arrival replaces the posted or earlier
+    version of its transaction.
     """
-    outputs = OutputFolder(spark, output_dir, "stream_customer_balances")
     customers = read_table(spark, data_dir, CUSTOMERS)
-    posted = _effects(read_table(spark, data_dir, TRANSACTIONS))
+    posted = _effects(read_table(spark, data_dir, TRANSACTIONS), "transaction_id")
+    outputs = OutputFolder(spark, output_dir, "stream_customer_balances")
+    history = outputs.table("balance_versions", _BALANCE_VERSIONS)
     balances = outputs.table("customer_balances", _BALANCES)
     if not balances.exists():
         openings = customers.selectExpr("customer_id", "opening_balance AS balance")
         balances.replace(_balances_after(openings, posted))
 
     def update(arrivals: DataFrame, tag: str) -> None:
-        versions = _effects(admitted_arrivals(check_arrivals(arrivals, customers)), *ARRIVAL_ORDER)
-        earlier, fresh = _record_versions(outputs, "balance_versions", versions, tag)
-        changes = version_changes(earlier.unionByName(posted, allowMissingColumns=True), fresh)
-        signed = (f"sign * {name} AS {name}" for name in balances.schema.names[1:])
-        effects = changes.selectExpr("customer_id", *signed)
+        versions = _effects(admitted_arrivals(check_arrivals(arrivals, customers)), *_VERSION_KEY)
+        fresh = history.accumulate(last_per_key(versions, "transaction_id", ARRIVAL_ORDER), tag)
+        earlier = history.read(without=tag).unionByName(posted, allowMissingColumns=True)
+        effects = version_changes(earlier, fresh).selectExpr(
+            "customer_id", *(f"sign * {name} AS {name}" for name in _BALANCE_PARTS)
+        )
         balances.advance(_balances_after(balances.read(), effects), tag)
 
     unused = ["transaction_time", "category", "balance_after_transaction", "city", "payment_mode"]
@@ -159,20 +176,20 @@ def stream_pending_settlement(
     The ids in a batch are followed anew from their history, so a settlement that is read before
     its pending notice still finds it.
     """
+    stream = (
+        read_stream(spark, data_dir, ARRIVALS, files_per_batch)
+        .where(F.isnotnull("transaction_id") & has_status("Pending", "Success", "Failed"))
+        .select(*_VERSION_KEY, "status", "payment_mode")
+    )
     outputs = OutputFolder(spark, output_dir, "stream_pending_settlement")
+    history = outputs.table("status_history", stream.schema)
     payments = outputs.table("pending_payments", _PENDING_PAYMENTS)
 
     def update(arrivals: DataFrame, tag: str) -> None:
-        history = outputs.table("status_history", arrivals.schema)
-        touched = history.append(arrivals, tag).select("transaction_id").distinct()
-        followed = _settlements(lookup(history.read(), touched, ["transaction_id"], "inner"))
-        others = payments.read().join(touched, "transaction_id", "left_anti")
-        payments.advance(others.unionByName(followed), tag)
+        touched = history.accumulate(arrivals, tag).select("transaction_id").distinct()
+        statuses = measured(lookup(history.read(), touched, ["transaction_id"], "inner"))
+        others = without_stored_keys(payments.read(), touched, "transaction_id")
+        payments.advance(others.unionByName(_settlements(statuses)), tag)
 
-    stream = (
-        read_stream(spark, data_dir, ARRIVALS, files_per_batch)
-        .where(F.isnotnull("transaction_id") & has_status("Pending", "Success", "Failed"))
-        .select("transaction_id", *ARRIVAL_ORDER, "status", "payment_mode")
-    )
     run_flows(outputs, interval, Flow("statuses", stream, update))
     return payments.read()

@@ -109,7 +109,13 @@ def stream_clean_staging(
     distinct_rows = first_seen(stream, STAGING.columns)
     run_flows(outputs, interval, Flow("raw_rows", distinct_rows, append, stateful=True))
     return cleaned.read().select(
-        "transaction_id", "customer_id", "transaction_date", "category", "amount", "status", "is_outlier"
+        "transaction_id",
+        "customer_id",
+        "transaction_date",
+        "category",
+        "amount",
+        "status",
+        "is_outlier",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.banking import has_status, is_unrealistic
 from tillbook.functions.dates import has_valid_time, moment, moment_to_timestamp
 from tillbook.operators.joins import lookup
+from tillbook.operators.keys import with_membership
 from tillbook.reports.customers import read_customers_with_region
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
 from tillbook.sources.outputs import OutputFolder
@@ -28,6 +29,25 @@ _ALERTS = (
 )
 
 
+def _daily_quality(arrivals: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    required = [name for name in TRANSACTIONS.required if name not in TRANSACTIONS.defaults]
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in required))
+    received_day = F.col("received_at").cast("date")
+    days_late = F.datediff(received_day, "transaction_date")
+    return (
+        with_membership(arrivals, "customer_id", customer_ids, "known")
+        .groupBy(received_day.alias("received_day"))
+        .agg(
+            F.count("*").alias("arrival_count"),
+            F.count_if(incomplete).alias("missing_required"),
+            F.count_if(F.isnotnull("customer_id") & ~F.col("known")).alias("unknown_customer"),
+            F.count_if(F.isnull("amount")).alias("missing_amount"),
+            F.count_if(days_late > 1).alias("late_count"),
+            F.max(days_late).alias("max_days_late"),
+        )
+    )
+
+
 def stream_quality_monitor(
     spark: SparkSession,
     data_dir: DataDir,
@@ -41,35 +61,19 @@ def stream_quality_monitor(
     """
     outputs = OutputFolder(spark, output_dir, "stream_quality_monitor")
     daily = outputs.table("daily_quality", _DAILY_QUALITY)
-    counters = daily.schema.names[1:-1]
-    known = read_table(spark, data_dir, CUSTOMERS).selectExpr("customer_id", "true AS known")
-    required = [name for name in TRANSACTIONS.required if name not in TRANSACTIONS.defaults]
-    incomplete = " OR ".join(f"{name} IS NULL" for name in required)
+    customer_ids = read_table(spark, data_dir, CUSTOMERS).select("customer_id")
 
     def count(arrivals: DataFrame, tag: str) -> None:
-        by_customer = (
-            arrivals.groupBy("received_day", "customer_id")
-            .agg(
-                F.count("*").alias("arrival_count"),
-                F.count_if("incomplete").alias("missing_required"),
-                F.count_if(F.isnull("amount")).alias("missing_amount"),
-                F.count_if(F.col("days_late") > 1).alias("late_count"),
-                F.max("days_late").alias("max_days_late"),
-            )
-            .join(known, "customer_id", "left")
-            .withColumn("unknown_customer", F.expr("if(known OR customer_id IS NULL, 0, arrival_count)"))
+        days = daily.read().unionByName(_daily_quality(arrivals, customer_ids))
+        counts = days.drop("received_day", "max_days_late").columns
+        merged = days.groupBy("received_day").agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("max_days_late").alias("max_days_late"),
         )
-        days = daily.read().union(by_customer.select(*daily.schema.names)).groupBy("received_day")
-        sums = (F.sum(name).alias(name) for name in counters)
-        daily.advance(days.agg(*sums, F.max("max_days_late").alias("max_days_late")), tag)
-
-    stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch).selectExpr(
-        "date(received_at) AS received_day",
-        "datediff(date(received_at), transaction_date) AS days_late",
-        f"{incomplete} AS incomplete",
-        "customer_id",
-        "amount",
-    )
+        daily.advance(merged, tag)
+
+    needed = ["received_at", "amount", *TRANSACTIONS.required]
+    stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch).select(*needed)
     run_flows(outputs, interval, Flow("quality", stream, count))
     return daily.read()
 
@@ -137,7 +141,8 @@ def stream_outlier_alerts(
     """
     outputs = OutputFolder(spark, output_dir, "stream_outlier_alerts")
     alerts = outputs.table("outlier_alerts", _ALERTS)
-    routes = read_customers_with_region(spark, data_dir).select("customer_id", "branch_code", "region")
+    customers = read_customers_with_region(spark, data_dir)
+    routes = customers.select("customer_id", "branch_code", "region")
 
     def alert(suspects: DataFrame, tag: str) -> None:
         alerts.append(lookup(suspects, routes, ["customer_id"]).select(*alerts.schema.names), tag)

@@ -7,7 +7,6 @@ Output tables skip a write whose tag they already have, so a resumed job loses a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tillbook.schemas import Table
 from tillbook.session import defaults
 from tillbook.sources import files
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.scratch import materialized
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import DataDir, data_folders
 
 # Spark's default state store would keep every key on the heap.
@@ -90,8 +89,8 @@ def _start(flow: Flow, outputs: OutputFolder, interval: str | None) -> Streaming
     def handle(batch: DataFrame, number: int) -> None:
         # The state advances by computing the batch, which must happen once: not again for each
         # write, and even if a repeated batch finds all its writes done.
-        with materialized(batch) if flow.stateful else nullcontext(batch) as rows:
-            flow.handle(rows, f"{flow.name}_{number}")
+        with scratch_scope():
+            flow.handle(materialize(batch) if flow.stateful else batch, f"{flow.name}_{number}")
 
     writer = (
         flow.rows.writeStream.foreachBatch(handle)
