@@ -149,12 +149,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_write(table_name: str, tag: str | None = None) -> Iterator[None]:
+def stop_at_write(table_name: str, tag: str = "") -> Iterator[None]:
     """Expect the job in the block to die just as it is about to write the named output table."""
     write = OutputTable._write
 
     def interrupted(table: OutputTable, rows: DataFrame, kind: str, write_tag: str) -> DataFrame:
-        if table.path.endswith(f"/{table_name}") and tag in (None, write_tag):
+        if table.path.endswith(f"/{table_name}") and write_tag.endswith(tag):
             raise Stopped("killed for the test")
         return write(table, rows, kind, write_tag)
 

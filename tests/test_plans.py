@@ -8,7 +8,16 @@ from datetime import date
 
 import pytest
 
-from tests.books import BRANCH_ROWS, SPELLING_ROWS, arrival, customer, money, raw_row, transaction
+from tests.books import (
+    BRANCH_ROWS,
+    SPELLING_ROWS,
+    arrival,
+    customer,
+    money,
+    odd_rows,
+    raw_row,
+    transaction,
+)
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -324,3 +333,20 @@ def test_the_suite_refuses_unknown_reports_and_changed_tables(spark, odd_books,
     posted.drop("status").write.parquet(f"{out}/bank_transactions.parquet")
     with pytest.raises(SchemaMismatch, match="status"):
         plans.run_report_suite(spark, [out, odd_books])
+
+
+@pytest.mark.parametrize(
+    "job", [plans.raw_to_monthly_summary, plans.refresh_monthly_summary, plans.run_report_suite]
+)
+def test_finished_stages_are_done_again_when_the_inputs_change(spark, tmp_path, out, job):
+    job(spark, write_books(tmp_path, **odd_rows(seed=1)), out)
+    books = write_books(tmp_path, **odd_rows(seed=2))
+    assert_matches_sql(job(spark, books, out), job, books)
+
+
+def test_rows_added_in_the_data_folder_are_seen_by_later_jobs(spark, tmp_path):
+    books = write_books(
+        tmp_path, bank_customers=[customer()], incoming_transactions=[arrival(1, "T1")]
+    )
+    plans.insert_ignore_transactions(spark, books, output_dir=books)
+    assert_same_rows(read_table(spark, books, TRANSACTIONS), [transaction("T1").values()])

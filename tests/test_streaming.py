@@ -6,10 +6,18 @@ import random
 import pytest
 
 from tests.books import odd_rows
-from tests.support import TABLES, assert_matches_sql, query, stop_at_write, write_rows, written
+from tests.support import (
+    TABLES,
+    assert_matches_sql,
+    query,
+    stop_at_write,
+    write_books,
+    write_rows,
+    written,
+)
 from tillbook import streaming
 from tillbook.catalog import JOBS
-from tillbook.schemas import ARRIVALS, CSV_LINES, STAGING
+from tillbook.schemas import ARRIVALS, CSV_LINES, STAGING, TRANSACTIONS
 
 # Per job: the table it streams, and the write of the second batch at which it is killed.
 STREAMS = {
@@ -98,6 +106,14 @@ def test_a_batch_that_was_written_but_not_confirmed_is_not_applied_twice(spark,
         assert_matches_sql(job(spark, odd_books, out), job, odd_books)
 
 
+def test_balances_follow_a_fact_table_that_changed_between_runs(spark, tmp_path, out):
+    job, books = streaming.stream_customer_balances, write_books(tmp_path, **odd_rows(seed=1))
+    job(spark, books, out)
+    reposted = odd_rows(seed=2)[TRANSACTIONS.name]
+    write_rows(tmp_path / f"{TRANSACTIONS.name}.parquet", TRANSACTIONS, reposted)
+    assert_matches_sql(job(spark, books, out), job, books)
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / f"{ARRIVALS.name}.parquet").mkdir()
     assert streaming.stream_monthly_spend(spark, str(tmp_path)).collect() == []

@@ -96,12 +96,15 @@ def _cells(amounts: DataFrame, digits: int) -> DataFrame:
 
 
 def _narrow(cells: DataFrame, deviations: int) -> DataFrame:
+    def whole_numbers(column: pa.ChunkedArray) -> list[int]:
+        # Sums of squares outgrow 64 bits, and Python reads them faster from text than as decimals.
+        return list(map(int, column.cast(pa.string()).to_numpy()))
+
     def narrow(group: pa.Table) -> pa.Table:
         group = group.sort_by("cell")
-        least, greatest = group["least"].to_pylist(), group["greatest"].to_pylist()
+        least, greatest = whole_numbers(group["least"]), whole_numbers(group["greatest"])
         moments = [
-            [0, *accumulate(map(int, group[name].to_pylist()))]
-            for name in ("size", "total", "squares")
+            [0, *accumulate(whole_numbers(group[name]))] for name in ("size", "total", "squares")
         ]
         report = {"label": group["label"][0].as_py(), "seen": moments[0][-1], "steps": 0}
         start, stop = 0, len(least)

@@ -7,17 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import empty_to_null
-
 
 def empties_as_nulls(rows: DataFrame) -> DataFrame:
     """An all-text table with one spelling of "missing", so that copies compare as equal."""
-    return rows.select(*(empty_to_null(name).alias(name) for name in rows.columns))
+    return rows.selectExpr(*(f"nullif({name}, '') AS {name}" for name in rows.columns))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows of an all-text table, null equal to empty, each with its `copies`."""
-    return empties_as_nulls(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    # Spark groups by one struct faster than by as many columns.
+    groups = empties_as_nulls(rows).groupBy(F.struct(*rows.columns).alias("_row"))
+    return groups.agg(F.count("*").alias("copies")).select("_row.*", "copies")
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

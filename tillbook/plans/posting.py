@@ -25,8 +25,8 @@ from tillbook.operators.joins import join_on_equal
 from tillbook.operators.keys import with_is_stored, without_stored_keys
 from tillbook.operators.summaries import row_counts
 from tillbook.reports.views import SUMMARY_KEY, with_region
-from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
-from tillbook.session import run_together
+from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, STAR_TABLES, TRANSACTIONS
+from tillbook.session import constant_rows, run_together
 from tillbook.sources.outputs import MonthlyTable, OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import (
@@ -34,11 +34,11 @@ from tillbook.sources.tables import (
     data_folders,
     read_spend,
     read_table,
+    version_of,
     working_copy,
 )
 
 _SUMMARY = f"month date, region string, category string, {SPEND_PARTS_SCHEMA}"
-_POSTED = "posted"
 
 
 def _checked_arrivals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -107,9 +107,9 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Bring the stored spend by month, region and category up to date with the arrival log.
 
-    The first run stores the summary of the posted table, which the output folder then belongs to.
-    Every run applies the log's differences to that summary and rewrites only the months that come
-    out other than stored. `change_kind` compares each group with the posted state.
+    The summary of the posted table is stored once, and again only if that table changes. Every run
+    applies the log's differences to it and rewrites only the months that come out other than
+    stored. `change_kind` compares each group with the posted state.
     """
     outputs = OutputFolder(spark, output_dir, "refresh_monthly_summary")
     stored = outputs.monthly("monthly_summary", _SUMMARY)
@@ -144,12 +144,14 @@ def _regional_parts(signed_spend: DataFrame, data_dir: DataDir) -> DataFrame:
 
 
 def _posted_summary(stored: MonthlyTable, data_dir: DataDir) -> DataFrame:
-    """The summary of the posted table, which the first run computes and stores."""
-    if not stored.has(_POSTED):
-        spend = read_spend(stored.spark, data_dir).withColumn("sign", F.lit(1))
-        summary = updated_spend(stored.read(), _regional_parts(spend, data_dir))
-        stored.replace(summary.repartition("month"), _POSTED)
-    return stored.read_tag(_POSTED)
+    """The summary of the posted books, computed and stored once for each version of them."""
+    spark = stored.spark
+    version = version_of(spark, data_dir, *STAR_TABLES.values())
+    if not stored.has(version):
+        parts = _regional_parts(read_spend(spark, data_dir).withColumn("sign", F.lit(1)), data_dir)
+        summary = updated_spend(constant_rows(spark, [], _SUMMARY), parts)
+        stored.replace(summary.repartition("month"), version)
+    return stored.read_tag(version)
 
 
 def _spend_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:

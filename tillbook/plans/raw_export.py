@@ -22,12 +22,12 @@ from tillbook.operators.keys import without_stored_keys
 from tillbook.operators.summaries import row_counts
 from tillbook.quality.profiles import defect_rates
 from tillbook.reports.views import monthly_view
-from tillbook.schemas import CUSTOMERS, STAGING, TRANSACTIONS
+from tillbook.schemas import BRANCHES, CUSTOMERS, SPELLING_RULES, STAGING, TRANSACTIONS
 from tillbook.session import run_together
 from tillbook.sources.csv_files import with_csv_headers
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DataDir, data_folders, read_table, working_copy
+from tillbook.sources.tables import DataDir, data_folders, read_table, version_of, working_copy
 
 
 def clean_transactions(
@@ -130,16 +130,18 @@ def raw_to_monthly_summary(
 ) -> DataFrame:
     """Run the whole flow: profile the raw export, clean it into a new fact table, summarise it.
 
-    Every stage writes one table in the output folder, and a restart skips those that are there.
-    The summary is spend by month, branch region and category.
+    The summary is spend by month, branch region and category. Every stage writes one table, among
+    them `quality_report`, `quarantined_rows`, `bank_transactions`, `cleaning_counts` and
+    `monthly_summary`. A restart on unchanged inputs skips the finished stages.
     """
     staging = read_table(spark, data_dir, STAGING)
     spellings = read_spellings(spark, data_dir)
     checked = check_raw_rows(staging, read_table(spark, data_dir, CUSTOMERS))
     outputs = OutputFolder(spark, output_dir, "raw_to_monthly_summary")
+    version = version_of(spark, data_dir, STAGING, SPELLING_RULES, CUSTOMERS, BRANCHES)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        return partial(outputs.once, name, build)
+        return partial(outputs.once, name, version, build)
 
     medians, _ = run_together(
         spark,

@@ -12,7 +12,7 @@ from tillbook.reports import balances, customers, payments, spend, views
 from tillbook.schemas import STAR_TABLES
 from tillbook.session import run_together
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, check_schema
+from tillbook.sources.tables import DataDir, check_schema, version_of
 
 _FROM_FACTS = {
     "monthly_spend_by_category": spend.monthly_spend_by_category,
@@ -44,8 +44,8 @@ def run_report_suite(
 ) -> DataFrame:
     """Write all standing reports, or the named ones, and return each one's row count as stored.
 
-    The input schemas are checked first, and a restart skips the reports that are finished. Both
-    reporting views are published, over the written reports if those were asked for.
+    The input schemas are checked first. A restart on unchanged inputs skips the finished reports.
+    Both reporting views are published, over the written reports if those were asked for.
     """
     if not reports or not set(reports) <= set(STANDING_REPORTS):
         raise ValueError(f"choose from {', '.join(STANDING_REPORTS)}; got {list(reports)}")
@@ -53,6 +53,7 @@ def run_report_suite(
     run_together(spark, *checks)
 
     outputs = OutputFolder(spark, output_dir, "run_report_suite")
+    version = version_of(spark, data_dir, *STAR_TABLES.values())
     written: dict[str, DataFrame] = {}
 
     def rows_of(name: str) -> DataFrame:
@@ -64,7 +65,7 @@ def run_report_suite(
 
     def write(available: Iterable[str]) -> None:
         chosen = [name for name in available if name in reports]
-        steps = (partial(outputs.once, name, partial(rows_of, name)) for name in chosen)
+        steps = (partial(outputs.once, name, version, partial(rows_of, name)) for name in chosen)
         written.update(zip(chosen, run_together(spark, *steps)))
 
     write(_FROM_FACTS)

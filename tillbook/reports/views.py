@@ -11,7 +11,7 @@ from tillbook.operators.joins import lookup_for_sums
 from tillbook.reports.customers import biggest_spender_first, read_customers_with_region
 from tillbook.schemas import CUSTOMERS, MONEY, STAGING, STAR_TABLES
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, find_table, read_spend, read_table
+from tillbook.sources.tables import DataDir, has_table, read_spend, read_table
 
 MONTHLY_VIEW = "v_monthly_summary"
 CUSTOMER_VIEW = "v_customer_spend"
@@ -130,8 +130,8 @@ def register_views(spark: SparkSession, data_dir: DataDir) -> None:
         read_table(spark, data_dir, table).createOrReplaceTempView(name)
     monthly_view(spark, data_dir).createOrReplaceTempView(MONTHLY_VIEW)
     customer_view(spark, data_dir).createOrReplaceTempView(CUSTOMER_VIEW)
-    if (staging := find_table(spark, data_dir, STAGING)) is not None:
-        staging.createOrReplaceTempView(STAGING.name)
+    if has_table(spark, data_dir, STAGING):
+        read_table(spark, data_dir, STAGING).createOrReplaceTempView(STAGING.name)
 
 
 def run_sql(spark: SparkSession, data_dir: DataDir, statement: str = "SHOW VIEWS") -> DataFrame:

@@ -13,7 +13,7 @@ from tillbook.operators.joins import lookup
 from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, TEXT
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, measured
-from tillbook.sources.tables import DataDir, data_folders, find_table
+from tillbook.sources.tables import DataDir, data_folders, has_table, read_table
 
 REJECTED_LINE = [*LINE_KEY, "file_kind", "line_text", "reason"]
 
@@ -70,9 +70,8 @@ def read_files(
 
 def read_deliveries(spark: SparkSession, data_dir: DataDir, *kinds: str) -> DataFrame:
     """The delivered lines: the table `csv_lines` if there is one, else the files of these kinds."""
-    staged = find_table(spark, data_dir, CSV_LINES)
-    if staged is not None:
-        return staged
+    if has_table(spark, data_dir, CSV_LINES):
+        return read_table(spark, data_dir, CSV_LINES)
     return read_files(spark, data_dir, {kind: FILE_PATTERNS[kind] for kind in kinds})
 
 

@@ -34,6 +34,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """The size, number of files and modification time of a file or folder, as text."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    modified = file_system.getFileStatus(location).getModificationTime()
+    return f"{content.getLength()} {content.getFileCount()} {modified}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)

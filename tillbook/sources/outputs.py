@@ -31,7 +31,6 @@ from tillbook.sources.scratch import unused_path
 log = logging.getLogger(__name__)
 
 _WRITE_NAME = re.compile(r"write=(\d+)-([a-z]+)-?(.*)")
-_STAGE = "stage"
 
 # How many superseded writes a running stream keeps, for readers that began before its last batch.
 KEPT_WRITES = 10
@@ -230,7 +229,7 @@ class OutputFolder:
     def csv(self, name: str, schema: StructType | str | None = None) -> CsvTable:
         return CsvTable(self.spark, f"{self.path}/{name}_csv", schema)
 
-    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """One stage of a restartable job: build and write the table unless that was done before."""
+    def once(self, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A stage of a restartable job: write the table unless it has this version already."""
         table = self.table(name)
-        return table.read_tag(_STAGE) if table.has(_STAGE) else table.replace(build(), _STAGE)
+        return table.read_tag(version) if table.has(version) else table.replace(build(), version)

@@ -7,8 +7,10 @@ output of one job lie on top of the books it started from.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,48 +32,67 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
 
 
+@dataclass(frozen=True)
+class _PlainTable:
+    """A Parquet file or folder that something else wrote."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType | None
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.path, "parquet", self.schema)
+
+
 def data_folders(data_dir: DataDir) -> list[str]:
     return [data_dir] if isinstance(data_dir, str) else list(data_dir)
 
 
-def _find(
-    spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None
-) -> DataFrame | None:
+def _source(
+    spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None = None
+) -> _PlainTable | OutputTable | None:
     for folder in data_folders(data_dir):
-        if files.exists(spark, f"{folder}/{name}.parquet"):
-            return spark.read.load(f"{folder}/{name}.parquet", "parquet", schema)
         outputs = OutputFolder(spark, folder)
-        for written in (outputs.table(name, schema), outputs.monthly(name, schema)):
-            if written.exists():
-                return written.read()
+        plain = _PlainTable(spark, f"{folder}/{name}.parquet", schema)
+        for source in (outputs.table(name, schema), plain, outputs.monthly(name, schema)):
+            if source.exists():
+                return source
     return None
 
 
-def _required(rows: DataFrame | None, data_dir: DataDir, table: Table) -> DataFrame:
-    if rows is None:
-        raise FileNotFoundError(f"no table {table.name} in {data_dir}")
-    return rows
+def _open(
+    spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None
+) -> DataFrame:
+    if source := _source(spark, data_dir, name, schema):
+        return source.read()
+    if name not in DEFAULT_ROWS:
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
+    log.warning("No table %s in %s; using the default rules", name, data_dir)
+    return constant_rows(spark, DEFAULT_ROWS[name], schema)
+
+
+def has_table(spark: SparkSession, data_dir: DataDir, table: Table) -> bool:
+    return _source(spark, data_dir, table.name) is not None
 
 
-def find_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame | None:
-    """The table with its declared columns, if it exists. Nothing is inferred, so no job runs."""
-    rows = _find(spark, data_dir, table.name, table.schema)
-    return None if rows is None else rows.drop("month")
+def version_of(spark: SparkSession, data_dir: DataDir, *tables: Table) -> str:
+    """A short text that changes when the tables' files do, for telling a restart from a new run."""
+    sources = (_source(spark, data_dir, table.name) for table in tables)
+    stamps = [source and files.stamp(spark, source.path) for source in sources]
+    return hashlib.sha256(repr(stamps).encode()).hexdigest()[:12]
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
-    """Like `find_table`, but a missing table is an error unless it has default rows."""
-    rows = find_table(spark, data_dir, table)
-    if rows is None and table.name in DEFAULT_ROWS:
-        log.warning("No table %s in %s; using the default rules", table.name, data_dir)
-        return constant_rows(spark, DEFAULT_ROWS[table.name], table.schema)
-    return _required(rows, data_dir, table)
+    """The table with its declared columns. Nothing is inferred, so no Spark job runs."""
+    return _open(spark, data_dir, table.name, table.schema).drop("month")
 
 
 def read_transactions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fact table with a `month` column, which prunes folders if it is stored by month."""
-    found = _find(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema)
-    rows = _required(found, data_dir, TRANSACTIONS)
+    rows = _open(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema)
     return rows if "month" in rows.columns else rows.withColumn("month", month_start())
 
 
@@ -86,16 +107,16 @@ def working_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> Outp
     The first run copies the input, or creates the table empty if there is none. Later runs find
     the table in the output folder and only add to it.
     """
-    target = outputs.table(table.name, table.schema)
+    spark, target = outputs.spark, outputs.table(table.name, table.schema)
     if not target.exists():
-        rows = find_table(outputs.spark, data_dir, table)
-        target.replace(target.read() if rows is None else rows)
+        is_given = has_table(spark, data_dir, table)
+        target.replace(read_table(spark, data_dir, table) if is_given else target.read())
     return target
 
 
 def check_schema(spark: SparkSession, data_dir: DataDir, table: Table) -> None:
     """Fail early on a changed table. Reading it would turn a missing column into nulls."""
-    stored = dict(_required(_find(spark, data_dir, table.name, None), data_dir, table).dtypes)
+    stored = dict(_open(spark, data_dir, table.name, None).dtypes)
     faults = [
         f"{column.name} should be {declared} but is {stored.get(column.name, 'missing')}"
         for column in table.schema

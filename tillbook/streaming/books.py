@@ -31,7 +31,7 @@ from tillbook.operators.keys import without_stored_keys
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import measured
-from tillbook.sources.tables import DataDir, read_table
+from tillbook.sources.tables import DataDir, read_table, version_of
 from tillbook.streaming.runner import Flow, read_stream, run_flows
 
 _VERSION_KEY = ["transaction_id", *ARRIVAL_ORDER]
@@ -94,6 +94,12 @@ def _effects(versions: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _restatements(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The effects of the versions that become current, and the reversal of those they replace."""
+    signed = (f"sign * {name} AS {name}" for name in _BALANCE_PARTS)
+    return version_changes(earlier, fresh).selectExpr("customer_id", *signed)
+
+
 def _balances_after(balances: DataFrame, effects: DataFrame) -> DataFrame:
     return (
         balances.unionByName(effects, allowMissingColumns=True)
@@ -115,27 +121,30 @@ def stream_customer_balances(
 ) -> DataFrame:
     """Keep `customer_balances` current, with each customer's pending count and amount.
 
-    The balances start from the opening balances and the posted transactions, and the output folder
-    then belongs to those two tables as they were. Each good arrival replaces the posted or earlier
-    version of its transaction.
+    The balances start from the opening balances and the posted transactions. Each good arrival
+    then replaces the posted or earlier version of its transaction.
     """
     customers = read_table(spark, data_dir, CUSTOMERS)
     posted = _effects(read_table(spark, data_dir, TRANSACTIONS), "transaction_id")
+    version = version_of(spark, data_dir, CUSTOMERS, TRANSACTIONS)
     outputs = OutputFolder(spark, output_dir, "stream_customer_balances")
     history = outputs.table("balance_versions", _BALANCE_VERSIONS)
     balances = outputs.table("customer_balances", _BALANCES)
-    if not balances.exists():
+
+    # The balances are rebuilt unless they stem from these books and the history's last batch.
+    expected = "_".join([version, *history.tags()[-1:]])
+    if not balances.has(expected):
         openings = customers.selectExpr("customer_id", "opening_balance AS balance")
-        balances.replace(_balances_after(openings, posted))
+        latest = last_per_key(history.read(), "transaction_id", ARRIVAL_ORDER)
+        effects = posted.unionByName(_restatements(posted, latest), allowMissingColumns=True)
+        balances.replace(_balances_after(openings, effects), expected)
 
     def update(arrivals: DataFrame, tag: str) -> None:
         versions = _effects(admitted_arrivals(check_arrivals(arrivals, customers)), *_VERSION_KEY)
         fresh = history.accumulate(last_per_key(versions, "transaction_id", ARRIVAL_ORDER), tag)
         earlier = history.read(without=tag).unionByName(posted, allowMissingColumns=True)
-        effects = version_changes(earlier, fresh).selectExpr(
-            "customer_id", *(f"sign * {name} AS {name}" for name in _BALANCE_PARTS)
-        )
-        balances.advance(_balances_after(balances.read(), effects), tag)
+        updated = _balances_after(balances.read(), _restatements(earlier, fresh))
+        balances.advance(updated, f"{version}_{tag}")
 
     unused = ["transaction_time", "category", "balance_after_transaction", "city", "payment_mode"]
     stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch).drop(*unused)

@@ -94,7 +94,7 @@ def stream_clean_staging(
     cleaned = outputs.table("cleaned_transactions", TRANSACTIONS.schema)
     spellings = read_spellings(spark, data_dir)
     history = read_table(spark, data_dir, TRANSACTIONS)
-    medians = outputs.once("history_medians", partial(imputation_medians, history))
+    medians = outputs.once("history_medians", "first_start", partial(imputation_medians, history))
 
     def append(raw: DataFrame, tag: str) -> None:
         dated = has_readable_date()
@@ -133,11 +133,10 @@ def stream_insert_ignore(
     """
     outputs = OutputFolder(spark, output_dir, "stream_insert_ignore")
     facts = working_copy(outputs, data_dir, TRANSACTIONS)
-    customers = read_table(spark, data_dir, CUSTOMERS)
     added = StructType([ARRIVALS.schema["arrival_id"], *TRANSACTIONS.schema])
 
     def insert(arrivals: DataFrame, tag: str) -> None:
-        checked = check_arrivals(arrivals, customers)
+        checked = check_arrivals(arrivals, read_table(spark, data_dir, CUSTOMERS))
         run_together(
             spark,
             partial(facts.append, first_unposted(checked, facts.read()).select(*added.names), tag),

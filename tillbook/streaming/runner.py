@@ -64,10 +64,10 @@ def first_seen(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     least = [F.min(F.struct(*others)).alias("least")] if others else []
     return (
         stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
+        .groupBy(F.struct(*keys).alias("key"))
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *least)
         .where("is_new")
-        .select(*(name if name in keys else f"least.{name}" for name in stream.columns))
+        .select(*(f"key.{name}" if name in keys else f"least.{name}" for name in stream.columns))
     )
 
 
