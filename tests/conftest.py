@@ -1,21 +1,12 @@
 import pytest
 
 from tests.books import odd_rows
-from tests.support import write_books
-from tillbook.session import build_session
+from tests.support import local_session, write_books
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
@@ -22,13 +23,37 @@ from tillbook import schemas
 from tillbook.catalog import Job, plain_sql
 from tillbook.functions.text import WHITE_SPACE
 from tillbook.schemas import Table
-from tillbook.session import BROADCAST_BYTES, LEG_ROWS, SLICE_ROWS
+from tillbook.session import BROADCAST_BYTES, LEG_ROWS, SLICE_ROWS, build_session
 from tillbook.sources.outputs import OutputFolder, OutputTable
 from tillbook.sources.scratch import materialize
 
 TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 
 
+def local_session() -> SparkSession:
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def run_cases(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """For a fixture, check the `name` of every selected test that uses it, several at a time.
+
+    Small Spark jobs leave most cores idle. A test's `result()` raises what its check raised.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in dict.fromkeys(names)}
+
+
 def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -13,8 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import as_if_huge, assert_same_rows, plan_of, stored
-from tillbook.operators import clustering, cooccurrence, ledger, quantiles, skew
-from tillbook.operators.clipping import clipped_statistics
+from tillbook.operators import clipping, clustering, cooccurrence, ledger, quantiles, skew
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import nearest_value, running_totals
 from tillbook.operators.sampling import stratified_sample
@@ -190,12 +189,16 @@ def clip_by_brute_force(amounts):
         kept, steps = inside, steps + 1
 
 
-@pytest.mark.parametrize("cell_digits", [5, 1], ids=["fine cells", "limits inside cells"])
-def test_clipping_equals_brute_force(spark, cell_digits):
+@pytest.mark.parametrize("coarse", [False, True], ids=["real bands", "limits inside bands"])
+def test_clipping_equals_brute_force(spark, monkeypatch, coarse):
+    if coarse:
+        monkeypatch.setattr(clipping, "amount_band", lambda amount: F.floor(amount / 300.0))
+        monkeypatch.setattr(clipping, "MARGIN", 0)
     draw = random.Random(11)
     groups = {
         "long tail": [int(draw.lognormvariate(11, 1.1)) for _ in range(900)] + [10**12 - 1],
         None: [int(draw.choice([-1, 1]) * draw.lognormvariate(8, 1.2)) for _ in range(600)],
+        "dense": [int(draw.lognormvariate(5, 0.9)) for _ in range(9000)],
         "exactly four deviations": [0] * 16 + [1700],
         "just beyond": [0] * 17 + [-1700],
         "all equal": [999] * 5,
@@ -206,7 +209,7 @@ def test_clipping_equals_brute_force(spark, cell_digits):
     rows += [{"key": "no amounts", "amount": None}, {"key": "alone", "amount": None}]
     expected = [(key, *clip_by_brute_force(amounts)) for key, amounts in groups.items()]
     assert expected[0][1] > 3
-    assert_same_rows(clipped_statistics(stored(spark, rows), "key", 4, cell_digits), expected)
+    assert_same_rows(clipping.clipped_statistics(stored(spark, rows), "key", 4), expected)
 
 
 @pytest.mark.parametrize("one_in", [1, 7, 100])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import as_if_huge, assert_matches_sql, sample_dir, settings
+from tests.support import as_if_huge, assert_matches_sql, run_cases, sample_dir, settings
 from tillbook.catalog import JOBS, plain_sql
 
 EXACT_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
@@ -24,50 +24,81 @@ SIZE_AWARE_JOBS = [
     "quarantine_staging_rows",
     "refresh_monthly_summary",
     "running_balance",
+    "stream_customer_balances",
     "stream_insert_ignore",
     "stream_pending_settlement",
+    "stream_quality_monitor",
     "suspected_double_charges",
     "upsert_transactions",
 ]
 
+# The jobs that read or compute dates, times or numbers from text.
+CONVERTING_JOBS = [
+    "date_parse_audit",
+    "monthly_spend_growth",
+    "monthly_statements",
+    "staging_outliers",
+    "stream_hourly_failure_rate",
+    "stream_pending_settlement",
+    "stream_quality_monitor",
+]
+
+
+def compare_all(request, spark, data_dir):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+    return run_cases(request, compare)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark):
+    return compare_all(request, spark, sample_dir("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_books):
+    return compare_all(request, spark, odd_books)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_books):
+    return compare_all(request, spark, empty_books)
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+@pytest.fixture(scope="module")
+def with_plans_for_large_data(request, spark, odd_books):
+    with as_if_huge(spark):
+        return compare_all(request, spark, odd_books)
+
+
+@pytest.fixture(scope="module")
+def in_an_unusual_session(request, spark, odd_books):
+    unusual = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
+    with settings(spark, unusual):
+        return compare_all(request, spark, odd_books)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.001"))
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_odd_rows(spark, odd_books, name):
-    check(spark, name, odd_books)
+def test_odd_rows(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty_books, name):
-    check(spark, name, empty_books)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
-def test_plans_for_large_data(spark, odd_books, name):
-    with as_if_huge(spark):
-        check(spark, name, odd_books)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "date_parse_audit",
-        "monthly_spend_growth",
-        "monthly_statements",
-        "staging_outliers",
-        "stream_hourly_failure_rate",
-        "stream_pending_settlement",
-    ],
-)
-def test_session_time_zone_and_ansi_mode_do_not_matter(spark, odd_books, name):
-    unusual = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, unusual):
-        check(spark, name, odd_books)
+def test_plans_for_large_data(with_plans_for_large_data, name):
+    with_plans_for_large_data[name].result()
+
+
+@pytest.mark.parametrize("name", CONVERTING_JOBS)
+def test_session_time_zone_and_ansi_mode_do_not_matter(in_an_unusual_session, name):
+    in_an_unusual_session[name].result()

@@ -2,13 +2,16 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.books import odd_rows
+from tests.books import arrival, odd_rows
 from tests.support import (
     TABLES,
     assert_matches_sql,
+    assert_same_rows,
     query,
     stop_at_write,
     write_books,
@@ -18,6 +21,7 @@ from tests.support import (
 from tillbook import streaming
 from tillbook.catalog import JOBS
 from tillbook.schemas import ARRIVALS, CSV_LINES, STAGING, TRANSACTIONS
+from tillbook.sources.outputs import OutputFolder
 
 # Per job: the table it streams, and the write of the second batch at which it is killed.
 STREAMS = {
@@ -114,6 +118,40 @@ def test_balances_follow_a_fact_table_that_changed_between_runs(spark, tmp_path,
     assert_matches_sql(job(spark, books, out), job, books)
 
 
+def test_csv_files_are_ingested_once_each_however_old_they_look(spark, tmp_path, out):
+    # The files' content is made up for the test.
+    (tmp_path / "branches_1.csv").write_bytes(b"header\r\nB1,Gate,Sol,North\r\n\r\nB2,Gate\r\n")
+    streaming.stream_csv_ingest(spark, str(tmp_path), out)
+    (tmp_path / "raw_1.csv").write_bytes(b"header\n" + b"," * 12)
+    os.utime(tmp_path / "raw_1.csv", (1, 1))
+    result = streaming.stream_csv_ingest(spark, str(tmp_path), out)
+    assert_same_rows(result.drop("file_name"), [("branches", 1, 1, 1), ("staging", 1, 0, 0)])
+    malformed = written(spark, out, "malformed_lines").select("line_no", "reason")
+    assert_same_rows(malformed, [(4, "wrong_field_count")])
+
+
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, empty_books, tmp_path, out):
+    books = [tmp_path, empty_books]
+    alerts = OutputFolder(spark, out).table("outlier_alerts", "transaction_id string")
+    feed = tmp_path / f"{ARRIVALS.name}.parquet"
+    feed.mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_outlier_alerts, spark, books, out, interval="1 second")
+        try:
+            for number in (1, 2):
+                write_rows(tmp_path / "part", ARRIVALS, [arrival(number, f"T{number}", 2_000_000)])
+                (tmp_path / "part").rename(feed / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while alerts.read().count() < number:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for running in spark.streams.active:
+                running.processAllAvailable()
+                running.stop()
+    assert_same_rows(job.result().select("transaction_id"), [("T1",), ("T2",)])
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / f"{ARRIVALS.name}.parquet").mkdir()
     assert streaming.stream_monthly_spend(spark, str(tmp_path)).collect() == []

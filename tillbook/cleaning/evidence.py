@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.cleaning.rules import (
     clean,
     cleaning_counts,
+    has_wrong_sign,
     impute_amounts,
     read_spellings,
     staging_medians,
@@ -13,7 +14,7 @@ from tillbook.cleaning.rules import (
 )
 from tillbook.functions.dates import date_form, parse_date
 from tillbook.functions.money import parse_money
-from tillbook.functions.text import is_blank, strip, trimmed
+from tillbook.functions.text import empty_to_null, is_blank, strip, tidy_name, trimmed
 from tillbook.operators.dedup import count_copies
 from tillbook.operators.quantiles import LOWER_MEDIAN, UPPER_MEDIAN, amounts_at
 from tillbook.schemas import STAGING
@@ -56,6 +57,59 @@ def imputed_amount_log(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def repaired_balance_log(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List each distinct raw row whose credit card balance loses a minus sign in cleaning."""
+    raw_balance = F.col("balance_after_transaction")
+    balance = parse_money(raw_balance)
+    with_minus = count_copies(read_table(spark, data_dir, STAGING).where(raw_balance.contains("-")))
+    return (
+        standardise(with_minus, read_spellings(spark, data_dir), ["account_type"])
+        .where(has_wrong_sign(F.col("account_type"), balance))
+        .select(
+            trimmed("transaction_id").alias("transaction_id"),
+            trimmed("customer_id").alias("customer_id"),
+            raw_balance.alias("raw_balance"),
+            F.abs(balance).alias("repaired_balance"),
+            "copies",
+        )
+    )
+
+
+def amount_parse_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Show the ways in which raw amounts are written, and how many of each can't be read.
+
+    In a shape, such as "₹9,9.9", a 9 stands for any run of digits. Blank amounts have none.
+    """
+    return (
+        read_table(spark, data_dir, STAGING)
+        .select(
+            F.regexp_replace(trimmed("amount"), "[0-9]+", "9").alias("amount_shape"),
+            parse_money("amount").alias("amount"),
+        )
+        .groupBy("amount_shape")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("amount")).alias("unreadable_count"),
+            F.min("amount").alias("least_amount"),
+            F.max("amount").alias("greatest_amount"),
+        )
+    )
+
+
+def name_cleaning_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List each raw customer name that cleaning changes, and what it becomes.
+
+    Title case can spoil a name that was right, such as "McAllister"; this is where to see it.
+    """
+    return (
+        read_table(spark, data_dir, STAGING)
+        .groupBy(empty_to_null("customer_name").alias("raw_name"))
+        .agg(F.count("*").alias("row_count"))
+        .select("raw_name", tidy_name("raw_name").alias("cleaned_name"), "row_count")
+        .where("NOT raw_name <=> cleaned_name")
+    )
+
+
 def date_parse_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how each distinct raw date is read, and whether its day and month could be swapped."""
     could_swap = (

@@ -52,7 +52,8 @@ def read_spellings(spark: SparkSession, data_dir: DataDir) -> Spellings:
 
 
 def _read_date(name: str) -> Column:
-    return parse_date(name, padded=True)
+    # Few dates are padded, so they are stripped only if they fail as they are.
+    return F.coalesce(parse_date(name), parse_date(strip(name)))
 
 
 def _read_type(name: str) -> Column:
@@ -97,12 +98,16 @@ def imputation_medians(rows: DataFrame) -> DataFrame:
         .where("pooled OR category IS NOT NULL")
         .selectExpr("if(pooled, NULL, category) AS category", "amount")
     )
-    return amounts_at(amounts, ["category"], {"median": UPPER_MEDIAN}).select("category", "median")
+    return amounts_at(amounts, ["category"], {"median": UPPER_MEDIAN}).dropna(subset="median")
 
 
 def staging_medians(staging: DataFrame, spellings: Spellings) -> DataFrame:
-    """The imputation medians of a raw export, over all of its rows, copies included."""
-    return imputation_medians(standardise(staging, spellings, ["category", "amount"]))
+    """The imputation medians that a raw export needs, over all of its rows, copies included.
+
+    Categories that lack no amount are left out, so pasted notes can't make the table large.
+    """
+    amounts = standardise(staging, spellings, ["category", "amount"])
+    return imputation_medians(amounts).where("missing_count > 0")
 
 
 def impute_amounts(rows: DataFrame, medians: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def impute_amounts(rows: DataFrame, medians: DataFrame) -> DataFrame:
     overall = medians.where("category IS NULL").select("median").scalar()
     source = "CASE WHEN amount IS NULL THEN if(median IS NULL, 'overall', 'category') END"
     return (
-        lookup(rows, medians, ["category"])
+        lookup(rows, medians.select("category", "median"), ["category"])
         .withColumn("median_source", F.expr(source))
         .withColumn("amount", F.coalesce("amount", "median", overall))
         .withColumn("is_outlier", F.when(is_unrealistic(F.col("amount")), 1).otherwise(0))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import PADDING, matches, strip
+from tillbook.functions.text import matches
 
 ISO_DATE = "yyyy-MM-dd"
 
@@ -21,30 +21,16 @@ CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def parse_date(
-    text: Column | str, forms: Iterable[str] = tuple(DATE_SHAPES), *, padded: bool = False
-) -> Column:
-    """The real day that the whole text names in one of the forms; otherwise null.
-
-    With `padded`, there may be white space around it.
-    """
-    margin, bare = (PADDING, strip(text)) if padded else ("", text)
-    return F.coalesce(
-        *(
-            F.when(matches(text, margin + _in_a_real_year(form) + margin), _day(bare, form))
-            for form in forms
-        )
-    )
-
-
-def _in_a_real_year(form: str) -> str:
-    """The form's shape without the year 0000, which Spark would accept."""
-    return DATE_SHAPES[form].replace("[0-9]{4}", "(?!0000)[0-9]{4}")
+def parse_date(text: Column | str, forms: Iterable[str] = tuple(DATE_SHAPES)) -> Column:
+    """The real day that the whole text names in one of the forms; otherwise null."""
 
+    def read(form: str) -> Column:
+        without_year_zero = DATE_SHAPES[form].replace("[0-9]{4}", "(?!0000)[0-9]{4}")
+        # Given no pattern, Spark casts, which is much faster than a formatter.
+        day = F.try_to_date(text, None if form == ISO_DATE else form)
+        return F.when(matches(text, without_year_zero), day)
 
-def _day(text: Column | str, form: str) -> Column:
-    # Without a pattern Spark casts, which is much faster than a formatter.
-    return F.try_to_date(text, None if form == ISO_DATE else form)
+    return F.coalesce(*map(read, forms))
 
 
 def date_form(text: Column | str) -> Column:

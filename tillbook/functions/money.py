@@ -1,9 +1,11 @@
 """Reading money from text, and arithmetic on it that is exact to the cent."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import matches, strip
+from tillbook.functions.text import column, matches, strip
 from tillbook.schemas import MONEY, TOTAL
 
 CURRENCY_SIGN = "₹"
@@ -12,8 +14,7 @@ PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 def parse_decimal(text: Column | str) -> Column:
     """A plain decimal rounded half up to cents; null for exponents, junk and oversized values."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(matches(text, PLAIN_DECIMAL), text.try_cast(MONEY))
+    return F.when(matches(text, PLAIN_DECIMAL), column(text).try_cast(MONEY))
 
 
 def parse_money(text: Column | str) -> Column:
@@ -43,7 +44,16 @@ def to_cents(amount: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast(TOTAL) / 100).cast(TOTAL)
+    return (cents * Decimal("0.01")).cast(TOTAL)
+
+
+def amount_band(amount: Column) -> Column:
+    """A number that rises with the amount and is shared by its close neighbours.
+
+    Bands are narrow where amounts are small and therefore dense. Over the range of the money type
+    there are two million of them, and none is more than two million cents wide.
+    """
+    return F.floor(F.signum(amount) * F.sqrt(F.abs(amount)) * 10)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -14,6 +14,10 @@ WHITE_SPACE = " \t\n\v\f\r" + "".join(
 PADDING = r"\p{IsWhite_Space}*+"
 
 
+def column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -26,7 +30,8 @@ def empty_to_null(text: Column | str) -> Column:
 
 def trimmed(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    return empty_to_null(strip(text))
+    # Stripping is slow, and ids and times seldom need it.
+    return F.coalesce(F.when(matches(text, "[!-~]++"), column(text)), empty_to_null(strip(text)))
 
 
 def matches(text: Column | str, pattern: str) -> Column:

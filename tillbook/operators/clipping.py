@@ -1,17 +1,18 @@
 """Sigma clipping: remove far-out amounts again and again until none is left.
 
-What remains of a group is always one range of amounts. Spark condenses the group into cells of
-neighbouring amounts with their count, sum and sum of squares, and a task narrows the range over
-those cells in whole-number arithmetic. If a new limit falls inside a cell, the task stops there
-and Spark rebuilds the cells within the limits. So the result is exact, and one Spark pass usually
-covers many removals.
+What remains of a group is always one range of amounts, so the rows needn't be read for every
+removal. Spark condenses the group into bands of neighbouring amounts with their count, sum and sum
+of squares, and a task narrows the range over those in whole-number arithmetic.
+
+That is exact unless a limit falls inside a band. If one does, the task has still learnt roughly
+where all the limits lie, and the next pass lists the bands around them amount by amount. Two passes
+are usually enough, whatever the number of rows and removals.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -19,33 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.functions.money import from_cents, to_cents
+from tillbook.functions.money import amount_band, from_cents, to_cents
 from tillbook.operators.joins import lookup
 from tillbook.schemas import MONEY
 from tillbook.sources.scratch import materialize
 
-# Amounts that agree in this many leading digits share a cell: under 1.5 million cells per group.
-CELL_DIGITS = 5
+# How many bands on either side of an estimated limit are opened along with the one that holds it.
+MARGIN = 3
 
-# What one pass reports per group. The last four stay null until the group has settled.
-_PASS = pa.schema(
+_OUTCOME = pa.schema(
     {
         "label": pa.string(),
-        "seen": pa.int64(),
-        "steps": pa.int64(),
-        "low": pa.int64(),
-        "high": pa.int64(),
-        "kept": pa.int64(),
+        "is_exact": pa.bool_(),
+        "open_bands": pa.list_(pa.int64()),
+        "removals": pa.int32(),
+        "kept_count": pa.int64(),
+        "removed_count": pa.int64(),
+        "mean_amount": pa.float64(),
+        "stddev_amount": pa.float64(),
         "largest": pa.int64(),
-        "mean": pa.float64(),
-        "deviation": pa.float64(),
     }
 )
 
 
-def clipped_statistics(
-    rows: DataFrame, key: str, deviations: int, cell_digits: int = CELL_DIGITS
-) -> DataFrame:
+def clipped_statistics(rows: DataFrame, key: str, deviations: int) -> DataFrame:
     """Per value of the text column `key`, describe the non-null amounts that survive clipping.
 
     Each step removes all amounts strictly more than `deviations` population standard deviations
@@ -53,75 +51,71 @@ def clipped_statistics(
     """
     if deviations < 1:
         raise ValueError("deviations must be at least 1")
-    remaining = rows.where("amount IS NOT NULL").select(
+    amount = F.col("amount")
+    amounts = rows.where(amount.isNotNull()).select(
         F.col(key).alias("label"),
-        to_cents(F.col("amount")).alias("cents"),
-        F.lit(1).alias("repeats"),
+        amount_band(amount).alias("band"),
+        to_cents(amount).alias("cents"),
     )
-    passes = []
-    while True:
-        passes.append(materialize(_narrow(_cells(remaining, cell_digits), deviations)))
-        limits = passes[-1].where("kept IS NULL").select("label", "low", "high")
-        if limits.isEmpty():
-            break
-        remaining = materialize(
-            lookup(remaining, limits, ["label"], "inner")
-            .where("cents BETWEEN low AND high")
-            .groupBy("label", "cents")
-            .agg(F.sum("repeats").alias("repeats"))
-        )
-    return (
-        reduce(DataFrame.union, passes)
-        .groupBy(F.col("label").alias(key))
-        .agg(
-            F.sum("steps").cast("int").alias("rounds"),
-            F.max("kept").alias("kept_count"),
-            (F.max("seen") - F.max("kept")).alias("removed_count"),
-            F.max("mean").alias("mean_amount"),
-            F.max("deviation").alias("stddev_amount"),
-            from_cents(F.max("largest")).cast(MONEY).alias("max_kept"),
-        )
+    outcome = materialize(_clip(_cells(amounts.withColumn("is_open", F.lit(False))), deviations))
+    while not outcome.where("NOT is_exact").isEmpty():
+        opened = outcome.selectExpr("label", "explode(open_bands) AS band", "true AS is_open")
+        outcome = materialize(_clip(_cells(lookup(amounts, opened, ["label", "band"])), deviations))
+    return outcome.select(
+        F.col("label").alias(key),
+        F.col("removals").alias("rounds"),
+        "kept_count",
+        "removed_count",
+        "mean_amount",
+        "stddev_amount",
+        from_cents(F.col("largest")).cast(MONEY).alias("max_kept"),
     )
 
 
-def _cells(amounts: DataFrame, digits: int) -> DataFrame:
-    width = f"CAST(pow(10, greatest(length(string(abs(cents))) - {digits}, 0)) AS long)"
-    return amounts.groupBy("label", F.expr(f"cents - cents % {width}").alias("cell")).agg(
+def _cells(amounts: DataFrame) -> DataFrame:
+    """One row per closed band, and one per distinct amount of an open band."""
+    return amounts.groupBy("label", "band", "is_open", F.expr("if(is_open, cents, 0)")).agg(
         F.min("cents").alias("least"),
         F.max("cents").alias("greatest"),
-        F.sum("repeats").alias("size"),
-        F.expr("sum(CAST(cents AS decimal(12,0)) * repeats)").alias("total"),
-        F.expr("sum(CAST(cents AS decimal(12,0)) * cents * repeats)").alias("squares"),
+        F.count("*").alias("size"),
+        F.expr("sum(CAST(cents AS decimal(20,0)))").alias("total"),
+        F.expr("sum(CAST(cents AS decimal(20,0)) * cents)").alias("squares"),
     )
 
 
-def _narrow(cells: DataFrame, deviations: int) -> DataFrame:
-    def whole_numbers(column: pa.ChunkedArray) -> list[int]:
-        # Sums of squares outgrow 64 bits, and Python reads them faster from text than as decimals.
-        return list(map(int, column.cast(pa.string()).to_numpy()))
-
-    def narrow(group: pa.Table) -> pa.Table:
-        group = group.sort_by("cell")
-        least, greatest = whole_numbers(group["least"]), whole_numbers(group["greatest"])
-        moments = [
-            [0, *accumulate(whole_numbers(group[name]))] for name in ("size", "total", "squares")
-        ]
-        report = {"label": group["label"][0].as_py(), "seen": moments[0][-1], "steps": 0}
-        start, stop = 0, len(least)
+def _clip(cells: DataFrame, deviations: int) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        cell = group.sort_by("least").drop_columns("label").to_pydict()
+        least, greatest, bands = cell["least"], cell["greatest"], cell["band"]
+        sums = [[0, *accumulate(map(int, cell[name]))] for name in ("size", "total", "squares")]
+        open_bands = {band for band, is_open in zip(bands, cell["is_open"]) if is_open}
+        start, stop, removals, is_exact = 0, len(bands), 0, True
         while True:
-            n, total, squares = (running[stop] - running[start] for running in moments)
+            n, total, squares = (running[stop] - running[start] for running in sums)
             spread = n * squares - total * total
             reach = math.isqrt(deviations * deviations * spread)
             low, high = -((reach - total) // n), (total + reach) // n
-            if low <= least[start] and greatest[stop - 1] <= high:
-                mean, deviation = total / (100 * n), math.sqrt(spread) / (100 * n)
-                report.update(kept=n, largest=greatest[stop - 1], mean=mean, deviation=deviation)
+            # A cell that a limit cuts through stays whole, which makes this pass an estimate.
+            first = bisect_left(greatest, low, start, stop)
+            last = bisect_right(least, high, start, stop) - 1
+            is_exact &= low <= least[first] and greatest[last] <= high
+            for edge, is_cut in ((first, low > least[start]), (last, high < greatest[stop - 1])):
+                if is_cut:
+                    open_bands.update(range(bands[edge] - MARGIN, bands[edge] + MARGIN + 1))
+            if (first, last + 1) == (start, stop):
                 break
-            low, high = max(low, least[start]), min(high, greatest[stop - 1])
-            report.update(steps=report["steps"] + 1, low=low, high=high)
-            start, stop = bisect_left(greatest, low), bisect_right(least, high)
-            if least[start] < low or high < greatest[stop - 1]:
-                break
-        return pa.Table.from_pylist([report], _PASS)
-
-    return cells.groupBy("label").applyInArrow(narrow, from_arrow_schema(_PASS))
+            start, stop, removals = first, last + 1, removals + 1
+        outcome = {
+            "label": group["label"][0].as_py(),
+            "is_exact": is_exact,
+            "open_bands": sorted(open_bands),
+            "removals": removals,
+            "kept_count": n,
+            "removed_count": sums[0][-1] - n,
+            "mean_amount": total / (100 * n),
+            "stddev_amount": math.sqrt(spread) / (100 * n),
+            "largest": greatest[last],
+        }
+        return pa.Table.from_pylist([outcome], _OUTCOME)
+
+    return cells.groupBy("label").applyInArrow(clip, from_arrow_schema(_OUTCOME))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillbook.operators.skew import SLICE, HotGroups, find_hot_groups, group_hash
 from tillbook.session import LEG_ROWS, constant_rows
@@ -49,10 +49,8 @@ def guarded_balances(rows: DataFrame, accounts: DataFrame, order: Sequence[str])
     else:
         sliced = hot.with_slices(rows)
         starts = starts.unionByName(_slice_openings(rows, accounts, hot))
-    replayed = _replay_rows(_in_runs(sliced.join(starts, [ACCOUNT, SLICE]), SLICE, order))
-    return replayed.withColumn("refused", F.expr("_before + change < floor")).selectExpr(
-        *rows.columns, "refused", "if(refused, _before, _before + change) AS balance"
-    )
+    runs = _in_runs(sliced.join(starts, [ACCOUNT, SLICE]), SLICE, order)
+    return _replay_rows(runs, rows.schema)
 
 
 def _in_runs(rows: DataFrame, part: str, order: Sequence[str]) -> DataFrame:
@@ -66,25 +64,34 @@ def _in_runs(rows: DataFrame, part: str, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _replay_rows(runs: DataFrame) -> DataFrame:
-    """Add the balance before each row. A task holds one Arrow batch at a time."""
+def _replay_rows(runs: DataFrame, kept: StructType) -> DataFrame:
+    """The kept columns with `refused` and `balance`. A task holds one Arrow batch at a time."""
+    names = kept.names
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         balance = 0
         for batch in batches:
-            names = ("_first", "opening", "floor", "change")
-            before = []
-            for first, opening, floor, change in zip(
-                *(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-            ):
+            firsts, openings, floors, changes = (
+                batch[name].to_numpy(zero_copy_only=False).tolist()
+                for name in ("_first", "opening", "floor", "change")
+            )
+            refusals, balances = [], []
+            for first, opening, floor, change in zip(firsts, openings, floors, changes):
                 if first:
                     balance = opening
-                before.append(balance)
-                if balance + change >= floor:
+                refused = balance + change < floor
+                if not refused:
                     balance += change
-            yield batch.append_column("_before", pa.array(before, pa.int64()))
-
-    return runs.mapInArrow(replay, StructType([*runs.schema, StructField("_before", LongType())]))
+                refusals.append(refused)
+                balances.append(balance)
+            yield (
+                batch.select(names)
+                .append_column("refused", pa.array(refusals, pa.bool_()))
+                .append_column("balance", pa.array(balances, pa.int64()))
+            )
+
+    added = StructType.fromDDL("refused boolean, balance long")
+    return runs.mapInArrow(replay, StructType([*kept, *added]))
 
 
 def _replay_blocks(runs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import amount_band
 from tillbook.operators.joins import join_on_equal
 
 # Positions among a group's n amounts in ascending order, counted from 1, as SQL over n.
@@ -15,10 +16,6 @@ UPPER_MEDIAN = "n div 2 + 1"
 LOWER_QUARTILE = "(n + 3) div 4"
 UPPER_QUARTILE = "(3 * n + 3) div 4"
 
-# Bands of neighbouring amounts, narrow where amounts are small and therefore dense. Over the range
-# of decimal(12,2) there are two million of them, and none is more than two million cents wide.
-_BAND = "floor(signum(amount) * sqrt(abs(amount)) * 10)"
-
 
 def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
     """Per group: `amount_count`, `missing_count` and the `amount` at each named position.
@@ -30,7 +27,7 @@ def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str
     histogram = (
         rows.groupBy(*keys, "amount")
         .agg(F.count("*").alias("repeats"))
-        .withColumn("band", F.expr(_BAND))
+        .withColumn("band", amount_band(F.col("amount")))
     )
 
     group = Window.partitionBy(*keys)

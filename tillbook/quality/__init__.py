@@ -13,6 +13,7 @@ from tillbook.quality.audits import (
     master_data_drift,
     staging_fact_reconciliation,
     star_schema_audit,
+    table_row_counts,
     unfit_value_audit,
 )
 from tillbook.quality.profiles import (
@@ -39,6 +40,7 @@ __all__ = [
     "staging_fact_reconciliation",
     "staging_outliers",
     "star_schema_audit",
+    "table_row_counts",
     "suspected_double_charges",
     "text_formatted_amounts",
     "top_duplicate_groups",

@@ -15,12 +15,13 @@ from tillbook.functions.money import parse_money
 from tillbook.functions.text import is_blank, names_that_apply, strip
 from tillbook.operators.joins import lookup
 from tillbook.operators.keys import with_key_clashes, with_membership
-from tillbook.operators.summaries import listing
+from tillbook.operators.summaries import listing, row_counts
 from tillbook.schemas import (
     ARRIVAL_ORDER,
     ARRIVALS,
     CATEGORY_RULES,
     CUSTOMERS,
+    FILE_KINDS,
     SPELLING_RULES,
     STAGING,
     STAR_TABLES,
@@ -78,6 +79,12 @@ def constraint_audit(
     )
 
 
+def table_row_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count the rows of the three star tables and the staging table, to check them after a load."""
+    tables = {table.name: read_table(spark, data_dir, table) for table in FILE_KINDS.values()}
+    return row_counts(**tables).unpivot([], None, "table_name", "row_count")
+
+
 def star_schema_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check the stored star tables against their not-null, primary and foreign key constraints.
 

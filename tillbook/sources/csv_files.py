@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.functions.csv import record_fault, record_fields, typed_value, without_final_return
 from tillbook.operators.joins import lookup
@@ -26,20 +27,25 @@ FILE_PATTERNS = {
 }
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], file_kind: str) -> DataFrame:
-    """Read files as rows of `csv_lines`, so that every later fault can name its file and line.
+def file_pieces(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], file_kind: str
+) -> DataFrame:
+    """The files' lines, each with the offset of the `piece` of its file that one task reads."""
+    return reader.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.lit(file_kind).alias("file_kind"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def numbered_lines(pieces: DataFrame) -> DataFrame:
+    """Turn `file_pieces` into `csv_lines`, so that every later fault can name its file and line.
 
-    A large file is read by many tasks. Each numbers the lines of its own piece, and the pieces'
-    line counts turn those numbers into positions in the file.
+    Each task numbers the lines of its own pieces, and the pieces' line counts turn those numbers
+    into positions in the file.
     """
-    pieces = materialize(
-        spark.read.text(paths, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS piece",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
+    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece"))
     shifts = (
         pieces.groupBy("file_name", "piece")
@@ -48,11 +54,16 @@ def read_lines(spark: SparkSession, paths: str | list[str], file_kind: str) -> D
     )
     return (
         lookup(pieces, measured(shifts), ["file_name", "piece"], "inner")
-        .withColumns({"line_no": F.expr("serial + shift"), "file_kind": F.lit(file_kind)})
+        .withColumn("line_no", F.expr("serial + shift"))
         .select(*CSV_LINES.columns)
     )
 
 
+def read_lines(spark: SparkSession, paths: str | list[str], file_kind: str) -> DataFrame:
+    """Read files of one kind as rows of `csv_lines`."""
+    return numbered_lines(file_pieces(spark.read, paths, file_kind))
+
+
 def read_files(
     spark: SparkSession, data_dir: DataDir, patterns: Mapping[str, str] = FILE_PATTERNS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from tillbook.sources.outputs import OutputFolder, OutputTable
 
 log = logging.getLogger(__name__)
 
-DataDir = str | Sequence[str]
+DataDir = str | os.PathLike | Sequence[str | os.PathLike]
 
 
 class SchemaMismatch(ValueError):
@@ -48,7 +49,8 @@ class _PlainTable:
 
 
 def data_folders(data_dir: DataDir) -> list[str]:
-    return [data_dir] if isinstance(data_dir, str) else list(data_dir)
+    folders = [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir
+    return [os.fspath(folder) for folder in folders]
 
 
 def _source(

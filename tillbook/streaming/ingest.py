@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,18 @@ from tillbook.schemas import (
     TRANSACTIONS,
 )
 from tillbook.session import run_together
-from tillbook.sources.csv_files import REJECTED_LINE, is_record, line_fault, text_records
+from tillbook.sources.csv_files import (
+    FILE_PATTERNS,
+    REJECTED_LINE,
+    file_pieces,
+    is_record,
+    line_fault,
+    numbered_lines,
+    text_records,
+)
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, read_table, working_copy
-from tillbook.streaming.runner import Flow, first_seen, read_stream, run_flows
+from tillbook.sources.tables import DataDir, data_folders, has_table, read_table, working_copy
+from tillbook.streaming.runner import Flow, file_reader, first_seen, read_stream, run_flows
 
 _FILE_COUNTS = {
     "accepted_lines": "is_record AND reason IS NULL",
@@ -34,6 +42,15 @@ _FILE_COUNTS = {
 }
 
 
+def _landing_pieces(spark: SparkSession, data_dir: DataDir, per_batch: int | None) -> DataFrame:
+    streams = (
+        file_pieces(file_reader(spark, per_batch), f"{folder}/{pattern}", kind)
+        for folder in data_folders(data_dir)
+        for kind, pattern in FILE_PATTERNS.items()
+    )
+    return reduce(DataFrame.union, streams)
+
+
 def stream_csv_ingest(
     spark: SparkSession,
     data_dir: DataDir,
@@ -41,10 +58,11 @@ def stream_csv_ingest(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Ingest CSV lines as they land; return each file's accepted, malformed and empty lines.
+    """Ingest CSV deliveries as they land; return each file's accepted, malformed and empty lines.
 
-    Well-formed records go to one all-text table per kind, `<kind>_records`, and the others to
-    `malformed_lines`. Values, types and keys are not checked here.
+    The job follows the table `csv_lines` if there is one, and otherwise the data folder's CSV
+    files. Well-formed records go to one all-text table per kind, `<kind>_records`, and the others
+    to `malformed_lines`. Values, types and keys are not checked here.
     """
     outputs = OutputFolder(spark, output_dir, "stream_csv_ingest")
     columns = "file_name string, file_kind string, " + ", ".join(f"{n} long" for n in _FILE_COUNTS)
@@ -68,8 +86,12 @@ def stream_csv_ingest(
             partial(file_counts.append, counts, tag),
         )
 
-    stream = read_stream(spark, data_dir, CSV_LINES, files_per_batch)
-    run_flows(outputs, interval, Flow("lines", stream, ingest))
+    if has_table(spark, data_dir, CSV_LINES):
+        flow = Flow("lines", read_stream(spark, data_dir, CSV_LINES, files_per_batch), ingest)
+    else:
+        pieces = _landing_pieces(spark, data_dir, files_per_batch)
+        flow = Flow("files", pieces, lambda batch, tag: ingest(numbered_lines(batch), tag))
+    run_flows(outputs, interval, flow)
     return (
         file_counts.read()
         .groupBy("file_name", "file_kind")

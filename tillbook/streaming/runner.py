@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.schemas import Table
 from tillbook.session import defaults
@@ -39,15 +39,19 @@ class Flow(NamedTuple):
     stateful: bool = False
 
 
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of landing files, oldest first. By default Spark would skip week-old ones."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_stream(
     spark: SparkSession, data_dir: DataDir, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that land in `<table>.parquet`, oldest first."""
+    """The files that land in `<table>.parquet`."""
     for folder in data_folders(data_dir):
         if files.exists(spark, f"{folder}/{table.name}.parquet"):
-            reader = spark.readStream.schema(table.schema)
-            if files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            reader = file_reader(spark, files_per_batch).schema(table.schema)
             # Written as a glob, the path may be a single file as well as a folder.
             return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
     raise FileNotFoundError(f"no {table.name}.parquet in {data_dir}")
