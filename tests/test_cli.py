@@ -66,6 +66,12 @@ def test_files_with_other_names_are_staged_first(spark, landing, out):
     assert_same_rows(loaded, [(2, "₹1,000.50"), (3, None)])
 
 
+def test_printed_rows_can_be_ordered(spark, odd_books, capsys):
+    order = ["--order-by", "transaction_count:desc", "status"]
+    main(["status_share", "--data", odd_books, "--show", "1", *order])
+    assert "|Success|" in capsys.readouterr().out
+
+
 def test_options_take_the_types_of_the_parameters():
     def parse(line):
         return build_parser().parse_args(line.split())

@@ -77,7 +77,11 @@ _READERS: dict[str, Callable[[str], Column]] = {
 def standardise(
     raw: DataFrame, spellings: Spellings, columns: Sequence[str] = tuple(STAGING.columns)
 ) -> DataFrame:
-    """Replace the named raw columns by their trimmed, respelled and typed values."""
+    """Replace the named raw columns by their trimmed, respelled and typed values.
+
+    Because of the lambda in `title_case`, Spark compiles this projection apart from its stage and
+    in small methods. Fused into one, it would be too long for the JVM's own compiler.
+    """
     rows = raw.withColumns({name: read(name) for name, read in _READERS.items() if name in columns})
     for name, default in SPELLED_FIELDS.items():
         if name in columns:

@@ -8,11 +8,19 @@ import logging
 import typing
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tillbook.catalog import JOBS, Job
 from tillbook.session import build_session
 from tillbook.sources.outputs import OutputFolder
 
 
+def _own_parameters(job: Job) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [each for each in parameters if each.name not in ("spark", "data_dir", "output_dir")]
+
+
 def _add_job(commands, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
@@ -26,18 +34,20 @@ def _add_job(commands, name: str, job: Job) -> None:
     )
     command.add_argument("--output", metavar="FOLDER", help="where the job's tables are written")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.add_argument(
+        "--order-by", nargs="+", metavar="COLUMN[:desc]", help="the order of the printed rows"
+    )
 
     hints = typing.get_type_hints(job)
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        if parameter.name != "output_dir":
-            hint = hints[parameter.name]
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=int if int in (hint, *typing.get_args(hint)) else str,
-                nargs="+" if typing.get_origin(hint) is Sequence else None,
-                default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
-            )
+    for parameter in _own_parameters(job):
+        hint = hints[parameter.name]
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            type=int if int in (hint, *typing.get_args(hint)) else str,
+            nargs="+" if typing.get_origin(hint) is Sequence else None,
+            default=parameter.default,
+            help=None if parameter.default is None else "default: %(default)s",
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -48,22 +58,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _sort_key(text: str) -> Column:
+    return F.desc(text.removesuffix(":desc")) if text.endswith(":desc") else F.asc(text)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. One that writes no tables of its own has its result written under its name."""
-    options = vars(build_parser().parse_args(argv))
-    name, data, output, show = (options.pop(key) for key in ("job", "data", "output", "show"))
+    arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    job, spark = JOBS[name], build_session()
 
+    job, spark, output = JOBS[arguments.job], build_session(), arguments.output
+    options = {each.name: getattr(arguments, each.name) for each in _own_parameters(job)}
     if "output_dir" in inspect.signature(job).parameters:
-        output = OutputFolder(spark, output, name).path
-        result = job(spark, data, output_dir=output, **options)
+        output = OutputFolder(spark, output, arguments.job).path
+        result = job(spark, arguments.data, output_dir=output, **options)
     else:
-        result = job(spark, data, **options)
+        result = job(spark, arguments.data, **options)
         if output:
-            result = OutputFolder(spark, output).table(name).replace(result)
-    if show:
-        result.show(show, truncate=60)
+            result = OutputFolder(spark, output).table(arguments.job).replace(result)
+
+    if arguments.order_by:
+        result = result.orderBy(*map(_sort_key, arguments.order_by))
+    if arguments.show:
+        result.show(arguments.show, truncate=60)
     if output:
         print(f"Tables written to {output}")

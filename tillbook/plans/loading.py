@@ -28,6 +28,8 @@ from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, working_copy
 
+RecordsByKind = dict[str, DataFrame]
+
 ORPHAN = "unknown_parent"
 DUPLICATE = "duplicate_key"
 
@@ -110,24 +112,15 @@ def load_star_schema(
     covers all deliveries in the output folder.
     """
     outputs = OutputFolder(spark, output_dir, "load_star_schema")
-    deliveries = outputs.table("deliveries", "file_name string")
     counts = outputs.table("load_counts", _LOAD_COUNTS)
     lines = read_deliveries(spark, data_dir, *FILE_KINDS)
-
-    def record_new_files() -> None:
-        delivered = lines.select("file_name").distinct()
-        names = delivered.join(deliveries.read(), "file_name", "left_anti")
-        if not names.isEmpty():
-            deliveries.append(names, f"delivery_{len(deliveries.tags()) + 1}")
-
-    copies = (partial(working_copy, outputs, data_dir, table) for table in FILE_KINDS.values())
-    *targets, _ = run_together(spark, *copies, record_new_files)
-
-    finished = set(counts.tags())
-    for tag in deliveries.tags():
-        if tag not in finished:
-            delivered = lookup(lines, deliveries.read_tag(tag), ["file_name"], "inner")
-            counts.append(_load_delivery(delivered, outputs, tag), tag)
+    unloaded, *targets = run_together(
+        spark,
+        partial(_unloaded_deliveries, lines, outputs, loaded=set(counts.tags())),
+        *(partial(working_copy, outputs, data_dir, table) for table in FILE_KINDS.values()),
+    )
+    for tag, records in unloaded.items():
+        counts.append(_load_delivery(records, outputs, tag), tag)
 
     sizes = (
         target.read().agg(F.lit(kind).alias("file_kind"), F.count("*").alias("rows_total"))
@@ -141,11 +134,26 @@ def load_star_schema(
     )
 
 
-def _load_delivery(lines: DataFrame, outputs: OutputFolder, tag: str) -> DataFrame:
+def _unloaded_deliveries(
+    lines: DataFrame, outputs: OutputFolder, loaded: set[str]
+) -> dict[str, RecordsByKind]:
+    """Record the unseen files as a new delivery, and parse each one that isn't loaded yet."""
+    deliveries = outputs.table("deliveries", "file_name string")
+    unseen = lines.select("file_name").distinct().join(deliveries.read(), "file_name", "left_anti")
+    if not unseen.isEmpty():
+        deliveries.append(unseen, f"delivery_{len(deliveries.tags()) + 1}")
+
+    def parse(tag: str) -> RecordsByKind:
+        delivered = lookup(lines, deliveries.read_tag(tag), ["file_name"], "inner")
+        steps = (partial(materialize, typed_records(delivered, kind)) for kind in FILE_KINDS)
+        return dict(zip(FILE_KINDS, run_together(outputs.spark, *steps)))
+
+    return {tag: parse(tag) for tag in deliveries.tags() if tag not in loaded}
+
+
+def _load_delivery(records: RecordsByKind, outputs: OutputFolder, tag: str) -> DataFrame:
     """Load one delivery, parents before children, and count what became of its lines."""
-    spark = lines.sparkSession
-    parsing = (partial(materialize, typed_records(lines, kind)) for kind in FILE_KINDS)
-    records = dict(zip(FILE_KINDS, run_together(spark, *parsing)))
+    spark = outputs.spark
 
     def load(*kinds: str) -> list[DataFrame]:
         return [_load_kind(records[kind], kind, outputs, tag) for kind in kinds]
