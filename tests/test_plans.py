@@ -350,3 +350,10 @@ def test_rows_added_in_the_data_folder_are_seen_by_later_jobs(spark, tmp_path):
     )
     plans.insert_ignore_transactions(spark, books, output_dir=books)
     assert_same_rows(read_table(spark, books, TRANSACTIONS), [transaction("T1").values()])
+
+
+def test_tables_given_as_dataframes_never_count_as_unchanged(spark, odd_books, empty_books, out):
+    for folder in (empty_books, odd_books):
+        books = [{STAGING.name: read_table(spark, folder, STAGING)}, odd_books]
+        result = plans.raw_to_monthly_summary(spark, books, out)
+    assert_matches_sql(result, plans.raw_to_monthly_summary, odd_books)

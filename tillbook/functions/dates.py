@@ -19,6 +19,7 @@ DATE_SHAPES = {
 }
 CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 SECONDS_PER_DAY = 24 * 60 * 60
+HOUR_SQL = "try_cast(substr(transaction_time, 1, 2) AS int)"
 
 
 def parse_date(text: Column | str, forms: Iterable[str] = tuple(DATE_SHAPES)) -> Column:
@@ -65,14 +66,10 @@ def has_valid_time() -> Column:
     return matches("transaction_time", CLOCK_TIME)
 
 
-def hour_of_day() -> Column:
-    return F.expr("try_cast(substr(transaction_time, 1, 2) AS int)")
-
-
 def moment() -> Column:
     """The date and time of a row that `has_valid_time`, as seconds since 1970."""
-    return hour_of_day() * 3600 + F.expr(
-        f"unix_date(transaction_date) * {SECONDS_PER_DAY}L"
+    return F.expr(
+        f"unix_date(transaction_date) * {SECONDS_PER_DAY}L + {HOUR_SQL} * 3600"
         " + try_cast(substr(transaction_time, 4, 2) AS int) * 60"
         " + try_cast(substr(transaction_time, 7, 2) AS int)"
     )

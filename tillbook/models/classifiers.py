@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import UNCATEGORIZED, has_status
+from tillbook.functions.dates import HOUR_SQL
 from tillbook.models.store import save_model
 from tillbook.operators.keys import with_membership
 from tillbook.schemas import CATEGORY_RULES, TRANSACTIONS
@@ -29,21 +30,19 @@ from tillbook.sources.tables import DataDir, read_table
 CUT_OFF = "2024-07-01"
 FEATURE_SLOTS = 2048
 
-_HOUR = "try_cast(substr(transaction_time, 1, 2) AS int)"
-
 # Features as SQL over a fact row. Text is hashed into indicator slots, so values that are unseen
 # or null need no special care.
 FAILURE_FEATURES = {
     "mode": "payment_mode",
     "kind": "transaction_type",
     "account": "account_type",
-    "daypart": f"CASE WHEN {_HOUR} < 5 THEN 'night' WHEN {_HOUR} < 18 THEN 'day' END",
+    "daypart": f"CASE WHEN {HOUR_SQL} < 5 THEN 'night' WHEN {HOUR_SQL} < 18 THEN 'day' END",
     "size": "round(2 * log2(greatest(amount, 1))) / 2",
 }
 CATEGORY_FEATURES = {
     "mode": "payment_mode",
     "kind": "transaction_type",
-    "hour": f"string({_HOUR} div 2)",
+    "hour": f"string({HOUR_SQL} div 2)",
     "day": "string(least(day(transaction_date), 8))",
     "size": "string(floor(2 * log2(amount)))",
     "evenness": "CASE WHEN amount % 100 = 0 THEN 'hundreds' WHEN amount > 0 THEN 'uneven' END",

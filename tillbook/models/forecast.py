@@ -58,6 +58,7 @@ def forecast_monthly_spend(
         .withColumn("number", F.expr(f"year(month) * {YEAR} + month(month) - 1"))
     )
     by_month = history.groupBy("number").agg(or_zero(F.sum("spend")).cast("double"))
+    # One number per calendar month.
     bank = dict(by_month.collect())
     latest = max(bank, default=0)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount_band
-from tillbook.operators.joins import join_on_equal
+from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import measured
 
 # Positions among a group's n amounts in ascending order, counted from 1, as SQL over n.
 LOWER_MEDIAN = "(n + 1) div 2"
@@ -24,7 +25,7 @@ def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str
     holds a position, and counting through that band finds the amount. The money type bounds both
     windows, however many rows the group has.
     """
-    histogram = (
+    histogram = measured(
         rows.groupBy(*keys, "amount")
         .agg(F.count("*").alias("repeats"))
         .withColumn("band", amount_band(F.col("amount")))
@@ -50,7 +51,7 @@ def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str
 
     in_band = Window.partitionBy(*keys, "band").orderBy("amount")
     return (
-        join_on_equal(histogram, wanted_bands, [*keys, "band"])
+        lookup(histogram, measured(wanted_bands), [*keys, "band"], "inner")
         .repartition(*keys)
         .withColumn("reached", F.col("before") + F.sum("repeats").over(in_band))
         .groupBy(*keys)

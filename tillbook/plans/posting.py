@@ -31,7 +31,7 @@ from tillbook.sources.outputs import MonthlyTable, OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import (
     DataDir,
-    data_folders,
+    on_top,
     read_spend,
     read_table,
     version_of,
@@ -87,7 +87,7 @@ def upsert_transactions(
     """
     checked = _checked_arrivals(spark, data_dir)
     outputs = OutputFolder(spark, output_dir, "upsert_transactions")
-    posted = read_table(spark, [outputs.path, *data_folders(data_dir)], TRANSACTIONS)
+    posted = read_table(spark, on_top(outputs.path, data_dir), TRANSACTIONS)
     latest = last_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
     kept = without_stored_keys(posted, latest, "transaction_id")
     arrived = with_is_stored(latest, posted, "transaction_id").selectExpr(

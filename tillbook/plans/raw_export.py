@@ -27,7 +27,7 @@ from tillbook.session import run_together
 from tillbook.sources.csv_files import with_csv_headers
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DataDir, data_folders, read_table, version_of, working_copy
+from tillbook.sources.tables import DataDir, on_top, read_table, version_of, working_copy
 
 
 def clean_transactions(
@@ -153,7 +153,7 @@ def raw_to_monthly_summary(
         stage("raw_tallies", lambda: _tallies(staging, spellings, medians)),
         stage(TRANSACTIONS.name, lambda: _facts(_least_row_per_id(checked), spellings, medians)),
     )
-    new_books = [outputs.path, *data_folders(data_dir)]
+    new_books = on_top(outputs.path, data_dir)
     summary, *_ = run_together(
         spark,
         stage("monthly_summary", lambda: monthly_view(spark, new_books)),

@@ -2,38 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.summaries import row_counts
 from tillbook.reports import balances, customers, payments, spend, views
+from tillbook.reports.tallies import with_summed_tallies
 from tillbook.schemas import STAR_TABLES
 from tillbook.session import run_together
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import DataDir, check_schema, version_of
 
+# The reports, by what they are computed from.
 _FROM_FACTS = {
     "monthly_spend_by_category": spend.monthly_spend_by_category,
+    "monthly_spend_growth": spend.monthly_spend_growth,
+    "monthly_region_summary": views.monthly_view,
+    "running_balance": balances.running_balance,
+}
+_FROM_TALLIES = {
     "top_customers_by_net_change": customers.top_customers_by_net_change,
     "branch_volume": customers.branch_volume,
     "status_share": payments.status_share,
-    "running_balance": balances.running_balance,
     "top_spender_ranks": customers.top_spender_ranks,
-    "monthly_spend_growth": spend.monthly_spend_growth,
     "top_customers_by_spend": customers.top_customers_by_spend,
     "busiest_customers": customers.busiest_customers,
-    "monthly_region_summary": views.monthly_view,
     "customer_spend_summary": views.customer_view,
 }
 _FROM_MONTHLY_VIEW = {"top_region_categories": views.largest_totals}
-STANDING_REPORTS = (*_FROM_FACTS, *_FROM_MONTHLY_VIEW)
+STANDING_REPORTS = (*_FROM_FACTS, *_FROM_TALLIES, *_FROM_MONTHLY_VIEW)
 
-_VIEWS = {
-    "monthly_region_summary": views.MONTHLY_VIEW,
-    "customer_spend_summary": views.CUSTOMER_VIEW,
-}
+_VIEWS = [
+    (views.MONTHLY_VIEW, "monthly_region_summary", views.monthly_view),
+    (views.CUSTOMER_VIEW, "customer_spend_summary", views.customer_view),
+]
 
 
 def run_report_suite(
@@ -56,20 +60,20 @@ def run_report_suite(
     version = version_of(spark, data_dir, *STAR_TABLES.values())
     written: dict[str, DataFrame] = {}
 
-    def rows_of(name: str) -> DataFrame:
-        if name in written:
-            return written[name]
-        if name in _FROM_MONTHLY_VIEW:
-            return _FROM_MONTHLY_VIEW[name](spark.table(views.MONTHLY_VIEW))
-        return _FROM_FACTS[name](spark, data_dir)
-
-    def write(available: Iterable[str]) -> None:
-        chosen = [name for name in available if name in reports]
-        steps = (partial(outputs.once, name, version, partial(rows_of, name)) for name in chosen)
+    def write(group: Mapping[str, Callable[..., DataFrame]], *inputs: object) -> None:
+        chosen = {name: partial(group[name], *inputs) for name in group if name in reports}
+        steps = (partial(outputs.once, name, version, build) for name, build in chosen.items())
         written.update(zip(chosen, run_together(spark, *steps)))
 
-    write(_FROM_FACTS)
-    for name, view in _VIEWS.items():
-        rows_of(name).createOrReplaceTempView(view)
-    write(_FROM_MONTHLY_VIEW)
+    def write_from_tallies() -> None:
+        asked = (name for name in _FROM_TALLIES if name in reports)
+        worth_sharing = sum(not outputs.table(name).has(version) for name in asked) > 1
+        books = with_summed_tallies(spark, data_dir) if worth_sharing else data_dir
+        write(_FROM_TALLIES, spark, books)
+
+    run_together(spark, write_from_tallies, partial(write, _FROM_FACTS, spark, data_dir))
+    for view, report, build in _VIEWS:
+        rows = written[report] if report in written else build(spark, data_dir)
+        rows.createOrReplaceTempView(view)
+    write(_FROM_MONTHLY_VIEW, spark.table(views.MONTHLY_VIEW))
     return row_counts(**written).unpivot([], None, "report", "row_count")

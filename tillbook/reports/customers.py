@@ -11,6 +11,7 @@ from tillbook.functions.banking import (
     OUTFLOW_TYPES,
     has_amount,
     is_inflow,
+    is_spend,
     is_unflagged,
     moved_money,
     signed_amount,
@@ -20,6 +21,7 @@ from tillbook.functions.text import names_that_apply
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running_totals
 from tillbook.operators.summaries import numbered_top
+from tillbook.reports.tallies import read_tallies
 from tillbook.schemas import BRANCHES, CUSTOMERS, TOTAL, TRANSACTIONS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, read_spend, read_table
@@ -50,11 +52,11 @@ def top_customers_by_net_change(spark: SparkSession, data_dir: DataDir, top: int
     amount = F.col("amount")
     is_outflow = F.col("transaction_type").isin(OUTFLOW_TYPES)
     return (
-        read_table(spark, data_dir, TRANSACTIONS)
+        read_tallies(spark, data_dir)
         .where(moved_money())
         .groupBy("customer_id", "customer_name")
         .agg(
-            F.count("*").alias("successful_transactions"),
+            F.sum("transactions").alias("successful_transactions"),
             total(F.when(is_inflow(), amount).otherwise(0)).alias("total_inflow"),
             total(F.when(is_outflow, amount).otherwise(0)).alias("total_outflow"),
             total(signed_amount()).alias("net_change"),
@@ -70,7 +72,7 @@ def top_spender_ranks(spark: SparkSession, data_dir: DataDir, top: int = 10) ->
     A rank depends only on the rows above it, so ranking after the cut gives the overall ranks.
     """
     return (
-        _spend_by(read_spend(spark, data_dir), "customer_id", "customer_name")
+        _spend_by(read_tallies(spark, data_dir).where(is_spend()), "customer_id", "customer_name")
         .orderBy(*biggest_spender_first(), "customer_name")
         .limit(top)
         .withColumn("spend_rank", F.dense_rank().over(Window.orderBy(F.desc("total_spend"))))
@@ -80,7 +82,7 @@ def top_spender_ranks(spark: SparkSession, data_dir: DataDir, top: int = 10) ->
 def top_customers_by_spend(spark: SparkSession, data_dir: DataDir, top: int = 10) -> DataFrame:
     """Show the biggest spenders that have a branch, with their age, gender, city and region."""
     return (
-        _spend_by(read_spend(spark, data_dir), "customer_id")
+        _spend_by(read_tallies(spark, data_dir).where(is_spend()), "customer_id")
         .join(read_customers_with_region(spark, data_dir).dropna(subset="region"), "customer_id")
         .select("customer_id", "customer_name", "age", "gender", "city", "region", "total_spend")
         .orderBy(*biggest_spender_first())
@@ -90,7 +92,8 @@ def top_customers_by_spend(spark: SparkSession, data_dir: DataDir, top: int = 10
 
 def busiest_customers(spark: SparkSession, data_dir: DataDir, top: int = 10) -> DataFrame:
     """Show the customers with the most transactions, counting those without any as zero."""
-    counts = read_table(spark, data_dir, TRANSACTIONS).groupBy("customer_id").count()
+    tallies = read_tallies(spark, data_dir)
+    counts = tallies.groupBy("customer_id").agg(F.sum("transactions").alias("count"))
     return (
         read_table(spark, data_dir, CUSTOMERS)
         .join(counts, "customer_id", "left")
@@ -120,10 +123,10 @@ def customers_without_transactions(spark: SparkSession, data_dir: DataDir) -> Da
 def branch_volume(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report the number and value of unflagged transactions by the branch of their customer."""
     return (
-        read_table(spark, data_dir, TRANSACTIONS)
+        read_tallies(spark, data_dir)
         .where(is_unflagged())
         .groupBy("customer_id")
-        .agg(F.count("*").alias("transactions"), total("amount").alias("amount"))
+        .agg(F.sum("transactions").alias("transactions"), total("amount").alias("amount"))
         .join(read_table(spark, data_dir, CUSTOMERS), "customer_id")
         .groupBy("branch_code")
         .agg(

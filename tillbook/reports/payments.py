@@ -7,6 +7,7 @@ from tillbook.functions.banking import has_amount, has_status
 from tillbook.functions.dates import has_valid_time, moment
 from tillbook.functions.money import percentage, total
 from tillbook.operators.ordered import nearest_value
+from tillbook.reports.tallies import read_tallies
 from tillbook.schemas import TRANSACTIONS
 from tillbook.sources.tables import DataDir, read_table
 
@@ -16,9 +17,9 @@ STATUSES = ["Success", "Failed", "Pending"]
 def status_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report what percentage of all transactions has each status."""
     statuses = (
-        read_table(spark, data_dir, TRANSACTIONS)
+        read_tallies(spark, data_dir)
         .groupBy("status")
-        .agg(F.count("*").alias("transaction_count"))
+        .agg(F.sum("transactions").alias("transaction_count"))
     )
     share = percentage(F.col("transaction_count"), F.col("all_rows"))
     return (

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.banking import is_spend
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import rounded_ratio, total
 from tillbook.operators.joins import lookup_for_sums
 from tillbook.reports.customers import biggest_spender_first, read_customers_with_region
+from tillbook.reports.tallies import read_tallies
 from tillbook.schemas import CUSTOMERS, MONEY, STAGING, STAR_TABLES
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import DataDir, has_table, read_spend, read_table
@@ -46,12 +48,13 @@ def monthly_view(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def customer_view(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows of `v_customer_spend`."""
     spend = (
-        read_spend(spark, data_dir)
+        read_tallies(spark, data_dir)
+        .where(is_spend())
         .groupBy("customer_id")
         .agg(
             total("amount").alias("total_spend"),
-            F.count("amount").alias("amounts"),
-            F.count("*").alias("transactions"),
+            F.sum("amounts").alias("amounts"),
+            F.sum("transactions").alias("transactions"),
         )
     )
     average = rounded_ratio(F.col("total_spend"), F.col("amounts")).cast(MONEY)

@@ -2,7 +2,8 @@
 
 A data folder holds each table as `<name>.parquet` (a file or a folder) or as an earlier job wrote
 it. Jobs take one folder or a list of them; the first that has a table supplies it, which lets the
-output of one job lie on top of the books it started from.
+output of one job lie on top of the books it started from. For tables that are kept elsewhere, such
+as in a catalog, a dict of DataFrames by table name can stand in for a folder.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ from tillbook.sources.outputs import OutputFolder, OutputTable
 
 log = logging.getLogger(__name__)
 
-DataDir = str | os.PathLike | Sequence[str | os.PathLike]
+Layer = str | os.PathLike | Mapping[str, DataFrame]
+DataDir = Layer | Sequence[Layer]
 
 
 class SchemaMismatch(ValueError):
@@ -48,17 +51,29 @@ class _PlainTable:
         return self.spark.read.load(self.path, "parquet", self.schema)
 
 
+def _layers(data_dir: DataDir) -> list[Layer]:
+    return [data_dir] if isinstance(data_dir, str | os.PathLike | Mapping) else list(data_dir)
+
+
+def on_top(layer: Layer, data_dir: DataDir) -> DataDir:
+    """The books with one more folder or dict, whose tables come first."""
+    return [layer, *_layers(data_dir)]
+
+
 def data_folders(data_dir: DataDir) -> list[str]:
-    folders = [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir
-    return [os.fspath(folder) for folder in folders]
+    return [os.fspath(layer) for layer in _layers(data_dir) if not isinstance(layer, Mapping)]
 
 
 def _source(
     spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None = None
-) -> _PlainTable | OutputTable | None:
-    for folder in data_folders(data_dir):
-        outputs = OutputFolder(spark, folder)
-        plain = _PlainTable(spark, f"{folder}/{name}.parquet", schema)
+) -> DataFrame | _PlainTable | OutputTable | None:
+    for layer in _layers(data_dir):
+        if isinstance(layer, Mapping):
+            if name in layer:
+                return layer[name]
+            continue
+        outputs = OutputFolder(spark, os.fspath(layer))
+        plain = _PlainTable(spark, f"{outputs.path}/{name}.parquet", schema)
         for source in (outputs.table(name, schema), plain, outputs.monthly(name, schema)):
             if source.exists():
                 return source
@@ -68,7 +83,10 @@ def _source(
 def _open(
     spark: SparkSession, data_dir: DataDir, name: str, schema: StructType | None
 ) -> DataFrame:
-    if source := _source(spark, data_dir, name, schema):
+    source = _source(spark, data_dir, name, schema)
+    if isinstance(source, DataFrame):
+        return source.select(*schema.names) if schema else source
+    if source is not None:
         return source.read()
     if name not in DEFAULT_ROWS:
         raise FileNotFoundError(f"no table {name} in {data_dir}")
@@ -81,8 +99,13 @@ def has_table(spark: SparkSession, data_dir: DataDir, table: Table) -> bool:
 
 
 def version_of(spark: SparkSession, data_dir: DataDir, *tables: Table) -> str:
-    """A short text that changes when the tables' files do, for telling a restart from a new run."""
-    sources = (_source(spark, data_dir, table.name) for table in tables)
+    """A short text that changes when the tables' files do, for telling a restart from a new run.
+
+    Nothing is known about a table that is given as a DataFrame, so it always counts as changed.
+    """
+    sources = [_source(spark, data_dir, table.name) for table in tables]
+    if any(isinstance(source, DataFrame) for source in sources):
+        return uuid.uuid4().hex[:12]
     stamps = [source and files.stamp(spark, source.path) for source in sources]
     return hashlib.sha256(repr(stamps).encode()).hexdigest()[:12]
 

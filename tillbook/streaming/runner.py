@@ -92,7 +92,8 @@ def run_flows(outputs: OutputFolder, interval: str | None, *flows: Flow) -> None
 def _start(flow: Flow, outputs: OutputFolder, interval: str | None) -> StreamingQuery:
     def handle(batch: DataFrame, number: int) -> None:
         # The state advances by computing the batch, which must happen once: not again for each
-        # write, and even if a repeated batch finds all its writes done.
+        # write, and even if a repeated batch finds all its writes done. A batch without state is
+        # read from its files for each write, which costs less than caching it.
         with scratch_scope():
             flow.handle(materialize(batch) if flow.stateful else batch, f"{flow.name}_{number}")
 
