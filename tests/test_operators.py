@@ -61,6 +61,11 @@ def test_slices_follow_the_order_and_are_small(events, huge):
     assert max(Counter(numbers).values()) < 4 * hot.slice_rows
 
 
+def test_the_same_rows_are_always_cut_alike(events, huge):
+    first, second = (skew.find_hot_groups(events, ["key"], ["id"]) for _ in range(2))
+    assert_same_rows(first.with_slices(events), second.with_slices(events))
+
+
 def test_the_number_of_cuts_is_bounded(events, huge, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 10)
     assert skew.find_hot_groups(events, [], ["id"]).cuts_per_group.total() < 15

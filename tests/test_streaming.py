@@ -58,7 +58,9 @@ def test_every_stream_is_covered():
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_a_stop_do_not_change_the_result(spark, tmp_path, out, name):
+def test_batches_and_a_stop_do_not_change_the_result(spark, tmp_path, out, monkeypatch, name):
+    monkeypatch.setattr("tillbook.sources.outputs.MERGE_AFTER", 1)
+    monkeypatch.setattr("tillbook.sources.outputs.KEPT_WRITES", 0)
     job, (source, last_write, tag) = JOBS[name], STREAMS[name]
     books, rows = str(tmp_path), odd_rows(seed=21)
     for table in TABLES:

@@ -26,6 +26,8 @@ OFFERS = {
     "Travel card": ["Travel"],
 }
 PEER_GROUPS = 8
+# Peers only lend their habits, so a customer on the border of two groups may fall in either.
+PEER_TOLERANCE = 0.02
 
 # The habits of a customer's peers weigh as much as this many purchases of the customer's own.
 PEER_WEIGHT = 20
@@ -56,7 +58,7 @@ def recommend_product_offers(
         .agg(F.array(*counts).alias("counts"), F.count("*").alias("all_purchases"))
         .withColumn("profile", F.expr("transform(counts, count -> sqrt(count / all_purchases))"))
     )
-    members, _ = with_clusters(histories, "profile", PEER_GROUPS, "segment")
+    members, _ = with_clusters(histories, "profile", PEER_GROUPS, "segment", PEER_TOLERANCE)
 
     sums = ", ".join(f"sum(counts[{index}])" for index in range(len(OFFERS)))
     peer_counts = dict(members.groupBy("segment").agg(F.expr(f"array({sums})")).collect())

@@ -51,5 +51,7 @@ def customer_segments(
         .agg(F.count("*").alias("customer_count"))
         .withColumn("mean_profile", by_category)
     )
-    distance = F.sqrt(squared_distance(F.col("profile"), mean))
-    return members.select("customer_id", "total_spend", "segment", distance.alias("distance"))
+    gap = squared_distance("profile", "mean", len(categories))
+    return members.withColumn("mean", mean).selectExpr(
+        "customer_id", "total_spend", "segment", f"sqrt({gap}) AS distance"
+    )

@@ -22,9 +22,10 @@ MAX_ITERATIONS = 500
 TOLERANCE = 4e-4
 
 
-def squared_distance(point: Column, other: Column) -> Column:
-    gaps = F.zip_with(point, other, lambda own, theirs: F.pow(own - theirs, 2))
-    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap)
+def squared_distance(point: str, other: str, dimensions: int) -> str:
+    """SQL for the squared Euclidean distance between two arrays."""
+    gaps = (f"pow({point}[{index}] - {other}[{index}], 2)" for index in range(dimensions))
+    return " + ".join(gaps) or "0D"
 
 
 def points_literal(points: np.ndarray) -> Column:
@@ -32,7 +33,9 @@ def points_literal(points: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(points.tolist())), "array<array<double>>")
 
 
-def with_clusters(rows: DataFrame, point: str, k: int, name: str) -> tuple[DataFrame, np.ndarray]:
+def with_clusters(
+    rows: DataFrame, point: str, k: int, name: str, tolerance: float = TOLERANCE
+) -> tuple[DataFrame, np.ndarray]:
     """Number each row's cluster from 0 in a new column, and give each cluster's mean point.
 
     `rows` is read several times, so it should be a stored table.
@@ -43,10 +46,10 @@ def with_clusters(rows: DataFrame, point: str, k: int, name: str) -> tuple[DataF
     if not size:
         return rows.withColumn(name, F.lit(0)), np.empty((0, 0))
 
-    sample = rows.select(point).sample(min(1.0, SEEDING_ROWS / size), seed=1)
+    sample = rows.select(point).sample(fraction=min(1.0, SEEDING_ROWS / size), seed=1)
     centres = _starting_centres(np.array(sorted(sample.toArrow()[point].to_pylist())), k)
     for _ in range(MAX_ITERATIONS):
-        members = rows.withColumn(name, _nearest(F.col(point), centres))
+        members = _with_nearest(rows, point, centres, name)
         clusters = _describe(members, name, point, centres.shape[1])
         means = np.array([cluster.mean for cluster in clusters])
         divisible = [at for at, cluster in enumerate(clusters) if cluster.least != cluster.greatest]
@@ -54,18 +57,21 @@ def with_clusters(rows: DataFrame, point: str, k: int, name: str) -> tuple[DataF
             divided = clusters[divisible[0]]
             others = np.delete(means, divisible[0], axis=0)
             centres = np.vstack([others, divided.least, divided.greatest])
-        elif len(means) == len(centres) and _have_rested(centres, means):
+        elif _have_rested(centres, means, tolerance):
             return members, means
         else:
             centres = means
     raise RuntimeError(f"k-means didn't come to rest in {MAX_ITERATIONS} passes")
 
 
-def _nearest(point: Column, centres: np.ndarray) -> Column:
-    def candidate(centre: Column, number: Column) -> Column:
-        return F.struct(squared_distance(point, centre).alias("gap"), number.alias("number"))
-
-    return F.array_min(F.transform(points_literal(centres), candidate))["number"]
+def _with_nearest(rows: DataFrame, point: str, centres: np.ndarray, name: str) -> DataFrame:
+    gap = squared_distance(point, "centre", centres.shape[1])
+    nearest = f"array_min(transform(_centres, (centre, at) -> struct({gap} AS gap, at))).at"
+    return (
+        rows.withColumn("_centres", points_literal(centres))
+        .withColumn(name, F.expr(nearest))
+        .drop("_centres")
+    )
 
 
 def _describe(members: DataFrame, name: str, point: str, dimensions: int) -> list[Row]:
@@ -79,8 +85,8 @@ def _describe(members: DataFrame, name: str, point: str, dimensions: int) -> lis
     return sorted(summary.collect())
 
 
-def _have_rested(before: np.ndarray, after: np.ndarray) -> bool:
-    return np.linalg.norm(after - before, axis=1).max() <= TOLERANCE
+def _have_rested(before: np.ndarray, after: np.ndarray, tolerance: float) -> bool:
+    return len(before) == len(after) and np.linalg.norm(after - before, axis=1).max() <= tolerance
 
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -99,7 +105,7 @@ def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
         for _ in range(MAX_ITERATIONS):
             nearest = _gaps(points, centres).argmin(axis=1)
             means = np.array([points[nearest == at].mean(axis=0) for at in np.unique(nearest)])
-            if len(means) == len(centres) and _have_rested(centres, means):
+            if _have_rested(centres, means, TOLERANCE):
                 break
             centres = means
         return centres

@@ -106,7 +106,9 @@ def find_hot_groups(
         return None
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(step / slice_rows, seed=1).select(_position(keys, order).alias("at"))
+    # PySpark ignores the seed unless the fraction is named too.
+    drawn = rows.sample(fraction=step / slice_rows, seed=1)
+    sample = drawn.select(_position(keys, order).alias("at"))
     # Every `step`-th sampled position is a cut, if its group also covers the step before it.
     cuts = (
         sample.selectExpr("sort_array(collect_list(at)) AS seen")

@@ -169,9 +169,9 @@ def _load_delivery(records: RecordsByKind, outputs: OutputFolder, tag: str) -> D
 def _load_kind(records: DataFrame, kind: str, outputs: OutputFolder, tag: str) -> DataFrame:
     """Write a kind's rows and rejects. Returns a `counts_as` row per line and per written row."""
     table = FILE_KINDS[kind]
-    judged = _with_key_faults(records, table, outputs, tag)
-    good = judged.where("reason IS NULL").select(*table.columns)
-    bad = judged.where("reason IS NOT NULL").select(*REJECTED_LINE)
+    checked = _with_key_faults(records, table, outputs, tag)
+    good = checked.where("reason IS NULL").select(*table.columns)
+    bad = checked.where("reason IS NOT NULL").select(*REJECTED_LINE)
     loaded, rejected = run_together(
         outputs.spark,
         partial(outputs.table(table.name).append, good, tag),

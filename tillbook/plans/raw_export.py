@@ -54,12 +54,15 @@ def clean_transactions(
         clean(count_copies(staging.where(is_dated)), spellings, medians)
     )
     transactions = cleaned.select(*TRANSACTIONS.columns)
-    counts = cleaning_counts(cleaned.unionByName(clean(undated, spellings, medians)))
-    run_together(
-        spark,
-        partial(outputs.csv("cleaned_transactions").replace, with_csv_headers(transactions)),
-        partial(outputs.table("cleaning_counts").replace, counts),
-    )
+
+    def write_csv() -> None:
+        outputs.csv("cleaned_transactions").replace(with_csv_headers(transactions))
+
+    def write_counts() -> None:
+        distinct_rows = cleaned.unionByName(clean(undated, spellings, medians))
+        outputs.table("cleaning_counts").replace(cleaning_counts(distinct_rows))
+
+    run_together(spark, write_csv, write_counts)
     return transactions
 
 

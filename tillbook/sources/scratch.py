@@ -68,5 +68,5 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def measured(summary: DataFrame) -> DataFrame:
-    """A summary of large inputs, written out so that `is_small` judges it by its own size."""
+    """A summary of large inputs, written out so that `is_small` goes by its own size."""
     return summary if is_small(summary) else materialize(summary)
