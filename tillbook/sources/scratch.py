@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,15 +56,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove whatever it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind the rows; huge if a source's size is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind the rows fit in the broadcast limit together.
 
     File sizes are facts, unlike the optimizer's guesses for filters and aggregates. A source of
     unknown size never counts as small.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return stored <= BROADCAST_BYTES.value(rows.sparkSession)
+    return stored_bytes(rows) <= BROADCAST_BYTES.value(rows.sparkSession)
 
 
 def measured(summary: DataFrame) -> DataFrame:
