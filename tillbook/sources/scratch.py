@@ -40,20 +40,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet, with their true size known.
-
-    The files last until the end of the enclosing `scratch_scope`, or else of the application.
-    """
-    spark = rows.sparkSession
-    folder = files.OwnFolder(spark, unused_path(spark, "scratch"))
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
+    """A new folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    folder = files.OwnFolder(spark, unused_path(spark, purpose))
     if (cleanup := _cleanup.get()) is None:
         folder.remove_at_exit()
     else:
         cleanup.callback(folder.remove)
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back from a scratch folder, with their true size known."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
     # Dictionaries would make the short-lived files smaller, but much slower to write.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
