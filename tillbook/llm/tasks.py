@@ -43,6 +43,18 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
         yield values.slice(start, stop - start)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each complete once it has so many rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def map_slices(values: Column, build: Callable[[], ArrayFunction], result_type: str) -> Column:
     """One result per value, from the function that `build` makes once in each worker."""
     worker = PerWorker(build)
