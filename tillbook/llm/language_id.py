@@ -23,12 +23,19 @@ SAMPLE_ROWS = 2000
 DICTIONARY_BYTES = 128 * 1024
 MAX_LANGUAGES = 1000
 MIN_MARGIN = 0.005
-COMPRESSION_LEVEL = 5
+# Every text is encoded at the quick level. Unless one language then leads by CLEAR_BYTES and
+# CLEAR_MARGIN, it is encoded again at the thorough one, which finds more of its words.
+QUICK_LEVEL, THOROUGH_LEVEL = 3, 9
+CLEAR_BYTES = 24
+CLEAR_MARGIN = 0.03
 # A long text would serve as its own dictionary and blur the margin, so it is encoded in chunks.
 CHUNK_BYTES = 1024
 
 VERDICT_TYPE = "lang_pred string, score double, margin double, rejected boolean"
 
+# zstandard stores a few words uncompressed, in the same size for every language. Between two runs
+# of zeros they are always worth compressing.
+_FILLER = bytes(48)
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _BLANK_NON_LETTERS = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 
@@ -112,13 +119,16 @@ class _Judge:
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
         self.languages = sorted(dictionaries)
         self.min_margin = min_margin
-        self.compressors = [self._compressor(dictionaries[name]) for name in self.languages]
+        self.levels = [
+            [self._compressor(dictionaries[name], level) for name in self.languages]
+            for level in (QUICK_LEVEL, THOROUGH_LEVEL)
+        ]
 
     @staticmethod
-    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         settings = zstandard.ZstdCompressionParameters.from_level(
-            COMPRESSION_LEVEL, source_size=CHUNK_BYTES, dict_size=len(content), min_match=4
+            level, source_size=CHUNK_BYTES, dict_size=len(content), min_match=4
         )
         dictionary.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -138,8 +148,13 @@ class _Judge:
             return UNDETERMINED, 0.0, 0.0
         if not self.languages:
             return UNDETERMINED, 0.0, 1.0
-        chunks = _chunks(b" ".join([b"", *_words(text), b""]))
-        sizes = [sum(map(len, map(each.compress, chunks))) for each in self.compressors]
-        best, runner_up, *_ = sorted([*sizes, float("inf")])
+        content = b" ".join([b"", *_words(text), b""])
+        chunks = [_FILLER + chunk + _FILLER for chunk in _chunks(content)]
+        for compressors in self.levels:
+            sizes = [sum(map(len, map(each.compress, chunks))) for each in compressors]
+            best, runner_up, *_ = sorted([*sizes, float("inf")])
+            margin = 1 - best / runner_up
+            if runner_up - best >= CLEAR_BYTES and margin >= max(CLEAR_MARGIN, self.min_margin):
+                break
         score = 1 / sum(0.5 ** (size - best) for size in sizes)
-        return self.languages[sizes.index(best)], score, 1 - best / runner_up
+        return self.languages[sizes.index(best)], score, margin
