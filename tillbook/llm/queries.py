@@ -9,7 +9,12 @@ from tillbook.llm import bpe
 from tillbook.llm.corpus import in_fold, read_corpus_table
 from tillbook.llm.exact_dedup import find_copies
 from tillbook.llm.language_id import fit_language_identifier
+from tillbook.llm.lm_scoring import fit_language_model
+from tillbook.llm.near_dedup import find_near_copies
+from tillbook.llm.neighbours import nearest_neighbours
 from tillbook.llm.packing import assign_sequences, cut_pieces
+from tillbook.llm.quality import MIN_SCORE, fit_quality_model
+from tillbook.llm.style_tree import extract_main_text
 from tillbook.llm.token_cache import ID_TYPE, read_tokenizer
 from tillbook.llm.warc import read_archives, write_archives
 from tillbook.sources.scratch import scratch_folder
@@ -19,6 +24,28 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 DOCUMENT_END_ID = 1
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the site's furniture."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the nine tenths that aren't `held_out`."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(0, 10)
+    model = fit_language_model(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences; see `packing_plan`."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
@@ -45,6 +72,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their four-word shingles."""
+    return find_near_copies(read_corpus_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +97,21 @@ def bpe_round_trip(
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of the fifth that is `held_out`."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(0, 5)
+    model = fit_quality_model(documents, trusted_documents(spark, data_dir).where(~held_out))
+    score = model.score(F.col("text"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the folder's labels mark as good."""
+    return read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages, and list the records as they are read back.
 
