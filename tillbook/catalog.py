@@ -28,12 +28,14 @@ def plain_sql(job: Job) -> str | None:
     are the short second opinion that the tests hold each job to. `{{ package.name }}` in one stands
     for another of these files, as a subquery.
     """
-    return _statement(job.__module__.split(".")[1], job.__name__)
+    library, *inside = job.__module__.split(".")
+    return sql_statement(inside[0], job.__name__) if library == "tillbook" else None
 
 
-def _statement(package: str, name: str) -> str | None:
+def sql_statement(package: str, name: str) -> str | None:
+    """The statement of that name in a package's `sql` folder, with its subqueries filled in."""
     source = resources.files(f"tillbook.{package}") / "sql" / f"{name}.sql"
     if not source.is_file():
         return None
     text = source.read_text(encoding="utf-8")
-    return _SHARED_PART.sub(lambda part: f"(\n{_statement(part[1], part[2])})", text)
+    return _SHARED_PART.sub(lambda part: f"(\n{sql_statement(part[1], part[2])})", text)
