@@ -110,8 +110,11 @@ def _read_attributes(source: str) -> tuple[frozenset[str], bool]:
 
 
 class _OpenTag(NamedTuple):
+    """`block` is the nearest visible block, and `scope` the tag of the nearest one of any kind."""
+
     tag: str
     block: Element
+    scope: str
     is_muted: bool
 
 
@@ -119,7 +122,7 @@ class _Builder:
     def __init__(self):
         body = Element("body", frozenset(), None)
         self.page = Page([body], [])
-        self._open = [_OpenTag("", body, False)]
+        self._open = [_OpenTag("", body, "", False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._link_chars = 0
@@ -161,11 +164,9 @@ class _Builder:
                 self._close(depths[-1])
 
     def _start_block(self, tag: str, words: frozenset[str], is_hidden: bool) -> None:
-        while (ended := self._open[-1].block.tag) == "p" or ended in _ENDED_BY.get(tag, ()):
-            if self._open[-1].is_muted and (ended != "p" or self._open[-1].tag in _UNSEEN):
-                break
-            self._close(self._depths[ended][-1])
-        _, parent, is_muted = self._open[-1]
+        while (scope := self._open[-1].scope) == "p" or scope in _ENDED_BY.get(tag, ()):
+            self._close(self._depths[scope][-1])
+        _, parent, _, is_muted = self._open[-1]
         if is_muted or is_hidden:
             self._push(tag, parent, True)
             return
@@ -177,7 +178,9 @@ class _Builder:
 
     def _push(self, tag: str, block: Element, mutes: bool) -> None:
         self._depths[tag].append(len(self._open))
-        self._open.append(_OpenTag(tag, block, mutes or self._open[-1].is_muted))
+        outer = self._open[-1]
+        scope = tag if tag in _BLOCKS or tag in _UNSEEN else outer.scope
+        self._open.append(_OpenTag(tag, block, scope, mutes or outer.is_muted))
 
     def _close(self, depth: int) -> None:
         if self._open[depth - 1].block is not self._open[-1].block:

@@ -43,6 +43,7 @@ class PageBranches:
     def __init__(self, source: str):
         self.elements, self.blocks = parse_page(source)
         self.body = self.elements[0]
+        self.articles = [element for element in self.elements if element.tag == "article"]
         self.chars = self._chars_below(self.blocks)
         self.node_ids = {self.body: 0}
         for parent in self.elements:
@@ -121,15 +122,20 @@ class PageBranches:
 
     def _unmarked_blocks(self) -> list[Block]:
         """The blocks that neither their markup nor their links give away as furniture."""
-        in_article = self._within(lambda each: each.tag in ("article", "main"))
+        in_article = self._within(lambda each: each.tag == "article")
+        in_content = in_article | self._within(lambda each: each.tag == "main")
         has_main, has_article, has_title = map(self._around, ("main", "article", "h1"))
+        longest_article = max(map(self.chars.get, self.articles), default=0)
 
         def is_furniture(element: Element) -> bool:
+            # In HTML, an article inside another one is a comment on it.
+            if element.tag == "article" and element.parent in in_article and element not in has_title:
+                return self.chars[element] < longest_article
             marks = FURNITURE_WORDS & {element.tag, *element.words}
             if not marks or element in has_main:
                 return False
             if marks == {"header"}:
-                if element in in_article or not element.words.isdisjoint(_ARTICLE_WORDS):
+                if element in in_content or not element.words.isdisjoint(_ARTICLE_WORDS):
                     return False
             # Such as <div class="with-sidebar">, a form around the page, or an unclosed <nav>.
             wraps_page = element in has_title and 2 * self.chars[element] > self.chars[self.body]
@@ -137,7 +143,7 @@ class PageBranches:
             return not (wraps_page and may_wrap)
 
         def is_menu_entry(block: Block) -> bool:
-            is_prose = block.element in in_article or block.element.tag in ("p", "h1")
+            is_prose = block.element in in_content or block.element.tag in ("p", "h1")
             return not is_prose and block.link_chars > MENU_LINK_SHARE * len(block.text)
 
         furniture = self._within(is_furniture)
@@ -147,20 +153,15 @@ class PageBranches:
         """Whether most of the declared article seems to be template, as copies of it make it."""
         if len(important) == len(unmarked):
             return False
-        articles = [element for element in self.elements if element.tag == "article"]
         before, after = self._chars_below(unmarked), self._chars_below(important)
-        return 2 * sum(map(after.get, articles)) < sum(map(before.get, articles))
+        return 2 * sum(map(after.get, self.articles)) < sum(map(before.get, self.articles))
 
     def _main_branch(self, blocks: list[Block], title: Element | None, longest: Element) -> Element:
         """The declared article, or else the smallest branch around the title with enough text."""
         chars, around_title = self._chars_below(blocks), set(_path(title))
         total = chars[self.body]
-        articles = [
-            each
-            for each in self.elements
-            if each.tag == "article" and (each in around_title or chars[each] >= ARTICLE_SHARE * total)
-        ]
-        if articles:
-            return max(articles, key=lambda each: (each in around_title, chars[each]))
+        article = max(self.articles, key=lambda e: (e in around_title, chars[e]), default=None)
+        if article and (article in around_title or chars[article] >= ARTICLE_SHARE * total):
+            return article
         branches = _path((title or longest).parent or self.body)
         return next(e for e in branches if e.tag == "main" or chars[e] >= MAIN_SHARE * total)
