@@ -12,11 +12,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.books import BRANCH_ROWS, CATEGORY_ROWS, customer, transaction
-from tests.support import assert_same_rows, query, sample_dir, tuples, write_books, written
+from tests.support import (
+    assert_same_rows,
+    query,
+    sample_dir,
+    settings,
+    tuples,
+    write_books,
+    written,
+)
 from tillbook import models
 from tillbook.models.offers import OFFERS
 from tillbook.models.store import load_model
-from tillbook.schemas import MONEY, TRANSACTIONS
+from tillbook.schemas import CUSTOMERS, MONEY, TRANSACTIONS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 LATER = "transaction_date >= DATE '2024-07-01'"
@@ -200,3 +209,29 @@ def test_offers_match_later_purchases_better_than_the_most_popular_ones(spark, b
     hits = sum(purchase in recommended for purchase in purchases)
     popular_hits = sum(n for _, n in Counter(offer for _, offer in purchases).most_common(3))
     assert hits > 1.2 * popular_hits
+
+
+@pytest.mark.parametrize("job", [models.customer_segments, models.recommend_product_offers])
+def test_many_customers_are_grouped_alike_under_any_partitioning(spark, tmp_path, job):
+    categories = "array('Groceries', 'Rent', 'Travel', 'Dining', 'Utilities', 'Shopping')"
+    folder = write_books(tmp_path, bank_transactions=[transaction("T")])
+    given, master = (read_table(spark, folder, table) for table in (TRANSACTIONS, CUSTOMERS))
+    facts = given.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(191_999)))).withColumns(
+        {
+            "customer_id": F.expr("concat('C', n % 16000)"),
+            "category": F.expr(f"{categories}[(n % 5 + pmod(hash(n), 9) div 4) % 6]"),
+            "amount": F.expr("CAST(1 + pmod(hash(n, 1), 9999) / 100 AS decimal(12,2))"),
+        }
+    )
+    customers = facts.select("customer_id", "customer_name", "city", "account_type").distinct()
+    customers = customers.unionByName(master, allowMissingColumns=True)
+    books = {TRANSACTIONS.name: materialize(facts), CUSTOMERS.name: materialize(customers)}
+
+    def with_partitions(count):
+        apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+        with settings(spark, apart | {"spark.sql.shuffle.partitions": count}):
+            return tuples(job(spark, books).toArrow())
+
+    three, four = with_partitions(3), with_partitions(4)
+    assert len({row[0] for row in three}) == 16_000
+    assert_same_rows(three, four)

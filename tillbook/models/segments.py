@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import is_debit
-from tillbook.functions.money import total
+from tillbook.functions.money import or_zero, ratio, total
 from tillbook.operators.clustering import points_literal, squared_distance, with_clusters
 from tillbook.schemas import CATEGORY_RULES
 from tillbook.sources.outputs import OutputFolder
@@ -16,11 +16,9 @@ from tillbook.sources.tables import DataDir, read_spend, read_table
 
 def _spending_profiles(spend: DataFrame, categories: list[str]) -> DataFrame:
     """Each customer's `total_spend` in the categories, and a `profile` of each one's share."""
-    amount = F.col("amount").cast("double")
-    shares = (
-        F.sum(F.when(F.col("category") == name, amount).otherwise(0.0)) / F.sum(amount)
-        for name in categories
-    )
+    # Sums of decimals are exact, so a profile doesn't depend on the order of its rows.
+    parts = (F.sum(F.when(F.col("category") == name, F.col("amount"))) for name in categories)
+    shares = (ratio(or_zero(part), F.sum("amount")) for part in parts)
     return (
         spend.where((F.col("amount") > 0) & F.col("category").isin(categories))
         .groupBy("customer_id")

@@ -1,8 +1,11 @@
 """k-means on short arrays of numbers, in few passes over the rows.
 
-Most iterations of k-means only get the centres roughly into place, so those run on a sample of
-fixed size, from several starts. Passes over all rows then move the centres until they rest. Unlike
-MLlib's k-means, this fills every cluster if there are enough distinct points, and copes if not.
+Most iterations of k-means only get the centres roughly into place. For those, one pass sums all
+rows into a fixed number of small cells, and several starts are tried on the cells' weighted means.
+Passes over all rows then move the centres until they rest. Nothing is drawn by position, so the
+rows' order and partitioning don't matter.
+
+Unlike MLlib's k-means, this fills every cluster given enough distinct points, and copes without.
 """
 
 from __future__ import annotations
@@ -10,10 +13,11 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-SEEDING_ROWS = 5_000
+CELLS = 4096
 STARTS = 8
 MAX_ITERATIONS = 500
 
@@ -33,21 +37,18 @@ def points_literal(points: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(points.tolist())), "array<array<double>>")
 
 
-def with_clusters(
-    rows: DataFrame, point: str, k: int, name: str, tolerance: float = TOLERANCE
-) -> tuple[DataFrame, np.ndarray]:
+def with_clusters(rows: DataFrame, point: str, k: int, name: str) -> tuple[DataFrame, np.ndarray]:
     """Number each row's cluster from 0 in a new column, and give each cluster's mean point.
 
     `rows` is read several times, so it should be a stored table.
     """
     if k < 1:
         raise ValueError("there must be at least one cluster")
-    size = rows.count()
-    if not size:
+    pivots = rows.orderBy(F.xxhash64(*rows.columns)).limit(CELLS).select(point).toArrow()[point]
+    if not len(pivots):
         return rows.withColumn(name, F.lit(0)), np.empty((0, 0))
 
-    sample = rows.select(point).sample(fraction=min(1.0, SEEDING_ROWS / size), seed=1)
-    centres = _starting_centres(np.array(sorted(sample.toArrow()[point].to_pylist())), k)
+    centres = _starting_centres(*_cells(rows, point, np.unique(pivots.to_pylist(), axis=0)), k)
     for _ in range(MAX_ITERATIONS):
         members = _with_nearest(rows, point, centres, name)
         clusters = _describe(members, name, point, centres.shape[1])
@@ -57,7 +58,7 @@ def with_clusters(
             divided = clusters[divisible[0]]
             others = np.delete(means, divisible[0], axis=0)
             centres = np.vstack([others, divided.least, divided.greatest])
-        elif _have_rested(centres, means, tolerance):
+        elif _have_rested(centres, means):
             return members, means
         else:
             centres = means
@@ -74,19 +75,22 @@ def _with_nearest(rows: DataFrame, point: str, centres: np.ndarray, name: str) -
     )
 
 
+def _mean(point: str, dimensions: int) -> Column:
+    return F.array(*(F.avg(F.col(point)[index]) for index in range(dimensions)))
+
+
 def _describe(members: DataFrame, name: str, point: str, dimensions: int) -> list[Row]:
     """The mean, least and greatest point of each cluster that has members, in their order."""
-    means = ", ".join(f"avg({point}[{index}])" for index in range(dimensions))
     summary = members.groupBy(name).agg(
-        F.expr(f"array({means})").alias("mean"),
+        _mean(point, dimensions).alias("mean"),
         F.min(point).alias("least"),
         F.max(point).alias("greatest"),
     )
     return sorted(summary.collect())
 
 
-def _have_rested(before: np.ndarray, after: np.ndarray, tolerance: float) -> bool:
-    return len(before) == len(after) and np.linalg.norm(after - before, axis=1).max() <= tolerance
+def _have_rested(before: np.ndarray, after: np.ndarray) -> bool:
+    return len(before) == len(after) and np.linalg.norm(after - before, axis=1).max() <= TOLERANCE
 
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -94,21 +98,41 @@ def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.einsum("pcd,pcd->pc", differences, differences)
 
 
-def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The tightest of several k-means++ runs on the sample (Arthur and Vassilvitskii, 2007)."""
+def _cells(rows: DataFrame, point: str, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points that are nearest to each pivot."""
+
+    def nearest(points: pa.Array) -> pa.Array:
+        matrix = points.flatten().to_numpy().reshape(len(points), -1)
+        parts = np.array_split(matrix, 1 + len(matrix) // 512)
+        # Rounding settles ties alike, however the rows are batched.
+        gaps = (((pivots**2).sum(axis=1) - 2 * part @ pivots.T).round(9) for part in parts)
+        return pa.array(np.concatenate([part.argmin(axis=1) for part in gaps]))
+
+    cell = F.arrow_udf(nearest, "long")(point)
+    by_cell = rows.withColumn("_cell", cell).groupBy("_cell")
+    summed = by_cell.agg(_mean(point, pivots.shape[1]), F.count("*"))
+    _, means, sizes = zip(*sorted(summed.collect()))
+    return np.array(means), np.array(sizes)
+
+
+def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The tightest of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007)."""
     draw = np.random.default_rng(0)
 
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _gaps(points, centres).min(axis=1)
+
     def run() -> np.ndarray:
-        centres = draw.choice(points, size=1)
-        while len(centres) < k and (gaps := _gaps(points, centres).min(axis=1)).any():
-            centres = np.vstack([centres, draw.choice(points, p=gaps / gaps.sum())])
+        centres = draw.choice(points, size=1, p=weights / weights.sum())
+        while len(centres) < k and (cost := costs(centres)).any():
+            centres = np.vstack([centres, draw.choice(points, p=cost / cost.sum())])
         for _ in range(MAX_ITERATIONS):
-            nearest = _gaps(points, centres).argmin(axis=1)
-            means = np.array([points[nearest == at].mean(axis=0) for at in np.unique(nearest)])
-            if _have_rested(centres, means, TOLERANCE):
+            nearest = _gaps(points, centres).round(12).argmin(axis=1)
+            shares = (nearest == np.unique(nearest)[:, None]) * weights
+            means = shares @ points / shares.sum(axis=1, keepdims=True)
+            if _have_rested(centres, means):
                 break
             centres = means
         return centres
 
-    runs = (run() for _ in range(STARTS))
-    return min(runs, key=lambda centres: _gaps(points, centres).min(axis=1).sum())
+    return min((run() for _ in range(STARTS)), key=lambda centres: costs(centres).sum().round(9))
