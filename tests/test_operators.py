@@ -182,6 +182,28 @@ def test_guarded_balances_equal_a_replay(spark, monkeypatch, drift, opening):
         assert largest_task_share(result) < 0.35
 
 
+@pytest.mark.parametrize("size", [800, 4800], ids=["3 legs", "20 legs"])
+def test_the_replay_is_linear_in_a_hot_account_and_spares_accounts_in_credit(spark, size):
+    draw = random.Random(size)
+    changes = {"hot": [draw.randint(-120, 100) for _ in range(size)], "rich": [-3, 5] * 1000}
+    changes |= {f"c{number}": [4, -4, -1] for number in range(100)}
+    rows, expected = [], []
+    for name, steps in changes.items():
+        balance = 10
+        for step, change in enumerate(steps):
+            refused = balance + change < 0
+            balance += 0 if refused else change
+            rows.append({"customer_id": name, "step": step, "change": change})
+            expected.append((name, step, change, refused, balance))
+    accounts = stored(spark, [{"customer_id": name, "opening": 10, "floor": 0} for name in changes])
+
+    replayed = spark.sparkContext.accumulator(0)
+    with as_if_huge(spark, slice_rows=60):
+        result = ledger.guarded_balances(stored(spark, rows), accounts, ["step"], replayed)
+        assert_same_rows(result, expected)
+    assert size <= replayed.value <= 2 * size
+
+
 def clip_by_brute_force(amounts):
     kept, steps = [Fraction(amount) for amount in amounts], 0
     while True:
@@ -258,8 +280,8 @@ def clustered(spark, points, k):
     return found, numbers, means
 
 
-def test_clusters_come_to_rest_on_all_rows_and_not_just_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEEDING_ROWS", 30)
+def test_clusters_come_to_rest_on_all_rows_and_not_just_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "CELLS", 30)
     draw = np.random.default_rng(1)
     blobs = draw.choice([[0, 0], [0, 1], [1, 0]], 900) + draw.normal(0, 0.25, (900, 2))
     points, numbers, means = clustered(spark, blobs, 3)
@@ -270,8 +292,8 @@ def test_clusters_come_to_rest_on_all_rows_and_not_just_the_sample(spark, monkey
 
 
 @pytest.mark.parametrize("k", [3, 6])
-def test_points_that_the_sample_misses_still_fill_the_clusters(spark, monkeypatch, k):
-    monkeypatch.setattr(clustering, "SEEDING_ROWS", 30)
+def test_points_that_share_a_cell_still_fill_the_clusters(spark, monkeypatch, k):
+    monkeypatch.setattr(clustering, "CELLS", 30)
     points = [(0.1, 0.7)] * 3000 + [(0.1, 0.7 + 1e-12), (0.5, 0.5), (0.9, 0.0)]
     _, numbers, _ = clustered(spark, points, k)
     assert set(numbers) == set(range(min(k, 4)))

@@ -1,27 +1,25 @@
 """Balances that refuse any change which would take them below a floor.
 
-Whether a change is refused depends on all earlier refusals, so this is no window sum: each account
-is replayed in order. Ordinary accounts are replayed whole, many to a task. A hot account is cut
-into slices, which are replayed side by side once the balance at the start of each is known.
-
-To find those balances, the account's changes alone are packed into sorted blocks and divided into
-legs of bounded length. All legs are replayed at once from guessed balances, each leg's closing
-balance becomes the next one's guess, and legs whose guess changed are replayed again. Every pass
-settles at least one more leg, so the result is always exact. An account that stays clear of its
-floor settles in two or three passes; one that keeps hitting it may need a pass per leg.
+Up to an account's first refusal its balance is a window sum, and most accounts never have one.
+After that, each change depends on all earlier refusals, so those rows are replayed in order.
+
+A hot account is cut into slices, which are treated like accounts once the balance at the start of
+each is known. Those balances are found in one walk from first to last. A slice, or a block within
+it, whose lowest partial sum stays above the floor is passed in a single step. The other blocks are
+replayed once, from their true opening balance, so the work is linear in the account's size.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillbook.operators.skew import SLICE, HotGroups, find_hot_groups, group_hash
 from tillbook.session import LEG_ROWS, constant_rows
@@ -30,172 +28,169 @@ from tillbook.sources.scratch import materialize
 ACCOUNT = "customer_id"
 BLOCK_ROWS = 1024
 
-_REPLAYED_BLOCK = pa.schema(
-    {ACCOUNT: pa.string()}
-    | dict.fromkeys(["leg", SLICE, "block", "before", "after", "refusals"], pa.int64())
-)
+_STARTS = f"{ACCOUNT} string, {SLICE} int, opening long, floor long"
+_CLOSINGS = pa.schema({ACCOUNT: pa.string(), SLICE: pa.int32(), "closing": pa.int64()})
 
 
-def guarded_balances(rows: DataFrame, accounts: DataFrame, order: Sequence[str]) -> DataFrame:
+def guarded_balances(
+    rows: DataFrame, accounts: DataFrame, order: Sequence[str], replayed: Accumulator | None = None
+) -> DataFrame:
     """Add `refused` and the `balance` after each row. Rows without an account are left out.
 
     `rows` has `customer_id`, a non-null `change` and an `order` that is unique per customer.
     `accounts` has one row per `customer_id` with its `opening` and `floor`. Money is in cents.
+    `replayed` counts the changes that are tried one by one, which is at most twice each.
     """
+    spark = rows.sparkSession
+    replayed = replayed or spark.sparkContext.accumulator(0)
     starts = accounts.select(ACCOUNT, F.lit(0).alias(SLICE), "opening", "floor")
     hot = find_hot_groups(rows, [ACCOUNT], order)
     if hot is None:
         sliced = rows.withColumn(SLICE, F.lit(0))
     else:
         sliced = hot.with_slices(rows)
-        starts = starts.unionByName(_slice_openings(rows, accounts, hot))
-    runs = _in_runs(sliced.join(starts, [ACCOUNT, SLICE]), SLICE, order)
-    return _replay_rows(runs, rows.schema)
-
-
-def _in_runs(rows: DataFrame, part: str, order: Sequence[str]) -> DataFrame:
-    """Lay each part of an account out in order within a task, marking its first row."""
-    run = ["_run", ACCOUNT, part]
+        openings = _slice_openings(rows, accounts, hot, replayed)
+        starts = starts.unionByName(constant_rows(spark, openings, _STARTS))
+
+    run = Window.partitionBy("_run", ACCOUNT, SLICE).orderBy(*order)
+    so_far = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = (
+        sliced.join(starts, [ACCOUNT, SLICE])
+        .withColumn("_run", group_hash([ACCOUNT, SLICE]))
+        .withColumn("_sum", F.col("opening") + F.sum("change").over(so_far))
+        .withColumn("_breaches", F.count_if(F.expr("_sum < floor")).over(so_far))
+    )
+    clear = summed.where("_breaches = 0").selectExpr(*rows.columns, "false", "_sum")
     return (
-        rows.withColumn("_run", group_hash([ACCOUNT, part]))
-        .withColumn("_first", F.row_number().over(Window.partitionBy(*run).orderBy(*order)) == 1)
-        .sortWithinPartitions(*run, *order)
-        .drop("_run")
+        summed.where("_breaches > 0")
+        .withColumn("_before", _replayed_balance(replayed))
+        .withColumn("refused", F.expr("_before + change < floor"))
+        .selectExpr(*rows.columns, "refused", "if(refused, _before, _before + change) AS balance")
+        .union(clear)
     )
 
 
-def _replay_rows(runs: DataFrame, kept: StructType) -> DataFrame:
-    """The kept columns with `refused` and `balance`. A task holds one Arrow batch at a time."""
-    names = kept.names
+def _replayed_balance(replayed: Accumulator) -> Column:
+    """The balance before each row, for runs that lie in order from their first refusal on."""
 
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def replay(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         balance = 0
-        for batch in batches:
-            firsts, openings, floors, changes = (
-                batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in ("_first", "opening", "floor", "change")
-            )
-            refusals, balances = [], []
-            for first, opening, floor, change in zip(firsts, openings, floors, changes):
-                if first:
-                    balance = opening
-                refused = balance + change < floor
-                if not refused:
-                    balance += change
-                refusals.append(refused)
+        for columns in batches:
+            balances = []
+            lists = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
+            for is_first, summed_before, floor, change in zip(*lists):
+                if is_first:
+                    balance = summed_before
                 balances.append(balance)
-            yield (
-                batch.select(names)
-                .append_column("refused", pa.array(refusals, pa.bool_()))
-                .append_column("balance", pa.array(balances, pa.int64()))
-            )
+                if balance + change >= floor:
+                    balance += change
+            replayed.add(len(balances))
+            yield pa.array(balances, pa.int64())
 
-    added = StructType.fromDDL("refused boolean, balance long")
-    return runs.mapInArrow(replay, StructType([*kept, *added]))
+    inputs = map(F.expr, ["_breaches = 1 AND _sum < floor", "_sum - change", "floor", "change"])
+    # A result depends on the rows before it, so Spark must not move a filter ahead of this.
+    return F.arrow_udf(replay, "long").asNondeterministic()(*inputs)
 
 
-def _replay_blocks(runs: DataFrame) -> DataFrame:
-    """Replace each block's changes by the balance before and after them and their refusals."""
+@dataclass
+class _Walk:
+    """A hot account's slices that are still `ahead`, and its balance before the first of them."""
 
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = 0
-        for batch in batches:
-            blocks = batch.drop_columns("changes").to_pylist()
-            for block, changes in zip(blocks, batch["changes"]):
-                if block["_first"]:
-                    balance = block["opening"]
-                before, floor, refusals = balance, block["floor"], 0
-                for change in changes.values.to_numpy().tolist():
-                    if balance + change >= floor:
-                        balance += change
-                    else:
-                        refusals += 1
-                block.update(before=before, after=balance, refusals=refusals)
-            yield pa.RecordBatch.from_pylist(blocks, _REPLAYED_BLOCK)
-
-    return runs.mapInArrow(replay, from_arrow_schema(_REPLAYED_BLOCK))
+    balance: int = 0
+    floor: int = 0
+    ahead: deque[Row] = field(default_factory=deque)
+    openings: dict[int, int] = field(default_factory=dict)
 
+    def pass_slice(self, closing: int) -> None:
+        self.openings[self.ahead.popleft()[SLICE]] = self.balance
+        self.balance = closing
 
-@dataclass
-class _Leg:
-    """A stretch of one hot account, and what its latest replay found."""
-
-    account: str
-    number: int
-    floor: int
-    opening: int
-    replayed_from: int | None = None
-    closing: int = 0
-    refusals: int = 0
-    slice_openings: dict[int, int] = field(default_factory=dict)
-
-    def expected_closing(self) -> int:
-        """Exact if the leg was replayed from its present opening balance, otherwise a guess.
-
-        A leg that hit the floor has mostly forgotten where it began; any other shifts with it.
-        """
-        if self.replayed_from == self.opening or self.refusals:
-            return self.closing
-        return max(self.floor, self.closing + self.opening - self.replayed_from)
-
-
-def _slice_openings(rows: DataFrame, accounts: DataFrame, hot: HotGroups) -> DataFrame:
-    """The exact balance at the start of each hot slice. `skew.MAX_SLICES` bounds every collect."""
-    blocks = materialize(_packed_changes(rows, hot))
-    found = (
-        blocks.select(ACCOUNT, "leg")
-        .distinct()
-        .join(accounts.where(hot.contain_row()), ACCOUNT)
-        .select(ACCOUNT, "leg", "floor", "opening")
+    def reach_a_refusal(self) -> bool:
+        """Pass the slices that stay above the floor; whether any slice is left."""
+        while self.ahead and self.balance + self.ahead[0].lowest >= self.floor:
+            self.pass_slice(self.balance + self.ahead[0].total)
+        return bool(self.ahead)
+
+
+def _slice_openings(
+    rows: DataFrame, accounts: DataFrame, hot: HotGroups, replayed: Accumulator
+) -> list[tuple[str, int, int, int]]:
+    """The exact start of each hot slice. `skew.MAX_SLICES` bounds all that is collected.
+
+    Each round replays one leg of every account that has reached a refusal, side by side.
+    """
+    blocks = materialize(_packed_changes(rows, hot), partition_by=["leg"])
+    slices = blocks.groupBy(ACCOUNT, SLICE, "leg").agg(
+        F.sum("total").alias("total"), F.min(F.expr("before + lowest")).alias("lowest")
     )
-    legs = [_Leg(*leg) for leg in sorted(found.collect())]
-
-    while stale := [leg for leg in legs if leg.replayed_from != leg.opening]:
-        _replay_legs(blocks, stale)
-        for earlier, later in pairwise(legs):
-            if earlier.account == later.account:
-                later.opening = earlier.expected_closing()
-
-    openings = [
-        (leg.account, number, opening, leg.floor)
-        for leg in legs
-        for number, opening in leg.slice_openings.items()
+    walks: dict[str, _Walk] = defaultdict(_Walk)
+    for each in sorted(slices.join(accounts.where(hot.contain_row()), ACCOUNT).collect()):
+        walk = walks[each[ACCOUNT]]
+        walk.balance, walk.floor = each.opening, each.floor
+        walk.ahead.append(each)
+
+    while stuck := {account: walk for account, walk in walks.items() if walk.reach_a_refusal()}:
+        for account, _, closing in sorted(_replay_legs(blocks, stuck, replayed).collect()):
+            walks[account].pass_slice(closing)
+    return [
+        (account, number, opening, walk.floor)
+        for account, walk in walks.items()
+        for number, opening in walk.openings.items()
     ]
-    return _starts_table(rows, SLICE, openings)
 
 
 def _packed_changes(rows: DataFrame, hot: HotGroups) -> DataFrame:
+    """Blocks of ordered `changes` with `total`, `lowest` sum and the slice's sum `before`."""
     # Slice numbers go up in twos, as the even ones are kept for the cuts themselves.
     numbers_per_leg = 2 * max(1, LEG_ROWS.value(rows.sparkSession) // hot.slice_rows)
     in_slice = Window.partitionBy(ACCOUNT, SLICE).orderBy(*hot.order)
+    before = F.expr("min_by(summed - change, place)")
     return (
         hot.hot_slices(rows)
-        .withColumn("place", F.row_number().over(in_slice))
+        .withColumns(
+            {"place": F.row_number().over(in_slice), "summed": F.sum("change").over(in_slice)}
+        )
         .groupBy(ACCOUNT, SLICE, F.expr(f"place div {BLOCK_ROWS}").alias("block"))
-        .agg(F.expr("sort_array(collect_list(struct(place, change))).change").alias("changes"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, change))).change").alias("changes"),
+            F.sum("change").alias("total"),
+            (F.min("summed") - before).alias("lowest"),
+            before.alias("before"),
+        )
         .withColumn("leg", F.expr(f"{SLICE} div {numbers_per_leg}"))
     )
 
 
-def _replay_legs(blocks: DataFrame, legs: list[_Leg]) -> None:
-    """Replay the legs side by side, each from its present opening balance."""
-    starts = [(leg.account, leg.number, leg.opening, leg.floor) for leg in legs]
-    started = blocks.join(F.broadcast(_starts_table(blocks, "leg", starts)), [ACCOUNT, "leg"])
-    slices = (
-        _replay_blocks(_in_runs(started, "leg", [SLICE, "block"]))
-        .groupBy(ACCOUNT, "leg", SLICE)
-        .agg(F.min_by("before", "block"), F.max_by("after", "block"), F.sum("refusals"))
+def _replay_legs(blocks: DataFrame, walks: dict[str, _Walk], replayed: Accumulator) -> DataFrame:
+    """The `closing` balance of each slice, from where each walk stands to the end of that leg."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        balances, closings = {}, {}
+        for batch in batches:
+            for block, changes in zip(batch.drop_columns("changes").to_pylist(), batch["changes"]):
+                balance, floor = balances.get(block[ACCOUNT], block["opening"]), block["floor"]
+                if balance + block["lowest"] >= floor:
+                    balance += block["total"]
+                else:
+                    replayed.add(len(changes))
+                    for change in changes.values.to_numpy().tolist():
+                        if balance + change >= floor:
+                            balance += change
+                balances[block[ACCOUNT]] = balance
+                closings[block[ACCOUNT], block[SLICE]] = block | {"closing": balance}
+        yield pa.RecordBatch.from_pylist(list(closings.values()), _CLOSINGS)
+
+    starts = [
+        (account, walk.ahead[0].leg, walk.ahead[0][SLICE], walk.balance, walk.floor)
+        for account, walk in walks.items()
+    ]
+    columns = f"{ACCOUNT} string, leg long, first_slice int, opening long, floor long"
+    legs = constant_rows(blocks.sparkSession, starts, columns)
+    return (
+        blocks.where(F.col("leg").isin([walk.ahead[0].leg for walk in walks.values()]))
+        .join(F.broadcast(legs), [ACCOUNT, "leg"])
+        .where(F.col(SLICE) >= F.col("first_slice"))
+        .repartition(ACCOUNT)
+        .sortWithinPartitions(ACCOUNT, SLICE, "block")
+        .mapInArrow(replay, from_arrow_schema(_CLOSINGS))
     )
-    by_key = {(leg.account, leg.number): leg for leg in legs}
-    for leg in legs:
-        leg.replayed_from, leg.refusals = leg.opening, 0
-    for account, number, slice_number, before, after, refusals in sorted(slices.collect()):
-        leg = by_key[account, number]
-        leg.slice_openings[slice_number] = before
-        leg.closing = after
-        leg.refusals += refusals
-
-
-def _starts_table(like: DataFrame, part: str, starts: list[tuple]) -> DataFrame:
-    schema = f"{ACCOUNT} string, {part} int, opening long, floor long"
-    return constant_rows(like.sparkSession, starts, schema)

@@ -33,7 +33,7 @@ BROADCAST_BYTES = Setting("spark.tillbook.broadcastBytes", 16 * 1024 * 1024)
 # The smallest slice that a hot group is cut into.
 SLICE_ROWS = Setting("spark.tillbook.sliceRows", 25_000)
 # How many of one account's balance changes, at eight bytes each, a task replays in one go.
-LEG_ROWS = Setting("spark.tillbook.legRows", 16_000_000)
+LEG_ROWS = Setting("spark.tillbook.legRows", 2_000_000)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
