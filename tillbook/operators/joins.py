@@ -16,14 +16,18 @@ from tillbook.sources.scratch import is_small, materialize
 
 # Salts fall on tasks by hash, so it takes several small ones per task to even out.
 SALTS_PER_SLICE = 8
+# Null is no value of these keys. Joining them with plain equality lets Spark reuse a partitioning.
+_IDS = {"transaction_id", "customer_id", "branch_code", "file_name", "_salt"}
 
 
 def join_on_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which null matches null, as it does in a `groupBy`."""
+    """An equi-join in which null matches null, as it does in a `groupBy`, except for ids."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    condition = " AND ".join(
+        f"{key} {'=' if key in _IDS else '<=>'} {other}" for key, other in renamed.items()
+    )
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
@@ -35,7 +39,7 @@ def broadcast_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     rows come back than the batch has.
     """
     if not is_small(table) and is_small(rows):
-        wanted = F.broadcast(rows.select(*keys))
+        wanted = F.broadcast(rows.select(*keys).distinct())
         table = materialize(join_on_equal(table, wanted, keys, "left_semi"))
     return F.broadcast(table) if is_small(table) else None
 

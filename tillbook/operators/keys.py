@@ -23,7 +23,8 @@ def with_membership(rows: DataFrame, column: str, table: DataFrame, flag: str) -
         marked = matches.withColumn(flag, F.lit(True))
         return join_on_equal(rows, marked, [column], "left").fillna({flag: False})
     strangers = measured(rows.select(column).distinct().join(members, column, "left_anti"))
-    return lookup(rows, strangers.withColumn(flag, F.lit(False)), [column]).fillna({flag: True})
+    marked = lookup(rows, strangers.withColumn(flag, F.lit(False)), [column])
+    return marked.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
 
 
 def _stored_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

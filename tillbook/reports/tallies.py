@@ -6,28 +6,26 @@ the sum of those. A single transaction is a tally too, so a report reads the sam
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tillbook.functions.banking import has_amount
 from tillbook.functions.money import total
-from tillbook.schemas import TOTAL, TRANSACTIONS, Table
+from tillbook.schemas import TRANSACTIONS
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DataDir, has_table, on_top, read_table
+from tillbook.sources.tables import DataDir, on_top, read_table
 
 TALLY_KEY = ["customer_id", "customer_name", "transaction_type", "status", "is_outlier"]
-TALLIES = Table(
-    "customer_tallies",
-    StructType([TRANSACTIONS.schema[name] for name in TALLY_KEY])
-    .add("transactions", LongType())
-    .add("amounts", LongType())
-    .add("amount", TOTAL),
-)
+
+
+class TalliedBooks(list):
+    """Data folders together with the summed tallies of their fact table."""
+
+    tallies: DataFrame
 
 
 def read_tallies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The books' summed tallies if they have them, and otherwise one tally per transaction."""
-    if has_table(spark, data_dir, TALLIES):
-        return read_table(spark, data_dir, TALLIES)
+    """The tallies that came with the books, or else one tally per transaction."""
+    if isinstance(data_dir, TalliedBooks):
+        return data_dir.tallies
     return read_table(spark, data_dir, TRANSACTIONS).select(
         *TALLY_KEY,
         F.lit(1).alias("transactions"),
@@ -36,7 +34,7 @@ def read_tallies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
-def with_summed_tallies(spark: SparkSession, data_dir: DataDir) -> DataDir:
+def with_summed_tallies(spark: SparkSession, data_dir: DataDir) -> TalliedBooks:
     """The books with their tallies summed once, for the reports that are about to run."""
     summed = (
         read_tallies(spark, data_dir)
@@ -47,4 +45,6 @@ def with_summed_tallies(spark: SparkSession, data_dir: DataDir) -> DataDir:
             total("amount").alias("amount"),
         )
     )
-    return on_top({TALLIES.name: materialize(summed)}, data_dir)
+    books = TalliedBooks(on_top({}, data_dir))
+    books.tallies = materialize(summed)
+    return books
