@@ -49,6 +49,12 @@ def first_day(month: str) -> date:
     return date.fromisoformat(f"{month}-01")
 
 
+def in_month(month: str) -> Column:
+    """Whether a transaction is in a month (yyyy-MM), in a form that a scan can skip by."""
+    start = F.lit(first_day(month))
+    return F.col("transaction_date").between(start, F.last_day(start)) & (F.col("month") == start)
+
+
 def month_label(day: Column | str = "month") -> Column:
     return F.date_format(day, "yyyy-MM")
 

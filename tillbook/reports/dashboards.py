@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import has_status
-from tillbook.functions.dates import first_day, month_label
+from tillbook.functions.dates import in_month, month_label
 from tillbook.functions.money import ratio, total
 from tillbook.operators.summaries import listing, with_total_row
 from tillbook.reports.customers import biggest_spender_first
@@ -29,9 +29,7 @@ TOP_CUSTOMERS = 10
 def apply_slicers(rows: DataFrame, month: str | None, city: str | None = None) -> DataFrame:
     """Restrict transactions to a month (yyyy-MM) and a city, in a form that Parquet can skip by."""
     if month is not None:
-        start = F.lit(first_day(month))
-        in_month = F.col("transaction_date").between(start, F.last_day(start))
-        rows = rows.where(in_month & (F.col("month") == start))
+        rows = rows.where(in_month(month))
     if city is not None:
         rows = rows.where(F.col("city") == city)
     return rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.banking import is_spend
-from tillbook.functions.dates import month_label
+from tillbook.functions.dates import in_month, month_label
 from tillbook.functions.money import rounded_ratio, total
 from tillbook.operators.joins import lookup_for_sums
 from tillbook.reports.customers import biggest_spender_first, read_customers_with_region
@@ -32,9 +32,10 @@ def with_region(parts: DataFrame, data_dir: DataDir, *measures: str) -> DataFram
     return lookup_for_sums(parts, regions, "customer_id", measures)
 
 
-def monthly_view(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The rows of `v_monthly_summary`."""
-    spend = read_spend(spark, data_dir).selectExpr(
+def monthly_view(spark: SparkSession, data_dir: DataDir, month: str | None = None) -> DataFrame:
+    """The rows of `v_monthly_summary`, or those of one month."""
+    spend = read_spend(spark, data_dir)
+    spend = (spend if month is None else spend.where(in_month(month))).selectExpr(
         "customer_id", "month", "category", "1 AS transactions", "amount"
     )
     return (
@@ -83,8 +84,8 @@ def monthly_region_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def largest_totals(summary: DataFrame, month: str = REPORT_MONTH, top: int = 5) -> DataFrame:
     """One month's largest totals among the rows of `v_monthly_summary`."""
-    in_month = summary.where(F.col("month") == month)
-    return in_month.orderBy(F.desc("total_spend"), "region", "category").limit(top)
+    totals = summary.where(F.col("month") == month)
+    return totals.orderBy(F.desc("total_spend"), "region", "category").limit(top)
 
 
 def top_region_categories(
@@ -92,10 +93,11 @@ def top_region_categories(
 ) -> DataFrame:
     """Query `v_monthly_summary` for one month's largest region and category totals.
 
-    The month filter passes through the view to the scan. If the fact table is stored by month,
-    only that month's folder is read.
+    The whole view is published. Spark can't turn a filter on its month label into a range of
+    dates, so the query gives the view's scan that range itself.
     """
-    return largest_totals(monthly_region_summary(spark, data_dir), month, top)
+    monthly_region_summary(spark, data_dir)
+    return largest_totals(monthly_view(spark, data_dir, month), month, top)
 
 
 def _highest_in_view(spark: SparkSession, top: int) -> DataFrame:
