@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -36,6 +37,7 @@ def local_session() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -178,10 +180,10 @@ def stop_at_write(table_name: str, tag: str = "") -> Iterator[None]:
     """Expect the job in the block to die just as it is about to write the named output table."""
     write = OutputTable._write
 
-    def interrupted(table: OutputTable, rows: DataFrame, kind: str, write_tag: str) -> DataFrame:
+    def interrupted(table: OutputTable, rows: DataFrame, kind: str, write_tag: str, *marks):
         if table.path.endswith(f"/{table_name}") and write_tag.endswith(tag):
             raise Stopped("killed for the test")
-        return write(table, rows, kind, write_tag)
+        return write(table, rows, kind, write_tag, *marks)
 
     with patch.object(OutputTable, "_write", interrupted):
         with pytest.raises((Stopped, StreamingQueryException), match="killed for the test"):
@@ -196,3 +198,8 @@ def csv_files(spark: SparkSession, output_dir: str, name: str) -> list[list[str]
     """The lines of each file of a CSV output."""
     (folder,) = OutputFolder(spark, output_dir).csv(name).folders()
     return [path.read_bytes().decode().split("\n")[:-1] for path in Path(folder).glob("*.csv")]
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files that any tool would find below a folder."""
+    return set(Path(folder).rglob("*.parquet"))

@@ -12,7 +12,7 @@ from tests.books import NO_BREAK_SPACE, money, raw_row, transaction
 from tests.support import assert_matches_sql, assert_same_rows, settings, write_rows
 from tillbook import plans, quality
 from tillbook.cleaning import rules
-from tillbook.cleaning.admission import admitted, check_raw_rows
+from tillbook.cleaning.admission import admitted, check_parsed_rows
 from tillbook.operators.dedup import count_copies
 from tillbook.schemas import CUSTOMERS, STAGING
 from tillbook.sources.default_rules import CATEGORIES, SPELLINGS
@@ -95,9 +95,11 @@ def test_no_generated_method_is_too_long_for_the_jvm_to_compile(spark, odd_books
     staging = read_table(spark, odd_books, STAGING)
     spellings = rules.read_spellings(spark, odd_books)
     medians = materialize(rules.staging_medians(staging, spellings))
-    checked = check_raw_rows(staging, read_table(spark, odd_books, CUSTOMERS))
-    cleaned = rules.clean(count_copies(admitted(checked)), spellings, medians)
+    parsed = rules.parse(count_copies(staging), spellings)
+    checked = check_parsed_rows(parsed, read_table(spark, odd_books, CUSTOMERS))
+    cleaned = rules.repair(admitted(materialize(checked)), medians)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         with redirect_stdout(io.StringIO()) as code:
+            checked.explain("codegen")
             cleaned.explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000

@@ -62,7 +62,7 @@ def test_files_with_other_names_are_staged_first(spark, landing, out):
 
     main(["stage_csv_files", "--data", str(landing), "--output", out, "--staging", "*day.txt.gz"])
     main(["load_staging_csv", "--data", out, "--output", out])
-    loaded = written(spark, out, "raw_transactions_staging").select("line_no", "amount")
+    loaded = written(spark, out, "delivered_staging").select("line_no", "amount")
     assert_same_rows(loaded, [(2, "₹1,000.50"), (3, None)])
 
 

@@ -3,6 +3,8 @@
 The dirty raw values in these tests are made up.
 """
 
+import gzip
+import os
 from collections import Counter
 from datetime import date
 
@@ -22,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     csv_files,
+    data_files,
     plan_of,
     stop_at_write,
     write_books,
@@ -32,7 +35,7 @@ from tillbook.operators.dedup import count_copies
 from tillbook.plans.publishing import RepeatedKey
 from tillbook.schemas import STAGING, STAR_TABLES, TRANSACTIONS
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import SchemaMismatch, read_table
+from tillbook.sources.tables import ChangedInput, SchemaMismatch, read_table
 
 
 def lines_of(file_name, kind, *records):
@@ -100,6 +103,20 @@ def test_a_later_delivery_adds_only_its_own_files(spark, tmp_path, out):
     assert written(spark, out, "bank_customers").first().customer_name == "Rao"
 
 
+def test_a_changed_file_is_loaded_anew_and_an_unchanged_one_not_opened(spark, tmp_path, out):
+    branches, raw = tmp_path / "branches [1%].csv", tmp_path / "raw.csv.gz"
+    branches.write_text("header\nB1,Gate,Sol,North\n")
+    raw.write_bytes(gzip.compress(b"header\n" + b"," * 12))
+    os.utime(raw, (1, 1))
+    plans.load_star_schema(spark, tmp_path, out)
+
+    branches.write_text("header\nB1,Gate,Sol,North\nB2,Quay,Sol,South\n")
+    raw.write_bytes(bytes(raw.stat().st_size))
+    os.utime(raw, (1, 1))
+    result = plans.load_star_schema(spark, tmp_path, out).where("lines_read > 0")
+    assert_same_rows(result, [("branches", 3, 0, 0, 1, 2, 2), ("staging", 1, 0, 0, 0, 1, 1)])
+
+
 def test_the_export_files_hold_the_returned_records(spark, odd_books, empty_books, out):
     plans.export_star_csv(spark, empty_books, out)
     records = plans.export_star_csv(spark, odd_books, out).collect()
@@ -120,14 +137,22 @@ def test_an_export_comes_back_equal(spark, odd_books):
     assert_same_rows(plans.verify_csv_export(spark, odd_books), expected)
 
 
-def test_a_row_that_does_not_come_back_is_counted(spark, tmp_path):
-    rows = [transaction("T1"), transaction("T2", city="two\nlines")]
+def test_line_feeds_come_back_and_a_row_that_does_not_is_counted(spark, tmp_path):
+    rows = [transaction("T1", customer_name=""), transaction("T2", city='two\n"lines"\r\n')]
     result = plans.verify_csv_export(spark, write_books(tmp_path, bank_transactions=rows))
     assert_same_rows(
         result, [("branches", 0, 0, 0, 0), ("customers", 0, 0, 0, 0), ("transactions", 2, 1, 1, 0)]
     )
 
 
+def test_after_a_rerun_a_plain_reader_finds_each_exported_row_once(spark, odd_books, out):
+    for _ in range(2):
+        plans.export_star_csv(spark, odd_books, out)
+    for kind, table in STAR_TABLES.items():
+        found = spark.read.csv(f"{out}/{kind}_csv", header=True, escape='"').select(table.key)
+        assert_same_rows(found, read_table(spark, odd_books, table).select(table.key))
+
+
 def partition_filters(plan):
     return plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
 
@@ -147,6 +172,29 @@ def test_the_monthly_layout_keeps_every_row_and_prunes_reads(spark, odd_books, o
     assert_matches_sql(through_view, reports.top_region_categories, odd_books)
     assert "2024-12" in partition_filters(plan_of(through_view))
 
+    leap_days = {"first_date": "2024-02-29", "last_date": "2024-03-01"}
+    found = plans.find_transactions(spark, out, **leap_days)
+    assert {row.transaction_date.isoformat() for row in found.collect()} == set(leap_days.values())
+    assert "2024-02-01" in partition_filters(plan_of(found))
+
+
+def test_one_month_of_the_view_reads_a_range_of_dates_from_a_plain_table(spark, odd_books):
+    plan = plan_of(reports.top_region_categories(spark, odd_books))
+    assert "GreaterThanOrEqual(transaction_date,2024-12-01)" in plan
+    assert "LessThanOrEqual(transaction_date,2024-12-31)" in plan
+    assert_matches_sql(spark.table("v_monthly_summary"), reports.monthly_region_summary, odd_books)
+
+
+def test_jobs_in_the_data_folder_keep_the_books_whole_and_divided_by_month(spark, tmp_path):
+    books = write_books(tmp_path, **odd_rows(seed=3))
+    posted = read_table(spark, books, TRANSACTIONS).collect()
+    plans.read_transactions_csv(spark, books, books)
+    plans.store_transactions_by_month(spark, books, books, month="2024-02")
+    plans.store_transactions_by_month(spark, books, books)
+    assert_same_rows(read_table(spark, books, TRANSACTIONS), posted)
+    february = plans.find_transactions(spark, books, month="2024-02")
+    assert "2024-02-01" in partition_filters(plan_of(february))
+
 
 def test_rewriting_one_month_leaves_the_others(spark, tmp_path, out):
     def books(name, amount):
@@ -188,7 +236,7 @@ def test_cleaning_by_hand(spark, tmp_path, out):
         plans.clean_transactions(spark, books, out)
 
     cleaned = written(spark, out, "cleaned_transactions")
-    assert cleaned.count() == 4
+    assert cleaned.count() == spark.read.parquet(f"{out}/cleaned_transactions").count() == 4
     assert cleaned.where("transaction_id = 'R5'").first().asDict() == transaction(
         "R5",
         3,
@@ -219,7 +267,7 @@ def test_cleaned_rows_are_inserted_once(spark, odd_books, out):
     added = plans.clean_and_insert_transactions(spark, odd_books, out).count()
     assert plans.clean_and_insert_transactions(spark, odd_books, out).count() == 0
     facts = written(spark, out, TRANSACTIONS.name)
-    assert posted.exceptAll(facts).isEmpty()
+    assert posted.exceptAll(facts.select(*posted.columns)).isEmpty()
     reported = written(spark, out, "insert_counts").first().rows_total
     assert facts.count() == posted.count() + added == reported
 
@@ -271,13 +319,58 @@ def test_a_merge_that_is_stopped_or_repeated_changes_nothing(spark, odd_books, o
         return read_table(spark, [out, odd_books], TRANSACTIONS).collect()
 
     posted = current()
-    with stop_at_write(TRANSACTIONS.name):
+    with stop_at_write(TRANSACTIONS.name, "merge_after_1"):
         plans.upsert_transactions(spark, odd_books, out)
     assert_same_rows(current(), posted)
     result = plans.upsert_transactions(spark, odd_books, out)
     assert_matches_sql(result, plans.upsert_transactions, odd_books)
+    merged = result.drop("row_source").collect()
     plans.upsert_transactions(spark, odd_books, out)
-    assert_same_rows(current(), result.drop("row_source"))
+    assert_same_rows(current(), merged)
+    stored = spark.read.parquet(f"{out}/{TRANSACTIONS.name}")
+    assert_same_rows(stored.select(*TRANSACTIONS.columns), merged)
+
+
+def test_a_merge_leaves_the_files_of_months_that_lose_no_row(spark, tmp_path):
+    def month(number):
+        return {"transaction_date": date(2024, number, 9)}
+
+    books = write_books(
+        tmp_path,
+        bank_customers=[customer()],
+        bank_transactions=[transaction(f"T{n}", n, **month(n)) for n in (1, 2, 3)],
+        incoming_transactions=[arrival(1, "T2", 20, **month(3)), arrival(2, "T4", 4, **month(1))],
+    )
+    plans.store_transactions_by_month(spark, books, books)
+    before = data_files(tmp_path / TRANSACTIONS.name)
+    result = plans.upsert_transactions(spark, books, books).select("amount", "row_source")
+    sources = {1: "kept", 3: "kept", 4: "added", 20: "replaced"}
+    assert_same_rows(result, [(money(amount), source) for amount, source in sources.items()])
+    rewritten = before - data_files(tmp_path / TRANSACTIONS.name)
+    assert {file.parent.name for file in rewritten} == {"month=2024-02-01"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.insert_ignore_transactions,
+        plans.upsert_transactions,
+        plans.clean_and_insert_transactions,
+    ],
+)
+def test_a_reused_output_folder_refuses_a_changed_fact_table(spark, tmp_path, out, job):
+    def books(*ids):
+        return write_books(
+            tmp_path,
+            bank_customers=[customer()],
+            bank_transactions=map(transaction, ids),
+            incoming_transactions=[arrival(1, "T1", 5), arrival(2, "T9")],
+        )
+
+    job(spark, books("T1"), out)
+    job(spark, books("T1"), out)
+    with pytest.raises(ChangedInput, match="another bank_transactions"):
+        job(spark, books("T1", "T2", "T3"), out)
 
 
 def test_a_refresh_rewrites_only_the_affected_months(spark, tmp_path, out):
@@ -305,9 +398,9 @@ def test_a_refresh_rewrites_only_the_affected_months(spark, tmp_path, out):
     for _ in range(2):
         result = plans.refresh_monthly_summary(spark, books, out)
         assert_same_rows(result.drop("region", "category"), expected)
-        layouts.append(stored.folders())
+        layouts.append(data_files(stored.path))
     assert layouts[0] == layouts[1]
-    assert [folder[-10:] for folder in layouts[0] if "-full-" in folder] == ["2024-01-01"]
+    assert [f.parent.name for f in layouts[0] if "-full-" in str(f)] == ["month=2024-01-01"]
 
 
 def test_the_suite_runs_named_reports_and_resumes(spark, odd_books, out):
@@ -324,6 +417,8 @@ def test_the_suite_runs_named_reports_and_resumes(spark, odd_books, out):
     for name, _ in manifest.collect():
         assert_matches_sql(written(spark, out, name), getattr(reports, name), odd_books)
     assert_matches_sql(spark.table("v_monthly_summary"), reports.monthly_region_summary, odd_books)
+    counts = [row.transaction_count for row in written(spark, out, "status_share").collect()]
+    assert counts == sorted(counts, reverse=True)
 
 
 def test_the_suite_refuses_unknown_reports_and_changed_tables(spark, odd_books, out):

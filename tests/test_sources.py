@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,14 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.books import customer, transaction
-from tests.support import assert_same_rows, settings, write_books
+from tests.support import Stopped, assert_same_rows, data_files, settings, write_books
 from tillbook.schemas import CUSTOMERS, TRANSACTIONS
 from tillbook.session import run_together
-from tillbook.sources import outputs
-from tillbook.sources.csv_files import read_lines
-from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.csv_files import read_lines, typed_records
+from tillbook.sources.outputs import OutputFolder, OutputTable
 from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.tables import SchemaMismatch, check_schema, read_table
+from tillbook.streaming import changes
 
 
 def ids(table, **options):
@@ -52,36 +53,49 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
     assert ids(table) == [0, 1, 2]
 
 
-def test_replacing_deletes_nothing(spark, out):
-    stranger = Path(out, "numbers", "notes.txt")
+def test_a_plain_reader_sees_only_current_rows_yet_nothing_is_deleted(spark, out):
+    stranger = Path(out, "numbers", "_notes.txt")
     stranger.parent.mkdir(parents=True)
     stranger.write_text("not ours")
+    OutputFolder(spark, out).table("numbers").replace(spark.range(2), "first")
     table = OutputFolder(spark, out).table("numbers")
-    first = table.replace(spark.range(2))
     table.replace(spark.range(1))
-    assert first.count() == 2 and stranger.exists()
+    table.append(spark.range(5, 6))
+    assert sorted(row.id for row in spark.read.parquet(table.path).collect()) == [0, 5]
+    assert table.read_tag("first").count() == 2 and stranger.exists()
+
+
+def test_a_stop_before_the_old_rows_are_moved_out_is_made_up_for(spark, out):
+    table = OutputFolder(spark, out).table("numbers")
+    table.replace(spark.range(2))
+    with patch.object(OutputTable, "_retire", side_effect=Stopped), pytest.raises(Stopped):
+        table.replace(spark.range(1), "next")
+    assert ids(table) == [0]
+    table.replace(spark.range(1), "next")
+    assert spark.read.parquet(table.path).count() == 1
 
 
-def test_a_stream_removes_only_stale_writes_of_its_own_run(spark, out, monkeypatch):
-    monkeypatch.setattr(outputs, "KEPT_WRITES", 1)
+def test_a_stream_removes_only_stale_writes_of_its_own_run(spark, out):
     OutputFolder(spark, out).table("numbers").advance(spark.range(1), "earlier")
     table = OutputFolder(spark, out).table("numbers")
     for batch in range(4):
         table.advance(spark.range(batch), str(batch))
-    left = sorted(folder.name.rpartition("-")[2] for folder in Path(table.path).iterdir())
-    assert left == ["2", "3", "earlier"] and ids(table) == [0, 1, 2]
+    assert [write.tag for write in table.history()] == ["earlier", "3"] and ids(table) == [0, 1, 2]
 
 
-def test_merging_the_writes_of_a_history_loses_and_repeats_nothing(spark, out, monkeypatch):
-    monkeypatch.setattr(outputs, "KEPT_WRITES", 0)
-    monkeypatch.setattr(outputs, "MERGE_AFTER", 3)
-    table = OutputFolder(spark, out).table("numbers", "id long")
-    for batch in range(7):
+def test_changes_are_appended_until_enough_of_them_are_folded_in(spark, out, monkeypatch):
+    monkeypatch.setattr(changes, "FOLD_AT_WRITES", 3)
+    stored = OutputFolder(spark, out).table("numbers", "id long")
+    table = changes.ChangedTable(stored, lambda rows: rows.distinct())
+    table.add(spark.range(50_000), "start")
+    writes = []
+    for batch in range(5):
         for _ in range(2):
-            table.accumulate(spark.range(batch, batch + 1), str(batch))
-            assert ids(table, without=str(batch)) == list(range(batch))
-        assert len(list(Path(table.path).iterdir())) <= 3
-    assert ids(table) == list(range(7))
+            table.add(spark.range(-batch - 1, 1, numPartitions=1), str(batch))
+        writes.append(len(stored.writes()))
+        assert table.read().count() == 50_001 + batch
+    table.add(spark.range(25_000), "large")
+    assert writes == [2, 3, 4, 1, 2] and stored.tags() == ["large"]
 
 
 def test_reading_an_unwritten_table_without_a_schema_fails(spark, out):
@@ -93,11 +107,15 @@ def test_months_are_rewritten_or_emptied_one_by_one(spark, out):
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
     table = OutputFolder(spark, out).monthly("numbers", "month date, id long")
     table.replace(spark.createDataFrame([(january, 1), (february, 2), (march, 3)], table.schema))
-    before = table.folders()
-    changes = spark.createDataFrame([(january, 10), (february, 20)], table.schema)
-    table.replace_months(changes, [february, march])
-    assert_same_rows(table.read(), [(january, 1), (february, 20)])
-    assert before[0] in table.folders()
+    before = data_files(table.path)
+    rows = spark.createDataFrame([(january, 10), (february, 20)], table.schema)
+    table.replace_months(rows, [february, march])
+    expected = [(january, 1), (january, 10), (february, 20)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.read.parquet(table.path).select("month", "id"), expected)
+    assert {file.parent.name for file in before & data_files(table.path)} == {"month=2024-01-01"}
+    table.replace(rows)
+    assert_same_rows(spark.read.parquet(table.path).select("month", "id"), rows)
 
 
 def test_the_first_data_folder_with_a_table_supplies_it(spark, tmp_path, out):
@@ -124,10 +142,35 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        numbered = read_lines(spark, str(tmp_path), "staging")
+        numbered = read_lines(spark, {"staging": [str(tmp_path)]})
     assert_same_rows(numbered.select("line_no", "line_text"), list(enumerate(lines, start=1)) * 2)
 
 
+def test_quoted_line_breaks_stay_in_their_record_and_a_stray_quote_costs_one_line(spark, tmp_path):
+    # The file's content is made up for the test.
+    records = [
+        "code,name,city,region",
+        'B1,"two\r\nlines","and\n\n""three""",North',
+        'B2,"stray,Sol,North',
+        "B3,Plain,Sol,North",
+        'B4,"ends with a break\n",Sol,North',
+        'B5,"\n' + "long " * 300 + '\n",Sol,North',
+    ]
+    (tmp_path / "branches.csv").write_bytes("\r\n".join(records).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        lines = read_lines(spark, {"branches": [str(tmp_path)]})
+    assert_same_rows(
+        typed_records(lines, "branches").select("line_no", "branch_name", "city", "reason"),
+        [
+            (2, "two\r\nlines", 'and\n\n"three"', None),
+            (6, None, None, "bad_quoting"),
+            (7, "Plain", "Sol", None),
+            (8, "ends with a break\n", "Sol", None),
+            (10, "\n" + "long " * 300 + "\n", "Sol", None),
+        ],
+    )
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with scratch_scope():
         (rows,) = run_together(spark, lambda: materialize(spark.range(3)))

@@ -6,41 +6,33 @@ Both checks add `reasons`: every fault of the row joined by commas, and empty te
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.rules import has_readable_date
-from tillbook.functions.text import is_blank, names_that_apply, trimmed
+from tillbook.functions.text import names_that_apply
 from tillbook.operators.keys import with_membership
 from tillbook.schemas import TRANSACTIONS
 
 
-def check_raw_rows(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """Check raw rows on their trimmed values; the rows themselves stay as they are."""
-    keyed = raw.withColumn("_customer", trimmed("customer_id"))
-    reasons = names_that_apply(
-        {
-            "missing_id": is_blank("transaction_id"),
-            "missing_name": is_blank("customer_name"),
-            "missing_account_type": is_blank("account_type"),
-            "bad_date": ~has_readable_date(),
-            "unknown_customer": ~F.col("_known"),
-        }
-    )
-    checked = with_membership(keyed, "_customer", customers.select("customer_id"), "_known")
-    return checked.select(*raw.columns, reasons.alias("reasons"))
+def check_parsed_rows(parsed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Check raw rows by their standardised values, which are null if blank or unreadable."""
+    return _check(parsed, customers, "bad_date")
 
 
 def check_arrivals(arrivals: DataFrame, customers: DataFrame) -> DataFrame:
     """Check typed arrivals. Ids compare exactly, and empty text is a value."""
+    return _check(arrivals, customers, "missing_date")
+
+
+def _check(rows: DataFrame, customers: DataFrame, date_fault: str) -> DataFrame:
     reasons = names_that_apply(
         {
             "missing_id": F.isnull("transaction_id"),
             "missing_name": F.isnull("customer_name"),
             "missing_account_type": F.isnull("account_type"),
-            "missing_date": F.isnull("transaction_date"),
+            date_fault: F.isnull("transaction_date"),
             "unknown_customer": ~F.col("_known"),
         }
     )
-    checked = with_membership(arrivals, "customer_id", customers.select("customer_id"), "_known")
-    return checked.select(*arrivals.columns, reasons.alias("reasons"))
+    checked = with_membership(rows, "customer_id", customers.select("customer_id"), "_known")
+    return checked.select(*rows.columns, reasons.alias("reasons"))
 
 
 def admitted(checked: DataFrame) -> DataFrame:

@@ -91,27 +91,30 @@ def standardise(
     return rows
 
 
-def imputation_medians(rows: DataFrame) -> DataFrame:
+def imputation_medians(rows: DataFrame, weight: str = "1") -> DataFrame:
     """The upper `median` amount of each typed `category`, and of all rows under a null category.
 
-    The upper middle value is used so that an imputed amount is one that really occurred.
+    The upper middle value is used so that an imputed amount is one that really occurred. `weight`
+    is SQL for how many rows each stands for.
     """
     # Every amount counts twice: for its category, if it has one, and for the whole table.
     amounts = (
-        rows.selectExpr("category", "amount", "explode(array(false, true)) AS pooled")
+        rows.selectExpr("*", "explode(array(false, true)) AS pooled")
         .where("pooled OR category IS NOT NULL")
-        .selectExpr("if(pooled, NULL, category) AS category", "amount")
+        .selectExpr("if(pooled, NULL, category) AS category", "amount", f"{weight} AS weight")
     )
-    return amounts_at(amounts, ["category"], {"median": UPPER_MEDIAN}).dropna(subset="median")
+    medians = amounts_at(amounts, ["category"], {"median": UPPER_MEDIAN}, "weight")
+    return medians.dropna(subset="median")
 
 
-def staging_medians(staging: DataFrame, spellings: Spellings) -> DataFrame:
-    """The imputation medians that a raw export needs, over all of its rows, copies included.
+def needed_medians(typed: DataFrame, weight: str = "1") -> DataFrame:
+    """The imputation medians of the categories that lack an amount, and so none of pasted notes."""
+    return imputation_medians(typed, weight).where("missing_count > 0")
 
-    Categories that lack no amount are left out, so pasted notes can't make the table large.
-    """
-    amounts = standardise(staging, spellings, ["category", "amount"])
-    return imputation_medians(amounts).where("missing_count > 0")
+
+def staging_medians(staging: DataFrame, spellings: Spellings) -> DataFrame:
+    """The medians that a raw export needs, over all of its rows, copies included."""
+    return needed_medians(standardise(staging, spellings, ["category", "amount"]))
 
 
 def impute_amounts(rows: DataFrame, medians: DataFrame) -> DataFrame:
@@ -132,11 +135,21 @@ def has_wrong_sign(account_type: Column, balance: Column) -> Column:
     return ((account_type == "Credit Card") & (balance < 0)).eqNullSafe(True)
 
 
+def parse(raw: DataFrame, spellings: Spellings) -> DataFrame:
+    """The rows with standardised values, each with its untouched ones in the struct `raw`."""
+    return standardise(raw.withColumn("raw", F.struct(*STAGING.columns)), spellings)
+
+
 def clean(raw: DataFrame, spellings: Spellings, medians: DataFrame) -> DataFrame:
     """Raw rows as the fact table's 14 columns, plus `median_source` and `balance_fixed`."""
+    return repair(standardise(raw, spellings), medians)
+
+
+def repair(typed: DataFrame, medians: DataFrame) -> DataFrame:
+    """The second half of `clean`: fill missing amounts, fix card balances and flag outliers."""
     balance = F.col("balance_after_transaction")
     return (
-        impute_amounts(standardise(raw, spellings), medians)
+        impute_amounts(typed, medians)
         .withColumn("balance_fixed", has_wrong_sign(F.col("account_type"), balance))
         .withColumn(
             "balance_after_transaction", F.when(F.col("balance_fixed"), -balance).otherwise(balance)

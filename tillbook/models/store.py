@@ -8,7 +8,7 @@ from tillbook.sources.outputs import OutputFolder
 
 def save_model(outputs: OutputFolder, name: str, model: PipelineModel) -> None:
     """Make the model the current one under that name, once it is completely written."""
-    outputs.table(name).replace_with(model.save)
+    outputs.table(name).replace_with(lambda folder: model.save(f"{folder}/model"))
 
 
 def load_model(spark: SparkSession, output_dir: str, name: str) -> PipelineModel:
@@ -16,4 +16,4 @@ def load_model(spark: SparkSession, output_dir: str, name: str) -> PipelineModel
     folders = OutputFolder(spark, output_dir).table(name).folders()
     if not folders:
         raise FileNotFoundError(f"no model {name} in {output_dir}")
-    return PipelineModel.load(folders[0])
+    return PipelineModel.load(f"{folders[0]}/model")

@@ -18,16 +18,18 @@ LOWER_QUARTILE = "(n + 3) div 4"
 UPPER_QUARTILE = "(3 * n + 3) div 4"
 
 
-def amounts_at(rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def amounts_at(
+    rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str], weight: str = "1"
+) -> DataFrame:
     """Per group: `amount_count`, `missing_count` and the `amount` at each named position.
 
     The rows are scanned once into a histogram. Counting through its bands finds the band that
     holds a position, and counting through that band finds the amount. The money type bounds both
-    windows, however many rows the group has.
+    windows, however many rows the group has. `weight` is SQL for how many rows each stands for.
     """
     histogram = measured(
         rows.groupBy(*keys, "amount")
-        .agg(F.count("*").alias("repeats"))
+        .agg(F.sum(F.expr(weight)).alias("repeats"))
         .withColumn("band", amount_band(F.col("amount")))
     )
 

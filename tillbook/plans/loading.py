@@ -12,18 +12,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
 from tillbook.operators.keys import with_key_clashes, with_membership
 from tillbook.operators.summaries import row_counts
-from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, STAR_TABLES, Table
+from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, STAR_TABLES, TRANSACTIONS, Table
 from tillbook.session import run_together
 from tillbook.sources.csv_files import (
+    DELIVERED_FILE,
     FILE_PATTERNS,
     REJECTED_LINE,
+    find_files,
+    list_deliveries,
     read_deliveries,
-    read_files,
+    read_lines,
+    read_listed,
     typed_records,
 )
+from tillbook.sources.facts import new_facts
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, working_copy
@@ -52,19 +56,23 @@ def stage_csv_files(
     """
     patterns = dict(zip(FILE_KINDS, (branches, customers, transactions, staging)))
     outputs = OutputFolder(spark, output_dir, "stage_csv_files")
-    lines = outputs.table(CSV_LINES.name).replace(read_files(spark, data_dir, patterns))
+    found = find_files(spark, data_dir, patterns)
+    lines = outputs.table(CSV_LINES.name).replace(read_lines(spark, found))
     return lines.groupBy("file_name", "file_kind").agg(F.count("*").alias("line_count"))
 
 
 def _read_kind(data_dir: DataDir, outputs: OutputFolder, kind: str) -> DataFrame:
-    """Write one kind's well-formed rows, its rejected lines and the number of each."""
+    """Write one kind's well-formed rows, its rejected lines and the number of each.
+
+    The rows go to `delivered_<kind>`, so that they never hide a table of the books.
+    """
     spark, table = outputs.spark, FILE_KINDS[kind]
     records = typed_records(read_deliveries(spark, data_dir, kind), kind)
     good = records.where("reason IS NULL").select(*LINE_KEY, *table.columns)
     bad = records.where("reason IS NOT NULL").select(*REJECTED_LINE)
     loaded, rejected = run_together(
         spark,
-        partial(outputs.table(table.name).replace, good),
+        partial(outputs.table(f"delivered_{kind}").replace, good),
         partial(outputs.table(f"rejected_{kind}_lines").replace, bad),
     )
     counts = row_counts(rows_loaded=loaded, lines_rejected=rejected)
@@ -75,7 +83,7 @@ def _read_kind(data_dir: DataDir, outputs: OutputFolder, kind: str) -> DataFrame
 def read_customers_csv(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Read customer files into a typed table, setting malformed lines aside.
+    """Read customer files into the typed table `delivered_customers`, setting bad lines aside.
 
     A missing opening balance becomes 0.00. Keys are not checked; `load_star_schema` does that.
     """
@@ -86,7 +94,7 @@ def read_customers_csv(
 def read_transactions_csv(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Read cleaned-transaction files into typed fact rows, setting malformed lines aside.
+    """Read cleaned-transaction files into `delivered_transactions`, setting bad lines aside.
 
     A missing outlier flag becomes 0. Keys are not checked; `load_star_schema` does that.
     """
@@ -97,7 +105,7 @@ def read_transactions_csv(
 def load_staging_csv(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Load raw transaction files into the all-text staging table without altering any value."""
+    """Load raw transaction files into the all-text `delivered_staging`, altering no value."""
     outputs = OutputFolder(spark, output_dir, "load_staging_csv")
     return _read_kind(data_dir, outputs, "staging")
 
@@ -108,15 +116,14 @@ def load_star_schema(
     """Append delivered files to the four tables, enforcing types and keys, and reconcile counts.
 
     A run first records the files it hasn't seen as a new delivery, then loads every delivery that
-    has no counts yet. So a restart finishes what was begun and loads no file twice. The result
-    covers all deliveries in the output folder.
+    has no counts yet. So a restart finishes what was begun and loads no file twice. A changed file
+    under an old name is a new one. The result covers all deliveries in the output folder.
     """
     outputs = OutputFolder(spark, output_dir, "load_star_schema")
     counts = outputs.table("load_counts", _LOAD_COUNTS)
-    lines = read_deliveries(spark, data_dir, *FILE_KINDS)
     unloaded, *targets = run_together(
         spark,
-        partial(_unloaded_deliveries, lines, outputs, loaded=set(counts.tags())),
+        partial(_unloaded_deliveries, data_dir, outputs, loaded=set(counts.tags())),
         *(partial(working_copy, outputs, data_dir, table) for table in FILE_KINDS.values()),
     )
     for tag, records in unloaded.items():
@@ -135,20 +142,28 @@ def load_star_schema(
 
 
 def _unloaded_deliveries(
-    lines: DataFrame, outputs: OutputFolder, loaded: set[str]
+    data_dir: DataDir, outputs: OutputFolder, loaded: set[str]
 ) -> dict[str, RecordsByKind]:
     """Record the unseen files as a new delivery, and parse each one that isn't loaded yet."""
-    deliveries = outputs.table("deliveries", "file_name string")
-    unseen = lines.select("file_name").distinct().join(deliveries.read(), "file_name", "left_anti")
+    deliveries = outputs.table("deliveries", DELIVERED_FILE)
+    present = materialize(list_deliveries(outputs.spark, data_dir))
+    # A file that has changed since a stopped run listed it is part of the new delivery instead.
+    listed = {
+        tag: present.join(deliveries.read_tag(tag), present.columns, "left_semi")
+        for tag in deliveries.tags()
+        if tag not in loaded
+    }
+    unseen = present.join(deliveries.read(), present.columns, "left_anti")
     if not unseen.isEmpty():
-        deliveries.append(unseen, f"delivery_{len(deliveries.tags()) + 1}")
+        tag = f"delivery_{len(deliveries.tags()) + 1}"
+        listed[tag] = deliveries.append(unseen, tag)
 
-    def parse(tag: str) -> RecordsByKind:
-        delivered = lookup(lines, deliveries.read_tag(tag), ["file_name"], "inner")
+    def parse(delivery: DataFrame) -> RecordsByKind:
+        delivered = read_listed(data_dir, delivery)
         steps = (partial(materialize, typed_records(delivered, kind)) for kind in FILE_KINDS)
         return dict(zip(FILE_KINDS, run_together(outputs.spark, *steps)))
 
-    return {tag: parse(tag) for tag in deliveries.tags() if tag not in loaded}
+    return {tag: parse(delivery) for tag, delivery in listed.items()}
 
 
 def _load_delivery(records: RecordsByKind, outputs: OutputFolder, tag: str) -> DataFrame:
@@ -171,6 +186,8 @@ def _load_kind(records: DataFrame, kind: str, outputs: OutputFolder, tag: str) -
     table = FILE_KINDS[kind]
     checked = _with_key_faults(records, table, outputs, tag)
     good = checked.where("reason IS NULL").select(*table.columns)
+    if table is TRANSACTIONS:
+        good = new_facts(good, "delivered")
     bad = checked.where("reason IS NOT NULL").select(*REJECTED_LINE)
     loaded, rejected = run_together(
         outputs.spark,

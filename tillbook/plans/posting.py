@@ -27,29 +27,29 @@ from tillbook.operators.summaries import row_counts
 from tillbook.reports.views import SUMMARY_KEY, with_region
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, STAR_TABLES, TRANSACTIONS
 from tillbook.session import constant_rows, run_together
+from tillbook.sources.facts import live_facts, merge_versions, new_facts, with_stored_month
 from tillbook.sources.outputs import MonthlyTable, OutputFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import (
-    DataDir,
-    on_top,
-    read_spend,
-    read_table,
-    version_of,
-    working_copy,
-)
+from tillbook.sources.tables import DataDir, read_spend, read_table, version_of
 
 _SUMMARY = f"month date, region string, category string, {SPEND_PARTS_SCHEMA}"
 
 
-def _checked_arrivals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def checked_arrivals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     customers = read_table(spark, data_dir, CUSTOMERS)
     return check_arrivals(read_table(spark, data_dir, ARRIVALS), customers)
 
 
-def first_unposted(checked: DataFrame, facts: DataFrame) -> DataFrame:
-    """The earliest good arrival of each id that the fact table doesn't hold."""
-    firsts = first_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
-    return without_stored_keys(firsts, facts, "transaction_id")
+def prepare_posting(
+    outputs: OutputFolder, data_dir: DataDir, checked: DataFrame
+) -> tuple[MonthlyTable, DataFrame]:
+    """The fact table to post to, and the arrivals that were written to `quarantined_arrivals`."""
+    facts, quarantined = run_together(
+        outputs.spark,
+        partial(live_facts, outputs, data_dir),
+        partial(outputs.table("quarantined_arrivals").replace, rejected(checked)),
+    )
+    return facts, quarantined
 
 
 def insert_ignore_transactions(
@@ -60,20 +60,18 @@ def insert_ignore_transactions(
     Known ids are ignored, so running this again adds nothing. Writes `quarantined_arrivals`, and
     the numbers of rows added, skipped and rejected to `insert_counts`.
     """
-    checked = _checked_arrivals(spark, data_dir)
+    checked = checked_arrivals(spark, data_dir)
     outputs = OutputFolder(spark, output_dir, "insert_ignore_transactions")
-    facts, quarantined = run_together(
-        spark,
-        partial(working_copy, outputs, data_dir, TRANSACTIONS),
-        partial(outputs.table("quarantined_arrivals").replace, rejected(checked)),
-    )
-    added = facts.append(first_unposted(checked, facts.read()).select(*TRANSACTIONS.columns))
+    facts, quarantined = prepare_posting(outputs, data_dir, checked)
+    firsts = first_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
+    unposted = without_stored_keys(firsts, facts.read(), "transaction_id")
+    added = facts.append(new_facts(unposted, "arrived"))
     arrived = read_table(spark, data_dir, ARRIVALS)
     counts = row_counts(rows_arrived=arrived, rows_added=added, rows_rejected=quarantined)
     outputs.table("insert_counts").replace(
         counts.withColumn("rows_skipped", F.expr("rows_arrived - rows_added - rows_rejected"))
     )
-    return facts.read()
+    return facts.read().select(*TRANSACTIONS.columns)
 
 
 def upsert_transactions(
@@ -82,24 +80,20 @@ def upsert_transactions(
     """Merge each id's latest arrival into the fact table, and return the whole table.
 
     `row_source` tells whether a row was kept, replaced or added. The merge becomes the current
-    table only when it is completely written; until then readers see the old one. Beside a small
-    log, the kept rows pass through without a shuffle.
+    table only when it is completely written; until then readers see the old one. The files of a
+    month in which no row is replaced stay as they are.
     """
-    checked = _checked_arrivals(spark, data_dir)
+    checked = checked_arrivals(spark, data_dir)
     outputs = OutputFolder(spark, output_dir, "upsert_transactions")
-    posted = read_table(spark, on_top(outputs.path, data_dir), TRANSACTIONS)
+    facts, _ = prepare_posting(outputs, data_dir, checked)
     latest = last_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
-    kept = without_stored_keys(posted, latest, "transaction_id")
-    arrived = with_is_stored(latest, posted, "transaction_id").selectExpr(
-        *TRANSACTIONS.columns, "if(is_stored, 'replaced', 'added') AS row_source"
-    )
-    merged = arrived.unionByName(kept.withColumn("row_source", F.lit("kept")))
-    written, _ = run_together(
-        spark,
-        partial(outputs.table(TRANSACTIONS.name).replace, merged),
-        partial(outputs.table("quarantined_arrivals").replace, rejected(checked)),
-    )
-    return written
+    source = F.when(F.isnull("stored_month"), "added").otherwise("replaced")
+    versions = materialize(with_stored_month(latest, facts).withColumn("row_source", source))
+
+    tag = f"merge_after_{facts.writes()[-1].number}"
+    merged = merge_versions(facts, versions, tag, "row_source")
+    whole = facts.read(without=tag).unionByName(merged, allowMissingColumns=True)
+    return whole.select(*TRANSACTIONS.columns, "row_source").fillna({"row_source": "kept"})
 
 
 def refresh_monthly_summary(
@@ -115,14 +109,15 @@ def refresh_monthly_summary(
     stored = outputs.monthly("monthly_summary", _SUMMARY)
     old, changes = run_together(
         spark,
-        partial(_posted_summary, stored, data_dir),
+        partial(_posted_summary, outputs, stored, data_dir),
         lambda: materialize(_spend_changes(spark, data_dir)),
     )
     new = updated_spend(old, changes)
     unmatched = new.unionByName(stored.read()).groupBy(*new.columns).count().where("count = 1")
     months = [row.month for row in unmatched.select("month").distinct().collect()]
     if months:
-        stored.replace_months(new.repartition("month"), months)
+        changed = new.where(F.col("month").isin(months))
+        stored.replace_months(changed.repartition("month"), months)
 
     state = F.struct("transaction_count", "total_spend")
     before = old.select(*SUMMARY_KEY, state.alias("before"))
@@ -143,21 +138,24 @@ def _regional_parts(signed_spend: DataFrame, data_dir: DataDir) -> DataFrame:
     return with_region(parts, data_dir, *SPEND_PARTS)
 
 
-def _posted_summary(stored: MonthlyTable, data_dir: DataDir) -> DataFrame:
-    """The summary of the posted books, computed and stored once for each version of them."""
-    spark = stored.spark
+def _posted_summary(outputs: OutputFolder, stored: MonthlyTable, data_dir: DataDir) -> DataFrame:
+    """The summary of the posted books, from which the stored one starts whenever they change."""
+    spark = outputs.spark
     version = version_of(spark, data_dir, *STAR_TABLES.values())
-    if not stored.has(version):
+
+    def summarise() -> DataFrame:
         parts = _regional_parts(read_spend(spark, data_dir).withColumn("sign", F.lit(1)), data_dir)
-        summary = updated_spend(constant_rows(spark, [], _SUMMARY), parts)
-        stored.replace(summary.repartition("month"), version)
-    return stored.read_tag(version)
+        return updated_spend(constant_rows(spark, [], _SUMMARY), parts)
+
+    posted = outputs.once("posted_summary", version, summarise)
+    stored.replace(posted.repartition("month"), version)
+    return posted
 
 
 def _spend_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per group, what the latest arrivals add, less what the posted rows they replace had added."""
     needed = ["transaction_id", "customer_id", "month", "category", "amount"]
-    versions = admitted_arrivals(_checked_arrivals(spark, data_dir)).withColumns(
+    versions = admitted_arrivals(checked_arrivals(spark, data_dir)).withColumns(
         {"month": month_start(), "is_spend": is_spend()}
     )
     narrow = versions.select(*ARRIVAL_ORDER, *needed, "is_spend")

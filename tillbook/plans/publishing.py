@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from tillbook.schemas import BRANCHES, CUSTOMERS, STAR_TABLES, TRANSACTIONS, Tab
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_lines, typed_records, with_csv_headers
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, read_table, read_transactions
+from tillbook.sources.tables import DataDir, read_stored_facts, read_table, read_transactions
 
 # What the flat BI table takes from the transaction and from the customer master.
 BI_FACT_COLUMNS = [
@@ -83,16 +85,16 @@ def verify_csv_export(
 ) -> DataFrame:
     """Export the star tables, load the files back and count the rows that don't come back equal.
 
-    This proves a hand-over before it is made. It catches values that the line-based load can't
-    take, such as text with a line feed in it. Rows are compared by a 64-bit checksum, so only
+    This proves a hand-over before it is made. It catches rows that a load would reject, such as
+    one with empty text in a required column. Rows are compared by a 64-bit checksum, so only
     those are shuffled; empty text equals null.
     """
     outputs = OutputFolder(spark, output_dir, "verify_csv_export")
     exported = _export(outputs, data_dir)
+    lines = read_lines(spark, {kind: outputs.csv(kind).folders() for kind in exported})
 
     def compare(kind: str) -> DataFrame:
         checksum = F.xxhash64(format_record(STAR_TABLES[kind].columns)).alias("checksum")
-        lines = read_lines(spark, outputs.csv(kind).folders(), kind)
         sent, back = exported[kind], typed_records(lines, kind).where("reason IS NULL")
         return (
             sent.select(checksum, F.lit(1).alias("sent"), F.lit(0).alias("back"))
@@ -108,8 +110,7 @@ def verify_csv_export(
             )
         )
 
-    comparisons = run_together(spark, *(partial(compare, kind) for kind in exported))
-    return reduce(DataFrame.union, comparisons)
+    return reduce(DataFrame.union, map(compare, exported))
 
 
 def store_transactions_by_month(
@@ -118,14 +119,16 @@ def store_transactions_by_month(
     """Store the fact table for cheap reads by date, category or customer; return its manifest.
 
     Each month is a folder, sorted by category and customer so that Parquet's statistics skip the
-    rest. Tasks take ranges of that order, which divides a busy month or customer evenly. With
-    `month` (yyyy-MM), only that month is rewritten.
+    rest. Tasks take ranges of that order, which divides a busy month or customer evenly. The result
+    is the live table that loads and merges go on with, so in their folder this also gathers up
+    their small files. With `month` (yyyy-MM), only that month of a stored table is rewritten.
     """
+    outputs = OutputFolder(spark, output_dir, "store_transactions_by_month")
+    stored = outputs.table(TRANSACTIONS.name, TRANSACTIONS.schema)
+    month = month if stored.exists() else None
     layout = ["month", "category", "customer_id", "transaction_id"]
-    rows = apply_slicers(read_transactions(spark, data_dir), month)
+    rows = apply_slicers(read_stored_facts(spark, data_dir), month)
     arranged = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    outputs = OutputFolder(spark, output_dir, "store_transactions_by_month")
-    stored = outputs.monthly(TRANSACTIONS.name, rows.schema)
     if month is None:
         stored.replace(arranged)
     else:
@@ -150,10 +153,22 @@ def find_transactions(
     month: str | None = None,
     customer_id: str | None = None,
     category: str | None = None,
+    transaction_id: str | None = None,
+    first_date: str | None = None,
+    last_date: str | None = None,
 ) -> DataFrame:
-    """Look up transactions by month, customer or category; cheapest on the monthly layout."""
+    """Look up transactions by month, range of dates (yyyy-MM-dd), customer, category or id.
+
+    In a table that a job wrote, only the months in question are read.
+    """
     rows = apply_slicers(read_transactions(spark, data_dir), month)
-    for name, wanted in (("customer_id", customer_id), ("category", category)):
+    for bound, holds in ((first_date, operator.ge), (last_date, operator.le)):
+        if bound is not None:
+            day = date.fromisoformat(bound)
+            rows = rows.where(holds(F.col("transaction_date"), day))
+            rows = rows.where(holds(F.col("month"), day.replace(day=1)))
+    keys = {"customer_id": customer_id, "category": category, "transaction_id": transaction_id}
+    for name, wanted in keys.items():
         if wanted is not None:
             rows = rows.where(F.col(name) == wanted)
     return rows.select(*TRANSACTIONS.columns)

@@ -6,18 +6,18 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.cleaning.admission import admitted, check_raw_rows, rejected
+from tillbook.cleaning.admission import admitted, check_parsed_rows, rejected
 from tillbook.cleaning.rules import (
-    Spellings,
-    clean,
     cleaning_counts,
-    has_readable_date,
+    needed_medians,
+    parse,
     read_spellings,
-    staging_medians,
+    repair,
 )
-from tillbook.functions.text import strip
-from tillbook.operators.dedup import count_copies, empties_as_nulls, first_per_key
+from tillbook.functions.dates import has_valid_time
+from tillbook.operators.dedup import count_copies, first_per_key
 from tillbook.operators.keys import without_stored_keys
 from tillbook.operators.summaries import row_counts
 from tillbook.quality.profiles import defect_rates
@@ -25,9 +25,20 @@ from tillbook.reports.views import monthly_view
 from tillbook.schemas import BRANCHES, CUSTOMERS, SPELLING_RULES, STAGING, TRANSACTIONS
 from tillbook.session import run_together
 from tillbook.sources.csv_files import with_csv_headers
+from tillbook.sources.facts import live_facts, new_facts
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import DataDir, on_top, read_table, version_of, working_copy
+from tillbook.sources.tables import DataDir, on_top, read_table, version_of
+
+
+def _parsed_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The export's distinct rows, parsed, with their `copies`. A job stores these and works on."""
+    distinct_rows = count_copies(read_table(spark, data_dir, STAGING))
+    return parse(distinct_rows, read_spellings(spark, data_dir))
+
+
+def _checked_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return check_parsed_rows(_parsed_rows(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))
 
 
 def clean_transactions(
@@ -40,30 +51,23 @@ def clean_transactions(
     Parquet and CSV, `undated_rows` for those without a readable date, and `cleaning_counts`. The
     Parquet table also tells each row's `copies`, `median_source` and `balance_fixed`.
     """
-    staging = read_table(spark, data_dir, STAGING)
-    spellings = read_spellings(spark, data_dir)
     outputs = OutputFolder(spark, output_dir, "clean_transactions")
-
-    is_dated = has_readable_date()
-    medians, undated = run_together(
-        spark,
-        partial(materialize, staging_medians(staging, spellings)),
-        partial(outputs.table("undated_rows").replace, count_copies(staging.where(~is_dated))),
+    is_dated = F.isnotnull("transaction_date")
+    parsed = materialize(
+        _parsed_rows(spark, data_dir).withColumn("raw", F.when(~is_dated, F.col("raw")))
     )
-    cleaned = outputs.table("cleaned_transactions").replace(
-        clean(count_copies(staging.where(is_dated)), spellings, medians)
+    repaired = repair(parsed, materialize(needed_medians(parsed, "copies")))
+    cleaned = repaired.where(is_dated).drop("raw")
+    records = with_csv_headers(cleaned.select(*TRANSACTIONS.columns))
+    undated = parsed.where(~is_dated).select("raw.*", "copies")
+    stored, *_ = run_together(
+        spark,
+        partial(outputs.table("cleaned_transactions").replace, cleaned),
+        partial(outputs.csv("cleaned_transactions").replace, records),
+        partial(outputs.table("undated_rows").replace, undated),
+        partial(outputs.table("cleaning_counts").replace, cleaning_counts(repaired)),
     )
-    transactions = cleaned.select(*TRANSACTIONS.columns)
-
-    def write_csv() -> None:
-        outputs.csv("cleaned_transactions").replace(with_csv_headers(transactions))
-
-    def write_counts() -> None:
-        distinct_rows = cleaned.unionByName(clean(undated, spellings, medians))
-        outputs.table("cleaning_counts").replace(cleaning_counts(distinct_rows))
-
-    run_together(spark, write_csv, write_counts)
-    return transactions
+    return stored.select(*TRANSACTIONS.columns)
 
 
 def quarantine_staging_rows(
@@ -73,29 +77,30 @@ def quarantine_staging_rows(
 
     Writes them to `quarantined_rows` and all other distinct rows to `accepted_rows`.
     """
-    customers = read_table(spark, data_dir, CUSTOMERS)
-    checked = check_raw_rows(read_table(spark, data_dir, STAGING), customers)
+    checked = materialize(_checked_rows(spark, data_dir).select("raw", "copies", "reasons"))
+    accepted = admitted(checked).select("raw.*", "copies")
     outputs = OutputFolder(spark, output_dir, "quarantine_staging_rows")
     quarantined, _ = run_together(
         spark,
-        partial(outputs.table("quarantined_rows").replace, _distinct_rejects(checked)),
-        partial(outputs.table("accepted_rows").replace, count_copies(admitted(checked))),
+        partial(outputs.table("quarantined_rows").replace, _raw_rejects(checked)),
+        partial(outputs.table("accepted_rows").replace, accepted),
     )
     return quarantined
 
 
-def _distinct_rejects(checked: DataFrame) -> DataFrame:
-    return count_copies(rejected(checked)).select(*STAGING.columns, "copies", "reasons")
+def _raw_rejects(checked: DataFrame) -> DataFrame:
+    return rejected(checked).select("raw.*", "copies", "reasons")
 
 
 def _least_row_per_id(checked: DataFrame) -> DataFrame:
-    """One admitted raw row per trimmed `id`, chosen by content so that row order doesn't matter."""
-    rows = empties_as_nulls(admitted(checked)).withColumn("id", strip("transaction_id"))
-    return first_per_key(rows, "id", STAGING.columns)
+    """One admitted row per id, chosen by its raw content so that row order doesn't matter."""
+    return first_per_key(admitted(checked), "transaction_id", ["raw"])
 
 
-def _facts(raw: DataFrame, spellings: Spellings, medians: DataFrame) -> DataFrame:
-    return clean(raw, spellings, medians).select(*TRANSACTIONS.columns)
+def _facts(typed: DataFrame, medians: DataFrame) -> DataFrame:
+    """The rows as the fact table takes them. It holds a time only if that is a time of day."""
+    time = F.when(has_valid_time(), F.col("transaction_time"))
+    return new_facts(repair(typed, medians).withColumn("transaction_time", time), "cleaned")
 
 
 def clean_and_insert_transactions(
@@ -104,28 +109,27 @@ def clean_and_insert_transactions(
     """Clean the raw export and append it to the fact table; return the main columns of new rows.
 
     Ids that are posted already are skipped, so a second run adds nothing. Rows that break a
-    constraint go to `quarantined_rows`, and `insert_counts` has the table's size afterwards.
+    constraint go to `quarantined_rows`, and `insert_counts` has the table's size afterwards. A time
+    that is no HH:mm:ss is stored as null.
     """
-    staging = read_table(spark, data_dir, STAGING)
-    spellings = read_spellings(spark, data_dir)
-    checked = check_raw_rows(staging, read_table(spark, data_dir, CUSTOMERS))
     outputs = OutputFolder(spark, output_dir, "clean_and_insert_transactions")
-
-    facts, medians, quarantined = run_together(
+    facts, checked = run_together(
+        spark,
+        partial(live_facts, outputs, data_dir),
+        lambda: materialize(_checked_rows(spark, data_dir)),
+    )
+    medians, quarantined = run_together(
         spark,
-        partial(working_copy, outputs, data_dir, TRANSACTIONS),
-        partial(materialize, staging_medians(staging, spellings)),
-        partial(outputs.table("quarantined_rows").replace, _distinct_rejects(checked)),
+        lambda: materialize(needed_medians(checked, "copies")),
+        partial(outputs.table("quarantined_rows").replace, _raw_rejects(checked)),
     )
-    posted = facts.read().selectExpr("transaction_id AS id")
-    new_rows = without_stored_keys(_least_row_per_id(checked), posted, "id")
-    added = facts.append(_facts(new_rows, spellings, medians))
+    new_rows = without_stored_keys(_least_row_per_id(checked), facts.read(), "transaction_id")
+    added = facts.append(_facts(new_rows, medians))
     outputs.table("insert_counts").replace(
         row_counts(rows_added=added, rows_quarantined=quarantined, rows_total=facts.read())
     )
-    return added.select(
-        "transaction_id", "customer_id", "transaction_date", "category", "amount", "is_outlier"
-    )
+    when = ["transaction_date", "transaction_time"]
+    return added.select("transaction_id", "customer_id", *when, "category", "amount", "is_outlier")
 
 
 def raw_to_monthly_summary(
@@ -137,37 +141,25 @@ def raw_to_monthly_summary(
     them `quality_report`, `quarantined_rows`, `bank_transactions`, `cleaning_counts` and
     `monthly_summary`. A restart on unchanged inputs skips the finished stages.
     """
-    staging = read_table(spark, data_dir, STAGING)
-    spellings = read_spellings(spark, data_dir)
-    checked = check_raw_rows(staging, read_table(spark, data_dir, CUSTOMERS))
     outputs = OutputFolder(spark, output_dir, "raw_to_monthly_summary")
     version = version_of(spark, data_dir, STAGING, SPELLING_RULES, CUSTOMERS, BRANCHES)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         return partial(outputs.once, name, version, build)
 
-    medians, _ = run_together(
+    checked = outputs.once("parsed_rows", version, partial(_checked_rows, spark, data_dir))
+    distinct_rows = checked.select("raw.*", "copies")
+    spellings = read_spellings(spark, data_dir)
+    medians, *_ = run_together(
         spark,
-        stage("imputation_medians", lambda: staging_medians(staging, spellings)),
-        stage("quarantined_rows", lambda: _distinct_rejects(checked)),
+        stage("imputation_medians", lambda: needed_medians(checked, "copies")),
+        stage("quarantined_rows", lambda: _raw_rejects(checked)),
+        stage("quality_report", lambda: defect_rates(distinct_rows, spellings)),
     )
-    tallies, _ = run_together(
+    run_together(
         spark,
-        stage("raw_tallies", lambda: _tallies(staging, spellings, medians)),
-        stage(TRANSACTIONS.name, lambda: _facts(_least_row_per_id(checked), spellings, medians)),
+        stage("cleaning_counts", lambda: cleaning_counts(repair(checked, medians))),
+        stage(TRANSACTIONS.name, lambda: _facts(_least_row_per_id(checked), medians)),
     )
     new_books = on_top(outputs.path, data_dir)
-    summary, *_ = run_together(
-        spark,
-        stage("monthly_summary", lambda: monthly_view(spark, new_books)),
-        stage("quality_report", lambda: tallies.drop("repairs")),
-        stage("cleaning_counts", lambda: tallies.select("repairs.*").distinct()),
-    )
-    return summary
-
-
-def _tallies(staging: DataFrame, spellings: Spellings, medians: DataFrame) -> DataFrame:
-    """The defect rates beside the cleaning counts. As one query, they share their shuffle."""
-    distinct_rows = count_copies(staging)
-    repairs = cleaning_counts(clean(distinct_rows, spellings, medians)).selectExpr("struct(*)")
-    return defect_rates(distinct_rows, spellings).withColumn("repairs", repairs.scalar())
+    return outputs.once("monthly_summary", version, partial(monthly_view, spark, new_books))

@@ -105,6 +105,12 @@ TRANSACTIONS = Table(
     defaults={"is_outlier": 0},
 )
 
+# Beside the declared columns, a row that a job added tells its `origin`: "delivered", "cleaned" or
+# "arrived". One that a stream added also has its `arrival_id`.
+STORED_FACTS = StructType(
+    [*TRANSACTIONS.schema, _optional("origin"), _optional("arrival_id", LongType())]
+)
+
 # The most characters that the fact table's descriptive columns are meant to hold.
 TEXT_WIDTHS = {
     "customer_name": 80,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +15,16 @@ from pyspark.sql.streaming import DataStreamReader
 from tillbook.functions.csv import record_fault, record_fields, typed_value, without_final_return
 from tillbook.operators.joins import lookup
 from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, TEXT
+from tillbook.session import constant_rows
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, measured
 from tillbook.sources.tables import DataDir, data_folders, has_table, read_table
 
 REJECTED_LINE = [*LINE_KEY, "file_kind", "line_text", "reason"]
+# A delivered file. Another `fingerprint` under the same name means other content.
+DELIVERED_FILE = "file_name string, file_kind string, fingerprint string"
+# A quote that stays open for this many lines is taken for a stray one, and its line is rejected.
+MAX_RECORD_LINES = 10_000
 
 # The names by which each kind of delivered file is known. Spark unpacks compressed ones.
 FILE_PATTERNS = {
@@ -59,31 +67,98 @@ def numbered_lines(pieces: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], file_kind: str) -> DataFrame:
-    """Read files of one kind as rows of `csv_lines`."""
-    return numbered_lines(file_pieces(spark.read, paths, file_kind))
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line feeds inside quotes, under its first line number.
 
+    Such a record runs from one line with an odd number of quotes to the next. The lines are joined
+    only if they make a well-formed record, so a stray quote costs no line but its own.
+    """
+    is_odd = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    ends = materialize(lines.where(is_record() & is_odd).select(*LINE_KEY))
+    if ends.isEmpty():
+        return lines
+
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    every_line = F.explode(F.sequence("line_no", "last_no")).alias("line_no")
+    parts = (
+        ends.withColumn("last_no", F.lead("line_no").over(in_file))
+        .where(F.col("last_no") - F.col("line_no") < MAX_RECORD_LINES)
+        .select("file_name", F.col("line_no").alias("first_no"), every_line)
+    )
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = materialize(
+        lines.join(parts, LINE_KEY)
+        .groupBy("file_name", F.col("first_no").alias("line_no"), "file_kind")
+        .agg(F.array_join(texts, "\n").alias("line_text"), F.max("line_no").alias("last_no"))
+        .where(line_fault().isNull())
+        .withColumn("is_taken", F.lag("last_no").over(in_file).eqNullSafe(F.col("line_no")))
+        .where("NOT is_taken")
+    )
+    single = lines.join(records.select("file_name", every_line), LINE_KEY, "left_anti")
+    return single.unionByName(records.select(*CSV_LINES.columns))
+
+
+def read_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
+    """Read the files of each kind as rows of `csv_lines`, one row for each record."""
+    pieces = [file_pieces(spark.read, each, kind) for kind, each in paths.items() if each]
+    if not pieces:
+        return constant_rows(spark, [], CSV_LINES.schema)
+    return whole_records(numbered_lines(reduce(DataFrame.union, pieces)))
 
-def read_files(
+
+def find_files(
     spark: SparkSession, data_dir: DataDir, patterns: Mapping[str, str] = FILE_PATTERNS
-) -> DataFrame:
-    """The lines of all files in the data folders that match the glob pattern of a kind."""
-    found = [
-        read_lines(spark, f"{folder}/{pattern}", kind)
-        for folder in data_folders(data_dir)
-        for kind, pattern in patterns.items()
-        if files.any_match(spark, f"{folder}/{pattern}")
-    ]
+) -> dict[str, list[str]]:
+    """For each kind, its glob pattern in every data folder in which it matches a file."""
+    found = {}
+    for kind, pattern in patterns.items():
+        globs = (f"{folder}/{pattern}" for folder in data_folders(data_dir))
+        if matching := [glob for glob in globs if files.any_match(spark, glob)]:
+            found[kind] = matching
     if not found:
         raise FileNotFoundError(f"no file in {data_dir} matches {' or '.join(patterns.values())}")
-    return reduce(DataFrame.union, found)
+    return found
+
+
+def list_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """A DELIVERED_FILE row for each file in `csv_lines`, or else in the data folders.
+
+    A staged file's fingerprint is a checksum of its lines. A real file's is its size and time of
+    modification, so it needn't be opened.
+    """
+    if has_table(spark, data_dir, CSV_LINES):
+        checksum = F.concat_ws(" ", F.count("*"), F.bit_xor(F.xxhash64("line_no", "line_text")))
+        by_file = read_table(spark, data_dir, CSV_LINES).groupBy("file_name", "file_kind")
+        return by_file.agg(checksum.alias("fingerprint"))
+    listings = (
+        spark.read.load(globs, "binaryFile").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(kind).alias("file_kind"),
+            F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("fingerprint"),
+        )
+        for kind, globs in find_files(spark, data_dir).items()
+    )
+    return reduce(DataFrame.union, listings)
+
+
+def read_listed(data_dir: DataDir, listed: DataFrame) -> DataFrame:
+    """The lines of some of the files of `list_deliveries`. No other real file is opened."""
+    spark = listed.sparkSession
+    if has_table(spark, data_dir, CSV_LINES):
+        lines = read_table(spark, data_dir, CSV_LINES)
+        return lookup(lines, listed.select("file_name"), ["file_name"], "inner")
+    paths = defaultdict(list)
+    for address, kind in listed.select("file_name", "file_kind").collect():
+        paths[kind].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)))
+    return read_lines(spark, paths)
 
 
 def read_deliveries(spark: SparkSession, data_dir: DataDir, *kinds: str) -> DataFrame:
     """The delivered lines: the table `csv_lines` if there is one, else the files of these kinds."""
     if has_table(spark, data_dir, CSV_LINES):
         return read_table(spark, data_dir, CSV_LINES)
-    return read_files(spark, data_dir, {kind: FILE_PATTERNS[kind] for kind in kinds})
+    patterns = {kind: FILE_PATTERNS[kind] for kind in kinds}
+    return read_lines(spark, find_files(spark, data_dir, patterns))
 
 
 def is_record() -> Column:

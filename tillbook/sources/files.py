@@ -1,8 +1,11 @@
 """The few folder operations that the jobs need, through Hadoop's file system interface."""
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=16)
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
@@ -40,6 +43,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """The size, number of files and modification time of a file or folder, as text."""
     file_system, location = _locate(spark, path)
@@ -58,16 +67,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that isn't taken yet."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"{path} can't be renamed to {target}")
+
+
 class OwnFolder:
     """A folder that this run makes. These are the only folders that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
 
+    def move_to(self, target: str) -> None:
+        move(self._spark, self.path, target)
+        self.path = target
+        _, self._location = _locate(self._spark, target)
+
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)
 

@@ -1,29 +1,33 @@
 """Where jobs put their results.
 
 Spark's overwrite mode deletes the old data before the new data exists, and its append mode
-repeats rows when a job is restarted. So every write goes to a new numbered subfolder of its table
-and counts only once Spark has left `_SUCCESS` there:
+repeats rows when a job is restarted. So every write is made aside, and then renamed to a new
+numbered subfolder of its table. Whatever it replaces is moved out of the table's folder:
 
-    bank_transactions/write=00000001-full/
-    bank_transactions/write=00000002-append-batch_0/
+    quarantined_rows/write=00000002-full/
+    quarantined_rows/write=00000003-append-batch_0/
+    _superseded/quarantined_rows/write=00000001-full/
 
-A table is its last full write plus whatever came after it. A stopped job leaves the table as it
-was, a write whose tag is already there is skipped, and no run deletes what another one wrote. A
-table has one writer at a time.
+Any tool that reads the table's folder therefore sees each row once. A stopped job leaves the table
+as it was, a write whose tag is already there is skipped, and no run deletes what another one
+wrote. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from tillbook.functions.dates import month_start
+from tillbook.schemas import TRANSACTIONS
 from tillbook.session import constant_rows
 from tillbook.sources import files
 from tillbook.sources.scratch import unused_path
@@ -31,11 +35,8 @@ from tillbook.sources.scratch import unused_path
 log = logging.getLogger(__name__)
 
 _WRITE_NAME = re.compile(r"write=(\d+)-([a-z]+)-?(.*)")
-
-# How many superseded writes a running stream keeps, for readers that began before its last batch.
-KEPT_WRITES = 10
-# How many writes a table that is read in every batch may consist of before they are merged.
-MERGE_AFTER = 100
+# An empty file of this name and a month, inside a write, says that it replaces that month.
+_REPLACES = "_replaces-"
 
 # RFC 4180 with a header, and text written exactly as it is.
 CSV_OPTIONS = {
@@ -48,7 +49,7 @@ CSV_OPTIONS = {
 }
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
     path: str
     number: int
     kind: str
@@ -59,14 +60,18 @@ class OutputTable:
     """A Parquet table that is replaced or appended to in all-or-nothing steps.
 
     With a declared schema it reads as empty before its first write. Each writing method returns
-    the rows it wrote, read back from storage.
+    the rows it wrote, read back from storage. As with any overwritten table, a DataFrame must be
+    used before its rows are replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._own_writes: list[files.OwnFolder] = []
+        parent, _, name = path.rpartition("/")
+        self._unfinished = f"{parent}/_unfinished/{name}"
+        self._superseded = f"{parent}/_superseded/{name}"
+        self._own_writes: dict[str, files.OwnFolder] = {}
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         return self._write(rows, "full", tag)
@@ -75,130 +80,160 @@ class OutputTable:
         return self._write(rows, "append", tag)
 
     def advance(self, rows: DataFrame, tag: str = "") -> None:
-        """Like `replace`, for a stream: the stale writes that this run made are removed."""
+        """Like `replace`, for a stream: the replaced writes that this run made are removed."""
         self.replace(rows, tag)
-        while len(self._own_writes) > KEPT_WRITES + 1:
-            self._own_writes.pop(0).remove()
-
-    def accumulate(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Like `append`, for a stream that reads the table back: its writes are kept few."""
-        if len(self.tags()) >= MERGE_AFTER and not self.has(tag):
-            self.advance(self.read())
-        return self.append(rows, tag)
+        for path, folder in list(self._own_writes.items()):
+            if folder.path != path:
+                self._own_writes.pop(path).remove()
 
     def replace_with(self, save: Callable[[str], None]) -> None:
         """Replace the content by whatever `save` puts in a new folder, such as a fitted model."""
-        folder = self._next_folder("full")
-        save(folder)
-        files.touch(self.spark, f"{folder}/_SUCCESS")
+        self._commit(save, "full", "")
+        self._retire_replaced()
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return bool(self.writes())
 
     def has(self, tag: str) -> bool:
-        return self._tagged(tag) is not None
+        return bool(self._tagged(tag))
+
+    def writes(self) -> list[Write]:
+        """The writes that make up the current rows: the last full one and those after it."""
+        found = self._writes_in(self.path)
+        return found[max((at for at, w in enumerate(found) if w.kind == "full"), default=0) :]
 
     def tags(self) -> list[str]:
-        """The tags of the writes that make up the current rows, oldest first."""
-        return [write.tag for write in reversed(self._current())]
+        return [write.tag for write in self.writes()]
+
+    def history(self) -> list[Write]:
+        """Every write of which anything is left, current or not, oldest first."""
+        found = self._writes_in(self._superseded) + self._writes_in(self.path)
+        return sorted(found, key=lambda write: write.number)
 
     def read(self, without: str | None = None) -> DataFrame:
         """The current rows. A repeated step passes its tag to see what it saw the first time."""
         return self._load(self.folders(without), self.schema)
 
-    def read_tag(self, tag: str) -> DataFrame:
-        """The rows of one finished write, even if later writes have replaced them."""
-        folder = self._tagged(tag)
-        if folder is None:
+    def read_tag(self, tag: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of one write, even if later writes have replaced them."""
+        parts = [self._load([write.path], schema or self.schema) for write in self._tagged(tag)]
+        if not parts:
             raise FileNotFoundError(f"{self.path} has no finished write tagged {tag!r}")
-        return self._load([folder], self.schema)
+        return reduce(DataFrame.union, parts)
 
     def folders(self, without: str | None = None) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return [write.path for write in self._current(without)]
-
-    def _attempts(self) -> list[_Write]:
-        """Every write that was begun, newest first."""
-        names = map(_WRITE_NAME.fullmatch, reversed(files.list_names(self.spark, self.path)))
-        return [_Write(f"{self.path}/{m[0]}", int(m[1]), m[2], m[3]) for m in names if m]
-
-    def _finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _current(self, without: str | None = None) -> list[_Write]:
-        current = []
-        for write in self._attempts():
-            if write.tag != without and self._finished(write):
-                current.append(write)
-                if write.kind == "full":
-                    break
-        return current
-
-    def _tagged(self, tag: str) -> str | None:
-        tagged = (write for write in self._attempts() if write.tag == tag)
-        return next((write.path for write in tagged if self._finished(write)), None)
-
-    def _next_folder(self, kind: str, tag: str = "") -> str:
-        number = 1 + max((write.number for write in self._attempts()), default=0)
-        return f"{self.path}/write={number:08d}-{kind}" + (f"-{tag}" if tag else "")
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        folder = self._tagged(tag) if tag else None
-        if folder is None:
-            folder = self._next_folder(kind, tag)
-            own = files.OwnFolder(self.spark, folder)
+        """The folders that hold the current rows."""
+        return [write.path for write in self.writes() if write.tag != without]
+
+    def _writes_in(self, folder: str) -> list[Write]:
+        names = map(_WRITE_NAME.fullmatch, files.list_names(self.spark, folder))
+        return [Write(f"{folder}/{m[0]}", int(m[1]), m[2], m[3]) for m in names if m]
+
+    def _tagged(self, tag: str) -> list[Write]:
+        return [write for write in self.history() if write.tag == tag]
+
+    def _write(self, rows: DataFrame, kind: str, tag: str, marks: Sequence[str] = ()) -> DataFrame:
+        def save(folder: str) -> None:
             self._writer(rows).save(folder)
-            self._own_writes.append(own)
-            log.info("Wrote %s", folder)
+            for mark in marks:
+                files.touch(self.spark, f"{folder}/{mark}")
+
+        if tag and self.has(tag):
+            log.info("Kept the write %s to %s from an earlier attempt", tag, self.path)
+            self._retire_replaced()
+            return self.read_tag(tag, rows.schema)
+        path = self._commit(save, kind, tag)
+        self._retire_replaced()
+        return self._load([path], rows.schema)
+
+    def _commit(self, save: Callable[[str], None], kind: str, tag: str) -> str:
+        number = 1 + max((write.number for write in self.writes()), default=0)
+        path = f"{self.path}/write={number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        folder = files.OwnFolder(self.spark, f"{self._unfinished}-{uuid.uuid4().hex}")
+        try:
+            save(folder.path)
+        except Exception:
+            folder.remove()
+            raise
+        folder.move_to(path)
+        self._own_writes[path] = folder
+        log.info("Wrote %s", path)
+        return path
+
+    def _retire_replaced(self) -> None:
+        """Move out what no longer counts. If a job is stopped here, the next write goes on."""
+        current = self.writes()
+        for write in self._writes_in(self.path):
+            if write not in current:
+                self._retire(write.path)
+
+    def _retire(self, path: str) -> None:
+        target = self._superseded + path.removeprefix(self.path)
+        if files.exists(self.spark, target):
+            target += "/_rest"
+        if path in self._own_writes:
+            self._own_writes[path].move_to(target)
         else:
-            log.info("Kept %s from an earlier attempt", folder)
-        return self._load([folder], rows.schema)
+            files.move(self.spark, path, target)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("parquet").mode("append")
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return rows.write.format("parquet").mode("append")
 
     def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        if folders:
+            return self.spark.read.load(folders, "parquet", schema)
         if schema is None:
-            if not folders:
-                raise FileNotFoundError(f"{self.path} has no finished write")
-            return self.spark.read.parquet(*folders)
-        if not folders:
-            return constant_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+            raise FileNotFoundError(f"{self.path} has no finished write")
+        return constant_rows(self.spark, [], schema)
 
 
 class MonthlyTable(OutputTable):
     """An output table partitioned by its date column `month`, whose months can be rewritten."""
 
-    def replace_months(self, rows: DataFrame, months: Iterable[date]) -> None:
-        """Make `rows` the content of the given months; one that gets no rows becomes empty."""
-        months = list(months)
-        folder = self._next_folder("months")
-        for month in months:
-            files.make_folder(self.spark, f"{folder}/month={month}")
-        self._writer(rows.where(F.col("month").isin(months))).save(folder)
+    def replace_months(self, rows: DataFrame, months: Iterable[date], tag: str = "") -> DataFrame:
+        """Empty the given months and add the rows, whichever month each is in, in one step."""
+        return self._write(rows, "months", tag, [f"{_REPLACES}{month}" for month in months])
 
     def folders(self, without: str | None = None) -> list[str]:
-        folders, rewritten = [], set()
-        for write in self._current(without):
-            names = files.list_names(self.spark, write.path)
-            months = {name for name in names if name.startswith("month=")}
-            folders += [f"{write.path}/{month}" for month in sorted(months - rewritten)]
-            if write.kind == "months":
-                rewritten |= months
+        folders = []
+        for write, (current, replaced) in self._months().items():
+            if current and write.tag != without:
+                folders += current if replaced else [write.path]
         return folders
 
+    def _months(self) -> dict[Write, tuple[list[str], list[str]]]:
+        """The month folders of each write in the table's folder: the current and the replaced."""
+        found, rewritten, all_rewritten = {}, set(), False
+        for write in reversed(self._writes_in(self.path)):
+            names = files.list_names(self.spark, write.path)
+            current, replaced = found[write] = [], []
+            for name in names:
+                if name.startswith("month="):
+                    is_replaced = all_rewritten or name.removeprefix("month=") in rewritten
+                    (replaced if is_replaced else current).append(f"{write.path}/{name}")
+            rewritten |= {n.removeprefix(_REPLACES) for n in names if n.startswith(_REPLACES)}
+            all_rewritten |= write.kind == "full"
+        return found
+
+    def _retire_replaced(self) -> None:
+        for _, replaced in self._months().values():
+            for path in replaced:
+                self._retire(path)
+        super()._retire_replaced()
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if "month" not in rows.columns:
+            rows = rows.withColumn("month", month_start())
         return super()._writer(rows).partitionBy("month")
 
     def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        if schema and "month" not in schema.names:
+            schema = StructType(list(schema)).add("month", DateType())
         if not folders:
             return super()._load(folders, schema)
-        rows = self.spark.read.load(folders, "parquet", schema, basePath=self.path)
-        if schema and "month" in schema.names:
-            return rows.select(*schema.names)
-        return rows.drop("write")
+        base = folders[0].rpartition("/write=")[0]
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=base)
+        return rows.select(*schema.names) if schema else rows.drop("write")
 
 
 class CsvTable(OutputTable):
@@ -221,7 +256,9 @@ class OutputFolder:
         self.path = path or unused_path(spark, job)
 
     def table(self, name: str, schema: StructType | str | None = None) -> OutputTable:
-        return OutputTable(self.spark, f"{self.path}/{name}", schema)
+        """The named table. The fact table is divided by month, whichever job writes it."""
+        kind = MonthlyTable if name == TRANSACTIONS.name else OutputTable
+        return kind(self.spark, f"{self.path}/{name}", schema)
 
     def monthly(self, name: str, schema: StructType | str | None = None) -> MonthlyTable:
         return MonthlyTable(self.spark, f"{self.path}/{name}_by_month", schema)
@@ -231,5 +268,5 @@ class OutputFolder:
 
     def once(self, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage of a restartable job: write the table unless it has this version already."""
-        table = self.table(name)
+        table = self.table(name, TRANSACTIONS.schema if name == TRANSACTIONS.name else None)
         return table.read_tag(version) if table.has(version) else table.replace(build(), version)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -50,12 +50,13 @@ def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from a scratch folder, with their true size known."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once and read them back from a scratch folder, with their size known."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     # Dictionaries would make the short-lived files smaller, but much slower to write.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -84,3 +85,9 @@ def is_small(rows: DataFrame) -> bool:
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of large inputs, written out so that `is_small` goes by its own size."""
     return summary if is_small(summary) else materialize(summary)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row: a table too small to be split, dealt out over all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows

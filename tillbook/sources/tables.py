@@ -16,11 +16,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.banking import is_spend
 from tillbook.functions.dates import month_start
-from tillbook.schemas import TRANSACTIONS, Table
+from tillbook.schemas import STORED_FACTS, TRANSACTIONS, Table
 from tillbook.session import constant_rows
 from tillbook.sources import files
 from tillbook.sources.default_rules import DEFAULT_ROWS
@@ -31,11 +32,17 @@ log = logging.getLogger(__name__)
 Layer = str | os.PathLike | Mapping[str, DataFrame]
 DataDir = Layer | Sequence[Layer]
 
+_COPY_TAG = "copy_"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
 
 
+class ChangedInput(ValueError):
+    """A job would add to a table that was built from other input than it is given now."""
+
+
 @dataclass(frozen=True)
 class _PlainTable:
     """A Parquet file or folder that something else wrote."""
@@ -74,7 +81,7 @@ def _source(
             continue
         outputs = OutputFolder(spark, os.fspath(layer))
         plain = _PlainTable(spark, f"{outputs.path}/{name}.parquet", schema)
-        for source in (outputs.table(name, schema), plain, outputs.monthly(name, schema)):
+        for source in (outputs.table(name, schema), plain):
             if source.exists():
                 return source
     return None
@@ -121,6 +128,12 @@ def read_transactions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return rows if "month" in rows.columns else rows.withColumn("month", month_start())
 
 
+def read_stored_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Like `read_transactions`, with each row's origin if a job wrote the table."""
+    source = _source(spark, data_dir, TRANSACTIONS.name, STORED_FACTS)
+    return source.read() if isinstance(source, OutputTable) else read_transactions(spark, data_dir)
+
+
 def read_spend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The transactions that count as spend: unflagged debits of any status."""
     return read_transactions(spark, data_dir).where(is_spend())
@@ -129,16 +142,45 @@ def read_spend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def working_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> OutputTable:
     """The table that a job adds to, so that its input stays untouched.
 
-    The first run copies the input, or creates the table empty if there is none. Later runs find
-    the table in the output folder and only add to it.
+    The first run copies the input, or creates the table empty if there is none. Later runs only
+    add to it. If they are given other rows than were copied, they raise `ChangedInput`: going on
+    would ignore those rows, and copying again would lose what was added since.
     """
     spark, target = outputs.spark, outputs.table(table.name, table.schema)
+    source = _source(spark, data_dir, table.name)
+    tag = _COPY_TAG + version_of(spark, data_dir, table)
     if not target.exists():
-        is_given = has_table(spark, data_dir, table)
-        target.replace(read_table(spark, data_dir, table) if is_given else target.read())
+        target.replace(target.read() if source is None else read_table(spark, data_dir, table), tag)
+    elif not (source is None or _is_same_table(source, target) or target.has(tag)):
+        copies = [write.tag for write in target.history() if write.tag.startswith(_COPY_TAG)]
+        copied = target.read_tag(copies[-1]) if copies else target.read()
+        if _checksum(copied, table) != _checksum(read_table(spark, data_dir, table), table):
+            raise ChangedInput(
+                f"{target.path} was built from another {table.name} than the given one. Use a new"
+                " output folder, or name this one as the first data folder to go on with it."
+            )
     return target
 
 
+def fresh_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> OutputTable:
+    """A working copy that starts again from the input, unless it is the input."""
+    spark, target = outputs.spark, outputs.table(table.name, table.schema)
+    if not _is_same_table(_source(spark, data_dir, table.name), target):
+        target.replace(read_table(spark, data_dir, table), _COPY_TAG + uuid.uuid4().hex[:12])
+    return target
+
+
+def _is_same_table(source: object, target: OutputTable) -> bool:
+    if not isinstance(source, OutputTable):
+        return False
+    return files.qualified(target.spark, source.path) == files.qualified(target.spark, target.path)
+
+
+def _checksum(rows: DataFrame, table: Table) -> tuple:
+    row_hash = F.xxhash64(F.to_json(F.struct(*table.columns))).cast("decimal(38)")
+    return rows.agg(F.count("*"), F.sum(row_hash)).first()
+
+
 def check_schema(spark: SparkSession, data_dir: DataDir, table: Table) -> None:
     """Fail early on a changed table. Reading it would turn a missing column into nulls."""
     stored = dict(_open(spark, data_dir, table.name, None).dtypes)
