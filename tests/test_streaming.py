@@ -1,17 +1,18 @@
 """Streams give the batch answer however their rows are divided, and across a stop in mid-batch."""
 
 import os
-import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
-from tests.books import arrival, odd_rows
+from tests.books import arrival, customer, money, odd_rows, transaction
 from tests.support import (
     TABLES,
     assert_matches_sql,
     assert_same_rows,
+    data_files,
     query,
     stop_at_write,
     write_books,
@@ -20,22 +21,21 @@ from tests.support import (
 )
 from tillbook import streaming
 from tillbook.catalog import JOBS
-from tillbook.schemas import ARRIVALS, CSV_LINES, STAGING, TRANSACTIONS
+from tillbook.schemas import ARRIVALS, CSV_LINES, CUSTOMERS, STAGING, TRANSACTIONS
 from tillbook.sources.outputs import OutputFolder
 
 # Per job: the table it streams, and the write of the second batch at which it is killed.
 STREAMS = {
     "stream_csv_ingest": (CSV_LINES, "file_counts", "lines_1"),
     "stream_clean_staging": (STAGING, "undated_rows", "raw_rows_1"),
-    "stream_insert_ignore": (ARRIVALS, "quarantined_arrivals", "inserts_1"),
+    "stream_insert_ignore": (ARRIVALS, "bank_transactions", "inserts_1"),
     "stream_quality_monitor": (ARRIVALS, "daily_quality", "quality_1"),
     "stream_hourly_failure_rate": (ARRIVALS, "hourly_failure_rates", "events_1"),
     "stream_outlier_alerts": (ARRIVALS, "outlier_alerts", "alerts_1"),
     "stream_monthly_spend": (ARRIVALS, "monthly_spend", "spend_1"),
     "stream_customer_balances": (ARRIVALS, "customer_balances", "balances_1"),
-    "stream_pending_settlement": (ARRIVALS, "pending_payments", "statuses_1"),
+    "stream_pending_settlement": (ARRIVALS, "pending_payments", "payments_1"),
 }
-NEED_ARRIVAL_ORDER = {"stream_insert_ignore", "stream_outlier_alerts"}
 
 # Side tables, with SQL that counts the rows each must end up with.
 SIDE_TABLES = {
@@ -58,29 +58,26 @@ def test_every_stream_is_covered():
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_a_stop_do_not_change_the_result(spark, tmp_path, out, monkeypatch, name):
-    monkeypatch.setattr("tillbook.sources.outputs.MERGE_AFTER", 1)
-    monkeypatch.setattr("tillbook.sources.outputs.KEPT_WRITES", 0)
+def test_batches_their_order_and_a_stop_do_not_change_the_result(spark, tmp_path, out, name):
     job, (source, last_write, tag) = JOBS[name], STREAMS[name]
     books, rows = str(tmp_path), odd_rows(seed=21)
     for table in TABLES:
         if table is not source:
             write_rows(tmp_path / f"{table.name}.parquet", table, rows[table.name])
     feed = rows[source.name]
-    if name in NEED_ARRIVAL_ORDER:
-        feed.sort(key=lambda row: (row["received_at"], row["arrival_id"]))
 
     def land(part):
         path = tmp_path / f"{source.name}.parquet" / f"{part}.parquet"
-        third = feed[part * len(feed) // 3 : (part + 1) * len(feed) // 3]
-        write_rows(path, source, random.Random(part).sample(third, len(third)))
+        write_rows(path, source, feed[part::4])
         os.utime(path, (part + 1, part + 1))
 
     land(0)
     land(1)
+    job(spark, books, out, files_per_batch=2)
+    land(2)
     with stop_at_write(last_write, tag):
         job(spark, books, out, files_per_batch=1)
-    land(2)
+    land(3)
     result = job(spark, books, out, files_per_batch=1)
     assert_matches_sql(result, job, books)
     assert not spark.streams.active
@@ -101,6 +98,70 @@ def test_batches_and_a_stop_do_not_change_the_result(spark, tmp_path, out, monke
         assert size("cleaned_transactions") + size("undated_rows") == len(distinct)
 
 
+@pytest.mark.parametrize("name", ["stream_insert_ignore", "stream_outlier_alerts"])
+def test_the_earliest_arrival_wins_even_if_its_file_lands_last(spark, empty_books, tmp_path, name):
+    write_rows(tmp_path / f"{CUSTOMERS.name}.parquet", CUSTOMERS, [customer()])
+    for age, row in enumerate([arrival(9, "T1", 3_000_000), arrival(1, "T1", 2_000_000)], start=1):
+        path = tmp_path / f"{ARRIVALS.name}.parquet" / f"{age}.parquet"
+        write_rows(path, ARRIVALS, [row])
+        os.utime(path, (age, age))
+    for per_batch in (1, 2):
+        out = str(tmp_path / f"by_{per_batch}")
+        result = JOBS[name](spark, [tmp_path, empty_books], out, files_per_batch=per_batch)
+        for rows in (result, spark.read.parquet(f"{out}/{STREAMS[name][1]}")):
+            assert_same_rows(rows.select("arrival_id", "amount"), [(1, money(2_000_000))])
+
+
+# Per job: the log of all that it has seen, and its large table.
+HISTORIES = {
+    "stream_insert_ignore": ("id_claims", "bank_transactions"),
+    "stream_monthly_spend": ("spend_versions", None),
+    "stream_customer_balances": ("balance_versions", "customer_balances"),
+    "stream_pending_settlement": ("status_history", "pending_payments"),
+}
+
+
+@pytest.mark.parametrize("name", HISTORIES)
+def test_a_small_batch_opens_no_file_of_the_history_or_the_table(spark, tmp_path, out, name):
+    job, books, (history, table) = JOBS[name], str(tmp_path), HISTORIES[name]
+    rows = {
+        CUSTOMERS.name: [customer(f"C{n}", opening_balance=money(n)) for n in range(5000)],
+        TRANSACTIONS.name: [transaction(f"T{n}", n, customer_id=f"C{n}") for n in range(5000)],
+    }
+    for each in TABLES:
+        if each is not ARRIVALS:
+            write_rows(tmp_path / f"{each.name}.parquet", each, rows.get(each.name, []))
+    feed = tmp_path / f"{ARRIVALS.name}.parquet"
+    pending = [arrival(1, f"N{n}", n, status="Pending") | {"arrival_id": -n} for n in range(5000)]
+    write_rows(feed / "first.parquet", ARRIVALS, pending)
+    job(spark, books, out)
+
+    few = [arrival(2, "N7"), arrival(3, "T8"), arrival(4, "X")]
+    write_rows(feed / "second.parquet", ARRIVALS, few)
+    folders = (f"{out}/{each}" for each in (history, table, "posted_effects"))
+    earlier = set().union(*map(data_files, folders))
+    with unreadable({*earlier, feed / "first.parquet", tmp_path / f"{TRANSACTIONS.name}.parquet"}):
+        result = job(spark, books, out)
+    assert_matches_sql(result, job, books)
+
+
+@contextmanager
+def unreadable(paths):
+    """Fill the files with zeros for a while, without changing their size or time."""
+
+    def fill(path, content):
+        times = path.stat().st_atime_ns, path.stat().st_mtime_ns
+        path.write_bytes(content)
+        os.utime(path, ns=times)
+
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        fill(path, bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        fill(path, content)
+
+
 def test_a_batch_that_was_written_but_not_confirmed_is_not_applied_twice(spark, odd_books, out):
     for job, flow in [
         (streaming.stream_outlier_alerts, "alerts"),

@@ -6,34 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.schemas import ARRIVAL_ORDER
 
 # `amount_count` lets a total go back to null when its last amount is taken back.
 SPEND_PARTS = ["transaction_count", "total_spend", "amount_count"]
 SPEND_PARTS_SCHEMA = "transaction_count long, total_spend decimal(22,2), amount_count long"
 
 
-def version_changes(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The versions that `fresh` makes current (`sign` 1) and those it supersedes (`sign` -1).
-
-    `fresh` has one row per `transaction_id`, and `earlier` any number. A version without arrival
-    columns, such as a posted row, is older than any arrival.
-    """
-    details = [name for name in fresh.columns if name not in ("transaction_id", *ARRIVAL_ORDER)]
-    version = F.struct(*ARRIVAL_ORDER, *details)
-    touched = earlier.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
-    return (
-        fresh.withColumn("is_fresh", F.lit(True))
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(F.max(version).alias("new"), F.max(F.when(F.isnull("is_fresh"), version)).alias("old"))
-        .where("NOT new <=> old")
-        .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-        .where("version IS NOT NULL")
-        .select("sign", "version.*")
-    )
-
-
 def spend_parts(changes: DataFrame, *keys: str) -> DataFrame:
     """What each transaction with a `sign` adds to, or takes from, its group's `SPEND_PARTS`."""
     return changes.selectExpr(

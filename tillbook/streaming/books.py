@@ -1,12 +1,13 @@
 """Books that stay right while transactions are repeated, settled and corrected, in any order.
 
-Each job appends the few columns it needs to a history table. A batch scans that table for its own
-ids, as a merge would, and only their versions are worked on.
+Each job is two flows. The first appends the few columns it needs to a log, with a hot id reduced
+to one row per batch where it can be. The second follows the log and keeps what it knows of each
+transaction in keyed state, so that a batch works on its own ids and never scans the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.admission import admitted_arrivals, check_arrivals
@@ -19,20 +20,15 @@ from tillbook.functions.banking import (
 )
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero
-from tillbook.operators.dedup import first_per_key, last_per_key
-from tillbook.operators.incremental import (
-    SPEND_PARTS_SCHEMA,
-    spend_parts,
-    updated_spend,
-    version_changes,
-)
+from tillbook.operators.dedup import last_per_key
+from tillbook.operators.incremental import SPEND_PARTS_SCHEMA, spend_parts, updated_spend
 from tillbook.operators.joins import lookup
-from tillbook.operators.keys import without_stored_keys
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
-from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.scratch import measured
+from tillbook.sources.outputs import OutputFolder, OutputTable
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, read_table, version_of
-from tillbook.streaming.runner import Flow, read_stream, run_flows
+from tillbook.streaming.changes import ChangedTable
+from tillbook.streaming.runner import Flow, follow, read_stream, run_flows, version_changes
 
 _VERSION_KEY = ["transaction_id", *ARRIVAL_ORDER]
 
@@ -46,7 +42,7 @@ _BALANCE_VERSIONS = """
 """
 _PENDING_PAYMENTS = """
     transaction_id string, payment_mode string, pending_at timestamp_ntz, outcome string,
-    settled_at timestamp_ntz, wait_seconds long
+    settled_at timestamp_ntz, wait_seconds long, arrivals long
 """
 
 
@@ -72,13 +68,19 @@ def stream_monthly_spend(
     history = outputs.table("spend_versions", stream.schema)
     totals = outputs.table("monthly_spend", f"month string, category string, {SPEND_PARTS_SCHEMA}")
 
-    def update(arrivals: DataFrame, tag: str) -> None:
-        fresh = history.accumulate(last_per_key(arrivals, "transaction_id", ARRIVAL_ORDER), tag)
-        changes = version_changes(history.read(without=tag), fresh)
+    def log(arrivals: DataFrame, tag: str) -> None:
+        history.append(last_per_key(arrivals, "transaction_id", ARRIVAL_ORDER), tag)
+
+    def update(changes: DataFrame, tag: str) -> None:
         spend = changes.where("is_spend").withColumn("month", month_label("transaction_date"))
         totals.advance(updated_spend(totals.read(), spend_parts(spend, "month", "category")), tag)
 
-    run_flows(outputs, interval, Flow("spend", stream, update))
+    run_flows(
+        outputs,
+        interval,
+        Flow("versions", stream, log),
+        Flow("spend", version_changes(follow(history)), update, stateful=True),
+    )
     return totals.read().drop("amount_count")
 
 
@@ -94,21 +96,11 @@ def _effects(versions: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _restatements(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The effects of the versions that become current, and the reversal of those they replace."""
-    signed = (f"sign * {name} AS {name}" for name in _BALANCE_PARTS)
-    return version_changes(earlier, fresh).selectExpr("customer_id", *signed)
-
-
-def _balances_after(balances: DataFrame, effects: DataFrame) -> DataFrame:
-    return (
-        balances.unionByName(effects, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            or_zero(F.sum("balance")).alias("balance"),
-            F.zeroifnull(F.sum("pending_count")).alias("pending_count"),
-            or_zero(F.sum("pending_amount")).alias("pending_amount"),
-        )
+def _summed_per_customer(effects: DataFrame) -> DataFrame:
+    return effects.groupBy("customer_id").agg(
+        or_zero(F.sum("balance")).alias("balance"),
+        F.zeroifnull(F.sum("pending_count")).alias("pending_count"),
+        or_zero(F.sum("pending_amount")).alias("pending_amount"),
     )
 
 
@@ -122,54 +114,89 @@ def stream_customer_balances(
     """Keep `customer_balances` current, with each customer's pending count and amount.
 
     The balances start from the opening balances and the posted transactions. Each good arrival
-    then replaces the posted or earlier version of its transaction.
+    then replaces the posted or earlier version of its transaction. A small batch appends its
+    differences, so a reader of the table's folder sums by `customer_id`. If the posted books have
+    changed since the last run, the state is built anew from them and the log.
     """
     customers = read_table(spark, data_dir, CUSTOMERS)
-    posted = _effects(read_table(spark, data_dir, TRANSACTIONS), "transaction_id")
     version = version_of(spark, data_dir, CUSTOMERS, TRANSACTIONS)
     outputs = OutputFolder(spark, output_dir, "stream_customer_balances")
     history = outputs.table("balance_versions", _BALANCE_VERSIONS)
-    balances = outputs.table("customer_balances", _BALANCES)
+    balances = ChangedTable(outputs.table("customer_balances", _BALANCES), _summed_per_customer)
 
-    # The balances are rebuilt unless they stem from these books and the history's last batch.
-    expected = "_".join([version, *history.tags()[-1:]])
-    if not balances.has(expected):
-        openings = customers.selectExpr("customer_id", "opening_balance AS balance")
-        latest = last_per_key(history.read(), "transaction_id", ARRIVAL_ORDER)
-        effects = posted.unionByName(_restatements(posted, latest), allowMissingColumns=True)
-        balances.replace(_balances_after(openings, effects), expected)
+    posted = outputs.table("posted_effects", _BALANCE_VERSIONS)
+    effects = _effects(read_table(spark, data_dir, TRANSACTIONS), "transaction_id")
+    posted.replace(effects.dropna(how="all", subset=_BALANCE_PARTS), version)
+    flow = f"{version}_balances"
 
-    def update(arrivals: DataFrame, tag: str) -> None:
+    def log(arrivals: DataFrame, tag: str) -> None:
         versions = _effects(admitted_arrivals(check_arrivals(arrivals, customers)), *_VERSION_KEY)
-        fresh = history.accumulate(last_per_key(versions, "transaction_id", ARRIVAL_ORDER), tag)
-        earlier = history.read(without=tag).unionByName(posted, allowMissingColumns=True)
-        updated = _balances_after(balances.read(), _restatements(earlier, fresh))
-        balances.advance(updated, f"{version}_{tag}")
+        history.append(last_per_key(versions, "transaction_id", ARRIVAL_ORDER), tag)
+
+    def update(changes: DataFrame, tag: str) -> None:
+        signed = changes.selectExpr("customer_id", *(f"sign * {n} AS {n}" for n in _BALANCE_PARTS))
+        if tag == f"{flow}_0":
+            openings = customers.selectExpr("customer_id", "opening_balance AS balance")
+            from_start = signed.unionByName(openings, allowMissingColumns=True)
+            balances.stored.replace(_summed_per_customer(from_start), tag)
+        else:
+            balances.add(_summed_per_customer(signed), tag)
 
     unused = ["transaction_time", "category", "balance_after_transaction", "city", "payment_mode"]
     stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch).drop(*unused)
-    run_flows(outputs, interval, Flow("balances", stream, update))
+    run_flows(
+        outputs,
+        interval,
+        Flow("versions", stream, log),
+        Flow(flow, version_changes(follow(posted).union(follow(history))), update, stateful=True),
+    )
     return balances.read()
 
 
-def _settlements(statuses: DataFrame) -> DataFrame:
-    """Each id's first 'Pending' arrival and the first other arrival after it."""
-    turn = F.struct(*ARRIVAL_ORDER)
-    pending = first_per_key(statuses.where(has_status("Pending")), "transaction_id", ARRIVAL_ORDER)
-    starts = pending.select("transaction_id", "payment_mode", turn.alias("start"))
-    settles = ~has_status("Pending") & (turn > F.col("start"))
+def _pending_and_settling(statuses: DataFrame) -> DataFrame:
+    """Per id that was ever pending: its `start`, and its `first` and `last` other arrival."""
+    is_pending = has_status("Pending")
+    settling = F.when(~is_pending, F.struct(*ARRIVAL_ORDER, "status"))
     return (
-        lookup(statuses.drop("payment_mode"), starts, ["transaction_id"], "inner")
-        .groupBy("transaction_id", "payment_mode", F.col("start.received_at").alias("pending_at"))
-        .agg(F.min(F.when(settles, F.struct(*ARRIVAL_ORDER, "status"))).alias("settlement"))
-        .selectExpr(
-            "transaction_id",
-            "payment_mode",
-            "pending_at",
-            "coalesce(settlement.status, 'Open') AS outcome",
-            "settlement.received_at AS settled_at",
-            "CAST(settlement.received_at - pending_at AS long) AS wait_seconds",
+        statuses.groupBy("transaction_id")
+        .agg(
+            F.min(F.when(is_pending, F.struct(*ARRIVAL_ORDER, "payment_mode"))).alias("start"),
+            F.min(settling).alias("first"),
+            F.max(settling).alias("last"),
+            F.count(settling).alias("settlings"),
+            F.count("*").alias("arrivals"),
         )
+        .where("start IS NOT NULL")
+    )
+
+
+def _settlements(payments: DataFrame, history: OutputTable) -> DataFrame:
+    """Each payment with the first other arrival after its start.
+
+    That is its first or last one, unless the start lies among three or more. Only for such rare
+    ids is the history searched, which keeps an id's state the same size however often it comes.
+    """
+    start = F.col("start").dropFields("payment_mode")
+
+    def after_start(arrival: Column) -> Column:
+        return F.when(arrival.dropFields("status") > start, arrival)
+
+    first, last = after_start(F.col("first")), after_start(F.col("last"))
+    is_unclear = first.isNull() & last.isNotNull() & (F.col("settlings") > 2)
+    kept = ["transaction_id", "start", "arrivals"]
+    settled = payments.where(~is_unclear).select(*kept, F.coalesce(first, last).alias("settlement"))
+    if not (unclear := payments.where(is_unclear).select(*kept)).isEmpty():
+        settlings = history.read().where(~has_status("Pending"))
+        found = lookup(settlings, materialize(unclear), ["transaction_id"], "inner").groupBy(*kept)
+        settled = settled.union(found.agg(F.min(after_start(F.struct(*ARRIVAL_ORDER, "status")))))
+    return settled.selectExpr(
+        "transaction_id",
+        "start.payment_mode",
+        "start.received_at AS pending_at",
+        "coalesce(settlement.status, 'Open') AS outcome",
+        "settlement.received_at AS settled_at",
+        "CAST(settlement.received_at - start.received_at AS long) AS wait_seconds",
+        "arrivals",
     )
 
 
@@ -182,8 +209,9 @@ def stream_pending_settlement(
 ) -> DataFrame:
     """Keep `pending_payments` current: when each went pending, and how and when it settled.
 
-    The ids in a batch are followed anew from their history, so a settlement that is read before
-    its pending notice still finds it.
+    A settlement that is read before its pending notice still finds it. A small batch appends the
+    payments that it touches, so a reader of the table's folder takes each id's row with the most
+    `arrivals`.
     """
     stream = (
         read_stream(spark, data_dir, ARRIVALS, files_per_batch)
@@ -192,13 +220,18 @@ def stream_pending_settlement(
     )
     outputs = OutputFolder(spark, output_dir, "stream_pending_settlement")
     history = outputs.table("status_history", stream.schema)
-    payments = outputs.table("pending_payments", _PENDING_PAYMENTS)
+    payments = ChangedTable(
+        outputs.table("pending_payments", _PENDING_PAYMENTS),
+        lambda rows: last_per_key(rows, "transaction_id", ["arrivals"]),
+    )
 
-    def update(arrivals: DataFrame, tag: str) -> None:
-        touched = history.accumulate(arrivals, tag).select("transaction_id").distinct()
-        statuses = measured(lookup(history.read(), touched, ["transaction_id"], "inner"))
-        others = without_stored_keys(payments.read(), touched, "transaction_id")
-        payments.advance(others.unionByName(_settlements(statuses)), tag)
+    def update(touched: DataFrame, tag: str) -> None:
+        payments.add(_settlements(touched, history), tag)
 
-    run_flows(outputs, interval, Flow("statuses", stream, update))
-    return payments.read()
+    run_flows(
+        outputs,
+        interval,
+        Flow("statuses", stream, history.append),
+        Flow("payments", _pending_and_settling(follow(history)), update, stateful=True),
+    )
+    return payments.read().drop("arrivals")

@@ -6,13 +6,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.cleaning.admission import check_arrivals, rejected
+from tillbook.cleaning.admission import admitted_arrivals, check_arrivals, rejected
 from tillbook.cleaning.rules import clean, has_readable_date, imputation_medians, read_spellings
-from tillbook.operators.dedup import empties_as_nulls
-from tillbook.plans.posting import first_unposted
+from tillbook.operators.dedup import empties_as_nulls, first_per_key
 from tillbook.schemas import (
+    ARRIVAL_ORDER,
     ARRIVALS,
     CSV_LINES,
     CUSTOMERS,
@@ -30,10 +29,21 @@ from tillbook.sources.csv_files import (
     line_fault,
     numbered_lines,
     text_records,
+    whole_records,
 )
+from tillbook.sources.facts import live_facts, merge_versions, new_facts, with_stored_month
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, data_folders, has_table, read_table, working_copy
-from tillbook.streaming.runner import Flow, file_reader, first_seen, read_stream, run_flows
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import DataDir, data_folders, has_table, read_table
+from tillbook.streaming.runner import (
+    Flow,
+    earliest_arrivals,
+    file_reader,
+    first_seen,
+    follow,
+    read_stream,
+    run_flows,
+)
 
 _FILE_COUNTS = {
     "accepted_lines": "is_record AND reason IS NULL",
@@ -90,7 +100,9 @@ def stream_csv_ingest(
         flow = Flow("lines", read_stream(spark, data_dir, CSV_LINES, files_per_batch), ingest)
     else:
         pieces = _landing_pieces(spark, data_dir, files_per_batch)
-        flow = Flow("files", pieces, lambda batch, tag: ingest(numbered_lines(batch), tag))
+        flow = Flow(
+            "files", pieces, lambda batch, tag: ingest(whole_records(numbered_lines(batch)), tag)
+        )
     run_flows(outputs, interval, flow)
     return (
         file_counts.read()
@@ -128,8 +140,7 @@ def stream_clean_staging(
         )
 
     stream = empties_as_nulls(read_stream(spark, data_dir, STAGING, files_per_batch))
-    distinct_rows = first_seen(stream, STAGING.columns)
-    run_flows(outputs, interval, Flow("raw_rows", distinct_rows, append, stateful=True))
+    run_flows(outputs, interval, Flow("raw_rows", first_seen(stream), append, stateful=True))
     return cleaned.read().select(
         "transaction_id",
         "customer_id",
@@ -150,21 +161,38 @@ def stream_insert_ignore(
 ) -> DataFrame:
     """Append arrivals to the fact table as they land, once per id; return the rows added.
 
-    The table itself remembers which ids are taken, so a repeat is ignored however late it comes.
-    Added rows keep their `arrival_id`. The log's files are expected to land in arrival order.
+    Keyed state remembers which ids are taken, so a repeat is ignored however late it comes, and no
+    batch scans the table for them. The state takes in the table's ids at the first start, and
+    again if another job has written to it. If an id's earliest arrival lands after a later one was
+    added, it replaces that row. Added rows keep their `arrival_id`.
     """
     outputs = OutputFolder(spark, output_dir, "stream_insert_ignore")
-    facts = working_copy(outputs, data_dir, TRANSACTIONS)
-    added = StructType([ARRIVALS.schema["arrival_id"], *TRANSACTIONS.schema])
+    facts = live_facts(outputs, data_dir)
+    claims = outputs.table("id_claims", ARRIVALS.schema)
+    *_, posted = (write for write in facts.writes() if not write.tag.startswith("inserts_"))
+    posted_ids = facts.read().where("arrival_id IS NULL").select("transaction_id")
+    claims.append(posted_ids, f"posted_{posted.number}")
 
-    def insert(arrivals: DataFrame, tag: str) -> None:
+    def claim(arrivals: DataFrame, tag: str) -> None:
         checked = check_arrivals(arrivals, read_table(spark, data_dir, CUSTOMERS))
+        firsts = first_per_key(admitted_arrivals(checked), "transaction_id", ARRIVAL_ORDER)
         run_together(
             spark,
-            partial(facts.append, first_unposted(checked, facts.read()).select(*added.names), tag),
+            partial(claims.append, firsts, tag),
             partial(outputs.table("quarantined_arrivals").append, rejected(checked), tag),
         )
 
-    stream = read_stream(spark, data_dir, ARRIVALS, files_per_batch)
-    run_flows(outputs, interval, Flow("inserts", stream, insert))
-    return outputs.table(TRANSACTIONS.name, added).read().dropna(subset="arrival_id")
+    def insert(winners: DataFrame, tag: str) -> None:
+        if winners.where("is_correction").isEmpty():
+            facts.append(new_facts(winners, "arrived", "arrival_id"), tag)
+        else:
+            merge_versions(facts, materialize(with_stored_month(winners, facts)), tag, "arrival_id")
+
+    winners = earliest_arrivals(follow(claims)).where("arrival_id IS NOT NULL")
+    run_flows(
+        outputs,
+        interval,
+        Flow("claims", read_stream(spark, data_dir, ARRIVALS, files_per_batch), claim),
+        Flow("inserts", winners, insert, stateful=True),
+    )
+    return facts.read().dropna(subset="arrival_id").select("arrival_id", *TRANSACTIONS.columns)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.banking import has_status, is_unrealistic
 from tillbook.functions.dates import has_valid_time, moment, moment_to_timestamp
+from tillbook.operators.dedup import first_per_key
 from tillbook.operators.joins import lookup
 from tillbook.operators.keys import with_membership
 from tillbook.reports.customers import read_customers_with_region
 from tillbook.schemas import ARRIVAL_ORDER, ARRIVALS, CUSTOMERS, TRANSACTIONS
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import DataDir, read_table
-from tillbook.streaming.runner import Flow, first_seen, read_stream, run_flows
+from tillbook.streaming.runner import Flow, earliest_arrivals, first_seen, read_stream, run_flows
 
 _DAILY_QUALITY = (
     "received_day date, arrival_count long, missing_required long, unknown_customer long,"
@@ -121,7 +122,7 @@ def stream_hourly_failure_rate(
     run_flows(
         outputs,
         interval,
-        Flow("events", first_seen(events, events.columns), count, stateful=True),
+        Flow("events", first_seen(events), count, stateful=True),
         Flow("late", timed.where(is_late).drop("moment"), outputs.table("late_arrivals").append),
     )
     return hourly.read()
@@ -137,7 +138,8 @@ def stream_outlier_alerts(
     """Append to `outlier_alerts` one alert per transaction that arrives with an unrealistic amount.
 
     The alert names the customer's branch and region where they are known. A repeat raises no
-    second alert, and a correction withdraws none. Files are expected to land in arrival order.
+    second alert, and a correction withdraws none. If an earlier arrival lands after the one that
+    raised the alert, the alert takes its details, and it is listed in `amended_alerts`.
     """
     outputs = OutputFolder(spark, output_dir, "stream_outlier_alerts")
     alerts = outputs.table("outlier_alerts", _ALERTS)
@@ -145,13 +147,20 @@ def stream_outlier_alerts(
     def alert(suspects: DataFrame, tag: str) -> None:
         customers = read_customers_with_region(spark, data_dir)
         routes = customers.select("customer_id", "branch_code", "region")
-        alerts.append(lookup(suspects, routes, ["customer_id"]).select(*alerts.schema.names), tag)
+        routed = lookup(suspects, routes, ["customer_id"])
+        raised = routed.select(*alerts.schema.names)
+        if suspects.where("is_correction").isEmpty():
+            alerts.append(raised, tag)
+        else:
+            amended = routed.where("is_correction").select(*alerts.schema.names)
+            outputs.table("amended_alerts").append(amended, tag)
+            known = alerts.read().union(raised)
+            alerts.advance(first_per_key(known, "transaction_id", ARRIVAL_ORDER), tag)
 
     stream = (
         read_stream(spark, data_dir, ARRIVALS, files_per_batch)
         .where(F.isnotnull("transaction_id") & is_unrealistic(F.col("amount")))
         .select("transaction_id", *ARRIVAL_ORDER, "customer_id", "amount")
     )
-    firsts = first_seen(stream, ["transaction_id"], ARRIVAL_ORDER)
-    run_flows(outputs, interval, Flow("alerts", firsts, alert, stateful=True))
+    run_flows(outputs, interval, Flow("alerts", earliest_arrivals(stream), alert, stateful=True))
     return alerts.read()

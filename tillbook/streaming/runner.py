@@ -6,17 +6,17 @@ Output tables skip a write whose tag they already have, so a resumed job loses a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillbook.schemas import Table
+from tillbook.schemas import ARRIVAL_ORDER, Table
 from tillbook.session import defaults
 from tillbook.sources import files
-from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.outputs import OutputFolder, OutputTable
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import DataDir, data_folders
 
@@ -57,30 +57,89 @@ def read_stream(
     raise FileNotFoundError(f"no {table.name}.parquet in {data_dir}")
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Each key once, in the batch that first brings it, as its least row by `order`.
+def follow(table: OutputTable) -> DataFrame:
+    """The rows of a table that is only appended to, as a stream."""
+    files.make_folder(table.spark, table.path)
+    reader = file_reader(table.spark).schema(table.schema)
+    return reader.parquet(table.path, recursiveFileLookup=True)
 
-    `dropDuplicates` would send every copy of a key to one task and keep an arbitrary one. As an
-    aggregate, copies are combined before the shuffle. A key is new while the first and last batch
-    times recorded for it are the same.
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `batch_time`, by which an aggregate tells this batch's rows from those in its state."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    `dropDuplicates` would send every copy of a row to one task. As an aggregate, copies are
+    combined before the shuffle.
     """
-    others = [*order, *(name for name in stream.columns if name not in (*keys, *order))]
-    least = [F.min(F.struct(*others)).alias("least")] if others else []
     return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.struct(*keys).alias("key"))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *least)
+        with_batch_time(stream)
+        .groupBy(F.struct(*stream.columns).alias("row"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .select(*(f"key.{name}" if name in keys else f"least.{name}" for name in stream.columns))
+        .select("row.*")
+    )
+
+
+def earliest_arrivals(stream: DataFrame) -> DataFrame:
+    """Each transaction's earliest arrival so far, in the batches in which that changes.
+
+    Files needn't land in order. If an id's still earlier arrival comes after one that was passed
+    on, it is passed on too, marked `is_correction`.
+    """
+    details = [name for name in stream.columns if name not in ("transaction_id", *ARRIVAL_ORDER)]
+    return (
+        with_batch_time(stream)
+        .groupBy("transaction_id")
+        .agg(
+            F.min(F.struct(*ARRIVAL_ORDER, *details, "batch_time")).alias("earliest"),
+            F.max("batch_time").alias("this_batch"),
+            (F.min("batch_time") < F.max("batch_time")).alias("is_correction"),
+        )
+        .where("earliest.batch_time = this_batch")
+        .select("transaction_id", "earliest.*", "is_correction")
+        .drop("batch_time")
+    )
+
+
+def version_changes(versions: DataFrame) -> DataFrame:
+    """The versions that a batch makes current (`sign` 1) and those that it supersedes (-1).
+
+    Each transaction's versions lie in keyed state, so a batch looks up only its own ids. The stream
+    should bring one version per id and batch. One without arrival columns, such as a posted row,
+    is older than any arrival.
+    """
+    details = [name for name in versions.columns if name not in ("transaction_id", *ARRIVAL_ORDER)]
+    entry = F.struct("batch_time", F.struct(*ARRIVAL_ORDER, *details).alias("version"))
+    return (
+        with_batch_time(versions)
+        .groupBy("transaction_id")
+        .agg(F.collect_list(entry).alias("seen"), F.max("batch_time").alias("this_batch"))
+        .selectExpr(
+            "array_max(seen.version) AS new",
+            "array_max(filter(seen, each -> each.batch_time < this_batch).version) AS old",
+        )
+        .where("NOT new <=> old")
+        .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .select("sign", "version.*")
     )
 
 
 def run_flows(outputs: OutputFolder, interval: str | None, *flows: Flow) -> None:
-    """Process all files that have landed and return, or with an `interval` keep on polling."""
+    """Process all files that have landed and return, or with an `interval` keep on polling.
+
+    A flow may follow a table that an earlier one writes.
+    """
     queries: list[StreamingQuery] = []
     try:
         for flow in flows:
             queries.append(_start(flow, outputs, interval))
+            if not interval:
+                queries[-1].awaitTermination()
         waiting = queries
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(1)]
