@@ -21,6 +21,7 @@ SIZE_AWARE_JOBS = [
     "lookup_and_label_rows",
     "monthly_region_summary",
     "overdraft_ledger",
+    "payment_failure_incidents",
     "quarantine_staging_rows",
     "refresh_monthly_summary",
     "running_balance",
@@ -37,6 +38,8 @@ CONVERTING_JOBS = [
     "date_parse_audit",
     "monthly_spend_growth",
     "monthly_statements",
+    "payment_failure_incidents",
+    "recurring_payments",
     "staging_outliers",
     "stream_hourly_failure_rate",
     "stream_pending_settlement",

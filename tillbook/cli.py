@@ -8,10 +8,8 @@ import logging
 import typing
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tillbook.catalog import JOBS, Job
+from tillbook.reports.orders import sort_key
 from tillbook.session import build_session
 from tillbook.sources.outputs import OutputFolder
 
@@ -58,10 +56,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _sort_key(text: str) -> Column:
-    return F.desc(text.removesuffix(":desc")) if text.endswith(":desc") else F.asc(text)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. One that writes no tables of its own has its result written under its name."""
     arguments = build_parser().parse_args(argv)
@@ -79,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = OutputFolder(spark, output).table(arguments.job).replace(result)
 
     if arguments.order_by:
-        result = result.orderBy(*map(_sort_key, arguments.order_by))
+        result = result.orderBy(*map(sort_key, arguments.order_by))
     if arguments.show:
         result.show(arguments.show, truncate=60)
     if output:

@@ -25,6 +25,11 @@ from tillbook.reports.estimates import (
     approx_amount_quantiles,
     approx_heavy_customers,
 )
+from tillbook.reports.patterns import (
+    payment_failure_incidents,
+    recurring_payments,
+    spend_growth_drivers,
+)
 from tillbook.reports.payments import (
     category_status_crosstab,
     failed_payment_retries,
@@ -79,11 +84,14 @@ __all__ = [
     "monthly_statements",
     "outlier_impact",
     "overdraft_ledger",
+    "payment_failure_incidents",
+    "recurring_payments",
     "run_sql",
     "running_balance",
     "sample_for_spreadsheet",
     "slicer_kpi_cube",
     "spend_by_demographic",
+    "spend_growth_drivers",
     "spend_seasonality",
     "spreadsheet_dashboard_feeds",
     "status_share",

@@ -28,14 +28,18 @@ def running_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     The total starts from 0, and transactions in the same second share the value after all of them.
     """
-    shown = ["transaction_id", "customer_id", "transaction_date", "transaction_type", "amount"]
+    return timed_running_balance(spark, data_dir).drop("transaction_time")
+
+
+def timed_running_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """`running_balance` with the `transaction_time` that its rows are ordered by."""
     rows = read_table(spark, data_dir, TRANSACTIONS).where(moved_money())
     return running_totals(
-        rows.select(*shown, "transaction_time"),
+        rows.select("transaction_id", "customer_id", *TIME_ORDER, "transaction_type", "amount"),
         ["customer_id"],
         TIME_ORDER,
         {"running_balance": signed_amount()},
-    ).select(*shown, "running_balance")
+    )
 
 
 def overdraft_ledger(spark: SparkSession, data_dir: DataDir) -> DataFrame:
