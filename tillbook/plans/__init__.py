@@ -1,5 +1,6 @@
 """Batch jobs of several steps that write tables: loading, cleaning, posting and publishing."""
 
+from tillbook.plans.database import publish_reporting_database, publish_tables
 from tillbook.plans.loading import (
     load_staging_csv,
     load_star_schema,
@@ -7,6 +8,7 @@ from tillbook.plans.loading import (
     read_transactions_csv,
     stage_csv_files,
 )
+from tillbook.plans.ordered_export import export_ordered_reports
 from tillbook.plans.posting import (
     insert_ignore_transactions,
     refresh_monthly_summary,
@@ -26,16 +28,23 @@ from tillbook.plans.raw_export import (
     raw_to_monthly_summary,
 )
 from tillbook.plans.report_suite import run_report_suite
+from tillbook.plans.warehouse import deliveries_to_reports
+from tillbook.plans.weekly_posting import maintain_live_fact_table
 
 __all__ = [
     "bi_star_model",
     "clean_and_insert_transactions",
     "clean_transactions",
+    "deliveries_to_reports",
+    "export_ordered_reports",
     "export_star_csv",
     "find_transactions",
     "insert_ignore_transactions",
     "load_staging_csv",
     "load_star_schema",
+    "maintain_live_fact_table",
+    "publish_reporting_database",
+    "publish_tables",
     "quarantine_staging_rows",
     "raw_to_monthly_summary",
     "read_customers_csv",

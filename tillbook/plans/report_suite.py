@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.summaries import row_counts
 from tillbook.reports import balances, customers, payments, spend, views
+from tillbook.reports.orders import report_order
 from tillbook.reports.tallies import with_summed_tallies
 from tillbook.schemas import STAR_TABLES
 from tillbook.session import run_together
@@ -33,6 +34,8 @@ _FROM_TALLIES = {
 }
 _FROM_MONTHLY_VIEW = {"top_region_categories": views.largest_totals}
 STANDING_REPORTS = (*_FROM_FACTS, *_FROM_TALLIES, *_FROM_MONTHLY_VIEW)
+# These have a row per transaction or customer, so the suite doesn't spend a shuffle on their order.
+_UNSORTED = {"running_balance", "customer_spend_summary"}
 
 _VIEWS = [
     (views.MONTHLY_VIEW, "monthly_region_summary", views.monthly_view),
@@ -50,6 +53,7 @@ def run_report_suite(
 
     The input schemas are checked first. A restart on unchanged inputs skips the finished reports.
     Both reporting views are published, over the written reports if those were asked for.
+    The small reports are written in their order; `export_ordered_reports` also sorts the ledger.
     """
     if not reports or not set(reports) <= set(STANDING_REPORTS):
         raise ValueError(f"choose from {', '.join(STANDING_REPORTS)}; got {list(reports)}")
@@ -61,8 +65,12 @@ def run_report_suite(
     written: dict[str, DataFrame] = {}
 
     def write(group: Mapping[str, Callable[..., DataFrame]], *inputs: object) -> None:
-        chosen = {name: partial(group[name], *inputs) for name in group if name in reports}
-        steps = (partial(outputs.once, name, version, build) for name, build in chosen.items())
+        def build(name: str) -> DataFrame:
+            rows = group[name](*inputs)
+            return rows if name in _UNSORTED else rows.orderBy(*report_order(name), *rows.columns)
+
+        chosen = [name for name in group if name in reports]
+        steps = (partial(outputs.once, name, version, partial(build, name)) for name in chosen)
         written.update(zip(chosen, run_together(spark, *steps)))
 
     def write_from_tallies() -> None:
