@@ -7,15 +7,16 @@ number and reason.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import with_key_clashes, with_membership
 from tillbook.operators.summaries import row_counts
-from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, STAR_TABLES, TRANSACTIONS, Table
-from tillbook.session import run_together
+from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, TRANSACTIONS
+from tillbook.session import constant_rows, run_together, side_by_side
 from tillbook.sources.csv_files import (
     DELIVERED_FILE,
     FILE_PATTERNS,
@@ -28,7 +29,7 @@ from tillbook.sources.csv_files import (
     typed_records,
 )
 from tillbook.sources.facts import new_facts
-from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.outputs import OutputFolder, OutputTable
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DataDir, working_copy
 
@@ -167,60 +168,67 @@ def _unloaded_deliveries(
 
 
 def _load_delivery(records: RecordsByKind, outputs: OutputFolder, tag: str) -> DataFrame:
-    """Load one delivery, parents before children, and count what became of its lines."""
-    spark = outputs.spark
+    """Load one delivery and count what became of its lines.
 
-    def load(*kinds: str) -> list[DataFrame]:
-        return [_load_kind(records[kind], kind, outputs, tag) for kind in kinds]
-
-    star, staging = run_together(spark, partial(load, *STAR_TABLES), partial(load, "staging"))
-    return (
-        reduce(DataFrame.union, star + staging)
-        .groupBy("file_kind")
-        .agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in _LINE_COUNTS))
-    )
-
-
-def _load_kind(records: DataFrame, kind: str, outputs: OutputFolder, tag: str) -> DataFrame:
-    """Write a kind's rows and rejects. Returns a `counts_as` row per line and per written row."""
+    All kinds are checked and written side by side, but rows enter a table only after their parents
+    have entered theirs.
+    """
+    keys: dict[str, DataFrame] = {}
+    loads: dict[str, Future] = {}
+    with side_by_side(outputs.spark) as start:
+        for kind, table in FILE_KINDS.items():
+            parent = table.parent.name if table.parent else None
+            target = outputs.table(table.name, table.schema).after(loads.get(parent))
+            linked = _with_orphans(records[kind], keys[parent]) if parent else records[kind]
+            if table.key:
+                coming = linked.where("reason IS NULL").select(table.key)
+                keys[table.name] = target.read().select(table.key).union(coming).distinct()
+            loads[table.name] = start(partial(_load_kind, linked, kind, target, outputs, tag))
+    return constant_rows(outputs.spark, [load.result() for load in loads.values()], _LOAD_COUNTS)
+
+
+def _load_kind(
+    records: DataFrame, kind: str, target: OutputTable, outputs: OutputFolder, tag: str
+) -> tuple:
+    """Write a kind's rows and rejects, and return its row of counts."""
     table = FILE_KINDS[kind]
-    checked = _with_key_faults(records, table, outputs, tag)
-    good = checked.where("reason IS NULL").select(*table.columns)
+    if table.key:
+        stored = target.read(without=tag)
+        keyed = with_key_clashes(records, stored, table.key, LINE_KEY, among="reason IS NULL")
+        records = _rejecting(keyed, "is_stored OR is_repeat", DUPLICATE)
+    good = records.where("reason IS NULL").select(*table.columns)
     if table is TRANSACTIONS:
         good = new_facts(good, "delivered")
-    bad = checked.where("reason IS NOT NULL").select(*REJECTED_LINE)
-    loaded, rejected = run_together(
+    bad = records.where("reason IS NOT NULL").select(*REJECTED_LINE)
+    faults = {
+        "rows_invalid": f"reason NOT IN ('{ORPHAN}', '{DUPLICATE}')",
+        "rows_orphan": f"reason = '{ORPHAN}'",
+        "rows_duplicate": f"reason = '{DUPLICATE}'",
+    }
+    rejected, loaded = run_together(
         outputs.spark,
-        partial(outputs.table(table.name).append, good, tag),
-        partial(outputs.table(f"rejected_{kind}_lines").append, bad, tag),
-    )
-    fault = F.expr(
-        f"CASE reason WHEN '{ORPHAN}' THEN 'rows_orphan'"
-        f" WHEN '{DUPLICATE}' THEN 'rows_duplicate' ELSE 'rows_invalid' END"
-    )
-    return (
-        records.select(F.lit("lines_read").alias("counts_as"))
-        .union(rejected.select(fault))
-        .union(loaded.select(F.lit("rows_loaded")))
-        .withColumn("file_kind", F.lit(kind))
+        partial(_append_counting, outputs.table(f"rejected_{kind}_lines"), bad, tag, **faults),
+        partial(_append_counting, target, good, tag, rows_loaded="true"),
     )
+    return kind, sum(rejected + loaded), *rejected, *loaded
 
 
-def _with_key_faults(
-    records: DataFrame, table: Table, outputs: OutputFolder, tag: str
-) -> DataFrame:
-    """Give a `reason` to the valid records that break the foreign key or else the primary key."""
+def _append_counting(table: OutputTable, rows: DataFrame, tag: str, **conditions: str) -> list[int]:
+    """Append the rows, and count on the way how many meet each SQL condition."""
+    counts = [F.count_if(F.expr(met)).alias(name) for name, met in conditions.items()]
+    if table.has(tag):
+        return list(table.read_tag(tag, rows.schema).agg(*counts).first())
+    written = Observation()
+    table.append(rows.observe(written, *counts), tag)
+    return [written.get[name] for name in conditions]
 
-    def rejecting(rows: DataFrame, condition: str, reason: str) -> DataFrame:
-        return rows.withColumn("reason", F.coalesce("reason", F.when(F.expr(condition), reason)))
 
-    if table.parent:
-        link = table.parent.key
-        parents = outputs.table(table.parent.name, table.parent.schema).read().select(link)
-        linked = with_membership(records, link, parents, "known")
-        records = rejecting(linked, f"{link} IS NOT NULL AND NOT known", ORPHAN)
-    if table.key:
-        stored = outputs.table(table.name, table.schema).read(without=tag)
-        keyed = with_key_clashes(records, stored, table.key, LINE_KEY, among="reason IS NULL")
-        records = rejecting(keyed, "is_stored OR is_repeat", DUPLICATE)
-    return records
+def _with_orphans(records: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    (link,) = parent_keys.columns
+    linked = with_membership(records, link, parent_keys, "known")
+    return _rejecting(linked, f"{link} IS NOT NULL AND NOT known", ORPHAN)
+
+
+def _rejecting(records: DataFrame, condition: str, reason: str) -> DataFrame:
+    """Give the reason to the records that meet the condition and have none yet."""
+    return records.withColumn("reason", F.coalesce("reason", F.when(F.expr(condition), reason)))

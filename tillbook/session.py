@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
@@ -34,6 +34,8 @@ BROADCAST_BYTES = Setting("spark.tillbook.broadcastBytes", 16 * 1024 * 1024)
 SLICE_ROWS = Setting("spark.tillbook.sliceRows", 25_000)
 # How many of one account's balance changes, at eight bytes each, a task replays in one go.
 LEG_ROWS = Setting("spark.tillbook.legRows", 2_000_000)
+# How many steps of one job may run side by side.
+MAX_STEPS = 32
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -77,11 +79,15 @@ def constant_rows(
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts a step in its own thread. The block ends when all have ended."""
+    with ThreadPoolExecutor(max_workers=MAX_STEPS) as pool:
+        yield lambda step: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
+    with side_by_side(spark) as start:
+        running = [start(step) for step in steps]
         return [step.result() for step in running]

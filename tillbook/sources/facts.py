@@ -10,7 +10,7 @@ from tillbook.operators.joins import broadcast_matches
 from tillbook.operators.keys import without_stored_keys
 from tillbook.schemas import STORED_FACTS, TRANSACTIONS
 from tillbook.sources.outputs import MonthlyTable, OutputFolder
-from tillbook.sources.scratch import measured
+from tillbook.sources.scratch import is_small, measured, spread
 from tillbook.sources.tables import DataDir, working_copy
 
 
@@ -23,7 +23,8 @@ def live_facts(outputs: OutputFolder, data_dir: DataDir) -> MonthlyTable:
 def new_facts(rows: DataFrame, origin: str, *kept: str) -> DataFrame:
     """Rows as they are added to the table: gathered by month, so that each gets few files."""
     marks = F.lit(origin).alias("origin"), month_start().alias("month")
-    return rows.select(*TRANSACTIONS.columns, *kept, *marks).hint("rebalance", "month")
+    marked = rows.select(*TRANSACTIONS.columns, *kept, *marks)
+    return spread(marked, "month") if is_small(marked) else marked.hint("rebalance", "month")
 
 
 def with_stored_month(versions: DataFrame, facts: MonthlyTable) -> DataFrame:

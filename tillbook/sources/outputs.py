@@ -19,6 +19,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -71,8 +72,14 @@ class OutputTable:
         parent, _, name = path.rpartition("/")
         self._unfinished = f"{parent}/_unfinished/{name}"
         self._superseded = f"{parent}/_superseded/{name}"
+        self._turn: Future | None = None
         self._own_writes: dict[str, files.OwnFolder] = {}
 
+    def after(self, step: Future | None) -> OutputTable:
+        """Let writes go ahead at once, but count only when another step has succeeded."""
+        self._turn = step
+        return self
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         return self._write(rows, "full", tag)
 
@@ -152,6 +159,8 @@ class OutputTable:
         folder = files.OwnFolder(self.spark, f"{self._unfinished}-{uuid.uuid4().hex}")
         try:
             save(folder.path)
+            if self._turn is not None:
+                self._turn.result()
         except Exception:
             folder.remove()
             raise

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.session import BROADCAST_BYTES
 from tillbook.sources import files
@@ -87,7 +87,7 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialize(summary)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Before costly work per row: a table too small to be split, dealt out over all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
+    return rows.repartition(cores, *by) if is_small(rows) else rows

@@ -26,6 +26,7 @@ from tillbook.session import constant_rows
 from tillbook.sources import files
 from tillbook.sources.default_rules import DEFAULT_ROWS
 from tillbook.sources.outputs import OutputFolder, OutputTable
+from tillbook.sources.scratch import spread
 
 log = logging.getLogger(__name__)
 
@@ -150,7 +151,7 @@ def working_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> Outp
     source = _source(spark, data_dir, table.name)
     tag = _COPY_TAG + version_of(spark, data_dir, table)
     if not target.exists():
-        target.replace(target.read() if source is None else read_table(spark, data_dir, table), tag)
+        target.replace(target.read() if source is None else _to_copy(spark, data_dir, table), tag)
     elif not (source is None or _is_same_table(source, target) or target.has(tag)):
         copies = [write.tag for write in target.history() if write.tag.startswith(_COPY_TAG)]
         copied = target.read_tag(copies[-1]) if copies else target.read()
@@ -166,10 +167,15 @@ def fresh_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> Output
     """A working copy that starts again from the input, unless it is the input."""
     spark, target = outputs.spark, outputs.table(table.name, table.schema)
     if not _is_same_table(_source(spark, data_dir, table.name), target):
-        target.replace(read_table(spark, data_dir, table), _COPY_TAG + uuid.uuid4().hex[:12])
+        target.replace(_to_copy(spark, data_dir, table), _COPY_TAG + uuid.uuid4().hex[:12])
     return target
 
 
+def _to_copy(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
+    rows = read_table(spark, data_dir, table)
+    return spread(rows, month_start()) if table is TRANSACTIONS else rows
+
+
 def _is_same_table(source: object, target: OutputTable) -> bool:
     if not isinstance(source, OutputTable):
         return False
