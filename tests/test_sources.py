@@ -1,6 +1,7 @@
 """Reading tables and files, and the all-or-nothing output tables."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -43,6 +44,13 @@ def test_a_tagged_write_happens_once(spark, out):
     assert again.count() == 2 and ids(table) == [0, 0, 1]
 
 
+def test_a_stage_is_written_again_when_an_earlier_version_comes_back(spark, out):
+    outputs = OutputFolder(spark, out)
+    for size in (1, 2, 1, 1):
+        assert outputs.once("numbers", f"v{size}", partial(spark.range, size)).count() == size
+    assert ids(outputs.table("numbers")) == [0] and len(outputs.table("numbers").history()) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
     table = OutputFolder(spark, out).table("numbers")
     table.replace(spark.range(2))

@@ -19,7 +19,13 @@ from tillbook.schemas import BRANCHES, CUSTOMERS, STAR_TABLES, TRANSACTIONS, Tab
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_lines, typed_records, with_csv_headers
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import DataDir, read_stored_facts, read_table, read_transactions
+from tillbook.sources.tables import (
+    DataDir,
+    new_copy_tag,
+    read_stored_facts,
+    read_table,
+    read_transactions,
+)
 
 # What the flat BI table takes from the transaction and from the customer master.
 BI_FACT_COLUMNS = [
@@ -130,7 +136,7 @@ def store_transactions_by_month(
     rows = apply_slicers(read_stored_facts(spark, data_dir), month)
     arranged = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
     if month is None:
-        stored.replace(arranged)
+        stored.replace(arranged, new_copy_tag(stored, data_dir, TRANSACTIONS))
     else:
         stored.replace_months(arranged, [first_day(month)])
     return (

@@ -137,7 +137,9 @@ class OutputTable:
         return [Write(f"{folder}/{m[0]}", int(m[1]), m[2], m[3]) for m in names if m]
 
     def _tagged(self, tag: str) -> list[Write]:
-        return [write for write in self.history() if write.tag == tag]
+        """The latest write with the tag. A part of it may be current and another superseded."""
+        tagged = [write for write in self.history() if write.tag == tag]
+        return [write for write in tagged if write.number == tagged[-1].number]
 
     def _write(self, rows: DataFrame, kind: str, tag: str, marks: Sequence[str] = ()) -> DataFrame:
         def save(folder: str) -> None:
@@ -145,7 +147,8 @@ class OutputTable:
             for mark in marks:
                 files.touch(self.spark, f"{folder}/{mark}")
 
-        if tag and self.has(tag):
+        # Rows must never be added twice, but a table that was replaced may have to come back.
+        if tag and (tag in self.tags() if kind == "full" else self.has(tag)):
             log.info("Kept the write %s to %s from an earlier attempt", tag, self.path)
             self._retire_replaced()
             return self.read_tag(tag, rows.schema)
@@ -217,6 +220,8 @@ class MonthlyTable(OutputTable):
             names = files.list_names(self.spark, write.path)
             current, replaced = found[write] = [], []
             for name in names:
+                if name.endswith(".parquet"):
+                    raise ValueError(f"{write.path} is not divided by month")
                 if name.startswith("month="):
                     is_replaced = all_rewritten or name.removeprefix("month=") in rewritten
                     (replaced if is_replaced else current).append(f"{write.path}/{name}")
@@ -278,4 +283,5 @@ class OutputFolder:
     def once(self, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage of a restartable job: write the table unless it has this version already."""
         table = self.table(name, TRANSACTIONS.schema if name == TRANSACTIONS.name else None)
-        return table.read_tag(version) if table.has(version) else table.replace(build(), version)
+        is_done = version in table.tags()
+        return table.read_tag(version) if is_done else table.replace(build(), version)

@@ -150,10 +150,10 @@ def working_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> Outp
     spark, target = outputs.spark, outputs.table(table.name, table.schema)
     source = _source(spark, data_dir, table.name)
     tag = _COPY_TAG + version_of(spark, data_dir, table)
+    copies = [write.tag for write in target.history() if write.tag.startswith(_COPY_TAG)]
     if not target.exists():
         target.replace(target.read() if source is None else _to_copy(spark, data_dir, table), tag)
-    elif not (source is None or _is_same_table(source, target) or target.has(tag)):
-        copies = [write.tag for write in target.history() if write.tag.startswith(_COPY_TAG)]
+    elif not (source is None or _is_same_table(source, target) or copies[-1:] == [tag]):
         copied = target.read_tag(copies[-1]) if copies else target.read()
         if _checksum(copied, table) != _checksum(read_table(spark, data_dir, table), table):
             raise ChangedInput(
@@ -165,12 +165,18 @@ def working_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> Outp
 
 def fresh_copy(outputs: OutputFolder, data_dir: DataDir, table: Table) -> OutputTable:
     """A working copy that starts again from the input, unless it is the input."""
-    spark, target = outputs.spark, outputs.table(table.name, table.schema)
-    if not _is_same_table(_source(spark, data_dir, table.name), target):
-        target.replace(_to_copy(spark, data_dir, table), _COPY_TAG + uuid.uuid4().hex[:12])
+    target = outputs.table(table.name, table.schema)
+    if tag := new_copy_tag(target, data_dir, table):
+        target.replace(_to_copy(outputs.spark, data_dir, table), tag)
     return target
 
 
+def new_copy_tag(target: OutputTable, data_dir: DataDir, table: Table) -> str:
+    """The tag that marks a write as a copy of the input; none if the target is the input."""
+    is_input = _is_same_table(_source(target.spark, data_dir, table.name), target)
+    return "" if is_input else _COPY_TAG + uuid.uuid4().hex[:12]
+
+
 def _to_copy(spark: SparkSession, data_dir: DataDir, table: Table) -> DataFrame:
     rows = read_table(spark, data_dir, table)
     return spread(rows, month_start()) if table is TRANSACTIONS else rows
