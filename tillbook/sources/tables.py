@@ -195,6 +195,9 @@ def _checksum(rows: DataFrame, table: Table) -> tuple:
 
 def check_schema(spark: SparkSession, data_dir: DataDir, table: Table) -> None:
     """Fail early on a changed table. Reading it would turn a missing column into nulls."""
+    source = _source(spark, data_dir, table.name)
+    if isinstance(source, OutputTable) and not source.folders():
+        return
     stored = dict(_open(spark, data_dir, table.name, None).dtypes)
     faults = [
         f"{column.name} should be {declared} but is {stored.get(column.name, 'missing')}"
