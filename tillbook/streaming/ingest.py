@@ -39,7 +39,6 @@ from tillbook.streaming.runner import (
     Flow,
     earliest_arrivals,
     file_reader,
-    first_seen,
     follow,
     read_stream,
     run_flows,
@@ -122,7 +121,8 @@ def stream_clean_staging(
 
     A stream has no medians of its own, so missing amounts take those of the posted history, fixed
     at the first start. Rows go to `cleaned_transactions`, or to `undated_rows` without a readable
-    date. Returns the main columns of the cleaned table.
+    date. Copies within a batch are combined first, and the state remembers only each row's SHA-256.
+    Returns the main columns of the cleaned table.
     """
     outputs = OutputFolder(spark, output_dir, "stream_clean_staging")
     cleaned = outputs.table("cleaned_transactions", TRANSACTIONS.schema)
@@ -140,7 +140,15 @@ def stream_clean_staging(
         )
 
     stream = empties_as_nulls(read_stream(spark, data_dir, STAGING, files_per_batch))
-    run_flows(outputs, interval, Flow("raw_rows", first_seen(stream), append, stateful=True))
+    landed = outputs.table("landed_rows", STAGING.schema)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGING.columns)), 256))
+    unseen = follow(landed).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    run_flows(
+        outputs,
+        interval,
+        Flow("landing", stream, lambda raw, tag: landed.append(raw.distinct(), tag)),
+        Flow("raw_rows", unseen, append, stateful=True),
+    )
     return cleaned.read().select(
         "transaction_id",
         "customer_id",

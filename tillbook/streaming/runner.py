@@ -31,7 +31,7 @@ _STATE_ON_DISK = {
 
 
 class Flow(NamedTuple):
-    """A stream and what to do with each of its batches. `stateful` marks one that aggregates."""
+    """A stream and what to do with each of its batches. `stateful` marks one with state."""
 
     name: str
     rows: DataFrame
