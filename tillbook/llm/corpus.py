@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.joins import broadcast_if_small
-from tillbook.sources.scratch import is_small, materialize
+from tillbook.sources.scratch import materialize, spread
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the folder. One too small to be split is dealt out over all cores."""
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small(rows) else rows
+    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -131,7 +131,7 @@ class _Builder:
         if self._open[-1].is_muted:
             return
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
         self._run.append(text)
         if self._depths["a"]:
             self._link_chars += len(text.strip())

@@ -1,4 +1,4 @@
-"""One page's side of the site style tree: the nodes that it adds, and the branches that it keeps."""
+"""One page's side of the site style tree: the nodes it adds, and the branches it keeps."""
 
 from __future__ import annotations
 
@@ -88,8 +88,8 @@ class PageBranches:
         spared = {*_path(title), *_path(longest)}
         removed = self._within(lambda each: self.node_ids[each] in noise and each not in spared)
         main = self._main_branch(important, title, longest)
-        kept = self._within(lambda each: each.parent is main.parent and _label(each) == _label(main))
-        kept -= removed
+        parent, label = main.parent, _label(main)
+        kept = self._within(lambda each: each.parent is parent and _label(each) == label) - removed
         return "\n".join(block.text for block in important if block.element in kept)
 
     def _content_ids(self, block: Block) -> tuple[int, int]:
@@ -129,7 +129,8 @@ class PageBranches:
 
         def is_furniture(element: Element) -> bool:
             # In HTML, an article inside another one is a comment on it.
-            if element.tag == "article" and element.parent in in_article and element not in has_title:
+            is_nested = element.tag == "article" and element.parent in in_article
+            if is_nested and element not in has_title:
                 return self.chars[element] < longest_article
             marks = FURNITURE_WORDS & {element.tag, *element.words}
             if not marks or element in has_main:
@@ -163,5 +164,7 @@ class PageBranches:
         article = max(self.articles, key=lambda e: (e in around_title, chars[e]), default=None)
         if article and (article in around_title or chars[article] >= ARTICLE_SHARE * total):
             return article
+        headline = chars[title] if title else 0
+        enough = headline + MAIN_SHARE * (total - headline)
         branches = _path((title or longest).parent or self.body)
-        return next(e for e in branches if e.tag == "main" or chars[e] >= MAIN_SHARE * total)
+        return next(each for each in branches if each.tag == "main" or chars[each] >= enough)

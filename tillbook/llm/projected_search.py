@@ -28,9 +28,8 @@ class Found(NamedTuple):
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     def cdf(value: float) -> float:
-        shape, half = degrees / 2, value / 2
-        logs = ((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1) for n in range(999))
-        return sum(map(math.exp, logs))
+        half, powers = value / 2, (degrees / 2 + term for term in range(999))
+        return sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
 
     low, high = 0.0, 4.0 * degrees + 100
     while high - low > 1e-9:
@@ -105,10 +104,12 @@ class ProjectedIndex:
             found = [Found(np.arange(len(ids)).repeat(k), best_ids.ravel(), best_scores.ravel())]
             for leaf in np.unique(next_leaves[goes_on]):
                 visitors = np.flatnonzero(goes_on & (next_leaves == leaf))
-                found.append(self._verify(queries, visitors, self._tree.leaves[leaf], reach, to_beat))
+                rows = self._tree.leaves[leaf]
+                found.append(self._verify(queries, visitors, rows, reach, to_beat))
             pool = Found(*map(np.concatenate, zip(*found)))
             order = np.lexsort((pool.ids, -pool.scores, pool.queries))
-            best = order[pool.queries[order].searchsorted(np.arange(len(ids)))[:, None] + np.arange(k)]
+            firsts = pool.queries[order].searchsorted(np.arange(len(ids)))
+            best = order[firsts[:, None] + np.arange(k)]
             best_ids, best_scores = pool.ids[best], pool.scores[best]
 
         filled = np.isfinite(best_scores)
@@ -122,7 +123,7 @@ class ProjectedIndex:
         reach: np.ndarray,
         to_beat: np.ndarray,
     ) -> Found:
-        """Of a leaf's points within the visitors' projected reach, those that may be among the best."""
+        """Of a leaf's points within the visitors' projected reach, those that may be the best."""
         points = self._points
         ours, theirs = queries.projected[visitors], points.projected[rows]
         distances = (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T

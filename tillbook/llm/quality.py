@@ -39,7 +39,7 @@ PRIOR_RISK = 0.1
 
 
 class Cells(NamedTuple):
-    """Texts summed up: each cell's mean features, and how many trusted and unlabelled ones it has."""
+    """Texts summed up: each cell's mean features and its numbers of trusted and of all texts."""
 
     features: np.ndarray
     trusted: np.ndarray

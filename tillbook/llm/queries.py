@@ -19,6 +19,19 @@ from tillbook.llm.token_cache import ID_TYPE, read_tokenizer
 from tillbook.llm.warc import read_archives, write_archives
 from tillbook.sources.scratch import scratch_folder
 
+__all__ = [
+    "bpe_round_trip",
+    "document_languages",
+    "exact_duplicates",
+    "language_model_scores",
+    "near_duplicates",
+    "nearest_embeddings",
+    "packed_sequences",
+    "page_main_texts",
+    "quality_scores",
+    "warc_round_trip",
+]
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 DOCUMENT_END_ID = 1

@@ -121,7 +121,7 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
 def _with_hosts(pages: DataFrame) -> DataFrame:
     """Just the three columns, and the URL's `host` in lower case; empty if it has none."""
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    return pages.select("page_id", "url", "html", F.coalesce(F.lower(host), F.lit("")).alias("host"))
+    return pages.select("page_id", "url", "html", F.lower(host).alias("host")).fillna({"host": ""})
 
 
 def _text_importance(entropy: Column) -> Column:

@@ -43,12 +43,14 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
         yield values.slice(start, stop - start)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables, each complete once it has so many rows."""
+def gathered(
+    batches: Iterator[pa.RecordBatch], enough: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each complete once their sizes add up to `enough`."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
+        if sum(map(size, waiting)) >= enough:
             yield pa.Table.from_batches(waiting)
             waiting = []
     if waiting:

@@ -45,7 +45,8 @@ def measure(texts: pa.Array) -> np.ndarray:
     ]
 
     words, offsets = split_words(texts)
-    sizes, lengths, hashes = pc.binary_length(words).to_numpy(), np.diff(offsets), word_hashes(words)
+    lengths, hashes = np.diff(offsets), word_hashes(words)
+    sizes = pc.binary_length(words).to_numpy()
     is_bare = pc.binary_length(pc.ascii_ltrim(words, string.punctuation)).to_numpy() == 0
     is_doubled = hashes == np.roll(hashes, 1)
     is_doubled[offsets[:-1][lengths > 0]] = False

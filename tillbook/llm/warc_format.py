@@ -21,7 +21,7 @@ _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Record(NamedTuple):
-    """A record as it was read. Field names are in lower case; `fault` says what is wrong, if any."""
+    """A record as it was read, with field names in lower case and its `fault` if it has one."""
 
     offset: int
     fields: dict[str, str]
