@@ -8,7 +8,7 @@ stage, texts of any length are used whole, and null texts count as empty.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from tillbook.llm.quality import MIN_SCORE, fit_quality_model
 from tillbook.llm.queries import packing_plan, trusted_documents
 from tillbook.sources.scratch import materialize_result
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that two languages encode about equally well.
@@ -65,8 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with Parquet in the shared folder between them."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each stage's rows are written as Parquet to the shared folder and read again by the next, and
+    are removed once that one is written.
+    """
+
+    def output_of(stages: list[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_result(lambda: last(spark, output_of(earlier), sf_dir))
+
+    return output_of(STAGES)
