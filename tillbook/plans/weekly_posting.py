@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.admission import admitted_arrivals
@@ -48,12 +48,15 @@ def maintain_live_fact_table(
     weekly = admitted_arrivals(checked).withColumn("delivery", monday)
     keyed = weekly.withColumn("key", F.struct("delivery", "transaction_id"))
     latest = materialize(last_per_key(keyed, "key", ARRIVAL_ORDER).drop("key"), ["delivery"])
-    for week, tag in _week_tags(latest, facts).items():
+    tags = _week_tags(latest, facts)
+    due = [week for week, tag in tags.items() if not facts.has(tag)]
+    planned = _with_months_before(latest.where(F.col("delivery").isin(due)), facts)
+    for week, tag in tags.items():
         if not journal.has(tag):
             with scratch_scope():
-                delivered = latest.where(F.col("delivery") == week)
-                match = partial(with_stored_month, delivered, facts)
-                versions = outputs.once("last_delivery", tag, match)
+                # Kept so that a run which stops after the merge can still write the journal.
+                delivered = partial(planned.where, F.col("delivery") == week)
+                versions = outputs.once("last_delivery", tag, delivered)
                 merge_versions(facts, versions, tag)
                 journal.append(_journal_rows(week, versions, facts), tag)
     return journal.read()
@@ -75,6 +78,15 @@ def _week_tags(latest: DataFrame, facts: MonthlyTable) -> dict[date, str]:
     return tags
 
 
+def _with_months_before(due: DataFrame, facts: MonthlyTable) -> DataFrame:
+    """Add `stored_month` as it will be in each row's week. The table's ids are read just once."""
+    posted = with_stored_month(due.select("transaction_id").distinct(), facts)
+    moved_to = F.lag(month_start()).over(Window.partitionBy("transaction_id").orderBy("delivery"))
+    month_before = F.coalesce(moved_to, "stored_month")
+    planned = due.join(posted, "transaction_id").withColumn("stored_month", month_before)
+    return materialize(planned, partition_by=["delivery"])
+
+
 def _journal_rows(week: date, versions: DataFrame, facts: MonthlyTable) -> DataFrame:
     moves = (
         versions.select(month_start().alias("new"), F.col("stored_month").alias("old"))
