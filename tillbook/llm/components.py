@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges as two long columns: each `node` with the smallest node it reaches, its `root`.
 
     The roots themselves have no row. Tasks first turn the edges that they happen to hold into
-    stars. Between tasks, nodes hook their neighbours to the smallest one and jump to its root,
+    stars. Between tasks, nodes jump to their roots' roots and hook all those to the smallest,
     until only stars are left. Every step is written to the shared folder.
     """
     while True:
         edges = materialize(edges.mapInArrow(_local_stars, "node long, root long"))
         if _is_star_forest(edges):
             return edges
-        edges = _hook_and_jump(edges)
+        edges = _jump_and_hook(edges)
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,14 +51,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
             F.struct(F.col("root").alias("id"), F.lit(0).alias("roots")),
         )
     )
-    roles = edges.select(ends).groupBy("id").agg(F.sum("roots").alias("roots"), F.count("*").alias("ends"))
+    by_node = edges.select(ends).groupBy("id")
+    roles = by_node.agg(F.sum("roots").alias("roots"), F.count("*").alias("ends"))
     return roles.where("roots > 0 AND ends > 1").count() == 0
 
 
-def _hook_and_jump(edges: DataFrame) -> DataFrame:
-    least = materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
-    others = attach(edges, least, "node", "root").where("root != least")
-    hooked = others.select(F.col("root").alias("node"), F.col("least").alias("root"))
-    climbed = attach(least, least.toDF("least", "above"), "least", "node", "left")
-    jumped = climbed.select("node", F.coalesce("above", "least").alias("root"))
-    return hooked.union(jumped).distinct()
+def _jump_and_hook(edges: DataFrame) -> DataFrame:
+    """A node has at most one edge from each local contraction, so its list of roots is short."""
+    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "above")
+    climbed = attach(edges, least, "root", "node", "left")
+    roots = climbed.groupBy("node").agg(F.collect_set(F.coalesce("above", "root")).alias("roots"))
+    joined = F.explode(F.array_append("roots", F.col("node")))
+    return roots.select(joined.alias("node"), F.array_min("roots").alias("root"))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillbook.llm.minhash import BINS, least_agreement, signatures, unpack
-from tillbook.llm.ragged import binary_rows, list_rows
+from tillbook.llm.ragged import binary_rows, list_rows, row_sums
 from tillbook.llm.shingles import hashed_shingles, shingle_set
 from tillbook.llm.tasks import struct_of
 
@@ -47,35 +47,43 @@ class LinkRule:
         hub_set = lru_cache(maxsize=1)(shingle_set)
 
         def is_link(hub_text: pa.Scalar, text: pa.Scalar) -> bool:
-            ours = hub_set(hub_text.as_py(), self.shingle_words)
-            theirs = shingle_set(text.as_py(), self.shingle_words)
-            return self._overlap_enough(len(ours & theirs), len(ours) + len(theirs))
+            return self._is_link(hub_set(hub_text.as_py(), self.shingle_words), text)
 
         for batch in batches:
             links = pa.array(map(is_link, batch["hub_text"], batch["text"]), pa.bool_())
             yield batch.select(["hub", "node"]).filter(links)
 
-    def further_stars(self, partners: int, tiles: Batches) -> Batches:
-        """Edges from each tile's hubs to their likeliest partners, and whether a hub has more."""
+    def further_links(self, tiles: Batches) -> Batches:
+        """For each tile, enough links to join every two groups that a hub and a member link."""
         for batch in tiles:
             sides = zip(batch["hubs"], batch["members"])
-            stars = (self._stars(hubs.values, members.values, partners) for hubs, members in sides)
-            if edges := [edge for tile in stars for edge in tile]:
-                yield pa.record_batch(list(zip(*edges)), ["hub", "node", "has_more"])
-
-    def _stars(
-        self, hubs: pa.StructArray, members: pa.StructArray, partners: int
-    ) -> Iterator[tuple[int, int, bool]]:
-        numbers = ("node", "root", "size", "shared")
-        nodes, roots, sizes, shared = (members.field(name).to_numpy() for name in numbers)
-        theirs = unpack(members.field("signature"))
-        hub_rows = zip(*(hubs.field(name).to_pylist() for name in numbers))
-        for (hub, root, size, most), ours in zip(hub_rows, unpack(hubs.field("signature"))):
-            possible = (roots != root) & self._overlap_enough(np.minimum(shared, most), size + sizes)
-            others, agreement = nodes[possible], (theirs[possible] == ours).sum(axis=1)
-            found = int(self._agree_enough(agreement).sum())
-            for node in others[np.lexsort((others, -agreement))[: min(found, partners)]].tolist():
-                yield hub, node, found > partners
+            found = (self._joining_links(hubs.values, members.values) for hubs, members in sides)
+            if links := [link for tile in found for link in tile]:
+                yield pa.record_batch(list(zip(*links)), ["hub", "node"])
+
+    def _joining_links(self, hubs: pa.Array, members: pa.Array) -> Iterator[tuple[int, int]]:
+        everyone = pa.concat_arrays([members, hubs])
+        nodes, texts = everyone.field("node").to_pylist(), everyone.field("text")
+        roots = everyone.field("root").to_numpy().copy()
+        hashes, offsets = hashed_shingles(texts, self.shingle_words)
+        shingles, sizes = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
+        member_offsets = offsets[: len(members) + 1]
+
+        for hub in range(len(members), len(everyone)):
+            is_ours = np.zeros(len(shingles), bool)
+            is_ours[shingles[offsets[hub] : offsets[hub + 1]]] = True
+            common = row_sums(is_ours[shingles[: member_offsets[-1]]], member_offsets, np.int64)
+            close = np.flatnonzero(self._overlap_enough(common, sizes[hub] + sizes[: len(members)]))
+            while len(close := close[roots[close] != roots[hub]]):
+                member, close = close[0], close[1:]
+                ours = shingle_set(texts[hub].as_py(), self.shingle_words)
+                if self._is_link(ours, texts[member]):
+                    roots[roots == roots[hub]] = roots[member]
+                    yield nodes[hub], nodes[member]
+
+    def _is_link(self, ours: set, text: pa.Scalar) -> bool:
+        theirs = shingle_set(text.as_py(), self.shingle_words)
+        return self._overlap_enough(len(ours & theirs), len(ours) + len(theirs))
 
     def _overlap_enough(self, common: int | np.ndarray, both_sizes: int | np.ndarray):
         return 100 * common >= self.min_percent * (both_sizes - common)

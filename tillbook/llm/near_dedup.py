@@ -3,11 +3,12 @@
 1. Identical texts become one node. Its signature puts it into one bucket per band.
 2. Each bucket is a star: its members are compared with its hub alone, so there are fewer pairs
    than bucket seats, however large a group of copies is.
-3. Two members can be alike although neither is like the hub. So while a bucket holds several
-   groups, the members outside its largest one become hubs of further stars, with their likeliest
-   partners first. Exact bounds keep texts that merely share a passage out of this step.
+3. Two members can be alike although neither is like the hub. So where a bucket still holds several
+   groups, each member outside its largest one becomes the hub of a further star. These stars are
+   worked off inside tasks, in tiles of bounded size, and only the links that join two groups come
+   out. Texts that merely share a passage are kept out of this step by an exact bound.
 
-The groups are therefore those that comparing every pair in every bucket would give.
+No link between two texts that share a bucket is lost.
 """
 
 from __future__ import annotations
@@ -27,10 +28,8 @@ from tillbook.sources.scratch import materialize, materialize_result
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# A large bucket is searched in tiles of about so many hubs by so many members.
-TILE_SIDE = 512
-# A further hub first tries one partner per tile. While any has more, the number grows by this factor.
-WIDENING = 16
+# About how much text the hubs of a tile have together, and so do its members.
+TILE_BYTES = 512 * 1024
 
 _EDGE = "hub long, node long"
 
@@ -72,15 +71,22 @@ def drop_near_copies(
 def _classes(texts: DataFrame, rule: LinkRule) -> DataFrame:
     """Per distinct text: `digest`, `count` of rows, `size` of its set and `component_id`."""
     nodes = materialize(_distinct_signed(texts, rule))
-    seats = materialize(_shared_buckets(nodes))
+    buckets, seats = _shared_buckets(nodes)
     seated = materialize(nodes.join(seats.select("node").distinct(), "node"))
     contents = materialize(_contents(texts, seated))
 
-    stars = seats.where("hub != node").select("hub", "node").distinct()
-    signed = _with_both_ends(stars, seated, "signature")
-    tried = materialize(signed.mapInArrow(rule.plausible_edges, _EDGE))
-    roots = connected_components(_confirmed(tried, contents, rule))
-    roots = _join_remaining(seats.where("count > 2"), seated, contents, tried, roots, rule)
+    stars = seats.where("hub != node").select("hub", "node").repartition("node").distinct()
+    hubs = buckets.groupBy("hub").agg(F.max("count").alias("count"))
+    signed = _with_both_ends(stars, hubs, seated, "signature")
+    plausible = signed.mapInArrow(rule.plausible_edges, _EDGE)
+    paired = _with_both_ends(plausible, hubs, contents, "text")
+    roots = connected_components(paired.mapInArrow(rule.confirmed_edges, _EDGE))
+
+    neighbours = materialize(_neighbourhoods(seats.where("count > 2"), roots))
+    if not neighbours.isEmpty():
+        members = _with_roots(_linkable(neighbours, contents, rule), roots).join(neighbours, "node")
+        links = _tiles(materialize(members)).mapInArrow(rule.further_links, _EDGE)
+        roots = connected_components(links.union(roots))
 
     grouped = _with_roots(nodes.drop("signature"), roots)
     names = materialize(
@@ -108,131 +114,104 @@ def _distinct_signed(texts: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _confirmed(edges: DataFrame, contents: DataFrame, rule: LinkRule) -> DataFrame:
-    return _with_both_ends(edges, contents, "text").mapInArrow(rule.confirmed_edges, _EDGE)
-
-
-def _join_remaining(
-    seats: DataFrame,
-    nodes: DataFrame,
-    contents: DataFrame,
-    tried: DataFrame,
-    roots: DataFrame,
-    rule: LinkRule,
-) -> DataFrame:
-    """The roots after every link that the buckets' first stars may have missed."""
-    seats = _in_mixed_buckets(seats, roots)
-    if seats.isEmpty():
-        return roots
-    profiles = materialize(_linkable(seats, nodes, contents, rule))
-    seats, partners = seats.join(profiles, "node", "left_semi"), 1
-    while not (seats := _in_mixed_buckets(seats, roots)).isEmpty():
-        tiles = _tiles(seats.join(profiles, "node"))
-        propose = partial(rule.further_stars, partners)
-        proposed = materialize(tiles.mapInArrow(propose, f"{_EDGE}, has_more boolean"))
-        ends = F.least("hub", "node").alias("hub"), F.greatest("hub", "node").alias("node")
-        untried = materialize(proposed.select(*ends).subtract(tried))
-        if not untried.isEmpty():
-            links = _confirmed(untried, contents, rule)
-            roots, tried = connected_components(links.union(roots)), tried.union(untried)
-        if proposed.where("has_more").isEmpty():
-            break
-        partners *= WIDENING
-    return roots
-
-
-def _linkable(seats: DataFrame, nodes: DataFrame, contents: DataFrame, rule: LinkRule) -> DataFrame:
-    """Of the seated nodes, those with enough `shared` shingles, which another of them has too."""
-    seated = broadcast_if_small(materialize(seats.select("node").distinct()))
-    shingles = F.explode(map_texts(F.col("text"), lambda: rule.shingles, "array<long>"))
-    unshared = (
-        contents.join(seated, "node")
-        .select("node", shingles.alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("unshared"))
-    )
-    shared = F.col("size") - F.coalesce("unshared", F.lit(0))
-    return (
-        nodes.join(seated, "node")
-        .join(unshared, "node", "left")
-        .select("node", "size", shared.alias("shared"), "signature")
-        .where(100 * F.col("shared") >= rule.min_percent * F.col("size"))
-    )
-
-
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """A seat for each node in each bucket that it shares, with the bucket's `hub` and `count`."""
-    buckets = F.explode(band_buckets(F.col("signature")))
-    seats = nodes.where("size > 0").select("node", buckets.alias("bucket"))
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets of several nodes with their `hub` and `count`, and a seat for each such node."""
+    bands = F.explode(band_buckets(F.col("signature")))
+    seats = nodes.where("size > 0").select("node", bands.alias("bucket"))
     sized = seats.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("count"))
-    shared = materialize(sized.where("count > 1"))
-    return attach(seats, shared, "bucket", "node", counts=shared)
+    buckets = materialize(sized.where("count > 1"))
+    return buckets, materialize(attach(seats, buckets, "bucket", "node", counts=buckets))
 
 
 def _contents(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The `text` of each of the nodes, as bytes. The id in the join spreads a hot text's rows."""
-    wanted = materialize(nodes.select("node", "first_id", F.col("digest").alias("wanted")))
+    """The `size` and `text` of each of the nodes. The id in the join spreads a hot text's rows."""
+    wanted = materialize(nodes.select("node", "size", "first_id", F.col("digest").alias("wanted")))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("wanted"))
     found = texts.join(broadcast_if_small(wanted), is_first)
-    return found.select("node", readable(F.col("text")).cast("binary").alias("text")).distinct()
+    return found.select("node", "size", readable(F.col("text")).alias("text")).distinct()
 
 
-def _with_both_ends(edges: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """The edges with their node's value of the column, and their hub's as `hub_<column>`."""
+def _with_both_ends(edges: DataFrame, hubs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The edges with their node's value of the column, and their hub's as `hub_<column>`.
+
+    A node has at most one edge per band, but a hub may have any number.
+    """
     values = table.select("node", column)
-    hub_counts = edges.groupBy("hub").count()
-    with_node = attach(edges, values, "node", "hub")
-    return attach(with_node, values.toDF("hub", f"hub_{column}"), "hub", "node", counts=hub_counts)
+    hub_values = values.toDF("hub", f"hub_{column}")
+    return attach(edges.join(values, "node"), hub_values, "hub", "node", counts=hubs)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _in_mixed_buckets(seats: DataFrame, roots: DataFrame) -> DataFrame:
-    """The seats of the buckets that hold several groups, each with its node's `root`.
+def _neighbourhoods(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of the buckets that hold several groups, by the `main_root` of the largest one.
 
-    Each also has its bucket's `count` of seats, its `main_root` and the number of `outsiders`.
+    A group's buckets in all bands thus become one neighbourhood, which has each node once.
     """
-    rooted = materialize(_with_roots(seats.select("bucket", "node"), roots))
     mixed = materialize(
-        rooted.groupBy("bucket", "root")
+        _with_roots(seats, roots)
+        .groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max_by("root", "count").alias("main_root"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.max_by("root", F.struct("count", "root")).alias("main_root"),
             F.sum("count").alias("count"),
+            F.count("*").alias("groups"),
         )
-        .where("outsiders > 0")
+        .where("groups > 1")
+    )
+    placed = attach(seats.select("bucket", "node"), mixed, "bucket", "node", counts=mixed)
+    return placed.select("main_root", "node").distinct()
+
+
+def _linkable(neighbours: DataFrame, contents: DataFrame, rule: LinkRule) -> DataFrame:
+    """The neighbours' texts, except those with too many shingles that no other of them has."""
+    texts = contents.join(broadcast_if_small(neighbours), "node", "left_semi")
+    shingles = F.explode(map_texts(F.col("text"), lambda: rule.shingles, "array<long>"))
+    unshared = (
+        texts.select("node", shingles.alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
     )
-    return materialize(attach(rooted, mixed, "bucket", "node", counts=mixed))
+    shared = F.col("size") - F.zeroifnull("unshared")
+    can_link = 100 * shared >= rule.min_percent * F.col("size")
+    return texts.join(unshared, "node", "left").where(can_link).select("node", "text")
 
 
-def _tiles(seats: DataFrame) -> DataFrame:
-    """Lists of `hubs` and `members`, such that each outsider meets each member of its bucket."""
+def _tiles(members: DataFrame) -> DataFrame:
+    """Lists of `hubs` and `members`, in which each outsider meets its whole neighbourhood."""
+    is_outsider, share = F.col("root") != F.col("main_root"), F.octet_length("text") / TILE_BYTES
+    grids = materialize(
+        members.groupBy("main_root")
+        .agg(
+            F.ceil(F.sum(F.when(is_outsider, share))).alias("rows"),
+            F.ceil(F.sum(share)).alias("columns"),
+            F.count("*").alias("count"),
+        )
+        .where("rows > 0 AND count > 1")
+    )
+    placed = attach(members, grids, "main_root", "node", counts=grids)
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / TILE_SIDE))
+    def one_of(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node"), parts).alias(parts)
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_SIDE) - 1))
+    def each_of(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1)).alias(parts)
 
-    profile = F.struct("node", "root", "size", "shared", "signature")
-    hubs = seats.where("root != main_root").select(
-        "bucket", own("outsiders").alias("row"), every("count").alias("column"), profile.alias("hub")
+    entry = F.struct("node", "root", "text")
+    as_hubs = placed.where(is_outsider).select(
+        "main_root", one_of("rows"), each_of("columns"), entry.alias("hub")
     )
-    members = seats.select(
-        "bucket",
-        every("outsiders").alias("row"),
-        own("count").alias("column"),
-        profile.alias("member"),
+    as_members = placed.select(
+        "main_root", each_of("rows"), one_of("columns"), entry.alias("member")
     )
     return (
-        hubs.unionByName(members, allowMissingColumns=True)
-        .groupBy("bucket", "row", "column")
+        as_hubs.unionByName(as_members, allowMissingColumns=True)
+        .groupBy("main_root", "rows", "columns")
         .agg(F.collect_list("hub").alias("hubs"), F.collect_list("member").alias("members"))
     )

@@ -11,9 +11,9 @@ from xxhash import xxh3_64_intdigest
 from tillbook.llm.ragged import offsets_of, split_words
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The shingles themselves, of a text in UTF-8."""
-    words = text.lower().split()
+def shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
+    """The shingles themselves. As bytes, only ASCII is lower-cased and split at."""
+    words = text.encode().lower().split()
     return set(zip(*(words[step:] for step in range(min(width, len(words))))))
 
 
