@@ -73,8 +73,11 @@ class PageBranches:
         firsts = {key[0]: key for key in chars}
         return [(*key, count, firsts[key[0]] is key) for key, count in chars.items()]
 
-    def main_text(self, noise: Set[int]) -> str:
-        """The blocks that remain without the site's unimportant nodes, one per line."""
+    def main_text(self, noise: Set[int], richest_node: int | None = None) -> str:
+        """The blocks of the main branch without the site's unimportant nodes, one per line.
+
+        `richest_node` is where the site's pages have most of their important text, if known.
+        """
         unmarked = self._unmarked_blocks()
         important = [block for block in unmarked if noise.isdisjoint(self._content_ids(block))]
         if self._is_republished(unmarked, important):
@@ -83,11 +86,12 @@ class PageBranches:
             return ""
 
         title = next((block.element for block in important if block.element.tag == "h1"), None)
-        longest = max(important, key=lambda block: len(block.text)).element
+        usual = [block for block in important if self.node_ids[block.element] == richest_node]
+        core = max(usual or important, key=lambda block: len(block.text)).element
         # A large template makes even the body unimportant, so the way to the main text is spared.
-        spared = {*_path(title), *_path(longest)}
+        spared = {*_path(title), *_path(core)}
         removed = self._within(lambda each: self.node_ids[each] in noise and each not in spared)
-        main = self._main_branch(important, title, longest)
+        main = self._main_branch(usual or important, title, core)
         parent, label = main.parent, _label(main)
         kept = self._within(lambda each: each.parent is parent and _label(each) == label) - removed
         return "\n".join(block.text for block in important if block.element in kept)
@@ -157,14 +161,12 @@ class PageBranches:
         before, after = self._chars_below(unmarked), self._chars_below(important)
         return 2 * sum(map(after.get, self.articles)) < sum(map(before.get, self.articles))
 
-    def _main_branch(self, blocks: list[Block], title: Element | None, longest: Element) -> Element:
-        """The declared article, or else the smallest branch around the title with enough text."""
-        chars, around_title = self._chars_below(blocks), set(_path(title))
-        total = chars[self.body]
+    def _main_branch(self, blocks: list[Block], title: Element | None, core: Element) -> Element:
+        """The declared article, or else the smallest branch with the title and enough blocks."""
+        chars = self._chars_below(block for block in blocks if block.element is not title)
+        total, around_title = chars[self.body], set(_path(title))
         article = max(self.articles, key=lambda e: (e in around_title, chars[e]), default=None)
         if article and (article in around_title or chars[article] >= ARTICLE_SHARE * total):
             return article
-        headline = chars[title] if title else 0
-        enough = headline + MAIN_SHARE * (total - headline)
-        branches = _path((title or longest).parent or self.body)
-        return next(each for each in branches if each.tag == "main" or chars[each] >= enough)
+        branches = _path((title or core).parent or self.body)
+        return next(e for e in branches if e.tag == "main" or chars[e] >= MAIN_SHARE * total)

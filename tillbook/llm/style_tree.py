@@ -3,6 +3,7 @@
 The DOMs of a host's pages are merged by path. What is the same on every page is template: an
 element matters as much as its layout varies, and its text as much as it differs from page to page.
 Both are measured as entropies, combined from the leaves up, and unimportant branches are removed.
+The tree also shows where a site keeps most of its important text, and so a page's main branch.
 
 Entropy can't tell rotating adverts or reader comments from articles, and says nothing on a site of
 one page. So a branch whose markup declares it furniture has no importance, however it varies.
@@ -30,6 +31,8 @@ MIN_IMPORTANCE = 0.25
 MIN_SUPPORT = 0.01
 # A text on this share of a site's pages is template even among texts that vary.
 FIXED_TEXT_SUPPORT = 0.9
+# It takes so many pages to show where a site keeps its articles.
+MIN_RICHEST_PAGES = 3
 # For each style that an element has, its children's part in its importance shrinks by this factor.
 ATTENUATION = 0.9
 
@@ -46,21 +49,24 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     joined in page order by line feeds. A page of any length is read whole, however broken.
 
     A null `html`, or one with nothing but furniture, gives an empty text. A page whose `url` is
-    null or has no host is judged by its markup alone. Each repeat of a row gets its own result,
+    null or has no host is read by its markup alone. Each repeat of a row gets its own result,
     but copies are no evidence of a template. An empty table gives no rows.
     """
     rows = _with_hosts(pages)
-    sites = materialize_result(lambda: _site_noise(build_style_trees(pages), min_importance))
+    sites = materialize_result(lambda: _site_summaries(build_style_trees(pages), min_importance))
     marked = attach(rows, sites, "host", "page_id", "left")
 
     def prune(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for sources, noise_lists in batches:
-            noises = (set(noise.as_py() or ()) for noise in noise_lists)
+        for sources, site_rows in batches:
+            sites = (site.as_py() or {"noise": [], "richest_node": None} for site in site_rows)
             for part in slices(sources):
-                texts = [PageBranches(each).main_text(next(noises)) for each in part.to_pylist()]
+                texts = [
+                    PageBranches(source).main_text(set(site["noise"]), site["richest_node"])
+                    for source, site in zip(part.to_pylist(), sites)
+                ]
                 yield pa.array(texts, pa.string())
 
-    text = F.arrow_udf(prune, "string")(readable(F.col("html")), "noise")
+    text = F.arrow_udf(prune, "string")(readable(F.col("html")), "site")
     return marked.select("page_id", "url", text.alias("text"))
 
 
@@ -148,8 +154,12 @@ def _compose_importance(tree: pa.Table) -> pa.Table:
     return tree.append_column("importance", [[node["importance"] for node in nodes]])
 
 
-def _site_noise(trees: DataFrame, min_importance: float) -> DataFrame:
-    """Per host, the ids of its unimportant nodes and texts."""
+def _site_summaries(trees: DataFrame, min_importance: float) -> DataFrame:
+    """Per host: the ids of its unimportant nodes and texts, and of its richest element."""
     texts = F.filter("fixed_texts", lambda text: _text_importance(F.ln(text.uses)) < min_importance)
     ids = F.when(F.col("importance") < min_importance, F.array("node")).otherwise(texts["variant"])
-    return trees.groupBy("host").agg(F.flatten(F.collect_list(ids)).alias("noise"))
+    is_candidate = F.col("is_content") & (F.col("pages") >= MIN_RICHEST_PAGES)
+    wealth = F.struct(F.round(F.col("importance") * F.col("chars")), "parent")
+    noise = F.flatten(F.collect_list(ids)).alias("noise")
+    richest = F.max(F.when(is_candidate, wealth))["parent"].alias("richest_node")
+    return trees.groupBy("host").agg(F.struct(noise, richest).alias("site"))
