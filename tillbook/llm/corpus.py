@@ -29,18 +29,18 @@ def in_fold(fold: int, folds: int) -> Column:
     return remainder.eqNullSafe(fold)
 
 
-def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents, with all their columns, that a deduplication has marked as `kept`.
 
-    A verdict finds its rows by `doc_id` and `text_sha256`. Of rows that agree in both, one stays.
+    A decision finds its rows by `doc_id` and `text_sha256`. Of rows that agree in both, one stays.
     The texts are shuffled only if the rows to remove are too many to broadcast.
     """
 
     def identity(digest: Column) -> Column:
         return F.concat_ws(":", F.col("doc_id").cast("long"), digest).alias("identity")
 
-    counted = verdicts.groupBy(identity(F.col("text_sha256"))).agg(F.count_if("kept").alias("kept"))
-    removed = materialize(counted.where("kept != 1"))
+    by_identity = decisions.groupBy(identity(F.col("text_sha256")))
+    removed = materialize(by_identity.agg(F.count_if("kept").alias("kept")).where("kept != 1"))
     rows = documents.select(identity(F.sha2(text_or_empty(), 256)), F.struct("*").alias("row"))
     staying = rows.join(broadcast_if_small(removed), "identity", "left_anti")
 

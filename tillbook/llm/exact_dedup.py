@@ -57,7 +57,7 @@ def find_copies(
 
     A null text equals the empty one, and texts of any length are compared whole. A null id loses
     against every other id; a group without any id has a null `keep_id` and is kept. A repeated row
-    counts each time, and its repeats share its verdict. An empty table gives no rows.
+    counts each time, and its repeats share its decision. An empty table gives no rows.
     """
     index = build_index(documents, bucket_bytes, text_hash)
     groups = index.entries.where("chain_length = 1").select("key", "keep_id", "group_size")

@@ -31,7 +31,7 @@ CLEAR_MARGIN = 0.03
 # A long text would serve as its own dictionary and blur the margin, so it is encoded in chunks.
 CHUNK_BYTES = 1024
 
-VERDICT_TYPE = "lang_pred string, score double, margin double, rejected boolean"
+DECISION_TYPE = "lang_pred string, score double, margin double, rejected boolean"
 
 # zstandard stores a few words uncompressed, in the same size for every language. Between two runs
 # of zeros they are always worth compressing.
@@ -58,7 +58,7 @@ class LanguageIdentifier:
         learned language the margin is 1. With none, every text is "und", but one with letters is
         not rejected, since nothing speaks against it.
         """
-        return map_texts(text, partial(_Judge, self.dictionaries, min_margin), VERDICT_TYPE)
+        return map_texts(text, partial(_Comparer, self.dictionaries, min_margin), DECISION_TYPE)
 
 
 def fit_language_identifier(
@@ -113,7 +113,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array(map(list, found), pa.list_(pa.binary()))
 
 
-class _Judge:
+class _Comparer:
     """Encodes texts with every language's dictionary and compares the sizes."""
 
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
@@ -134,7 +134,7 @@ class _Judge:
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        languages, scores, margins = zip(*map(self._judge, texts.to_pylist()))
+        languages, scores, margins = zip(*map(self._decide, texts.to_pylist()))
         margins = np.array(margins)
         return struct_of(
             lang_pred=pa.array(languages, pa.string()),
@@ -143,7 +143,7 @@ class _Judge:
             rejected=(margins < self.min_margin) | (margins == 0),
         )
 
-    def _judge(self, text: str) -> tuple[str, float, float]:
+    def _decide(self, text: str) -> tuple[str, float, float]:
         if not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
         if not self.languages:

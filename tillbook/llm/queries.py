@@ -75,9 +75,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the three quarters that aren't `held_out`."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = in_fold(2, 4)
-    verdict = fit_language_identifier(documents.where(~held_out)).identify(F.col("text"))
-    judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    return judged.select("doc_id", "held_out", "verdict.*")
+    decision = fit_language_identifier(documents.where(~held_out)).identify(F.col("text"))
+    decided = documents.select("doc_id", held_out.alias("held_out"), decision.alias("decision"))
+    return decided.select("doc_id", "held_out", "decision.*")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
