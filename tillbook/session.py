@@ -44,6 +44,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM doesn't compile longer methods, so Spark should split them up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many steps repeat more plans than the hundred whose code Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
