@@ -150,6 +150,8 @@ def _shifted_exp(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _sum_by_row(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """An array like the table, in which each row is the sum of the values that name it."""
     width = table[0].size
-    sums = np.zeros(table.size, table.dtype)
-    np.add.at(sums, (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), values.ravel())
+    cells = rows.reshape(-1, 1) * width + np.arange(width)
+    # An unpickled array has its own copy of its dtype, with which `add.at` is many times slower.
+    sums = np.zeros(table.size, table.dtype.type)
+    np.add.at(sums, cells.ravel(), values.ravel().view(sums.dtype))
     return sums.reshape(table.shape)
