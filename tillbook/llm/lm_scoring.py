@@ -33,7 +33,7 @@ from tillbook.llm.ragged import (
     row_sums,
     split_words,
 )
-from tillbook.llm.tasks import PerWorker, map_texts, readable, slices, struct_of
+from tillbook.llm.tasks import PerWorker, gathered, map_texts, readable, slices, struct_of
 from tillbook.sources.scratch import materialize, scratch_scope
 
 # What is added to every count, the unseen word's included.
@@ -45,6 +45,8 @@ LISTED_WORDS = 200_000
 # Every text belongs to one shard of one round.
 ROUNDS = 4
 SHARD_TOKENS = 1_000_000
+# The most tokens, in bytes, that a task holds at once. Only masses of one row swell a shard so.
+HELD_BYTES = 8 * 1024 * 1024
 # How many partial word counts a task gathers before it adds them up and passes them on.
 PENDING_COUNTS = 1_000_000
 
@@ -150,7 +152,7 @@ def fit_language_model(
 
     ends = documents.count()
     words, distinct_words = word_counts.agg(F.sum("count"), F.count("*")).first()
-    common = word_counts.orderBy(F.desc("count"), "word").limit(listed_words).toArrow()
+    common = _commonest(word_counts, listed_words)
     lexicon = Lexicon(
         words=common["word"].combine_chunks(),
         counts=common["count"].to_numpy(),
@@ -179,6 +181,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from added_up(pending)
 
 
+def _commonest(word_counts: DataFrame, size: int) -> pa.Table:
+    """The top words. Their least count is found first, or each task would send `size` words on."""
+    levels = word_counts.groupBy("count").agg(F.count("*").alias("words"))
+    counts, words = levels.orderBy(F.desc("count")).limit(size).toArrow().columns
+    needed = counts.to_numpy()[offsets_of(words.to_numpy())[:-1] < size]
+    frequent = word_counts.where(F.col("count") >= int(needed[-1] if len(needed) else 0))
+    return frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _train(documents: DataFrame, lexicon: Lexicon, shard_tokens: int) -> Weights:
     def tokenize(texts: pa.Array) -> pa.Array:
         words, offsets = split_words(texts)
@@ -195,7 +206,8 @@ def _train(documents: DataFrame, lexicon: Lexicon, shard_tokens: int) -> Weights
     frequencies = masses / masses.sum()
     weights = log_bilinear.initial_weights(frequencies)
     for turn in range(ROUNDS):
-        weights = _average_over(tokenized.where(F.col("shard") % ROUNDS == turn), weights, frequencies)
+        due = tokenized.where(F.col("shard") % ROUNDS == turn)
+        weights = _average_over(due, weights, frequencies)
     return weights
 
 
@@ -203,12 +215,13 @@ def _average_over(shards: DataFrame, start: Weights, frequencies: np.ndarray) ->
     """The mean of the models that the shards each train from the same start."""
     shared = PerWorker(lambda: (start, frequencies))
 
-    def train_shard(shard: pa.Table) -> pa.Table:
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, noise = shared.get()
-        data, _ = flat_bytes(shard.sort_by("scatter")["tokens"].combine_chunks())
-        seed = shard["shard"][0].as_py()
-        trained = log_bilinear.train(weights, data.view(_TOKEN_TYPE), noise, seed)
-        return pa.table({"part": Weights._fields, "values": [part.ravel() for part in trained]})
+        for texts in gathered(batches, HELD_BYTES, lambda batch: batch.nbytes):
+            data, _ = flat_bytes(texts.sort_by("scatter")["tokens"].combine_chunks())
+            seed = texts["shard"][0].as_py()
+            weights = log_bilinear.train(weights, data.view(_TOKEN_TYPE), noise, seed)
+        yield pa.record_batch({"part": Weights._fields, "values": [p.ravel() for p in weights]})
 
     trained = shards.groupBy("shard").applyInArrow(train_shard, "part string, values array<float>")
     means = trained.groupBy("part").agg(Summarizer.mean(array_to_vector("values"))).collect()
