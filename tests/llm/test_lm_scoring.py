@@ -17,7 +17,7 @@ from tests.llm.samples import (
 )
 from tests.support import as_if_huge, assert_same_rows
 from tillbook.catalog import sql_statement
-from tillbook.llm import log_bilinear, queries
+from tillbook.llm import lm_scoring, log_bilinear, queries
 from tillbook.llm.lm_scoring import fit_language_model
 from tillbook.llm.log_bilinear import BLOCK_TOKENS, NOISE_WORDS, Predictor, Weights
 
@@ -61,14 +61,15 @@ def test_odd_rows_with_most_words_beyond_the_list(spark):
     assert all(-math.inf < row.score < 0 for row in result)
 
 
-def test_word_order_is_learned_alike_under_any_partitioning(spark):
+def test_word_order_is_learned_alike_under_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "MODELS_PER_SUM", 2)
     draw = random.Random(1)
 
     def counting():
         start = draw.randrange(30)
         return [f"w{number % 30}" for number in range(start, start + 200)]
 
-    training = table(spark, [(number, " ".join(counting())) for number in range(800)])
+    training = table(spark, [(number, " ".join(counting())) for number in range(1200)])
     ordered = counting()
     probes = table(spark, [(0, " ".join(ordered)), (1, " ".join(draw.sample(ordered, 200)))])
     models = (fit_language_model(training.repartition(n), shard_tokens=25_000) for n in (1, 3))

@@ -45,6 +45,8 @@ LISTED_WORDS = 200_000
 # Every text belongs to one shard of one round.
 ROUNDS = 4
 SHARD_TOKENS = 1_000_000
+# The copies are added up in a tree, so that no task reads more of them than this for one sum.
+MODELS_PER_SUM = 64
 # The most tokens, in bytes, that a task holds at once. Only masses of one row swell a shard so.
 HELD_BYTES = 8 * 1024 * 1024
 # How many partial word counts a task gathers before it adds them up and passes them on.
@@ -207,11 +209,11 @@ def _train(documents: DataFrame, lexicon: Lexicon, shard_tokens: int) -> Weights
     weights = log_bilinear.initial_weights(frequencies)
     for turn in range(ROUNDS):
         due = tokenized.where(F.col("shard") % ROUNDS == turn)
-        weights = _average_over(due, weights, frequencies)
+        weights = _average_over(due, shards // ROUNDS, weights, frequencies)
     return weights
 
 
-def _average_over(shards: DataFrame, start: Weights, frequencies: np.ndarray) -> Weights:
+def _average_over(due: DataFrame, shards: int, start: Weights, frequencies: np.ndarray) -> Weights:
     """The mean of the models that the shards each train from the same start."""
     shared = PerWorker(lambda: (start, frequencies))
 
@@ -221,13 +223,20 @@ def _average_over(shards: DataFrame, start: Weights, frequencies: np.ndarray) ->
             data, _ = flat_bytes(texts.sort_by("scatter")["tokens"].combine_chunks())
             seed = texts["shard"][0].as_py()
             weights = log_bilinear.train(weights, data.view(_TOKEN_TYPE), noise, seed)
-        yield pa.record_batch({"part": Weights._fields, "values": [p.ravel() for p in weights]})
-
-    trained = shards.groupBy("shard").applyInArrow(train_shard, "part string, values array<float>")
-    means = trained.groupBy("part").agg(Summarizer.mean(array_to_vector("values"))).collect()
+        parts = {"part": Weights._fields, "values": [part.ravel() for part in weights]}
+        yield pa.record_batch(parts | {"group": [seed // ROUNDS] * len(weights)})
+
+    columns = "part string, values array<float>, group long"
+    sums = due.groupBy("shard").applyInArrow(train_shard, columns)
+    sums = sums.withColumns({"values": array_to_vector("values"), "models": F.lit(1)})
+    while shards > 1:
+        shards = math.ceil(shards / MODELS_PER_SUM)
+        groups = sums.groupBy("part", F.floor(F.col("group") / MODELS_PER_SUM).alias("group"))
+        values = Summarizer.sum(F.col("values")).alias("values")
+        sums = groups.agg(values, F.sum("models").alias("models"))
     shaped = {
-        part: mean.toArray().astype(np.float32).reshape(getattr(start, part).shape)
-        for part, mean in means
+        part: (values.toArray() / models).astype(np.float32).reshape(getattr(start, part).shape)
+        for part, values, models in sums.select("part", "values", "models").collect()
     }
     return start._replace(**shaped)
 
