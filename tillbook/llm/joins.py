@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import is_small, stored_bytes
 
-# Only so many of the largest keys are salted, which bounds the broadcast list of them. Any other
-# key holds less than 1 / SALTED_KEYS of the rows.
+# A key is salted if it holds over 1 / SALTED_KEYS of the rows, which bounds the broadcast list.
 SALTED_KEYS = 10_000
 ROWS_PER_SALT = 128
 SALTS_PER_PARTITION = 4
@@ -45,12 +44,10 @@ def attach(
 
     counts = rows.groupBy(key).count() if counts is None else counts
     most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(spark))
-    hot_keys = F.broadcast(
-        counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), key)
-        .limit(SALTED_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), most_salts).alias("_salts"))
-    )
+    fair_share = counts.agg(F.sum("count") / SALTED_KEYS).scalar()
+    is_hot = (F.col("count") > ROWS_PER_SALT) & (F.col("count") > fair_share)
+    wanted_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), most_salts)
+    hot_keys = F.broadcast(counts.where(is_hot).select(key, wanted_salts.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, key, "left").select(
         *rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt")
