@@ -78,7 +78,8 @@ def publish_tables(
 
     copies = (partial(fresh_copy, outputs, data_dir, table) for table in STAR_TABLES.values())
     stored = run_together(spark, *copies)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    home = files.qualified(spark, f"{outputs.path}/_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", {"home": home})
     for name, table in zip(STAR_TABLES, stored):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         folder = files.qualified(spark, table.path)
