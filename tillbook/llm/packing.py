@@ -6,6 +6,7 @@ joins the ids. A document that fits into one sequence is never cut.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,13 +20,15 @@ from tokenizers import Tokenizer
 from tillbook.llm.corpus import ids_and_texts
 from tillbook.llm.differencing import fill_windows
 from tillbook.llm.ragged import offsets_of
-from tillbook.llm.tasks import ArrayFunction, map_texts
+from tillbook.llm.tasks import ArrayFunction, gathered, map_texts
 from tillbook.llm.token_cache import ID_TYPE, CachedEncoder, pack_ids
 from tillbook.sources.scratch import materialize
 
 CAPACITY = 2048
 # How many pieces are balanced against each other. More leave less padding, but take longer.
 LOT_PIECES = 2048
+# The tokenizer's results are bulky, so it is given this many words at a time.
+WORDS_PER_CALL = 512
 
 
 def cut_pieces(
@@ -34,7 +37,7 @@ def cut_pieces(
     """Tokenize rows of (`doc_id`, `text`), add `end_id`, and cut after every `capacity` ids.
 
     Returns per piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and
-    its packed `ids`. The tokenizer must be one whose tokens never run on into white space.
+    its packed `ids`. The tokenizer must split words from the white space or marks that follow.
 
     A null or empty text is the end id alone. A row with a null id, and each repeat of a row, is a
     document like any other. An empty table gives no pieces.
@@ -77,7 +80,8 @@ def assign_sequences(
 
     def pack_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        for part in _gathered(batches, 4 * lot_pieces):
+        # Only masses of identical pieces can swell a lot to more than one part.
+        for part in gathered(batches, 4 * lot_pieces):
             part = part.sort_by("scatter")
             lengths = part["length"].to_numpy()
             numbers, offsets = np.empty((2, len(part)), np.int64)
@@ -106,25 +110,19 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     return joined.withColumn("ids", F.rpad("ids", padded_bytes, F.lit(pack_ids([pad_id]))))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """A lot as one table, or in several if masses of identical pieces have swollen it."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _encoder(tokenizer_json: str) -> ArrayFunction:
+    # A task has one core, but the library would start a thread for each of the machine's.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_words(words: list[bytes]) -> list[bytes]:
-        encodings = (tokenizer.encode(word.decode(), add_special_tokens=False) for word in words)
-        return [pack_ids(encoding.ids) for encoding in encodings]
+        packed = []
+        for first in range(0, len(words), WORDS_PER_CALL):
+            texts = [word.decode() for word in words[first : first + WORDS_PER_CALL]]
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            packed += [pack_ids(encoding.ids) for encoding in encodings]
+        return packed
 
     return CachedEncoder(encode_words)

@@ -64,6 +64,7 @@ def map_slices(values: Column, build: Callable[[], ArrayFunction], result_type:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(worker.get(), slices(batch))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 

@@ -7,6 +7,7 @@ in which training jobs map them into memory.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from struct import pack
@@ -17,13 +18,21 @@ import pyarrow as pa
 from tillbook.llm.ragged import binary_rows, flat_bytes, joined_rows
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 * 1024 * 1024
+CACHE_BYTES = 64 * 1024 * 1024
 # What Python needs for a cache entry beside the word and its ids.
 ENTRY_BYTES = 120
+# Cutting these off the end of a word leaves fewer distinct words.
+WORD_END_MARKS = ".,;:!?#$%&*"
 
 # The last byte but one, in UTF-8, of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
+_OTHER, _LETTER, _WIDE, _MARK, _SPACE = range(5)
+_BYTE_KINDS = np.array([_OTHER] * 128 + [_WIDE] * 128, np.uint8)
+_BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_BYTE_KINDS[list(WORD_END_MARKS.encode())] = _MARK
+_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in the folder, by default the one TOKENIZER_DIR names.
@@ -37,28 +46,31 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts as words that each begin with the white space before them, and their offsets.
 
-    Cuts are made only between a character that is surely no white space and an ASCII white space.
+    A cut is made where an ASCII white space follows something that surely is none, and where one
+    of the WORD_END_MARKS follows an ASCII letter.
     """
     data, offsets = flat_bytes(texts)
-    is_space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
-    cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-    after_wide_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
+    kinds = _BYTE_KINDS[data]
+    cuts = np.flatnonzero(kinds[1:] >= _MARK) + 1
+    before = kinds[cuts - 1]
+    after_wide_space = (before == _WIDE) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
+    after_space = (before == _SPACE) | after_wide_space
 
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts[~after_wide_space]] = True
+    is_bound[cuts] = np.where(kinds[cuts] == _SPACE, ~after_space, before == _LETTER)
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     return binary_rows(data, bounds), np.searchsorted(bounds, offsets)
 
 
 class CachedEncoder:
-    """Turns texts into packed ids, for a tokenizer whose tokens never run on into white space.
+    """Turns texts into packed ids, for a tokenizer that splits wherever `cut_into_words` does.
 
     `encode_words` gets the words in UTF-8 that aren't in the cache, and returns their packed ids.
-    A full cache starts afresh, which costs time but changes no result.
+    A full cache forgets its newest words, since the frequent ones are those that it met first.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
@@ -68,8 +80,9 @@ class CachedEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words, offsets = cut_before_spaces(texts)
+            while self._cached_bytes > 0.9 * CACHE_BYTES:
+                self._cached_bytes -= sum(map(len, self._cache.popitem())) + ENTRY_BYTES
+        words, offsets = cut_into_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
