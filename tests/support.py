@@ -134,11 +134,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def query(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                table.name
-            )
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
