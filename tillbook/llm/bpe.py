@@ -9,19 +9,22 @@ works out that state once per node.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.ragged import flat_bytes, joined_rows
 from tillbook.llm.tasks import ArrayFunction, map_slices, map_texts, struct_of
-from tillbook.llm.token_cache import ID_TYPE, CachedEncoder, pack_ids
+from tillbook.llm.token_cache import ID_TYPE, CachedEncoder, cut_into_words, pack_ids
+
+# How many answers about endings, and about pairs of tokens, a worker keeps.
+REMEMBERED_STEPS = 100_000
 
 _NO_TOKEN = -1
 _WORD_END = ""
@@ -33,7 +36,7 @@ def encode(text: Column, tokenizer_json: str) -> Column:
     A special token's spelling in the text becomes that token; none is added. A null or empty text
     has no ids. The time is linear in a word's length, however long that is.
     """
-    return map_texts(text, partial(_encoder, _checked(tokenizer_json)), "binary")
+    return map_texts(text, partial(text_encoder, _checked(tokenizer_json)), "binary")
 
 
 def decode(ids: Column, tokenizer_json: str) -> Column:
@@ -66,9 +69,10 @@ class PrefixTrieBpe:
                 self._origins[vocabulary[head + tail]] = (rank, *pair)
             self._merge_ranks.setdefault(pair, rank)
 
-        # Every ending of a token, so that the search for longer tokens knows when to give up.
-        self._endings = {text[at:]: _NO_TOKEN for text in vocabulary for at in range(len(text))}
-        self._endings |= {text: id_ for text, id_ in vocabulary.items() if id_ in self._origins}
+        self._tokens = {text: token for text, token in vocabulary.items() if token in self._origins}
+        self._beginnings = {text[:end] for text in self._tokens for end in range(len(text) + 1)}
+        remember = lru_cache(REMEMBERED_STEPS)
+        self._remembered = remember(self._extend), remember(self._stay_apart)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         root: dict = {}
@@ -78,36 +82,37 @@ class PrefixTrieBpe:
                 node = node.setdefault(letter, {})
             node[_WORD_END] = word
 
+        extend, stay_apart = self._remembered
         encodings = {}
-        letters: list[str] = []
         # For each prefix of the path being walked: its last token and that token's length.
         states = [(_NO_TOKEN, 0)]
-        pending = [(0, letter, child) for letter, child in root.items()]
+        pending = [(0, "", iter(root.items()))]
         while pending:
-            depth, letter, node = pending.pop()
-            del letters[depth:], states[depth + 1 :]
-            if letter == _WORD_END:
-                encodings[node] = self._unwind(states)
+            depth, ending, branches = pending[-1]
+            for letter, node in branches:
+                del states[depth + 1 :]
+                if letter == _WORD_END:
+                    encodings[node] = self._unwind(states)
+                    continue
+                longer_ending, candidates = extend(ending + letter)
+                for state in candidates:
+                    before = states[-state[1]][0]
+                    if before == _NO_TOKEN or stay_apart(before, state[0]):
+                        break
+                states.append(state)
+                pending.append((depth + 1, longer_ending, iter(node.items())))
+                break
             else:
-                letters.append(letter)
-                states.append(self._last_token(letters, states))
-                pending += [(depth + 1, *branch) for branch in node.items()]
+                pending.pop()
         return encodings
 
-    def _last_token(self, letters: list[str], states: list[tuple[int, int]]) -> tuple[int, int]:
-        candidates, ending = [], ""
-        for letter in reversed(letters):
-            ending = letter + ending
-            token = self._endings.get(ending)
-            if token is None:
-                break
-            if token != _NO_TOKEN:
-                candidates.append((token, len(ending)))
-        for token, length in reversed(candidates):
-            before = states[-length][0]
-            if before == _NO_TOKEN or self._stay_apart(before, token):
-                return token, length
-        raise ValueError(f"the vocabulary has no token for {letters[-1]!r}")
+    def _extend(self, ending: str) -> tuple[str, list[tuple[int, int]]]:
+        """The part of an ending that could still grow into a token, and the tokens that end it."""
+        tails = [ending[start:] for start in range(len(ending))]
+        if tails[-1] not in self._tokens:
+            raise ValueError(f"the vocabulary has no token for {tails[-1]!r}")
+        growing = next(tail for tail in tails if tail in self._beginnings)
+        return growing, [(self._tokens[tail], len(tail)) for tail in tails if tail in self._tokens]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE turns the two tokens' joint spelling into exactly these two.
@@ -150,12 +155,16 @@ def _checked(tokenizer_json: str) -> str:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(any(map(token.get, token_options)) for token in settings["added_tokens"])
-        or any(regex.search(r"\s", token["content"]) for token in settings["added_tokens"])
+        or any(_is_cut(token["content"]) for token in settings["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE without a normalizer is supported")
     return tokenizer_json
 
 
+def _is_cut(text: str) -> bool:
+    return len(cut_into_words(pa.array([text]))[0]) > 1
+
+
 class _WordEncoder:
     """Splits words at special tokens and between kinds of characters, then encodes the parts."""
 
@@ -167,7 +176,7 @@ class _WordEncoder:
         self._splitter = ByteLevel(add_prefix_space=False)
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
         split = [self._parts(word.decode()) for word in words]
@@ -204,15 +213,16 @@ class _Decoder:
         data, offsets = flat_bytes(packed)
         ids = np.minimum(data.view(ID_TYPE), self._unknown)
         spelled = joined_rows(self._spellings.take(ids), offsets // ID_TYPE.itemsize)
-        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+        texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array(texts, pa.string())
 
 
-def _encoder(tokenizer_json: str) -> ArrayFunction:
+def text_encoder(tokenizer_json: str) -> ArrayFunction:
     return CachedEncoder(_WordEncoder(tokenizer_json))
 
 
 def _round_tripper(tokenizer_json: str) -> ArrayFunction:
-    to_ids, to_text = _encoder(tokenizer_json), _Decoder(tokenizer_json)
+    to_ids, to_text = text_encoder(tokenizer_json), _Decoder(tokenizer_json)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = to_ids(texts)
