@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models
 
 from tests.llm.samples import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
-from tillbook.llm import bpe, queries, token_cache
+from tillbook.llm import bpe, queries
 from tillbook.llm.token_cache import pack_ids, read_tokenizer
 
 TRICKY_PIECES = [*" \n\t\r'stlA1.,!é字\u00a0\u2003\u0085\u2028\x1c", "<|endoftext|>", "the", "  "]
@@ -70,8 +70,9 @@ def test_any_texts_encode_as_in_the_library(encoder, library, texts):
     assert encoded == [library_ids(library, text) for text in texts]
 
 
-def test_a_cache_that_keeps_overflowing_changes_nothing(encoder, library, monkeypatch):
-    monkeypatch.setattr(token_cache, "CACHE_BYTES", 2000)
+def test_a_cache_that_keeps_overflowing_changes_nothing(settings_json, library, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 2000)
+    encoder = bpe.text_encoder(settings_json)
     for text in (prose(random.Random(seed % 3), 20) for seed in range(6)):
         assert encoder(pa.array([text])).to_pylist() == [library_ids(library, text)]
 

@@ -23,6 +23,8 @@ from tillbook.llm.ragged import flat_bytes, joined_rows
 from tillbook.llm.tasks import ArrayFunction, map_slices, map_texts, struct_of
 from tillbook.llm.token_cache import ID_TYPE, CachedEncoder, cut_into_words, pack_ids
 
+# How much memory a worker gives to the ids of words that it has met.
+CACHE_BYTES = 64 * 1024 * 1024
 # How many answers about endings, and about pairs of tokens, a worker keeps.
 REMEMBERED_STEPS = 100_000
 
@@ -218,7 +220,7 @@ class _Decoder:
 
 
 def text_encoder(tokenizer_json: str) -> ArrayFunction:
-    return CachedEncoder(_WordEncoder(tokenizer_json))
+    return CachedEncoder(_WordEncoder(tokenizer_json), CACHE_BYTES)
 
 
 def _round_tripper(tokenizer_json: str) -> ArrayFunction:

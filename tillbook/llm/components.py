@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +16,31 @@ from tillbook.sources.scratch import materialize
 # How many edges a task contracts at a time.
 LOCAL_EDGES = 1_000_000
 
+Batches = Iterator[pa.RecordBatch]
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges as two long columns: each `node` with the smallest node it reaches, its `root`.
+_STAR_EDGE = "node long, root long"
 
-    The roots themselves have no row. Tasks first turn the edges that they happen to hold into
-    stars. Between tasks, nodes jump to their roots' roots and hook all those to the smallest,
-    until only stars are left. Every step is written to the shared folder.
+
+def connected_components(
+    rows: DataFrame, find_edges: Callable[[Batches], Batches] = iter, known: DataFrame | None = None
+) -> DataFrame:
+    """Each `node` of a graph with the smallest node that it reaches, its `root`; none for a root.
+
+    The edges are two long columns: the rows themselves, or what `find_edges` makes of their batches
+    in the same Python worker. `known` is an earlier result that they extend.
+
+    Tasks first turn the edges that they happen to hold into stars. Between tasks, nodes jump to
+    their roots' roots and hook all those to the smallest, until only stars are left. Every step is
+    written to the shared folder.
     """
-    while True:
-        edges = materialize(edges.mapInArrow(_local_stars, "node long, root long"))
-        if _is_star_forest(edges):
-            return edges
-        edges = _jump_and_hook(edges)
+    edges = rows.mapInArrow(lambda batches: _local_stars(find_edges(batches)), _STAR_EDGE)
+    edges = materialize(edges if known is None else edges.union(known))
+    while not _is_star_forest(edges):
+        edges = materialize(_jump_and_hook(edges).mapInArrow(_local_stars, _STAR_EDGE))
+    return edges
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Batches) -> Batches:
     for part in gathered(batches, LOCAL_EDGES):
         nodes, ends = np.unique([side.to_numpy() for side in part.columns], return_inverse=True)
         ends, roots = ends.reshape(2, -1), np.arange(len(nodes))

@@ -31,8 +31,6 @@ MIN_PERCENT = 80
 # About how much text the hubs of a tile have together, and so do its members.
 TILE_BYTES = 512 * 1024
 
-_EDGE = "hub long, node long"
-
 
 def find_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
@@ -78,15 +76,14 @@ def _classes(texts: DataFrame, rule: LinkRule) -> DataFrame:
     stars = seats.where("hub != node").select("hub", "node").repartition("node").distinct()
     hubs = buckets.groupBy("hub").agg(F.max("count").alias("count"))
     signed = _with_both_ends(stars, hubs, seated, "signature")
-    plausible = signed.mapInArrow(rule.plausible_edges, _EDGE)
+    plausible = materialize(signed.mapInArrow(rule.plausible_edges, "hub long, node long"))
     paired = _with_both_ends(plausible, hubs, contents, "text")
-    roots = connected_components(paired.mapInArrow(rule.confirmed_edges, _EDGE))
+    roots = connected_components(paired, rule.confirmed_edges)
 
     neighbours = materialize(_neighbourhoods(seats.where("count > 2"), roots))
     if not neighbours.isEmpty():
         members = _with_roots(_linkable(neighbours, contents, rule), roots).join(neighbours, "node")
-        links = _tiles(materialize(members)).mapInArrow(rule.further_links, _EDGE)
-        roots = connected_components(links.union(roots))
+        roots = connected_components(_tiles(materialize(members)), rule.further_links, roots)
 
     grouped = _with_roots(nodes.drop("signature"), roots)
     names = materialize(

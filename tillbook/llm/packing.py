@@ -29,6 +29,8 @@ CAPACITY = 2048
 LOT_PIECES = 2048
 # The tokenizer's results are bulky, so it is given this many words at a time.
 WORDS_PER_CALL = 512
+# How much memory a worker gives to the ids of words that it has met.
+CACHE_BYTES = 32 * 1024 * 1024
 
 
 def cut_pieces(
@@ -125,4 +127,4 @@ def _encoder(tokenizer_json: str) -> ArrayFunction:
             packed += [pack_ids(encoding.ids) for encoding in encodings]
         return packed
 
-    return CachedEncoder(encode_words)
+    return CachedEncoder(encode_words, CACHE_BYTES)

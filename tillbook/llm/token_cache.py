@@ -18,7 +18,6 @@ import pyarrow as pa
 from tillbook.llm.ragged import binary_rows, flat_bytes, joined_rows
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 64 * 1024 * 1024
 # What Python needs for a cache entry beside the word and its ids.
 ENTRY_BYTES = 120
 # Cutting these off the end of a word leaves fewer distinct words.
@@ -73,14 +72,15 @@ class CachedEncoder:
     A full cache forgets its newest words, since the frequent ones are those that it met first.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], cache_bytes: int):
         self._encode_words = encode_words
+        self._capacity = cache_bytes
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            while self._cached_bytes > 0.9 * CACHE_BYTES:
+        if self._cached_bytes > self._capacity:
+            while self._cached_bytes > 0.9 * self._capacity:
                 self._cached_bytes -= sum(map(len, self._cache.popitem())) + ENTRY_BYTES
         words, offsets = cut_into_words(texts)
         coded = words.dictionary_encode()
