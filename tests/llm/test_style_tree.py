@@ -1,6 +1,7 @@
 """Main text extraction. The sites and their pages are made up for the tests."""
 
 import html
+import math
 import random
 import re
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import prose, table, with_clashing_columns
 from tests.support import as_if_huge, assert_same_rows
-from tillbook.llm import queries
+from tillbook.llm import queries, style_tree
 from tillbook.llm.page_branches import PageBranches
 from tillbook.llm.style_tree import build_style_trees, extract_main_text
 
@@ -52,6 +53,21 @@ def test_entropy_alone_finds_the_template_of_its_own_site(spark):
     assert texts == {number: "\n".join(each) for number, each in enumerate(articles)}
 
 
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_a_layout_on_under_a_hundredth_of_a_hot_host_is_learned(spark, monkeypatch, is_crowded):
+    if is_crowded:
+        monkeypatch.setattr(style_tree, "SHARED_NOISE_IDS", 1)
+    draw = random.Random(3)
+    stories = [prose(draw, 2) for _ in range(1200)]
+    layout = "<div>The Weekly Example</div><div><p>{}</p></div><div><p>Printed with care</p></div>"
+    sources = [layout.format(story) for story in stories[:10]]
+    sources += [f"<section><p>{story}</p></section>" for story in stories[10:]]
+    pages = table(spark, [(n, "//a.example", source) for n, source in enumerate(sources)], PAGE)
+    with as_if_huge(spark):
+        texts = dict(extract_main_text(pages).drop("url").collect())
+    assert [n for n, story in enumerate(stories) if texts[n] != story] == []
+
+
 def test_the_site_shows_the_main_branch_of_a_short_article_with_long_unmarked_comments(spark):
     draw = random.Random(2)
     layout = "<div class=a><h2>Title {}</h2><p>{}</p></div><div class=b><p>{}</p></div>"
@@ -72,6 +88,14 @@ def test_importance_by_hand(spark):
     assert sorted(node.importance for node in nodes) == pytest.approx(expected, abs=1e-3)
 
 
+def test_importance_rises_through_every_level_of_a_deep_tree(spark):
+    rows = [(n, "//a.example", f"<p>text{n}</p>" + "<div>" * 20 + "fixed") for n in range(3)]
+    nodes = build_style_trees(table(spark, rows, PAGE)).collect()
+    chain = [(1 - math.log(3, 4)) * 0.9**level for level in range(21)]
+    expected = sorted([*chain, 1.0, 0.9, 0.9 * (chain[-1] + 0.9) / 2])
+    assert sorted(node.importance for node in nodes) == pytest.approx(expected)
+
+
 def test_odd_rows_and_copies(spark):
     long = prose(random.Random(1), 20_000)
     copy = "<div class=ad>Offer {}</div><div><p>The same story</p></div>"

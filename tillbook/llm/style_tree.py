@@ -11,7 +11,6 @@ one page. So a branch whose markup declares it furniture has no importance, howe
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,21 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillbook.llm.joins import attach
+from tillbook.llm.joins import attach, broadcast_if_small
 from tillbook.llm.page_branches import PageBranches
 from tillbook.llm.tasks import map_texts, readable, slices
 from tillbook.sources.scratch import materialize, materialize_result
 
 MIN_IMPORTANCE = 0.25
-# A node on fewer of a site's pages is no template and counts as fully important. This keeps a
-# site's tree within 1 / MIN_SUPPORT times the nodes of its average page, however many it has.
-MIN_SUPPORT = 0.01
 # A text on this share of a site's pages is template even among texts that vary.
 FIXED_TEXT_SUPPORT = 0.9
 # It takes so many pages to show where a site keeps its articles.
 MIN_RICHEST_PAGES = 3
 # For each style that an element has, its children's part in its importance shrinks by this factor.
 ATTENUATION = 0.9
+# A host with up to so many noise ids hands them all to each page, which spares shuffling the HTML.
+# The pages of a more crowded host are joined to their own ids instead. The texts are the same.
+SHARED_NOISE_IDS = 1000
 
 _OBSERVED = (
     "fingerprint long, nodes array<struct<"
@@ -52,9 +51,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     null or has no host is read by its markup alone. Each repeat of a row gets its own result,
     but copies are no evidence of a template. An empty table gives no rows.
     """
-    rows = _with_hosts(pages)
-    sites = materialize_result(lambda: _site_summaries(build_style_trees(pages), min_importance))
-    marked = attach(rows, sites, "host", "page_id", "left")
+    summaries = materialize_result(lambda: _summaries(_observe(pages), min_importance))
+    marked = _with_summaries(_with_hosts(pages), summaries)
 
     def prune(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for sources, site_rows in batches:
@@ -71,11 +69,16 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
 
 
 def build_style_trees(pages: DataFrame) -> DataFrame:
-    """A row for each node that enough pages of a `host` share, with its `importance` from 0 to 1.
+    """A row for each node on two or more pages of a `host`, with its `importance` from 0 to 1.
 
-    The counts are ordinary aggregations, so a huge site is spread over all tasks. Only its bounded
-    tree meets in one task, where `importance` is composed from each node's `own_importance`.
+    The counts are ordinary aggregations, and so are the steps that compose `importance` from each
+    node's `own_importance`. A huge site is spread over all tasks, and none holds its whole tree.
     """
+    return _style_trees(_observe(pages))
+
+
+def _observe(pages: DataFrame) -> DataFrame:
+    """For each page with a `host`: its `html_hash`, its `fingerprint` and its `nodes`."""
     observed_type = to_arrow_type(StructType.fromDDL(_OBSERVED))
 
     def observe(sources: pa.Array) -> pa.Array:
@@ -83,13 +86,16 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
         return pa.array([(p.fingerprint(), p.observations()) for p in parsed], observed_type)
 
     observed = map_texts(F.col("html"), lambda: observe, _OBSERVED)
-    distinct_pages = materialize(
+    return materialize(
         _with_hosts(pages)
         .where("host != ''")
-        .select("host", observed.alias("page"))
-        .groupBy("host", "page.fingerprint")
-        .agg(F.min("page.nodes").alias("nodes"))
+        .select("host", F.xxhash64("html").alias("html_hash"), observed.alias("page"))
+        .select("host", "html_hash", "page.*")
     )
+
+
+def _style_trees(observed: DataFrame) -> DataFrame:
+    distinct_pages = observed.groupBy("host", "fingerprint").agg(F.min("nodes").alias("nodes"))
     sizes = materialize(distinct_pages.groupBy("host").count().where("count > 1"))
     site_pages = sizes.withColumnRenamed("count", "site_pages")
 
@@ -114,14 +120,13 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
             F.avg(F.ln(uses)).alias("text_entropy"),
             F.collect_list(F.when(is_fixed, F.struct("variant", "uses"))).alias("fixed_texts"),
         )
-        .where(F.col("pages") >= F.greatest(F.lit(2), MIN_SUPPORT * F.col("site_pages")))
+        .where("pages > 1")
     )
     own = F.when(F.col("is_content"), _text_importance(F.col("text_entropy"))).otherwise(
         F.least(F.try_divide("style_entropy", F.ln("pages")), F.lit(1.0))
     )
     nodes = nodes.withColumn("own_importance", own).drop("style_entropy", "text_entropy")
-    schema = StructType(list(nodes.schema)).add("importance", "double")
-    return nodes.groupBy("host").applyInArrow(_compose_importance, schema)
+    return _compose_importance(materialize(nodes))
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -130,36 +135,95 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", F.lower(host).alias("host")).fillna({"host": ""})
 
 
+def _key(number: Column) -> Column:
+    """One column to join on, for an id that holds only within its host."""
+    return F.struct("host", number.alias("id"))
+
+
 def _text_importance(entropy: Column) -> Column:
     """One more page than was seen is allowed for, so that two pages alone prove no template."""
     return 1 - entropy / F.ln(F.col("pages") + 1)
 
 
-def _compose_importance(tree: pa.Table) -> pa.Table:
-    """Blend each element's own importance with its children's, weighted by their text."""
-    nodes = tree.drop_columns("fixed_texts").to_pylist()
-    children = defaultdict(list)
-    for node in nodes:
-        children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down += children[node["node"]]
+def _compose_importance(nodes: DataFrame) -> DataFrame:
+    """Blend each element's own importance with its children's, weighted by their text.
+
+    `below` gathers the children's characters of template. In each pass, every node hands its own to
+    an `ancestor`, times the `factor` of the weights between them, and then points twice as far up.
+    So the passes grow only with the logarithm of the depth.
+    """
+    weight, factor, below, own = map(F.col, ("weight", "factor", "below", "own_importance"))
+    template_chars = (1 - weight) * (1 - own) * F.col("chars") + weight * below
+    tree = nodes.select(
+        "*",
+        _key(F.col("node")).alias("key"),
+        F.when(F.col("is_content"), 0.0).otherwise(F.pow(ATTENUATION, "variants")).alias("weight"),
+        F.lit(0.0).alias("below"),
+        F.when(F.isnotnull("parent"), _key(F.col("parent"))).alias("ancestor"),
+        F.lit(1.0).alias("factor"),
+    )
+    while not (rising := tree.where("ancestor IS NOT NULL")).isEmpty():
+        gain = F.sum(factor * template_chars).alias("gain")
+        gains = rising.groupBy(F.col("ancestor").alias("key")).agg(gain)
+        onward = rising.selectExpr("key AS ancestor", "ancestor AS next", "weight * factor AS step")
+        links = attach(rising.select("key", "ancestor", "factor"), onward, "ancestor", "key")
+        doubled = links.selectExpr("key", "next AS ancestor", "factor * step AS factor")
+        tree = materialize(
+            tree.drop("ancestor", "factor")
+            .join(gains, "key", "left")
+            .join(doubled, "key", "left")
+            .withColumn("below", below + F.coalesce("gain", F.lit(0.0)))
+            .drop("gain")
+        )
+    from_below = 1 - below / F.greatest("chars", F.lit(1))
+    importance = weight * from_below + (1 - weight) * own
+    return tree.select(*nodes.columns, importance.alias("importance"))
 
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        template_chars = sum(child["chars"] * (1 - child["importance"]) for child in below)
-        from_below = 1 - template_chars / max(node["chars"], 1)
-        weight = 0 if node["is_content"] else ATTENUATION ** node["variants"]
-        node["importance"] = weight * from_below + (1 - weight) * node["own_importance"]
-    return tree.append_column("importance", [[node["importance"] for node in nodes]])
 
+def _summaries(observed: DataFrame, min_importance: float) -> DataFrame:
+    """Per host: the ids of its unimportant nodes and texts, and of its richest element.
 
-def _site_summaries(trees: DataFrame, min_importance: float) -> DataFrame:
-    """Per host: the ids of its unimportant nodes and texts, and of its richest element."""
+    A crowded host has a row per `html_hash` instead, so that no row grows with its layouts.
+    """
+    trees, key = _style_trees(observed), _key(F.col("node")).alias("key")
     texts = F.filter("fixed_texts", lambda text: _text_importance(F.ln(text.uses)) < min_importance)
     ids = F.when(F.col("importance") < min_importance, F.array("node")).otherwise(texts["variant"])
+    unimportant = trees.select(key, ids.alias("ids")).where(F.size("ids") > 0)
+
     is_candidate = F.col("is_content") & (F.col("pages") >= MIN_RICHEST_PAGES)
     wealth = F.struct(F.round(F.col("importance") * F.col("chars")), "parent")
-    noise = F.flatten(F.collect_list(ids)).alias("noise")
-    richest = F.max(F.when(is_candidate, wealth))["parent"].alias("richest_node")
-    return trees.groupBy("host").agg(F.struct(noise, richest).alias("site"))
+    # Every page has the root, so that node carries what holds for the whole site.
+    roots = trees.groupBy("host").agg(
+        F.max(F.when(F.isnull("parent"), F.col("node"))).alias("node"),
+        F.max(F.when(is_candidate, wealth))["parent"].alias("richest_node"),
+    )
+    marks = materialize(
+        unimportant.unionByName(roots.select(key, "richest_node"), allowMissingColumns=True)
+    ).withColumn("host", F.col("key.host"))
+    sizes = marks.groupBy("host").agg(F.sum(F.array_size("ids")).alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > SHARED_NOISE_IDS).select("host"))
+    crowded = broadcast_if_small(crowded)
+
+    noise = F.flatten(F.collect_set("ids")).alias("noise")
+    site = F.struct(noise, F.max("richest_node").alias("richest_node")).alias("site")
+    by_host = marks.join(crowded, "host", "left_anti").groupBy("host").agg(site)
+    held = observed.join(crowded, "host").select("host", "html_hash", F.inline("nodes"))
+    found = attach(held.where("first").select(key, "html_hash"), marks, "key", "html_hash")
+    by_page = found.groupBy("host", "html_hash").agg(site)
+    return by_page.unionByName(by_host, allowMissingColumns=True)
+
+
+def _with_summaries(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each page with its own summary as `site`, or else with its host's."""
+    by_host = summaries.where("html_hash IS NULL").select("host", "site")
+    by_page = summaries.where("html_hash IS NOT NULL")
+    if by_page.isEmpty():
+        return attach(rows, by_host, "host", "page_id", "left")
+
+    crowded = broadcast_if_small(materialize(by_page.select("host").distinct()))
+    keyed = rows.join(crowded, "host").withColumn("key", _key(F.xxhash64("html")))
+    own = by_page.select(_key(F.col("html_hash")).alias("key"), "site")
+    others = rows.join(crowded, "host", "left_anti")
+    return attach(others, materialize(by_host), "host", "page_id", "left").unionByName(
+        attach(keyed, own, "key", "page_id", "left").drop("key")
+    )
