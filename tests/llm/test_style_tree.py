@@ -68,6 +68,17 @@ def test_a_layout_on_under_a_hundredth_of_a_hot_host_is_learned(spark, monkeypat
     assert [n for n, story in enumerate(stories) if texts[n] != story] == []
 
 
+def test_each_layout_of_a_host_loses_its_own_fixed_line(spark):
+    draw = random.Random(4)
+    stories = [prose(draw, 2) for _ in range(334)]
+    layout = "<section><p>{}</p><p>Write to the editor</p></section>"
+    sources = [unmarked_page([story], n) for n, story in enumerate(stories[:300])]
+    sources += [layout.format(story) for story in stories[300:]]
+    pages = table(spark, [(n, "//a.example", source) for n, source in enumerate(sources)], PAGE)
+    texts = dict(extract_main_text(pages).drop("url").collect())
+    assert [n for n, story in enumerate(stories) if texts[n] != story] == []
+
+
 def test_the_site_shows_the_main_branch_of_a_short_article_with_long_unmarked_comments(spark):
     draw = random.Random(2)
     layout = "<div class=a><h2>Title {}</h2><p>{}</p></div><div class=b><p>{}</p></div>"

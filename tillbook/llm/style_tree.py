@@ -25,7 +25,7 @@ from tillbook.llm.tasks import map_texts, readable, slices
 from tillbook.sources.scratch import materialize, materialize_result
 
 MIN_IMPORTANCE = 0.25
-# A text on this share of a site's pages is template even among texts that vary.
+# A text on this share of the pages that hold its node is template even among texts that vary.
 FIXED_TEXT_SUPPORT = 0.9
 # It takes so many pages to show where a site keeps its articles.
 MIN_RICHEST_PAGES = 3
@@ -96,32 +96,46 @@ def _observe(pages: DataFrame) -> DataFrame:
 
 def _style_trees(observed: DataFrame) -> DataFrame:
     distinct_pages = observed.groupBy("host", "fingerprint").agg(F.min("nodes").alias("nodes"))
-    sizes = materialize(distinct_pages.groupBy("host").count().where("count > 1"))
-    site_pages = sizes.withColumnRenamed("count", "site_pages")
-
-    node = ["host", "site_pages", "node", "parent", "is_content"]
-    uses = F.col("uses")
-    is_fixed = F.col("is_content") & (uses >= FIXED_TEXT_SUPPORT * F.col("site_pages"))
-    nodes = (
-        attach(distinct_pages, site_pages, "host", "fingerprint", counts=sizes)
-        .select("host", "site_pages", F.inline("nodes"))
+    node = ["host", "node", "parent", "is_content"]
+    uses, variants = F.col("uses"), F.col("variants")
+    totals = [F.sum(name).alias(name) for name in ("pages", "chars")]
+
+    def mean_log_uses(weight: Column) -> Column:
+        return F.sum(weight * F.ln(uses)) / F.sum(weight)
+
+    # Only a repeated text can be fixed. The other variants are just counted, by their uses.
+    repeated_text = F.when(F.col("is_content") & (uses > 1), F.col("variant"))
+    tallies = materialize(
+        distinct_pages.select("host", F.inline("nodes"))
         .groupBy(*node, "variant")
         .agg(
             F.count("*").alias("uses"),
             F.count_if("first").alias("pages"),
             F.sum("chars").alias("chars"),
         )
-        .groupBy(*node)
+        .groupBy(*node, "uses", repeated_text.alias("variant"))
+        .agg(*totals, F.count("*").alias("variants"))
+    )
+    nodes = materialize(
+        tallies.groupBy(*node)
         .agg(
-            F.sum("pages").alias("pages"),
-            F.sum("chars").alias("chars"),
-            F.count("*").alias("variants"),
-            (F.ln(F.sum(uses)) - F.sum(uses * F.ln(uses)) / F.sum(uses)).alias("style_entropy"),
-            F.avg(F.ln(uses)).alias("text_entropy"),
-            F.collect_list(F.when(is_fixed, F.struct("variant", "uses"))).alias("fixed_texts"),
+            *totals,
+            F.sum(variants).alias("variants"),
+            (F.ln(F.sum(uses * variants)) - mean_log_uses(uses * variants)).alias("style_entropy"),
+            mean_log_uses(variants).alias("text_entropy"),
         )
         .where("pages > 1")
     )
+    key = _key(F.col("node")).alias("key")
+    repeats = tallies.where("variant IS NOT NULL").select(key, "variant", "uses")
+    fixed = (
+        attach(repeats, nodes.select(key, "host", "node", "pages"), "key", "variant")
+        .where(uses >= FIXED_TEXT_SUPPORT * F.col("pages"))
+        .groupBy("host", "node")
+        .agg(F.collect_list(F.struct("variant", "uses")).alias("fixed_texts"))
+    )
+    nodes = nodes.join(fixed, ["host", "node"], "left")
+    nodes = nodes.withColumn("fixed_texts", F.coalesce("fixed_texts", F.array()))
     own = F.when(F.col("is_content"), _text_importance(F.col("text_entropy"))).otherwise(
         F.least(F.try_divide("style_entropy", F.ln("pages")), F.lit(1.0))
     )
