@@ -89,6 +89,19 @@ def test_the_site_shows_the_main_branch_of_a_short_article_with_long_unmarked_co
     assert_same_rows(extract_main_text(pages).drop("url"), expected)
 
 
+def test_an_article_split_over_two_containers_of_a_main_element_stays_whole(spark):
+    draw = random.Random(5)
+    layout = (
+        "<main><div class=lead><h1>{}</h1><p>{}</p></div><div class=more><p>{}</p></div>"
+        "<div class=ad>{}</div><div>Printed with care</div></main><div class=b><p>{}</p></div>"
+    )
+    articles = [(f"Title {n}", prose(draw, 20), prose(draw, 5)) for n in range(6)]
+    sources = (layout.format(*each, prose(draw, 1), prose(draw, 1)) for each in articles)
+    pages = table(spark, [(n, "//a.example", source) for n, source in enumerate(sources)], PAGE)
+    texts = dict(extract_main_text(pages).drop("url").collect())
+    assert [n for n, each in enumerate(articles) if texts[n] != "\n".join(each)] == []
+
+
 def test_importance_by_hand(spark):
     endings = ["<ul></ul>", "", ""]
     rows = [(n, "//a.example", f"<div>fixed</div><p>text{n}</p>{endings[n]}") for n in range(3)]
@@ -146,6 +159,9 @@ def test_odd_rows_and_copies(spark):
         ("<div class=a><h1>T</h1><p>the story</p></div><div class=b><p>hi</div>", "T\nthe story"),
         ("<div class=a><h1>A long title</h1></div><div class=b>text</div>", "A long title\ntext"),
         ("<section><p>the long first part</section><section><p>end", "the long first part\nend"),
+        ("<main><div class=a><h1>T</h1><p>the lead</p></div><p>end</main><p>x", "T\nthe lead\nend"),
+        ("<div><h1>T</h1><p>the lead</p></div><main><p>end</main><p>x", "T\nthe lead\nend"),
+        ("<main><article><h1>T</h1><p>story</p></article><p>x</main>", "T\nstory"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=lambda value: value[:30],

@@ -77,6 +77,7 @@ class PageBranches:
         """The blocks of the main branch without the site's unimportant nodes, one per line.
 
         `richest_node` is where the site's pages have most of their important text, if known.
+        Unless the branch is a declared article, all of a declared main element belongs to it.
         """
         unmarked = self._unmarked_blocks()
         important = [block for block in unmarked if noise.isdisjoint(self._content_ids(block))]
@@ -93,7 +94,10 @@ class PageBranches:
         removed = self._within(lambda each: self.node_ids[each] in noise and each not in spared)
         main = self._main_branch(usual or important, title, core)
         parent, label = main.parent, _label(main)
-        kept = self._within(lambda each: each.parent is parent and _label(each) == label) - removed
+        kept = self._within(lambda each: each.parent is parent and _label(each) == label)
+        if main.tag != "article":
+            kept |= self._within(lambda each: each.tag == "main")
+        kept -= removed
         return "\n".join(block.text for block in important if block.element in kept)
 
     def _content_ids(self, block: Block) -> tuple[int, int]:
