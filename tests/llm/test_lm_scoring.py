@@ -103,6 +103,20 @@ def test_probabilities_sum_to_one_in_every_context():
         assert np.exp(logs).sum() == pytest.approx(1)
 
 
+def test_every_predicted_word_is_a_context_of_its_own():
+    size = lm_scoring.PREDICTED_WORDS + log_bilinear.FIRST_WORD
+    weights = random_weights(size)
+    words = np.random.default_rng(3).integers(log_bilinear.FIRST_WORD, size, 300)
+    tokens = np.array([*words, *words, 7, 9, size - 1, 511, 512, 512, 511, 0])
+    history = log_bilinear.contexts(tokens)
+    assert (history[:, 2:] != [tokens[1:-1], tokens[:-2]]).sum() == 0
+
+    predicted = sum(weights.context[history[back]] @ weights.positions[back] for back in (0, 1))
+    odds = np.exp(predicted @ weights.target.T + weights.bias)
+    expected = np.log(odds[np.arange(len(tokens)), tokens] / odds.sum(axis=1))
+    assert Predictor(weights).log_probabilities(history, tokens) == pytest.approx(expected)
+
+
 def test_a_context_never_reaches_into_the_text_before():
     history = log_bilinear.contexts(np.array([5, 6, 0, 7, 0]))
     assert history.tolist() == [[0, 5, 6, 0, 7], [0, 0, 5, 0, 0]]

@@ -18,9 +18,10 @@ RARE = 1
 FIRST_WORD = 2
 
 DIMENSIONS = 32
-# How many of the commonest tokens are told apart one and two places back. Their product is the
-# number of contexts, each of which gets an exact normaliser.
-CONTEXT_TOKENS = (4096, 256)
+# A context with one of so many commonest tokens finds its normaliser in a table. Those of the other
+# contexts are computed as they occur, a block at a time. Both ways are exact.
+TABLED_TOKENS = 512
+BLOCK_CONTEXTS = 64
 
 BATCH_TOKENS = 4096
 # The tokens of a block share their noise words, which makes the noise logits a matrix product.
@@ -40,7 +41,7 @@ class Weights(NamedTuple):
 
 def initial_weights(frequencies: np.ndarray) -> Weights:
     """A model that predicts every token by its frequency alone."""
-    rows = min(len(frequencies), max(CONTEXT_TOKENS))
+    rows = len(frequencies)
     parts = (
         np.random.default_rng(0).normal(0, DIMENSIONS**-0.5, (rows, DIMENSIONS)),
         np.stack([np.eye(DIMENSIONS), np.roll(np.eye(DIMENSIONS), 1, axis=0) / 2]),
@@ -54,8 +55,7 @@ def contexts(tokens: np.ndarray) -> np.ndarray:
     """The tokens one and two places back, for texts that follow each other and end in BOUNDARY."""
     last = np.roll(tokens, 1)
     before_last = np.where(last == BOUNDARY, BOUNDARY, np.roll(tokens, 2))
-    both = np.stack([last, before_last]).astype(np.intp)
-    return np.where(both < np.array(CONTEXT_TOKENS)[:, None], both, RARE)
+    return np.stack([last, before_last]).astype(np.intp)
 
 
 def train(start: Weights, tokens: np.ndarray, frequencies: np.ndarray, seed: int) -> Weights:
@@ -111,40 +111,64 @@ def gradients(
 class Predictor:
     """Exactly normalised token probabilities.
 
-    A logit is a sum of one term per context token. So the softmax denominators of all contexts are
-    one product of two matrices of exponentials, and no text needs a softmax of its own.
+    A logit is a sum of one term per context token. So the softmax denominators of all contexts with
+    a common token are products of two matrices of exponentials. Only the distinct pairs of two
+    less common tokens need a softmax of their own.
     """
 
     def __init__(self, weights: Weights):
         self._target, self._bias = weights.target, weights.bias
-        self._near, self._far = (
-            weights.context[:count] @ matrix
-            for count, matrix in zip(CONTEXT_TOKENS, weights.positions)
-        )
-        far_terms, far_shift = _shifted_exp(self._far @ self._target.T)
-        logs = []
-        for near in np.array_split(self._near, -(-len(self._near) // 256)):
-            near_terms, near_shift = _shifted_exp(near @ self._target.T + self._bias)
-            logs.append(np.log(near_terms @ far_terms.T) + near_shift + far_shift.T)
-        self._log_normalisers = np.concatenate(logs)
+        self._near, self._far = weights.context @ weights.positions
+        self._with_common_far = self._table(self._near, self._far[:TABLED_TOKENS])
+        self._with_common_near = self._table(self._far, self._near[:TABLED_TOKENS])
 
     def log_probabilities(self, history: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability in its context."""
-        logs = self._bias[tokens] - self._log_normalisers[history[0], history[1]]
+        logs = self._bias[tokens] - self._log_normalisers(*history)
         for first in range(0, len(tokens), BATCH_TOKENS):
             batch = slice(first, first + BATCH_TOKENS)
             predicted = self._near[history[0, batch]] + self._far[history[1, batch]]
             logs[batch] += np.einsum("td,td->t", predicted, self._target[tokens[batch]])
         return logs
 
+    def _table(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The log normaliser for each sum of one vector of `rows` and one of `columns`."""
+        column_terms, column_shift = _shifted_exp(columns @ self._target.T)
+        logs = []
+        for block in np.array_split(rows, -(-len(rows) // 256)):
+            terms, shift = _shifted_exp(block @ self._target.T + self._bias)
+            logs.append(np.log(terms @ column_terms.T) + shift + column_shift.T)
+        return np.concatenate(logs)
+
+    def _log_normalisers(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        size, tabled = self._with_common_far.shape
+        common_near, common_far = near < tabled, far < tabled
+        logs = np.empty(len(near), self._bias.dtype)
+        logs[common_near] = self._with_common_near[far[common_near], near[common_near]]
+        logs[common_far] = self._with_common_far[near[common_far], far[common_far]]
+
+        others = ~(common_near | common_far)
+        pairs, places = np.unique(near[others] * size + far[others], return_inverse=True)
+        computed, targets = np.empty(len(pairs), logs.dtype), self._target.T.copy()
+        for first in range(0, len(pairs), BLOCK_CONTEXTS):
+            block = slice(first, first + BLOCK_CONTEXTS)
+            logits = (self._near[pairs[block] // size] + self._far[pairs[block] % size]) @ targets
+            logits += self._bias
+            terms, shift = _shifted_exp(logits)
+            computed[block] = np.log(terms.sum(axis=1)) + shift[:, 0]
+        logs[others] = computed[places]
+        return logs
+
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
 def _shifted_exp(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overwrites the logits with their exponentials, each row's largest taken off first."""
     shift = logits.max(axis=1, keepdims=True)
-    return np.exp(logits - shift), shift
+    logits -= shift
+    return np.exp(logits, out=logits), shift
 
 
 def _sum_by_row(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
