@@ -179,6 +179,20 @@ def test_quoted_line_breaks_stay_in_their_record_and_a_stray_quote_costs_one_lin
     )
 
 
+def test_a_quoted_field_may_span_any_number_of_lines(spark, tmp_path):
+    # The file's content is made up for the test.
+    name = 'a, ""b""\n' * 12_000
+    plain = ["B3,Plain,Sol,North"] * 12_000
+    records = ["header", f'B1,"{name}",Sol,North', 'B2,"stray,Sol,North', *plain, 'B4,x,y,stray"']
+    (tmp_path / "branches.csv").write_text("\n".join(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        lines = read_lines(spark, {"branches": [str(tmp_path)]})
+    counts = typed_records(lines, "branches").groupBy("branch_name", "reason").count().collect()
+    assert sum(count for _, reason, count in counts if reason) == 2
+    expected = [(name.replace('""', '"'), None, 1), ("Plain", None, 12_000)]
+    assert_same_rows(counts, [*expected, (None, "bad_quoting", 2)])
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with scratch_scope():
         (rows,) = run_together(spark, lambda: materialize(spark.range(3)))

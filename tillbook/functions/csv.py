@@ -31,6 +31,12 @@ def record_fault(line: Column | str, field_count: int) -> Column:
     )
 
 
+def separator_count(line: Column) -> Column:
+    """How many commas stand between the line's fields; null if its quoting is bad."""
+    separators = F.regexp_replace(line, '"[^"]*+"|[^",]++', "")
+    return F.when(matches(line, f"{_FIELD}(?:,{_FIELD})*+"), F.length(separators))
+
+
 def record_fields(line: Column | str, names: list[str]) -> Column:
     """A well-formed record's fields as a struct of untrimmed text, with empty fields as null."""
     return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})

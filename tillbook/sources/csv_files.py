@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillbook.functions.csv import record_fault, record_fields, typed_value, without_final_return
+from tillbook.functions.csv import (
+    record_fault,
+    record_fields,
+    separator_count,
+    typed_value,
+    without_final_return,
+)
 from tillbook.operators.joins import lookup
 from tillbook.schemas import CSV_LINES, FILE_KINDS, LINE_KEY, TEXT
 from tillbook.session import constant_rows
@@ -23,8 +29,8 @@ from tillbook.sources.tables import DataDir, data_folders, has_table, read_table
 REJECTED_LINE = [*LINE_KEY, "file_kind", "line_text", "reason"]
 # A delivered file. Another `fingerprint` under the same name means other content.
 DELIVERED_FILE = "file_name string, file_kind string, fingerprint string"
-# A quote that stays open for this many lines is taken for a stray one, and its line is rejected.
-MAX_RECORD_LINES = 10_000
+# A span's line numbers are listed in runs of this many, so that no array grows with a file.
+RUN_LINES = 10_000
 
 # The names by which each kind of delivered file is known. Spark unpacks compressed ones.
 FILE_PATTERNS = {
@@ -71,7 +77,8 @@ def whole_records(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that has line feeds inside quotes, under its first line number.
 
     Such a record runs from one line with an odd number of quotes to the next. The lines are joined
-    only if they make a well-formed record, so a stray quote costs no line but its own.
+    only if they make a well-formed record, so a stray quote costs no line but its own. That is
+    judged line by line, so a record may have any length and no other span is gathered in a row.
     """
     is_odd = F.regexp_count("line_text", F.lit('"')) % 2 == 1
     ends = materialize(lines.where(is_record() & is_odd).select(*LINE_KEY))
@@ -79,23 +86,45 @@ def whole_records(lines: DataFrame) -> DataFrame:
         return lines
 
     in_file = Window.partitionBy("file_name").orderBy("line_no")
-    every_line = F.explode(F.sequence("line_no", "last_no")).alias("line_no")
-    parts = (
-        ends.withColumn("last_no", F.lead("line_no").over(in_file))
-        .where(F.col("last_no") - F.col("line_no") < MAX_RECORD_LINES)
-        .select("file_name", F.col("line_no").alias("first_no"), every_line)
+    spans = ends.select(
+        "file_name",
+        F.col("line_no").alias("first_no"),
+        F.lead("line_no").over(in_file).alias("last_no"),
     )
+    # With its open quotes closed at both ends, each line of a record is a row of whole fields.
+    text, quote = F.col("line_text"), F.lit('"')
+    closed = F.when(F.expr("line_no < last_no"), F.concat(text, quote))
+    closed = closed.otherwise(without_final_return(text))
+    closed = F.when(F.expr("line_no > first_no"), F.concat(quote, closed)).otherwise(closed)
+    kind = F.col("file_kind")
+    fields = F.coalesce(*(F.when(kind == k, len(table.columns)) for k, table in FILE_KINDS.items()))
+    well_formed = materialize(
+        lines.join(_spanned_lines(spans), LINE_KEY)
+        .withColumn("commas", separator_count(closed))
+        .groupBy("file_name", F.col("first_no").alias("line_no"), "last_no", "file_kind")
+        .agg(F.every(F.isnotnull("commas")).alias("is_sound"), F.sum("commas").alias("commas"))
+        .where(F.col("is_sound") & (F.col("commas") + 1 == fields))
+        .withColumn("is_taken", F.lag("last_no").over(in_file).eqNullSafe(F.col("line_no")))
+        .where("NOT is_taken")
+        .select("file_name", F.col("line_no").alias("first_no"), "last_no")
+    )
+    parts = _spanned_lines(well_formed)
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     records = materialize(
         lines.join(parts, LINE_KEY)
         .groupBy("file_name", F.col("first_no").alias("line_no"), "file_kind")
-        .agg(F.array_join(texts, "\n").alias("line_text"), F.max("line_no").alias("last_no"))
-        .where(line_fault().isNull())
-        .withColumn("is_taken", F.lag("last_no").over(in_file).eqNullSafe(F.col("line_no")))
-        .where("NOT is_taken")
+        .agg(F.array_join(texts, "\n").alias("line_text"))
     )
-    single = lines.join(records.select("file_name", every_line), LINE_KEY, "left_anti")
-    return single.unionByName(records.select(*CSV_LINES.columns))
+    return lines.join(parts, LINE_KEY, "left_anti").unionByName(records)
+
+
+def _spanned_lines(spans: DataFrame) -> DataFrame:
+    """Each span once for every `line_no` from its `first_no` to its `last_no`."""
+    starts = F.explode(F.sequence("first_no", "last_no", F.lit(RUN_LINES)))
+    run = F.sequence("start", F.least(F.col("start") + RUN_LINES - 1, "last_no"))
+    numbered = spans.withColumn("start", starts).withColumn("line_no", F.explode(run))
+    # Spark would go by the size of the spans and broadcast their lines, however many they are.
+    return numbered.drop("start").hint("merge")
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
