@@ -2,11 +2,14 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.books import arrival, customer, money, transaction
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     data_files,
@@ -17,6 +20,7 @@ from tests.support import (
 )
 from tillbook import plans, reports
 from tillbook.schemas import TRANSACTIONS
+from tillbook.sources.outputs import OutputFolder, OutputTable
 from tillbook.sources.tables import ChangedInput, read_table
 
 
@@ -61,6 +65,42 @@ def test_weekly_deliveries_by_hand_across_a_stop(spark, tmp_path, out, table):
     assert plans.find_transactions(spark, out, transaction_id="N").first().amount is None
 
 
+def corrected_books(folder):
+    """One month of 200 rows, of which each of four weeks corrects another."""
+    posted = [transaction(f"T{n}", 1, transaction_date=date(2024, 1, 1)) for n in range(200)]
+    return write_books(
+        folder,
+        bank_customers=[customer()],
+        bank_transactions=posted,
+        incoming_transactions=[received(1 + 7 * n, n, f"T{n}", 2, 1) for n in range(4)],
+    )
+
+
+def test_weekly_corrections_rewrite_the_other_rows_of_their_month_only_once(spark, tmp_path, out):
+    books = corrected_books(tmp_path)
+    journal = plans.maintain_live_fact_table(spark, books, out)
+    assert_matches_sql(journal, plans.maintain_live_fact_table, books)
+    current = data_files(f"{out}/{TRANSACTIONS.name}")
+    superseded = data_files(f"{out}/_superseded/{TRANSACTIONS.name}")
+    assert sum(pq.read_metadata(file).num_rows for file in current) == 200
+    assert sum(pq.read_metadata(file).num_rows for file in superseded) == 200 + 3 + 2 + 1
+
+
+def test_a_stop_before_replaced_files_are_moved_out_shows_no_row_twice(spark, tmp_path, out):
+    books = corrected_books(tmp_path)
+    with patch.object(OutputTable, "_retire", side_effect=Stopped), pytest.raises(Stopped):
+        plans.maintain_live_fact_table(spark, books, out)
+    totals = read_table(spark, out, TRANSACTIONS).selectExpr("count(*)", "sum(amount)")
+    assert_same_rows(totals, [(200, money(201))])
+
+    journal = plans.maintain_live_fact_table(spark, books, out)
+    assert_matches_sql(journal, plans.maintain_live_fact_table, books)
+    assert spark.read.parquet(f"{out}/{TRANSACTIONS.name}").count() == 200
+    plans.store_transactions_by_month(spark, out, out)
+    facts = OutputFolder(spark, out).table(TRANSACTIONS.name, TRANSACTIONS.schema)
+    assert facts.read_tag(facts.history()[1].tag).count() == 200
+
+
 def test_an_arrival_for_a_week_that_was_applied_is_not_passed_over_in_silence(spark, tmp_path, out):
     plans.maintain_live_fact_table(spark, weekly_books(tmp_path), out)
     books = weekly_books(tmp_path, received(1, 9, "L", 1, 1))
