@@ -4,7 +4,9 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.books import arrival, customer, money, odd_rows, transaction
@@ -14,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     data_files,
     query,
+    settings,
     stop_at_write,
     write_books,
     write_rows,
@@ -22,6 +25,7 @@ from tests.support import (
 from tillbook import streaming
 from tillbook.catalog import JOBS
 from tillbook.schemas import ARRIVALS, CSV_LINES, CUSTOMERS, STAGING, TRANSACTIONS
+from tillbook.session import STATE_TASK_BYTES
 from tillbook.sources.outputs import OutputFolder
 
 # Per job: the table it streams, and the write of the second batch at which it is killed.
@@ -145,6 +149,24 @@ def test_a_small_batch_opens_no_file_of_the_history_or_the_table(spark, tmp_path
     assert_matches_sql(result, job, books)
 
 
+@pytest.mark.parametrize("name", ["stream_insert_ignore", "stream_customer_balances"])
+def test_a_large_fact_table_enters_the_state_in_more_tasks(spark, tmp_path, out, name):
+    books = write_books(
+        tmp_path,
+        bank_customers=[customer()],
+        bank_transactions=[transaction(f"T{n}") for n in range(60_000)],
+        incoming_transactions=[arrival(1, "T7"), arrival(2, "N")],
+    )
+    with settings(spark, {STATE_TASK_BYTES.key: 24_000, "spark.sql.shuffle.partitions": 2}):
+        result = JOBS[name](spark, books, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert_matches_sql(result, JOBS[name], books)
+    assert len(list(Path(out).glob("_progress/*/state/0/[0-9]*"))) >= 10
+    logged = data_files(f"{out}/id_claims") | data_files(f"{out}/posted_effects")
+    assert max(pq.read_metadata(file).num_rows for file in logged) <= 50_000
+
+
 @contextmanager
 def unreadable(paths):
     """Fill the files with zeros for a while, without changing their size or time."""
