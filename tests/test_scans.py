@@ -4,9 +4,21 @@ from contextlib import nullcontext
 
 import pytest
 
-from tests.books import BRANCH_ROWS, customer, money, transaction
-from tests.support import as_if_huge, assert_same_rows, rows_read, write_books, written
-from tillbook import plans
+from tests.books import BRANCH_ROWS, customer, money, odd_rows, raw_row, transaction
+from tests.support import (
+    as_if_huge,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_read,
+    settings,
+    write_books,
+    written,
+)
+from tillbook import cleaning, plans, quality
+from tillbook.schemas import STAGING
+from tillbook.session import BROADCAST_BYTES
+from tillbook.sources.scratch import stored_bytes
+from tillbook.sources.tables import read_table
 
 ROWS = 2000
 SPEND_REPORTS = ["monthly_spend_by_category", "monthly_spend_growth", "monthly_region_summary"]
@@ -69,3 +81,47 @@ def test_shared_spend_takes_nulls_and_repeated_or_unknown_customers(spark, tmp_p
             ("2024-01", "South", "Groceries", 1, money(20)),
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def long_export(tmp_path_factory) -> str:
+    """Odd books whose export is mostly plain. The padded and blank ids are made up for the test."""
+    rows = odd_rows(seed=7)
+    rows["bank_transactions"] = [*rows["bank_transactions"], transaction("P1"), transaction("P2")]
+    rows[STAGING.name] = [
+        *rows[STAGING.name],
+        *(raw_row(f"S{number}") for number in range(10 * ROWS)),
+        *[raw_row("copied", city=None), raw_row("copied", city="")],
+        *[raw_row("padded", amount="1"), raw_row("\tpadded ", amount="2")],
+        *[raw_row("half bad", customer_name=None), raw_row("half bad", amount="3")],
+        *[raw_row(" P1"), raw_row("P2"), raw_row("P2", amount="4")],
+        *[raw_row(None), raw_row(None), raw_row(""), raw_row(" ")],
+        raw_row("alone and bad", transaction_date="", city=""),
+    ]
+    return write_books(tmp_path_factory.mktemp("long"), **rows)
+
+
+def with_large_export(spark, books):
+    """Make the export too large to broadcast, but not the tables that are smaller."""
+    limit = stored_bytes(read_table(spark, books, STAGING)) - 1
+    return settings(spark, {BROADCAST_BYTES.key: limit})
+
+
+def test_the_summary_flow_looks_for_repeats_once(spark, long_export, out):
+    with with_large_export(spark, long_export):
+        read = rows_read(spark, lambda: plans.raw_to_monthly_summary(spark, long_export, out))
+    for table, job in {
+        "monthly_summary": plans.raw_to_monthly_summary,
+        "quality_report": quality.staging_defect_rates,
+        "cleaning_counts": cleaning.cleaning_summary,
+        "quarantined_rows": plans.quarantine_staging_rows,
+    }.items():
+        assert_matches_sql(written(spark, out, table), job, long_export)
+    assert read // (10 * ROWS) <= 9
+
+
+@pytest.mark.parametrize("job", [plans.raw_to_monthly_summary])
+def test_odd_and_empty_exports_are_cleaned_without_broadcasts(spark, long_export, empty_books, job):
+    with settings(spark, {BROADCAST_BYTES.key: -1}):
+        for books in (long_export, empty_books):
+            assert_matches_sql(job(spark, books), job, books)

raw_to_monthly_summary: look for repeats once

Symptom: A large export was searched for repeats twice, by row hash and again by id.
Evidence: Choosing one row per id read all 975,081 parsed rows three times and shuffled every id, after every row's hash had been shuffled already.
Fix: Repeated ids are found first. Copies share their id, so only those rows are compared, for copies and for the least row; parsed_rows marks them in a new column, may_repeat. Small exports keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 860 s, shuffle 1.38 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.18 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3827 -> 3464 s, shuffle 10.23 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 22.06 -> 14.95 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 781 -> 1000 s, shuffle 1.39 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.19 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,8 +17,10 @@ from tillbook.cleaning.rules import (
     repair,
 )
 from tillbook.functions.dates import has_valid_time
-from tillbook.operators.dedup import count_copies
-from tillbook.operators.keys import first_per_new_key
+from tillbook.functions.text import trimmed
+from tillbook.operators.dedup import count_copies, empties_as_nulls
+from tillbook.operators.keys import first_per_new_key, with_is_stored, without_stored_keys
+from tillbook.operators.sieve import sift
 from tillbook.operators.summaries import row_counts
 from tillbook.quality.profiles import defect_rates
 from tillbook.reports.views import monthly_view
@@ -27,18 +29,51 @@ from tillbook.session import constant_rows, run_together
 from tillbook.sources.csv_files import with_csv_headers
 from tillbook.sources.facts import live_facts, new_facts
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import is_small, materialize
 from tillbook.sources.tables import DataDir, on_top, read_table, version_of
 
 
-def _parsed_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def _id_clashes(spark: SparkSession, data_dir: DataDir, posted: DataFrame) -> DataFrame | None:
+    """The export's trimmed ids that repeat or are posted, with their `count` and `is_stored`.
+
+    None for a small export, which is cheaper to shuffle whole.
+    """
+    staging = read_table(spark, data_dir, STAGING)
+    if is_small(staging):
+        return None
+    ids = staging.groupBy(trimmed("transaction_id").alias("transaction_id")).count()
+    claims = with_is_stored(ids, posted, "transaction_id")
+    return materialize(claims.where("is_stored OR count > 1"))
+
+
+def _distinct_rows(staging: DataFrame, clashes: DataFrame | None) -> DataFrame:
+    """The distinct rows with their `copies` and, given the clashes, whether the id `may_repeat`.
+
+    Copies share their id, so a row whose id occurs once is compared with no other.
+    """
+    if clashes is None:
+        return count_copies(staging)
+    hashed = staging.withColumn("id_hash", F.xxhash64(trimmed("transaction_id")))
+    repeated = clashes.where("count > 1").select(F.xxhash64("transaction_id"))
+    suspects, singles = (part.drop("id_hash") for part in sift(hashed, F.col("id_hash"), repeated))
+    counted = count_copies(materialize(suspects)).withColumn("may_repeat", F.lit(True))
+    alone = empties_as_nulls(singles).withColumns({"copies": F.lit(1), "may_repeat": F.lit(False)})
+    return counted.unionByName(alone)
+
+
+def _parsed_rows(
+    spark: SparkSession, data_dir: DataDir, clashes: DataFrame | None = None
+) -> DataFrame:
     """The export's distinct rows, parsed, with their `copies`. A job stores these and works on."""
-    distinct_rows = count_copies(read_table(spark, data_dir, STAGING))
+    distinct_rows = _distinct_rows(read_table(spark, data_dir, STAGING), clashes)
     return parse(distinct_rows, read_spellings(spark, data_dir))
 
 
-def _checked_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return check_parsed_rows(_parsed_rows(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))
+def _checked_rows(
+    spark: SparkSession, data_dir: DataDir, clashes: DataFrame | None = None
+) -> DataFrame:
+    parsed = _parsed_rows(spark, data_dir, clashes)
+    return check_parsed_rows(parsed, read_table(spark, data_dir, CUSTOMERS))
 
 
 def clean_transactions(
@@ -94,7 +129,13 @@ def _raw_rejects(checked: DataFrame) -> DataFrame:
 
 def _least_row_per_id(checked: DataFrame, posted: DataFrame) -> DataFrame:
     """One admitted row per new id, chosen by its raw content so that row order doesn't matter."""
-    return first_per_new_key(admitted(checked), posted, "transaction_id", ["raw"])
+    rows = admitted(checked)
+    if "may_repeat" not in rows.columns or not is_small(posted):
+        return first_per_new_key(rows, posted, "transaction_id", ["raw"])
+    # The two kinds of rows were written to different files, so each filter skips the other's.
+    suspects, singles = materialize(rows.where("may_repeat")), rows.where("NOT may_repeat")
+    firsts = first_per_new_key(suspects, posted, "transaction_id", ["raw"])
+    return firsts.unionByName(without_stored_keys(singles, posted, "transaction_id"))
 
 
 def _facts(typed: DataFrame, medians: DataFrame) -> DataFrame:
@@ -143,11 +184,15 @@ def raw_to_monthly_summary(
     """
     outputs = OutputFolder(spark, output_dir, "raw_to_monthly_summary")
     version = version_of(spark, data_dir, STAGING, SPELLING_RULES, CUSTOMERS, BRANCHES)
+    empty = constant_rows(spark, [], TRANSACTIONS.schema)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         return partial(outputs.once, name, version, build)
 
-    checked = outputs.once("parsed_rows", version, partial(_checked_rows, spark, data_dir))
+    def parsed_rows() -> DataFrame:
+        return _checked_rows(spark, data_dir, _id_clashes(spark, data_dir, empty))
+
+    checked = outputs.once("parsed_rows", version, parsed_rows)
     distinct_rows = checked.select("raw.*", "copies")
     spellings = read_spellings(spark, data_dir)
     medians, *_ = run_together(
@@ -156,7 +201,6 @@ def raw_to_monthly_summary(
         stage("quarantined_rows", lambda: _raw_rejects(checked)),
         stage("quality_report", lambda: defect_rates(distinct_rows, spellings)),
     )
-    empty = constant_rows(spark, [], TRANSACTIONS.schema)
     run_together(
         spark,
         stage("cleaning_counts", lambda: cleaning_counts(repair(checked, medians))),
