@@ -120,8 +120,31 @@ def test_the_summary_flow_looks_for_repeats_once(spark, long_export, out):
     assert read // (10 * ROWS) <= 9
 
 
-@pytest.mark.parametrize("job", [plans.raw_to_monthly_summary])
+def test_the_insert_looks_for_repeated_and_posted_ids_once(spark, long_export, out):
+    job, results = plans.clean_and_insert_transactions, []
+    with with_large_export(spark, long_export):
+        read = rows_read(spark, lambda: results.append(job(spark, long_export, out)))
+        assert job(spark, long_export, out).isEmpty()
+    assert_matches_sql(results[0], job, long_export)
+    quarantined = written(spark, out, "quarantined_rows")
+    assert_matches_sql(quarantined, plans.quarantine_staging_rows, long_export)
+    assert read // (10 * ROWS) <= 8
+
+
+@pytest.mark.parametrize("job", [plans.raw_to_monthly_summary, plans.clean_and_insert_transactions])
 def test_odd_and_empty_exports_are_cleaned_without_broadcasts(spark, long_export, empty_books, job):
     with settings(spark, {BROADCAST_BYTES.key: -1}):
         for books in (long_export, empty_books):
             assert_matches_sql(job(spark, books), job, books)
+
+
+@pytest.mark.parametrize("ids", [1, 20], ids=["one hot id", "every row twice"])
+def test_many_repeated_rows_are_not_set_apart(spark, tmp_path, out, ids):
+    export = [raw_row(f"T{number % ids}", amount=str(number)) for number in range(20)] * 2
+    books = write_books(
+        tmp_path, bank_branches=BRANCH_ROWS, bank_customers=[customer()], **{STAGING.name: export}
+    )
+    with with_large_export(spark, books):
+        result = plans.raw_to_monthly_summary(spark, books, out)
+    assert_matches_sql(result, plans.raw_to_monthly_summary, books)
+    assert "may_repeat" not in written(spark, out, "parsed_rows").columns
